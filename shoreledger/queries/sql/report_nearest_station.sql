@@ -1,7 +1,7 @@
 -- uses: tidied_reports
 WITH stations AS (
     SELECT water_body, station, lat, lon FROM published_readings
-    WHERE lat BETWEEN -56 AND -17 AND lon BETWEEN -76 AND -66
+    WHERE isfinite(lat + lon) AND lat BETWEEN -56 AND -17 AND lon BETWEEN -76 AND -66
     QUALIFY row_number() OVER (PARTITION BY water_body, station ORDER BY sample_date DESC, reading_id DESC) = 1
 ), nearest AS (
     SELECT report_id, water_body, station,

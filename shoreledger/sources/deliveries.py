@@ -61,7 +61,9 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
         "array_size(header) AS n_columns",
         f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS places",
     )
-    records = headers.selectExpr("*", f"posexplode_outer(IF(verdict = 'ok', {body}, NULL)) AS (place, record)")
+    # An unusable file gives one row without a record, and a usable one that has only its header gives none.
+    lines = headers.selectExpr("*", f"posexplode_outer(IF(verdict = 'ok', {body}, NULL)) AS (place, record)")
+    records = lines.where("record IS NOT NULL OR verdict <> 'ok'")
     fields = with_column_once(records, "fields", _by_dialect(lambda d: delimited.fields("record", d.separator)))
     picked = fields.selectExpr(
         "file_id",
