@@ -4,6 +4,8 @@ from shoreledger.functions.sql import let, zip_to_map
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+_VARIANT_TYPES = {"string": "^STRING", "double": "^(BIGINT|DECIMAL|DOUBLE)", "boolean": "^BOOLEAN"}
+
 
 def members(text: str) -> str:
     """A map from key to variant if the text is one whole JSON object, else null. Of repeated keys the last wins.
@@ -20,17 +22,9 @@ def members(text: str) -> str:
     )
 
 
-def kind(value: str) -> str:
-    """What a variant holds: 'null', 'string', 'boolean', 'number' or 'nested'. Null for an absent value."""
-    return f"""CASE regexp_substr(schema_of_variant({value}), '^[A-Z]+')
-        WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'BIGINT' THEN 'number' WHEN 'DECIMAL' THEN 'number' WHEN 'DOUBLE' THEN 'number'
-        WHEN 'OBJECT' THEN 'nested' WHEN 'ARRAY' THEN 'nested' END"""
-
-
-def string_value(value: str) -> str:
-    """The variant's text if it holds a JSON string, else null."""
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
+def value_as(value: str, data_type: str) -> str:
+    """A variant as a 'string', 'double' or 'boolean' if it holds that kind of JSON value; else null, never converted."""
+    return f"IF(schema_of_variant({value}) RLIKE '{_VARIANT_TYPES[data_type]}', CAST({value} AS {data_type}), NULL)"
 
 
 def canonical(pairs: str) -> str:

@@ -41,8 +41,11 @@ def decimal_number(text: Column) -> Column:
 
 def day_month_year(text: Column) -> Column:
     """A real date written like '5-3-2019' or '05-03-2019'."""
-    well_formed = text.rlike(_DAY_MONTH_YEAR) & F.substring(text, -4, 4).between(FIRST_YEAR, LAST_YEAR)
-    return F.when(well_formed, F.try_to_date(text, "d-M-yyyy"))
+    day, year = F.substring_index(text, "-", 1), F.substring_index(text, "-", -1)
+    month = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
+    well_formed = text.rlike(_DAY_MONTH_YEAR) & year.between(FIRST_YEAR, LAST_YEAR)
+    # Casting the reordered parts takes half the time of a date formatter.
+    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def four_digit_year(text: Column) -> Column:

@@ -1,9 +1,9 @@
 """Matching and folding of names and notes."""
 
+import re
 import unicodedata
-from collections.abc import Iterable
-from functools import cache, reduce
-from operator import or_
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 _END_OF_ALPHABETS = 0x2000
 
 
-def contains_any(text: Column | str, fragments: Iterable[str]) -> Column:
+def contains_any(text: Column | str, fragments: Sequence[str]) -> Column:
     """Whether the text contains one of `fragments`. Case is ignored; accents are not."""
-    lowered = F.lower(text)
-    return reduce(or_, (lowered.contains(fragment.lower()) for fragment in fragments), F.lit(False))
+    alternatives = "|".join(re.escape(fragment.lower()) for fragment in fragments)
+    return F.lower(text).rlike(alternatives) if fragments else F.lit(False)
 
 
 def folded(text: Column | str) -> Column:

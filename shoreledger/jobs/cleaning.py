@@ -19,8 +19,9 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoreledger.operators.groups import summarize
 from shoreledger.plans import quality, readings, replicates, stations
@@ -28,13 +29,23 @@ from shoreledger.session import run_together
 from shoreledger.settings import CleaningRules
 from shoreledger.sources import deliveries
 from shoreledger.sources.files import Folder
-from shoreledger.sources.schemas import RAW_COLUMNS, require_columns
+from shoreledger.sources.schemas import RAW_COLUMNS, RAW_READINGS, require_columns
 from shoreledger.sources.sinks import write_csv, write_parquet
+from shoreledger.sources.source_csv import CSV_ORDER, read_source_csv
+from shoreledger.sources.tables import read_parquet
 from shoreledger.sources.workspace import checkpointed, staged
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Export:
+    """Where raw lab results lie: as a Parquet table, as CSV files with one header, or as mixed deliveries."""
+
+    path: str
+    form: Literal["parquet", "csv", "deliveries"] = "parquet"
+
+
 @dataclass(frozen=True)
 class CleaningResult:
     """The clean table as it was written, and the data-quality counts of the run."""
@@ -43,6 +54,18 @@ class CleaningResult:
     counters: dict[str, int]
 
 
+def clean_export(
+    spark: SparkSession, export: Export, output: str, rules: CleaningRules = CleaningRules()
+) -> CleaningResult:
+    """Clean an export into the new folder `output`. Text files are parsed once, into the table `records` there."""
+    if export.form == "deliveries":
+        return clean_deliveries(deliveries.read_delivery_folder(spark, export.path), output, rules)
+    if export.form == "csv":
+        records = write_parquet(read_source_csv(spark, export.path), Folder(spark, output) / "records")
+        return clean_readings(records, output, rules, CSV_ORDER)
+    return clean_readings(read_parquet(spark, export.path, RAW_READINGS), output, rules)
+
+
 def clean_readings(
     raw: DataFrame, output: str, rules: CleaningRules = CleaningRules(), order: Sequence[str] = readings.EXPORT_ORDER
 ) -> CleaningResult:
@@ -61,7 +84,7 @@ def clean_readings(
 
     def write_samples() -> DataFrame:
         collapsed = replicates.collapsed(replicates.sample_totals(rows, order, rules), rules)
-        described = replicates.with_station(collapsed, staged(stations.directory(names, positions, rules)))
+        described = replicates.with_station(collapsed, stations.directory(names, positions, rules))
         return write_parquet(described.select(*replicates.CLEAN_COLUMNS, "has_mixed_units"), folder / "clean")
 
     bodies = summarize(positions.dropna(subset="water_body"), ["water_body"], n_rows="sum(n_readings)")
@@ -80,7 +103,7 @@ def clean_readings(
         spark,
         lambda: quality.counters(faulty, names, positions, issues, samples).first().asDict(),
         lambda: write_csv(clean.orderBy(*readings.SAMPLE_KEY), folder / "clean_csv"),
-        lambda: write_csv(replicates.unit_conflicts(rows, samples), folder / "unit_conflicts"),
+        lambda: write_csv(replicates.unit_conflicts(raw, samples), folder / "unit_conflicts"),
     )
     folder.create_text("quality_counters.json", json.dumps(counters, indent=2))
     logger.info("Cleaned readings into %s: %s", output, counters)

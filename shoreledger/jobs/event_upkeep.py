@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from shoreledger.operators.joins import skew_join
 from shoreledger.plans import events, pages
-from shoreledger.sources.schemas import FACILITIES, FACILITY_EVENTS
+from shoreledger.sources.schemas import FACILITIES, FACILITY_EVENTS, TableSpec
 from shoreledger.sources.store import Store
 from shoreledger.sources.workspace import checkpointed
 
+COMPACTED_EVENTS = TableSpec(
+    "compacted_events",
+    dict(
+        event_id="bigint", facility_id="string", section_label="string", case_ref="string", case_status="string",
+        event_date="date", raw_json="string", first_seen="timestamp", last_seen="timestamp", n_copies="bigint",
+    ),
+    key=FACILITY_EVENTS.key,
+)
+
 
 def append_events(rows: DataFrame, store: Store) -> DataFrame:
     """Append event rows under fresh ids, each with its whole page row as JSON. No rows mean no write."""
@@ -27,8 +36,11 @@ def append_new_events(detail_pages: DataFrame, store: Store) -> DataFrame:
 
 
 def compact_events(store: Store) -> DataFrame:
-    """Shrink the event table to one row per distinct event, and return it with each row's sightings summed up."""
-    return store.table(FACILITY_EVENTS).rewrite(events.compacted)
+    """Write the event table shrunk to one row per distinct event, and return it.
+
+    The full log stays beside it: only that can tell when a case went back to an earlier status.
+    """
+    return store.table(COMPACTED_EVENTS).rewrite(lambda _: events.compacted(store.table(FACILITY_EVENTS).read()))
 
 
 def backfill_event_dates(store: Store) -> DataFrame:

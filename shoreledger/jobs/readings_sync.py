@@ -1,16 +1,14 @@
 """The monthly sync: clean a full export, then bring the published water bodies in the store up to date."""
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoreledger.jobs.cleaning import clean_readings
+from shoreledger.jobs.cleaning import Export, clean_export
 from shoreledger.jobs.run_log import logged_run
 from shoreledger.operators.upsert import upsert
 from shoreledger.plans import publishing
-from shoreledger.plans.readings import EXPORT_ORDER
 from shoreledger.settings import CleaningRules, PublishScope
 from shoreledger.sources.files import Folder
 from shoreledger.sources.schemas import PUBLISHED_READINGS
@@ -19,25 +17,20 @@ from shoreledger.sources.workspace import checkpointed
 
 
 def sync_readings(
-    read_export: Callable[[], DataFrame],
+    export: Export,
     output: str,
     store: Store,
     scope: PublishScope = PublishScope(),
     rules: CleaningRules = CleaningRules(),
-    order: Sequence[str] = EXPORT_ORDER,
     source: str = "readings:national",
 ) -> DataFrame:
     """Run one sync and return the whole stored table, each row with its `outcome`.
 
     The clean table and its reports are written before the store is touched, into a folder under `output` that is named
-    for the run's start. After a failure at any point the same call can simply be made again.
-
-    Args:
-        read_export: gives the raw readings. It is called within the run, so an unreadable export is logged too.
-        source: the name of this sync in the run log.
+    for the run's start. The run is logged under `source`. After a failure at any point, just make the same call again.
     """
     with logged_run(store, source) as run:
-        cleaned = clean_readings(read_export(), Folder(store.spark, output) / run.folder_name, rules, order)
+        cleaned = clean_export(store.spark, export, Folder(store.spark, output) / run.folder_name, rules)
         rows = publishing.rows_to_publish(cleaned.clean, scope)
         n_rows = rows.count()
         if n_rows == 0:

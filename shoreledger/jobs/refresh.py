@@ -116,5 +116,5 @@ def _typed(records: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def _described(totals: DataFrame, name_tallies: DataFrame, point_tallies: DataFrame, rules: CleaningRules) -> DataFrame:
     names = stations.canonical_names(stations.merged_name_tally(name_tallies))
-    directory = staged(stations.directory(names, stations.positions(point_tallies), rules))
+    directory = stations.directory(names, stations.positions(point_tallies), rules)
     return replicates.with_station(replicates.collapsed(totals, rules), directory)

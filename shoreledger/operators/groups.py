@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoreledger.operators.joins import skew_join
+from shoreledger.operators.joins import join_back
 from shoreledger.sources.workspace import checkpointed
 
 
@@ -27,7 +27,7 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
     """Add SQL aggregates of each row's group to the row. Rows with a null key get nulls."""
     rows = checkpointed(rows)
-    return skew_join(rows, summarize(rows, keys, **figures), keys)
+    return join_back(rows, summarize(rows, keys, _size="count(*)", **figures), keys, "_size").drop("_size")
 
 
 def _pick(

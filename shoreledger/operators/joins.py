@@ -5,14 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoreledger.sources.workspace import checkpointed, staged
+
+# A group with more rows than this is too large to be sent to one task.
+HOT_ROWS = 50_000
+
+# The most groups whose figures are broadcast. Any other group holds less than one part in this many of the rows.
+MAX_HOT_GROUPS = 10_000
+
+
+def join_back(
+    rows: DataFrame, figures: DataFrame, keys: Sequence[str], size: str, how: str = "left", hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Join rows with the figures of their group, `how` being 'left' or 'inner'.
+
+    `figures` has one row per group, and its column `size` bounds the group's rows. The rows of the largest groups stay
+    where they are and get their figures by broadcast; only the others are shuffled.
+    """
+    figures = staged(figures)
+    oversized = figures.where(F.col(size) > hot_rows).dropna(subset=list(keys))
+    if oversized.isEmpty():
+        return skew_join(rows, figures, keys, how)
+    hot = F.broadcast(checkpointed(oversized.orderBy(F.desc(size)).limit(MAX_HOT_GROUPS)))
+    others = rows.join(hot, list(keys), "left_anti")
+    return rows.join(hot, list(keys)).unionByName(skew_join(others, figures, keys, how))
+
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be hot, with a table that has few rows per key. Key types must be the same.
 
     Adaptive execution broadcasts `other` if it measures small, and otherwise splits each oversized partition of `rows`
-    among many tasks. It gives up that split when the join shares its shuffle with an aggregate on the same keys, which
-    is just the case of joining a group's figures back to its rows. Joining on the keys' hash as well gives the join
-    shuffles of its own, so the split is always open.
+    among many tasks. It gives up that split when the join shares its shuffle with an aggregate on the same keys.
+    Joining on the keys' hash as well gives the join shuffles of its own, so the split is always open.
     """
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)

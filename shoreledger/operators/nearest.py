@@ -38,48 +38,53 @@ def with_nearest_site(
     # Points at one position are searched for once, and of sites at one position only one can ever win.
     probes = points.select("lat", "lon").distinct().select(point_in_space().alias("probe"))
     distinct_sites = summarize(sites, ["lat", "lon"], key=f"min(struct({', '.join(site_key)}))")
-    candidates = _candidates(
-        probes,
-        checkpointed(distinct_sites.select(point_in_space().alias("site"), "key")),
-        chord_km(radius_km) + _SLACK_KM,
-        sites_per_cube,
+    reach = chord_km(radius_km) + _SLACK_KM
+    spots = staged(distinct_sites.select(point_in_space().alias("site"), "key"))
+    visits, members = _search(probes, spots, reach, sites_per_cube)
+
+    # An aggregate of plain numbers needs no sort. It leaves only near ties to be measured exactly and ranked by key.
+    straight_km = _straight_km("probe", "site")
+    per_cube = summarize(skew_join(visits, members, ["cube"], "inner"), ["probe", "cube"], least=f"min({straight_km})")
+    bounded = per_cube.withColumn("bound", F.min("least").over(Window.partitionBy("probe")) + _SLACK_KM)
+    closest = skew_join(bounded.where(f"least <= least(bound, {reach}D)"), members, ["cube"], "inner")
+    measured = closest.where(f"{straight_km} <= bound").select(
+        "probe.lat", "probe.lon", "key", great_circle_km("probe", "site").alias("distance_km")
     )
-    measured = candidates.select("probe.lat", "probe.lon", "key", great_circle_km("probe", "site").alias("distance_km"))
     nearest = summarize(
         measured.where(F.col("distance_km") <= radius_km), ["lat", "lon"], best="min(struct(distance_km, key))"
     )
     return skew_join(points, nearest.select("lat", "lon", "best.key.*", "best.distance_km"), ["lat", "lon"])
 
 
-def _candidates(probes: DataFrame, sites: DataFrame, reach: float, sites_per_cube: int) -> DataFrame:
-    """Pairs of `probe` and `site` that include every probe's nearest site within `reach`."""
+def _search(probes: DataFrame, sites: DataFrame, reach: float, sites_per_cube: int) -> tuple[DataFrame, DataFrame]:
+    """The uncrowded cubes that each probe must visit to meet its nearest site within `reach`, and the sites in them."""
     side = 2 * reach
     sites = sites.selectExpr("*", f"{_cube_of_site(side)} AS cube")
     visits = _cubes_in_reach(probes, reach, side)
-    found = []
+    all_visits, members = [visits], []
     while side > _SLACK_KM:
-        crowded = sites.groupBy("cube").count().where(F.col("count") > sites_per_cube).select("cube")
+        crowded = checkpointed(sites.groupBy("cube").count().where(F.col("count") > sites_per_cube).select("cube"))
         if crowded.isEmpty():
             break
-        found.append(skew_join(visits, skew_join(sites, crowded, ["cube"], "left_anti"), ["cube"], "inner"))
+        members.append(skew_join(sites, crowded, ["cube"], "left_anti"))
         side /= _CUTS_PER_SIDE
         cut = staged(skew_join(sites, crowded, ["cube"], "left_semi").selectExpr("*", f"{_cube_of_site(side)} AS part"))
         visits = staged(_promising_parts(visits, cut, reach))
+        all_visits.append(visits)
         sites = cut.selectExpr("site", "key", "part AS cube")
-    found.append(skew_join(visits, sites, ["cube"], "inner"))
-    return reduce(DataFrame.unionByName, found).where(f"{_straight_km('probe', 'site')} <= {reach}D")
+    return reduce(DataFrame.unionByName, all_visits), reduce(DataFrame.unionByName, [*members, sites])
 
 
 def _cube_of_site(side: float) -> str:
-    """A cube's name is a hash. Two cubes that share one merely offer each other's sites as candidates."""
-    return f"xxhash64({', '.join(f'floor(site.{axis} / {side}D)' for axis in 'xyz')})"
+    """A cube's name is a hash of its size and place. Two that share one merely offer each other's sites as well."""
+    return f"xxhash64({side}D, {', '.join(f'floor(site.{axis} / {side}D)' for axis in 'xyz')})"
 
 
 def _cubes_in_reach(probes: DataFrame, reach: float, side: float) -> DataFrame:
     for axis in "xyz":
         first, last = (f"floor((probe.{axis} {sign} {reach}D) / {side}D)" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
-    return probes.selectExpr("probe", "xxhash64(x, y, z) AS cube")
+    return probes.selectExpr("probe", f"xxhash64({side}D, x, y, z) AS cube")
 
 
 def _promising_parts(visits: DataFrame, sites: DataFrame, reach: float) -> DataFrame:

@@ -9,7 +9,6 @@ from shoreledger.functions.sql import let
 from shoreledger.operators.columns import with_column_once
 from shoreledger.operators.groups import first_by, summarize, with_group_figures
 from shoreledger.operators.joins import skew_join
-from shoreledger.sources.schemas import FACILITY_EVENTS
 
 # The headers under which the register gives a case's start, in order of preference.
 START_DATE_HEADERS = ("Fecha Inicio", "Fecha de Inicio")
@@ -53,10 +52,9 @@ def orphans(events: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def compacted(events: DataFrame) -> DataFrame:
-    """One row per set of copies, in the table's own columns plus `first_seen`, `last_seen` and `n_copies`.
+    """One row per set of copies: the lowest id with its `raw_json`, and when and how often the event was seen.
 
-    The row keeps the lowest id with its `raw_json`, and the earliest sighting as `scraped_at`. JSON objects are copies
-    if they hold the same pairs; any other text must agree to the letter.
+    JSON objects are copies if they hold the same pairs; any other text must agree to the letter.
     """
     labels = ["facility_id", "section_label", "case_ref", "case_status"]
     spellings = summarize(
@@ -74,11 +72,10 @@ def compacted(events: DataFrame) -> DataFrame:
         event_id="min(event_id)",
         event_date="max(event_date)",
         raw_json="min_by(raw_json, event_id)",
-        scraped_at="min(first_seen)",
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
         n_copies="sum(n_copies)",
-    ).select(*FACILITY_EVENTS.columns, "first_seen", "last_seen", "n_copies")
+    ).drop("content")
 
 
 def date_formats(events: DataFrame) -> DataFrame:
@@ -87,7 +84,7 @@ def date_formats(events: DataFrame) -> DataFrame:
     fields = spellings.selectExpr("section_label", "n_rows", f"explode({_RAW_PAIRS}) AS (field_name, value)").where(
         " OR ".join(f"startswith(field_name, '{prefix}')" for prefix in DATE_HEADER_PREFIXES)
     )
-    texts = fields.selectExpr("*", f"{json_objects.string_value('value')} AS text").dropna(subset="text")
+    texts = fields.selectExpr("*", f"{json_objects.value_as('value', 'string')} AS text").dropna(subset="text")
     shapes = summarize(
         texts.selectExpr("*", "regexp_replace(regexp_replace(text, '[0-9]', '9'), '[A-Za-z]', 'a') AS shape"),
         ["section_label", "field_name", "shape"],
@@ -104,7 +101,7 @@ def with_dates_filled(events: DataFrame) -> DataFrame:
     Only hyphenated day-month-year is certain enough. The state is 'stored', 'absent', 'parsed' or 'unparsed'.
     """
     candidates = ", ".join(f"pairs['{header}']" for header in START_DATE_HEADERS)
-    start = json_objects.string_value(f"coalesce({candidates})")
+    start = json_objects.value_as(f"coalesce({candidates})", "string")
     dated = with_column_once(events, "date_text", let("pairs", _RAW_PAIRS, start))
     state = """CASE WHEN event_date IS NOT NULL THEN 'stored' WHEN coalesce(date_text, '') = '' THEN 'absent'
                     WHEN parsed IS NOT NULL THEN 'parsed' ELSE 'unparsed' END"""

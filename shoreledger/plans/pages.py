@@ -80,7 +80,9 @@ def sections(pages: DataFrame, section_ids: Sequence[str] = ALL_SECTIONS) -> Dat
 
 def section_rows(pages: DataFrame, section_ids: Sequence[str] = ALL_SECTIONS) -> DataFrame:
     """One row per table row of the sections, with its `cells` by header and its `row_pos` from 1."""
-    return sections(pages, section_ids).selectExpr("*", "posexplode(rows) AS (place, cells)").selectExpr(
+    # Before an inner explode Spark would test the array for emptiness, and parse each table three times to do so.
+    rows = sections(pages, section_ids).selectExpr("*", "posexplode_outer(rows) AS (place, cells)")
+    return rows.where("place IS NOT NULL").selectExpr(
         "page_id", "url", "fetched_at", "section_id", "place + 1 AS row_pos", "cells"
     )
 

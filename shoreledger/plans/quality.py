@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.functions.text import contains_any
-from shoreledger.operators.groups import summarize, with_group_figures
-from shoreledger.operators.joins import skew_join
+from shoreledger.operators.groups import summarize
+from shoreledger.operators.joins import join_back, skew_join
 from shoreledger.operators.medians import summarize_with_medians
 from shoreledger.operators.ordering import with_position
 from shoreledger.plans.readings import IS_KEYED, SAMPLE_KEY
@@ -107,8 +107,11 @@ def thousandfold_suspects(readings: DataFrame, min_series: int = 5) -> DataFrame
     """
     series = ["water_body", "matrix", "station", "analyte", "unit"]
     values = readings.dropna(subset=series).where("measured > 0")
-    levels = summarize_with_medians(values, series, {"series_median": "measured"}, {"n_rows": "count(*)"})
-    judged = skew_join(values, levels.where(F.col("n_rows") >= min_series), series, "inner").selectExpr(
+    extremes = dict(n_rows="count(*)", least="min(measured)", greatest="max(measured)")
+    levels = summarize_with_medians(values, series, {"series_median": "measured"}, extremes)
+    # Few series span the ratio at all, so only those are joined back.
+    wide = levels.where(f"n_rows >= {min_series} AND greatest / least >= {SLIP_RATIO}")
+    judged = join_back(values, wide, series, "n_rows", "inner").selectExpr(
         "row_no", "station", "analyte", "value_text", "measured", "series_median", "measured / series_median AS ratio"
     )
     return judged.where(f"ratio > {SLIP_RATIO} OR ratio < 1D / {SLIP_RATIO}").select(

@@ -7,12 +7,14 @@ incremental refresh and the stream, and a sample with millions of replicates cos
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize, with_group_figures
-from shoreledger.operators.joins import skew_join
-from shoreledger.plans.readings import EXPORT_ORDER, IS_KEYED, SAMPLE_KEY
+from shoreledger.operators.joins import join_back, skew_join
+from shoreledger.plans.readings import EXPORT_ORDER, IS_KEYED, SAMPLE_KEY, typed
 from shoreledger.plans.stations import STATION_KEY
 from shoreledger.settings import CleaningRules
+from shoreledger.sources.workspace import staged
 
 # The unit of a sample whose results disagree about it.
 UNIT_CONFLICT = "CONFLICT"
@@ -76,13 +78,16 @@ def collapsed(totals: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
 
 def with_station(samples: DataFrame, station_directory: DataFrame) -> DataFrame:
     """Add to each sample what the directory says about its station."""
-    return skew_join(samples, station_directory, STATION_KEY)
+    return join_back(samples, station_directory, STATION_KEY, "n_readings").drop("n_readings")
 
 
-def unit_conflicts(readings: DataFrame, samples: DataFrame) -> DataFrame:
-    """All typed readings of the `collapsed` samples that mix units, with the sample's numbers of units and rows."""
-    involved = skew_join(readings, samples.where("has_mixed_units").select(*SAMPLE_KEY), SAMPLE_KEY, "left_semi")
+def unit_conflicts(raw: DataFrame, samples: DataFrame) -> DataFrame:
+    """All results, typed, of the `collapsed` samples that mix units, with the sample's numbers of units and rows."""
+    # Only the key is parsed before the join, which few rows pass.
+    keyed = typed(raw.withColumn("_raw", F.struct("*"))).select(*SAMPLE_KEY, "_raw")
+    mixed = staged(samples.where("has_mixed_units").select(*SAMPLE_KEY))
+    results = typed(skew_join(keyed, mixed, SAMPLE_KEY, "left_semi").select("_raw.*"))
     counted = with_group_figures(
-        involved, SAMPLE_KEY, n_units="count(DISTINCT coalesce(unit, ''))", n_source_rows="count(*)"
+        results, SAMPLE_KEY, n_units="count(DISTINCT coalesce(unit, ''))", n_source_rows="count(*)"
     )
-    return counted.select(*readings.columns, "n_units", "n_source_rows")
+    return counted.select(*results.columns, "n_units", "n_source_rows")

@@ -15,7 +15,7 @@ from shoreledger.functions.parsing import decimal_number
 from shoreledger.functions.text import folded, single_spaced
 from shoreledger.operators.components import with_component
 from shoreledger.operators.groups import summarize, with_group_figures
-from shoreledger.operators.joins import skew_join
+from shoreledger.operators.joins import join_back, skew_join
 from shoreledger.operators.medians import largest_group, summarize_with_medians
 from shoreledger.plans.readings import EXPORT_ORDER
 from shoreledger.settings import Bounds, CleaningRules
@@ -127,13 +127,15 @@ def canonical_points(station_positions: DataFrame) -> DataFrame:
 
 def directory(names: DataFrame, station_positions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The name, name flag, point and `coord_source` of each water body and station, so that one join adds them all."""
-    return skew_join(sourced_points(station_positions, rules), names.select("station", "place_name", "name_flag"), ["station"])
+    points = sourced_points(station_positions, rules)
+    return skew_join(points, names.select("station", "place_name", "name_flag"), ["station"])
 
 
 def sourced_points(station_positions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The `positions`, each with the `coord_source` that says how far its point can be trusted."""
     return station_positions.selectExpr(
         *STATION_KEY,
+        "n_readings",
         "lat",
         "lon",
         f"""CASE WHEN lat IS NULL THEN '{UNRESOLVED}'
@@ -150,7 +152,8 @@ def located(readings: DataFrame, station_directory: DataFrame, bounds: Bounds =
     # A reading without a water body still gets its station's name, and a struct key lets the nulls match.
     key = F.struct(*STATION_KEY).alias("_station")
     entries = station_directory.select(key, F.struct("*").alias("_entry"))
-    joined = skew_join(readings.select("*", key, bounds.holds_point().alias("_believable")), entries, ["_station"])
+    keyed = readings.select("*", key, bounds.holds_point().alias("_believable"))
+    joined = join_back(keyed, entries, ["_station"], "_entry.n_readings")
     replaced = {
         "place_name": "_entry.place_name",
         "name_flag": "coalesce(_entry.name_flag, false)",

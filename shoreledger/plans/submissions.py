@@ -16,9 +16,6 @@ REPORT_FIELDS = tuple(name for name in COMMUNITY_REPORTS.columns if name != "rep
 # What a column gets when the payload does not mention it. An explicit null stays null.
 DEFAULTS = {"told_authority": "false", "created_at": "received_at"}
 
-# The kind of JSON value that a column of each type takes.
-_JSON_KINDS = {"string": "string", "timestamp": "string", "double": "number", "boolean": "boolean"}
-
 _UUID = r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 
@@ -70,6 +67,6 @@ def _checked(submissions: DataFrame) -> DataFrame:
 def _value(name: str, data_type: str) -> Column:
     """The payload's value for a column, or null if it is absent, null or of the wrong form."""
     member = f"pairs['{name}']"
-    read_as = "string" if data_type == "timestamp" else data_type
-    value = F.expr(f"IF({json_objects.kind(member)} = '{_JSON_KINDS[data_type]}', CAST({member} AS {read_as}), NULL)")
-    return iso_instant(value) if data_type == "timestamp" else value
+    if data_type == "timestamp":
+        return iso_instant(F.expr(json_objects.value_as(member, "string")))
+    return F.expr(json_objects.value_as(member, data_type))

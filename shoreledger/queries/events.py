@@ -50,10 +50,7 @@ def facility_cascade_delete(
 def event_log_compaction(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The event table after shrinking it to one row per distinct event."""
     store = loaded_store(spark, tables, output_folder(spark, output, "compaction"), FACILITY_EVENTS)
-    return event_upkeep.compact_events(store).select(
-        "event_id", "facility_id", "section_label", "case_ref", "case_status", "event_date", "first_seen", "last_seen",
-        "n_copies",
-    )
+    return event_upkeep.compact_events(store).drop("raw_json")
 
 
 def event_date_formats(spark: SparkSession, tables: str) -> DataFrame:

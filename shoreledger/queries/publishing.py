@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoreledger.jobs.cleaning import Export
 from shoreledger.jobs.readings_sync import sync_readings, write_request_bodies
 from shoreledger.jobs.store_setup import set_up_store
 from shoreledger.plans import publishing, replicates, stations
 from shoreledger.queries.inputs import loaded_store, output_folder, typed_readings
 from shoreledger.settings import PublishScope
 from shoreledger.sources.schemas import PUBLISHED_READINGS, RAW_READINGS, SYNC_RUNS
-from shoreledger.sources.tables import read_table
+from shoreledger.sources.tables import read_table, table_path
 
 
 def store_setup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -22,7 +23,7 @@ def readings_monthly_sync(spark: SparkSession, tables: str, output: str | None =
     """The stored readings after the monthly sync, each with its outcome and the id and time that it had before."""
     folder = output_folder(spark, output, "monthly-sync")
     store = loaded_store(spark, tables, folder, PUBLISHED_READINGS, SYNC_RUNS)
-    return sync_readings(lambda: read_table(spark, tables, RAW_READINGS), folder.path, store).selectExpr(
+    return sync_readings(Export(table_path(tables, RAW_READINGS)), folder.path, store).selectExpr(
         *publishing.PUBLISHED_COLUMNS,
         "outcome",
         "IF(outcome = 'inserted', NULL, reading_id) AS prior_id",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoreledger.plans import stations
 from shoreledger.queries.inputs import output_folder, typed_readings
 from shoreledger.sources.sinks import write_csv
-from shoreledger.sources.workspace import checkpointed, staged
+from shoreledger.sources.workspace import checkpointed
 
 
 def station_canonical_names(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,7 +32,7 @@ def station_canonical_points(spark: SparkSession, tables: str) -> DataFrame:
 def readings_located(spark: SparkSession, tables: str) -> DataFrame:
     """Every lab result with its station's name and a repaired position, saying where that came from."""
     rows = typed_readings(spark, tables)
-    return stations.located(rows, staged(_directory(rows))).select(
+    return stations.located(rows, _directory(rows)).select(
         "row_no", "water_body", "station", "place_name", "name_flag", "lat", "lon", "coord_source"
     )
 

@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoreledger.session import SCAN_SETTINGS, apply_defaults
 from shoreledger.sources.schemas import TableSpec, require_columns
+from shoreledger.sources.store import Store
+
+
+def table_path(folder: str, spec: TableSpec) -> str:
+    """Where a table lies in a folder of input tables."""
+    return posixpath.join(folder, f"{spec.name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Read a table from a folder of input tables or, if the folder is a store, as it is stored now."""
+    stored = Store(spark, folder).table(spec)
+    return stored.read() if stored.version() else read_parquet(spark, table_path(folder, spec), spec)
+
+
+def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a table with its declared columns and types. A missing column is an error, not a column of nulls."""
     apply_defaults(spark, SCAN_SETTINGS)
-    rows = spark.read.parquet(posixpath.join(folder, f"{spec.name}.parquet"))
+    rows = spark.read.parquet(path)
     if rows.dtypes == list(spec.columns.items()):
         return rows
     require_columns(rows.columns, spec.columns, spec.name)
