@@ -3,14 +3,16 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import SparkSession
 
-from shoreledger.jobs import facilities_sync, refresh
+from shoreledger.jobs import event_upkeep, facilities_sync, refresh
 from shoreledger.jobs.cleaning import Export, clean_export
 from shoreledger.jobs.intake import take_in_reports
 from shoreledger.jobs.readings_sync import sync_readings
 from shoreledger.jobs.store_setup import set_up_store
+from shoreledger.plans import listings
 from shoreledger.queries.catalog import all_queries
 from shoreledger.session import build_session
 from shoreledger.settings import CleaningRules, FacilityScope, PublishScope
@@ -95,6 +97,34 @@ def _replay_snapshot(spark: SparkSession, options: Namespace) -> None:
     facilities_sync.replay_snapshot(options.snapshot, Store(spark, options.store))
 
 
+def _upsert_facilities(spark: SparkSession, options: Namespace) -> None:
+    """Upsert every listed facility, from any region or owner."""
+    rows = listings.listing_rows(read_parquet(spark, options.listing_pages, schemas.LISTING_PAGES))
+    facilities_sync.upsert_facilities(listings.latest_listings(rows), Store(spark, options.store))
+
+
+def _append_events(spark: SparkSession, options: Namespace) -> None:
+    """Append those events on saved pages that the store has not seen."""
+    pages = read_parquet(spark, options.facility_pages, schemas.FACILITY_PAGES)
+    event_upkeep.append_new_events(pages, Store(spark, options.store))
+
+
+def _compact_events(spark: SparkSession, options: Namespace) -> None:
+    """Write the stored events shrunk to one row per distinct event."""
+    event_upkeep.compact_events(Store(spark, options.store))
+
+
+def _backfill_dates(spark: SparkSession, options: Namespace) -> None:
+    """Fill the empty dates of stored events from their raw rows."""
+    event_upkeep.backfill_event_dates(Store(spark, options.store)).groupBy("date_state").count().show()
+
+
+def _delete_unseen(spark: SparkSession, options: Namespace) -> None:
+    """Delete facilities that have long gone unseen, with their events."""
+    cutoff = datetime.combine(options.since, time.min, timezone.utc)
+    event_upkeep.delete_unseen_facilities(Store(spark, options.store), cutoff)
+
+
 def _intake(spark: SparkSession, options: Namespace) -> None:
     """Take requests to the report form into the store."""
     take_in_reports(read_parquet(spark, options.submissions, schemas.REPORT_SUBMISSIONS), Store(spark, options.store))
@@ -145,6 +175,14 @@ def _parser() -> ArgumentParser:
     weekly.add_argument("--targets", nargs="+", default=FacilityScope.targets, help="fragments of company names")
 
     add("replay-snapshot", _replay_snapshot, "snapshot", "store")
+    add("upsert-facilities", _upsert_facilities, "listing-pages", "store")
+    add("append-events", _append_events, "facility-pages", "store")
+    add("compact-events", _compact_events, "store")
+    add("backfill-dates", _backfill_dates, "store")
+
+    deletion = add("delete-unseen", _delete_unseen, "store")
+    deletion.add_argument("--since", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="a UTC date")
+
     add("intake", _intake, "submissions", "store")
 
     stream = add("stream", _stream, "inbox", "store")

@@ -23,7 +23,7 @@ def members(text: str) -> str:
 
 
 def value_as(value: str, data_type: str) -> str:
-    """A variant as a 'string', 'double' or 'boolean' if it holds that kind of JSON value; else null, never converted."""
+    """A variant as a 'string', 'double' or 'boolean' if it holds that kind of JSON value; else null."""
     return f"IF(schema_of_variant({value}) RLIKE '{_VARIANT_TYPES[data_type]}', CAST({value} AS {data_type}), NULL)"
 
 

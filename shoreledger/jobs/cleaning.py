@@ -74,30 +74,30 @@ def clean_readings(
     spark, folder = raw.sparkSession, Folder(raw.sparkSession, output)
     rows = readings.in_region(readings.typed(raw), rules.keywords)
 
-    name_tally, positions, faulty = run_together(
+    name_tally, positions = run_together(
         spark,
         lambda: staged(stations.name_tally(rows, order)),
         lambda: staged(stations.positions(stations.point_tally(rows, rules.bounds))),
-        lambda: checkpointed(readings.faulty(rows)),
     )
     names = stations.canonical_names(name_tally)
 
     def write_samples() -> DataFrame:
-        collapsed = replicates.collapsed(replicates.sample_totals(rows, order, rules), rules)
-        described = replicates.with_station(collapsed, stations.directory(names, positions, rules))
+        described = replicates.clean_samples(rows, stations.directory(names, positions, rules), order, rules)
         return write_parquet(described.select(*replicates.CLEAN_COLUMNS, "has_mixed_units"), folder / "clean")
 
-    bodies = summarize(positions.dropna(subset="water_body"), ["water_body"], n_rows="sum(n_readings)")
-    samples, issues, *_ = run_together(
-        spark,
-        write_samples,
-        lambda: write_csv(stations.coordinate_issues(positions, rules), folder / "coordinate_issues"),
-        lambda: write_csv(stations.name_variants(name_tally), folder / "name_variants"),
-        lambda: write_csv(readings.parse_failures(faulty, order), folder / "value_parse_failures"),
-        lambda: write_csv(faulty.where(f"NOT ({readings.IS_KEYED})").select(raw.columns), folder / "unkeyed_readings"),
-        lambda: write_csv(bodies, folder / "water_bodies"),
-    )
+    def report_faulty_results() -> DataFrame:
+        found = checkpointed(readings.faulty(rows))
+        write_csv(readings.parse_failures(found, order), folder / "value_parse_failures")
+        write_csv(found.where(f"NOT ({readings.IS_KEYED})").select(raw.columns), folder / "unkeyed_readings")
+        return found
+
+    def report_stations() -> DataFrame:
+        bodies = summarize(positions.dropna(subset="water_body"), ["water_body"], n_rows="sum(n_readings)")
+        write_csv(bodies, folder / "water_bodies")
+        write_csv(stations.name_variants(name_tally), folder / "name_variants")
+        return write_csv(stations.coordinate_issues(positions, rules), folder / "coordinate_issues")
 
+    samples, faulty, issues = run_together(spark, write_samples, report_faulty_results, report_stations)
     clean = samples.select(*replicates.CLEAN_COLUMNS)
     counters, *_ = run_together(
         spark,

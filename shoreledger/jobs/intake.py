@@ -33,7 +33,8 @@ def take_in_reports(submissions: DataFrame, store: Store) -> None:
 
 def reports_from_form(store: Store) -> DataFrame:
     """The stored reports that came through the form, each with its `submission_id` and the id that it asked for."""
-    accepted = store.table(SUBMISSION_LEDGER).read().where(_IS_ACCEPTED).select("submission_id", "given_id", "report_id")
+    ledger = store.table(SUBMISSION_LEDGER).read()
+    accepted = ledger.where(_IS_ACCEPTED).select("submission_id", "given_id", "report_id")
     return accepted.join(store.table(COMMUNITY_REPORTS).read(), "report_id").select(
         "submission_id", "given_id", *COMMUNITY_REPORTS.columns
     )
@@ -41,7 +42,8 @@ def reports_from_form(store: Store) -> DataFrame:
 
 def refused_submissions(store: Store) -> DataFrame:
     """The submissions that were turned away, as they came, each with its verdict."""
-    return store.table(SUBMISSION_LEDGER).read().where(f"NOT {_IS_ACCEPTED}").select(*REPORT_SUBMISSIONS.columns, "verdict")
+    ledger = store.table(SUBMISSION_LEDGER).read()
+    return ledger.where(f"NOT {_IS_ACCEPTED}").select(*REPORT_SUBMISSIONS.columns, "verdict")
 
 
 def _copy_accepted(store: Store) -> None:

@@ -6,7 +6,6 @@ clean table. Each of these tables marks how far it has come, so a refresh can be
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoreledger.operators.joins import skew_join
 from shoreledger.plans import readings, replicates, stations
@@ -22,7 +21,9 @@ from shoreledger.sources.workspace import staged
 _PLACE = "file_id: bigint, record_no: bigint"
 
 DELIVERED_RECORDS = TableSpec(
-    "delivered_records", {**dict.fromkeys(DELIVERY_ORDER, "bigint"), **dict.fromkeys(RAW_COLUMNS, "string")}, DELIVERY_ORDER
+    "delivered_records",
+    {**dict.fromkeys(DELIVERY_ORDER, "bigint"), **dict.fromkeys(RAW_COLUMNS, "string")},
+    key=DELIVERY_ORDER,
 )
 NAME_TALLIES = TableSpec(
     "name_tallies", dict(station="string", place_name="string", n_rows="bigint", first_seen=f"struct<{_PLACE}>"), key=()
@@ -63,8 +64,8 @@ def store_clean_dataset(raw: DataFrame, store: Store, rules: CleaningRules = Cle
         lambda: names.create(stations.name_tally(rows, DELIVERY_ORDER)),
         lambda: points.create(stations.point_tally(rows, rules.bounds)),
     )
-    totals = replicates.sample_totals(rows, DELIVERY_ORDER, rules)
-    clean.create(_described(totals, names.read(), points.read(), rules).select(*CLEAN_READINGS.columns))
+    samples = replicates.clean_samples(rows, _directory(names.read(), points.read(), rules), DELIVERY_ORDER, rules)
+    clean.create(samples.select(*CLEAN_READINGS.columns))
 
 
 def refresh_clean_dataset(files: DataFrame, store: Store, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -100,8 +101,8 @@ def refresh_clean_dataset(files: DataFrame, store: Store, rules: CleaningRules =
     )
     outcome = f"""CASE WHEN old_details IS NULL THEN 'new' WHEN has_news THEN 'more_results'
                        WHEN old_details <> {_STATION_DETAILS} THEN 'station_changed' END"""
-    judged = _described(totals, name_tally, point_tally, rules).withColumn("outcome", F.expr(outcome))
-    changes = judged.dropna(subset="outcome").select(*CLEAN_READINGS.columns, "outcome")
+    samples = replicates.with_station(replicates.collapsed(totals, rules), _directory(name_tally, point_tally, rules))
+    changes = samples.selectExpr(*CLEAN_READINGS.columns, f"{outcome} AS outcome").dropna(subset="outcome")
     return clean.patch(changes, progress).select(*replicates.CLEAN_COLUMNS, "outcome")
 
 
@@ -114,7 +115,6 @@ def _typed(records: DataFrame, rules: CleaningRules) -> DataFrame:
     return readings.in_region(readings.typed(records), rules.keywords)
 
 
-def _described(totals: DataFrame, name_tallies: DataFrame, point_tallies: DataFrame, rules: CleaningRules) -> DataFrame:
+def _directory(name_tallies: DataFrame, point_tallies: DataFrame, rules: CleaningRules) -> DataFrame:
     names = stations.canonical_names(stations.merged_name_tally(name_tallies))
-    directory = stations.directory(names, stations.positions(point_tallies), rules)
-    return replicates.with_station(replicates.collapsed(totals, rules), directory)
+    return stations.directory(names, stations.positions(point_tallies), rules)

@@ -31,7 +31,7 @@ def metal_profiles(published: DataFrame) -> DataFrame:
 
 
 def with_clusters(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
-    """Add `cluster_no`, from k-means on the logarithms of the levels, so that a doubling counts alike for each metal."""
+    """Add `cluster_no`, from k-means on the levels' logarithms, so that a doubling counts alike for each metal."""
     points = checkpointed(profiles.withColumn("features", array_to_vector(F.array(*map(F.ln, METALS)))))
     if points.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))

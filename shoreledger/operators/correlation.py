@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize, with_group_figures
+from shoreledger.session import shuffle_partitions
 
 _MOMENTS = ["n", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
 _PAIR = ["part", "a", "b"]
@@ -26,7 +27,8 @@ def correlations(
     `a` and `b`, the lesser first, `n_pairs`, and `correlation`, which is null if either side never varies.
     """
     # Ranges keep the occasions of a small group in one batch, and spread those of a large one over many tasks.
-    labelled = rows.repartitionByRange(*keys, *occasion).withColumn("_label", F.to_json(F.struct(*variable)))
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *occasion)
+    labelled = ranges.withColumn("_label", F.to_json(F.struct(*variable)))
     occasions = summarize(labelled, [*keys, *occasion], seen=f"collect_list(struct(_label, {value}))")
     batches = occasions.sortWithinPartitions(*keys).select(
         F.to_json(F.struct(*keys)).alias("part"),
@@ -68,15 +70,21 @@ def _pooled(moments: DataFrame, min_pairs: int) -> DataFrame:
 
 def _batch_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for part, occasions in batch.groupby("part", sort=False):
-            columns, labels = pd.factorize(np.concatenate(occasions["labels"].to_numpy()), sort=True)
-            lines = np.repeat(np.arange(len(occasions)), occasions["labels"].map(len))
-            matrix = np.full((len(occasions), len(labels)), np.nan)
-            matrix[lines, columns] = np.concatenate(occasions["values"].to_numpy())
-            n, means, squares, products = _matrix_moments(matrix)
-            a, b = np.nonzero(np.triu(n, k=1))
-            moments = [n[a, b], means[b, a], means[a, b], squares[b, a], squares[a, b], products[a, b]]
-            yield pd.DataFrame({"part": part, "a": labels[a], "b": labels[b], **dict(zip(_MOMENTS, moments))})
+        labels, values = batch["labels"].to_numpy(), batch["values"].to_numpy()
+        parts = [_part_moments(part, labels[at], values[at]) for part, at in batch.groupby("part").indices.items()]
+        yield pd.DataFrame(dict(zip([*_PAIR, *_MOMENTS], map(np.concatenate, zip(*parts)))))
+
+
+def _part_moments(part: str, labels: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """The `_PAIR` and `_MOMENTS` columns for occasions of one group, given as the labels and values seen on each."""
+    columns, variables = pd.factorize(np.concatenate(labels), sort=True)
+    lines = np.repeat(np.arange(len(labels)), list(map(len, labels)))
+    matrix = np.full((len(labels), len(variables)), np.nan)
+    matrix[lines, columns] = np.concatenate(values)
+    n, means, squares, products = _matrix_moments(matrix)
+    a, b = np.nonzero(np.triu(n, k=1))
+    pairs = [np.full(len(a), part, dtype=object), variables[a], variables[b]]
+    return [*pairs, n[a, b], means[b, a], means[a, b], squares[b, a], squares[a, b], products[a, b]]
 
 
 def _matrix_moments(matrix: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,34 @@ def join_back(
     where they are and get their figures by broadcast; only the others are shuffled.
     """
     figures = staged(figures)
-    oversized = figures.where(F.col(size) > hot_rows).dropna(subset=list(keys))
-    if oversized.isEmpty():
+    hot = _hot_groups(figures, keys, size, hot_rows)
+    if hot is None:
         return skew_join(rows, figures, keys, how)
-    hot = F.broadcast(checkpointed(oversized.orderBy(F.desc(size)).limit(MAX_HOT_GROUPS)))
     others = rows.join(hot, list(keys), "left_anti")
     return rows.join(hot, list(keys)).unionByName(skew_join(others, figures, keys, how))
 
 
+def aggregate_and_join(
+    rows: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    figures: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Join `aggregate(rows)`, which groups by `keys` and further columns, with `figures` in one shuffle and not two.
+
+    `figures` and `size` are as in `join_back`, and the join is an inner one. A group of ordinary size is shuffled by
+    `keys`, which serves both steps. A hot one is combined within each task, spread by the aggregate's finer grouping,
+    and gets its figures by broadcast.
+    """
+    keys, figures = list(keys), staged(figures)
+    hot = _hot_groups(figures, keys, size, hot_rows)
+    ordinary = rows if hot is None else rows.join(hot, keys, "left_anti")
+    joined = aggregate(ordinary.dropna(subset=keys).repartition(*keys)).join(figures, keys)
+    return joined if hot is None else joined.unionByName(aggregate(rows.join(hot, keys, "left_semi")).join(hot, keys))
+
+
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be hot, with a table that has few rows per key. Key types must be the same.
 
@@ -51,3 +71,11 @@ def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     """
     known = skew_join(stored.select(*keys), incoming.select(*keys).distinct(), keys, "left_semi").distinct()
     return skew_join(incoming, known, keys, "left_anti")
+
+
+def _hot_groups(figures: DataFrame, keys: Sequence[str], size: str, hot_rows: int) -> DataFrame | None:
+    """The figures of the largest groups, few enough to broadcast; None if no group is oversized."""
+    oversized = figures.where(F.col(size) > hot_rows).dropna(subset=list(keys))
+    if oversized.isEmpty():
+        return None
+    return F.broadcast(checkpointed(oversized.orderBy(F.desc(size)).limit(MAX_HOT_GROUPS)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize
+from shoreledger.session import shuffle_partitions
 
 
 def sample_each_group(rows: DataFrame, keys: Sequence[str], row_id: str, one_in: int, seed: int) -> DataFrame:
@@ -15,7 +16,7 @@ def sample_each_group(rows: DataFrame, keys: Sequence[str], row_id: str, one_in:
     order nor partitioning matters. Tickets are counted by slices of their range. Only the slices that hold drawn rows
     are sorted, each on its own, and there are enough of them to share one large group among all tasks.
     """
-    n_slices = one_in * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = one_in * shuffle_partitions(rows.sparkSession)
     ticketed = rows.selectExpr("*", f"shiftrightunsigned(xxhash64({row_id}, {seed}L), 2) AS _ticket").selectExpr(
         "*", f"_ticket DIV {2**62 // n_slices + 1} AS _slice"
     )

@@ -44,14 +44,15 @@ def _trends(days: pd.Series, values: pd.Series) -> pd.DataFrame:
 
 
 def _trend(days: np.ndarray, values: np.ndarray) -> tuple[float, int, int]:
+    n_pairs = len(days) * (len(days) - 1) // 2
     if len(days) <= _SHORT_SERIES:
-        earlier, later = np.triu_indices(len(days), k=1)
+        earlier, later = np.nonzero(days[:, None] < days)
         rises = values[later] - values[earlier]
-        slopes = rises / (days[later] - days[earlier]) * DAYS_PER_YEAR
-        return np.median(slopes), np.count_nonzero(rises > 0), np.count_nonzero(rises < 0)
+        slopes = np.sort(rises / (days[later] - days[earlier]) * DAYS_PER_YEAR)
+        median = (slopes[(n_pairs - 1) // 2] + slopes[n_pairs // 2]) / 2
+        return median, np.count_nonzero(rises > 0), np.count_nonzero(rises < 0)
 
     days = days - days[len(days) // 2]
-    n_pairs = len(days) * (len(days) - 1) // 2
     n_rising, n_falling = _count_out_of_order(-values), _count_out_of_order(values)
 
     def slope_at(rank: int) -> float:

@@ -20,7 +20,7 @@ _RESULT_TABLE = markup.elements_by_id(_PAGE, "table", [RESULT_TABLE_ID]) + "[0]"
 
 
 def listing_rows(pages: DataFrame, register_url: str = REGISTER_URL) -> DataFrame:
-    """One row per facility on each result page, with the absolute `detail_url`. Short rows, such as notes, are skipped."""
+    """One row per facility on each result page, with the absolute `detail_url`. Short rows are notes, and skipped."""
     full_rows = f"filter({markup.body_rows(_RESULT_TABLE)}, cells -> size(cells) > {_LINK_CELL})"
     rows = pages.selectExpr("page_id", "crawl_id", "fetched_at", f"posexplode({full_rows}) AS (place, cells)")
     texts = f"transform(slice(cells, 2, {len(TEXT_CELLS)}), cell -> {markup.visible_text('cell')})"

@@ -41,9 +41,12 @@ COMPONENTS_OF_REPORT = """array_distinct(array_remove(
 
 _PERMITS_NAMED = 3
 
-_PAGE = markup.without_hidden_parts("html")
+_PAGE = markup.without_hidden_parts("coalesce(html, '')")
 _HEADING = markup.visible_text(markup.first_heading(_PAGE))
 
+# How many of the sections the page in `html` has.
+SECTIONS_FOUND = f"size(filter({markup.elements_by_id(_PAGE, 'div', ALL_SECTIONS)}, found -> found IS NOT NULL))"
+
 # What a section amounts to, given its markup as `section` and its first table as `grid`.
 _GRID = markup.first_element("section", "table")
 _ROWS = f"IF(grid IS NULL, array(), {markup.keyed_rows('grid')})"
@@ -130,7 +133,7 @@ def plain_language(pages: DataFrame) -> DataFrame:
 
 
 def _sections_of_page(section_ids: Sequence[str]) -> str:
-    return markup.elements_by_id(f"coalesce({_PAGE}, '')", "div", section_ids)
+    return markup.elements_by_id(_PAGE, "div", section_ids)
 
 
 def _sanction_lines() -> str:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoreledger.functions.parsing import unless_missing
 from shoreledger.functions.text import contains_any
 from shoreledger.operators.groups import summarize
 from shoreledger.operators.joins import join_back, skew_join
@@ -22,6 +23,13 @@ COUNTERS = (
     "unkeyed_rows",
 )
 
+# What an unparsed value may be: a number cut into digit groups, or a limit of the laboratory's method.
+FAILURE_PATTERNS = {
+    "digit_groups": r"^-?\d{1,3}(?:\.\d{3})++(?:,\d+)?\z",
+    "below_limit": "^<",
+    "above_limit": "^>",
+}
+
 # About the square root of 1,000: beyond this ratio a value is nearer to a thousandfold slip than to its series.
 SLIP_RATIO = 316
 
@@ -100,6 +108,29 @@ def body_census(
     )
 
 
+def failure_causes(readings: DataFrame) -> DataFrame:
+    """Per laboratory (null being one) and analyte with unparsed values, how many of its results fail for each cause.
+
+    Digit groups are damage that the source could mend. Limits are real results, and leaving them out biases the means.
+    """
+    cause = F.when(F.col("measured").isNotNull(), None).when(unless_missing("value_text").isNull(), "missing")
+    for name, pattern in FAILURE_PATTERNS.items():
+        cause = cause.when(F.col("value_text").rlike(pattern), name)
+    causes = summarize(
+        readings.dropna(subset="analyte").withColumn("cause", cause.otherwise("other")),
+        ["laboratory", "analyte", "cause"],
+        n_rows="count(*)",
+    )
+    counted = summarize(
+        causes,
+        ["laboratory", "analyte"],
+        n_results="sum(n_rows)",
+        n_failed="sum(n_rows) FILTER (WHERE cause IS NOT NULL)",
+        **{f"n_{name}": f"sum(IF(cause = '{name}', n_rows, 0))" for name in ("missing", *FAILURE_PATTERNS, "other")},
+    )
+    return counted.where("n_failed > 0").selectExpr("*", "n_failed / n_results AS failed_share")
+
+
 def thousandfold_suspects(readings: DataFrame, min_series: int = 5) -> DataFrame:
     """The values that parsed but lie about a thousand times from the median of their series.
 
@@ -173,7 +204,8 @@ def value_quantiles(readings: DataFrame) -> DataFrame:
         greatest_value="max(measured)",
         quantiles=f"percentile_approx(measured, array{tuple(p / 100 for p in percents)}, {QUANTILE_ACCURACY})",
     )
-    return sketched.selectExpr("*", *(f"quantiles[{at}] AS p{p:02d}" for at, p in enumerate(percents))).drop("quantiles")
+    estimates = (f"quantiles[{at}] AS p{percent:02d}" for at, percent in enumerate(percents))
+    return sketched.selectExpr("*", *estimates).drop("quantiles")
 
 
 def station_coverage(readings: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from shoreledger.plans.pages import (
     COMPONENTS_OF_REPORT,
     HOLDERS,
     MONITORING,
+    SECTIONS_FOUND,
     documents,
     latest_pages,
     section_rows,
@@ -21,6 +22,29 @@ from shoreledger.plans.pages import (
 from shoreledger.sources.workspace import checkpointed, staged
 
 
+def fetch_status(targets: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each target facility with the `status` of the page that a sync would use.
+
+    A sync skips a target that was 'never_fetched' or whose fetches brought 'no_html', and finds no events on an
+    'error_page', which has none of the sections. It succeeds all the same, so only this shows what it missed.
+    """
+    wanted = skew_join(pages, targets.selectExpr("detail_url AS url"), ["url"], "left_semi")
+    fetches = summarize(
+        wanted.selectExpr("*", "url AS detail_url", f"{SECTIONS_FOUND} AS n_sections"),
+        ["detail_url"],
+        n_fetches="count(*)",
+        used="max(struct(fetched_at, page_id, n_sections)) FILTER (WHERE html IS NOT NULL)",
+    )
+    return targets.join(fetches, "detail_url", "left").selectExpr(
+        "detail_url",
+        "facility_name",
+        """CASE WHEN n_fetches IS NULL THEN 'never_fetched' WHEN used IS NULL THEN 'no_html'
+                WHEN used.n_sections = 0 THEN 'error_page' ELSE 'ok' END AS status""",
+        "coalesce(n_fetches, 0) AS n_fetches",
+        "used.*",
+    )
+
+
 def monitored_components(pages: DataFrame) -> DataFrame:
     """Each environmental component on the facilities' latest pages, with the reports and facilities that cover it."""
     reports = section_rows(latest_pages(pages), [MONITORING]).selectExpr("url", f"{COMPONENTS_OF_REPORT} AS named")
@@ -56,7 +80,7 @@ def page_changes(pages: DataFrame) -> DataFrame:
     digest = "unhex(sha2(to_json(sort_array(map_entries(cells))), 256))"
     contents = documents(pages).where("exists(map_values(sections), content -> size(content.rows) > 0)").selectExpr(
         "url", "fetched_at", "page_id",
-        f"transform(map_values(sections), content -> sort_array(transform(content.rows, cells -> {digest}))) AS digests",
+        f"transform(map_values(sections), part -> sort_array(transform(part.rows, cells -> {digest}))) AS digests",
     )
     linked = with_preceding(
         checkpointed(contents), ["url"], ["fetched_at", "page_id"], F.struct("page_id", "digests"), "before"

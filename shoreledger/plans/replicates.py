@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize, with_group_figures
-from shoreledger.operators.joins import join_back, skew_join
+from shoreledger.operators.joins import aggregate_and_join, join_back, skew_join
 from shoreledger.plans.readings import EXPORT_ORDER, IS_KEYED, SAMPLE_KEY, typed
 from shoreledger.plans.stations import STATION_KEY
 from shoreledger.settings import CleaningRules
@@ -76,18 +76,34 @@ def collapsed(totals: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
     )
 
 
+def clean_samples(
+    readings: DataFrame,
+    station_directory: DataFrame,
+    order: Sequence[str] = EXPORT_ORDER,
+    rules: CleaningRules = CleaningRules(),
+) -> DataFrame:
+    """Typed readings `collapsed` into samples, each with what the directory says about its station."""
+
+    def collapse(results: DataFrame) -> DataFrame:
+        return collapsed(sample_totals(results, order, rules), rules)
+
+    return aggregate_and_join(readings, collapse, station_directory, STATION_KEY, "n_readings").drop("n_readings")
+
+
 def with_station(samples: DataFrame, station_directory: DataFrame) -> DataFrame:
     """Add to each sample what the directory says about its station."""
     return join_back(samples, station_directory, STATION_KEY, "n_readings").drop("n_readings")
 
 
 def unit_conflicts(raw: DataFrame, samples: DataFrame) -> DataFrame:
-    """All results, typed, of the `collapsed` samples that mix units, with the sample's numbers of units and rows."""
+    """All results, typed, of the `collapsed` samples that mix units."""
     # Only the key is parsed before the join, which few rows pass.
     keyed = typed(raw.withColumn("_raw", F.struct("*"))).select(*SAMPLE_KEY, "_raw")
     mixed = staged(samples.where("has_mixed_units").select(*SAMPLE_KEY))
-    results = typed(skew_join(keyed, mixed, SAMPLE_KEY, "left_semi").select("_raw.*"))
-    counted = with_group_figures(
-        results, SAMPLE_KEY, n_units="count(DISTINCT coalesce(unit, ''))", n_source_rows="count(*)"
-    )
-    return counted.select(*results.columns, "n_units", "n_source_rows")
+    return typed(skew_join(keyed, mixed, SAMPLE_KEY, "left_semi").select("_raw.*"))
+
+
+def with_unit_counts(readings: DataFrame) -> DataFrame:
+    """Add to each typed reading its sample's numbers of distinct units and of results."""
+    counts = dict(n_units="count(DISTINCT coalesce(unit, ''))", n_source_rows="count(*)")
+    return with_group_figures(readings, SAMPLE_KEY, **counts).select(*readings.columns, *counts)

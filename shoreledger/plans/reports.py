@@ -30,6 +30,24 @@ def known_type() -> Column:
     return F.when(tidied.isin(*REPORT_TYPES), tidied)
 
 
+def double_submissions(reports: DataFrame) -> DataFrame:
+    """The reports that repeat an earlier one under a new id: the same instant, type, notes, reporter and point.
+
+    The store is insert-only, so they stay in it. The original is the one filed first, then the one with the least id.
+    """
+    content = "to_json(struct(unix_micros(happened_at), report_type, notes, reporter_name, lat, lon))"
+    timed = reports.dropna(subset="happened_at").selectExpr(
+        "report_id", "created_at", f"sha2({content}, 256) AS digest"
+    )
+    compared = with_group_figures(
+        timed, ["digest"], original="min(struct(created_at IS NULL, created_at, report_id))", n_copies="count(*)"
+    )
+    return compared.where("report_id <> original.report_id").selectExpr(
+        "report_id", "created_at", "original.report_id AS original_id", "original.created_at AS original_created_at",
+        "n_copies",
+    )
+
+
 def map_grid(reports: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     """Reports counted by map cell, month and kind. One that gives no time of its own counts when it was filed."""
     placed = reports.where(bounds.holds_point()).withColumns(
@@ -63,7 +81,7 @@ def hourly_counts(reports: DataFrame, late_after: timedelta = timedelta(hours=24
 
 
 def bursts(reports: DataFrame, gap: timedelta = EPISODE_GAP, bounds: Bounds = Bounds()) -> DataFrame:
-    """The reports of each map cell summed up per period of length `gap`; those of one period always share an episode."""
+    """Each map cell's reports summed up per period of length `gap`; those of one period always share an episode."""
     placed = reports.dropna(subset="happened_at").where(bounds.holds_point())
     return summarize(
         placed.withColumns({**map_cell(), "period": period_number("happened_at", gap)}),
@@ -98,7 +116,8 @@ def incidents(
 ) -> DataFrame:
     """Give every placed and timed report its incident: all reports that a chain of near ones connects it with."""
     events = reports.dropna(subset="happened_at").where(bounds.holds_point())
-    grouped = with_proximity_group(events.select("report_id", "happened_at", "lat", "lon"), "happened_at", radius_km, gap)
+    spots = events.select("report_id", "happened_at", "lat", "lon")
+    grouped = with_proximity_group(spots, "happened_at", radius_km, gap)
     figures = dict(
         incident_id="min(report_id)", n_reports="count(*)", began_at="min(happened_at)", ended_at="max(happened_at)"
     )
@@ -136,7 +155,7 @@ def readings_around(reports: DataFrame, published: DataFrame, max_days: int = 36
 def complaint_profiles(
     facilities: DataFrame, events: DataFrame, reports: DataFrame, radius_km: float = 5.0, bounds: Bounds = Bounds()
 ) -> DataFrame:
-    """Each placed facility with the reports to which it is the nearest one, beside its number of sanction procedures."""
+    """Each placed facility with the reports to which it is the nearest, beside its number of sanction procedures."""
     is_valid = bounds.holds_point()
     placed = facilities.where(is_valid)
     assigned = with_nearest_site(reports.where(is_valid), placed, ["facility_id"], radius_km)

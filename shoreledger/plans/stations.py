@@ -75,7 +75,8 @@ def canonical_names(tally: DataFrame) -> DataFrame:
 
 def name_variants(tally: DataFrame) -> DataFrame:
     """The stations with several names, listed as 'name (count)' from the most frequent down."""
-    listed = f"transform(sort_array(collect_list({_NAME_RANK})), name -> concat(name.place_name, ' (', -name.rarity, ')'))"
+    ranked = f"sort_array(collect_list({_NAME_RANK}))"
+    listed = f"transform({ranked}, name -> concat(name.place_name, ' (', -name.rarity, ')'))"
     return summarize(
         tally.where("place_name IS NOT NULL"),
         ["station"],
@@ -85,7 +86,7 @@ def name_variants(tally: DataFrame) -> DataFrame:
 
 
 def name_triage(tally: DataFrame) -> DataFrame:
-    """Each deviating name, judged by its edit distance from the canonical one once case, accents and spacing are gone."""
+    """Each deviating name, judged by its edit distance from the canonical one, case, accents and spacing apart."""
     named = with_group_figures(
         tally.where("place_name IS NOT NULL"), ["station"], canonical_name=f"min({_NAME_RANK}).place_name"
     )
@@ -181,6 +182,20 @@ def coordinate_issues(station_positions: DataFrame, rules: CleaningRules = Clean
     )
 
 
+def coordinate_recovery(station_positions: DataFrame) -> DataFrame:
+    """Per water body, the stations with broken coordinates, and how many of them their own history could locate."""
+    stations = station_positions.where(_HAS_STATION_KEY).selectExpr("*", "n_readings - n_valid_readings AS n_broken")
+    return summarize(
+        stations,
+        ["water_body"],
+        n_stations="count(*)",
+        n_affected="count_if(n_broken > 0)",
+        n_recovered="count_if(n_broken > 0 AND lat IS NOT NULL)",
+        rows_recovered="sum(n_broken - n_unresolved)",
+        rows_unresolved="sum(n_unresolved)",
+    )
+
+
 def peel_outliers(points: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Repeat the outlier check without the outliers found so far, which may have dragged the median and hidden others.
 
@@ -198,7 +213,8 @@ def peel_outliers(points: DataFrame, rules: CleaningRules = CleaningRules()) ->
             break
         shaken = outliers.select("water_body").distinct()
         settled.append(outliers.withColumn("removed_round", F.lit(repetition)))
-        settled.append(skew_join(others, shaken, ["water_body"], "left_anti").selectExpr("*", "int(NULL) AS removed_round"))
+        finished = skew_join(others, shaken, ["water_body"], "left_anti")
+        settled.append(finished.selectExpr("*", "int(NULL) AS removed_round"))
         remaining = skew_join(others, shaken, ["water_body"], "left_semi").select(*STATION_KEY, "lat", "lon")
     return reduce(DataFrame.unionByName, settled).select(*STATION_KEY, "removed_round", "median_lat", "median_lon")
 

@@ -43,7 +43,8 @@ def freshness(runs: DataFrame, as_of: datetime) -> DataFrame:
     is_monthly = F.col("sync_source").startswith(MONTHLY_SOURCE_PREFIX)
     allowance = F.when(is_monthly, micros(MONTHLY_ALLOWANCE)).otherwise(micros(WEEKLY_ALLOWANCE))
     is_stale = F.coalesce(micros_between("last_success_at", F.lit(as_of)) > allowance, F.lit(True))
-    return sources.join(unanswered, "sync_source", "left").fillna(0, ["failures_since"]).withColumn("is_stale", is_stale)
+    counted = sources.join(unanswered, "sync_source", "left").fillna(0, ["failures_since"])
+    return counted.withColumn("is_stale", is_stale)
 
 
 def failure_streaks(runs: DataFrame) -> DataFrame:

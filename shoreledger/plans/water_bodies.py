@@ -68,7 +68,12 @@ def bay_against_comparison(published: DataFrame, scope: PublishScope = PublishSc
 def analyte_correlations(published: DataFrame, min_pairs: int = 10) -> DataFrame:
     """How closely two analytes move together over the visits to a water body that measured both in one matrix."""
     found = correlations(
-        usable(published), ["water_body", "matrix"], ["station", "sample_date"], ["analyte", "unit"], "measured", min_pairs
+        usable(published),
+        keys=["water_body", "matrix"],
+        occasion=["station", "sample_date"],
+        variable=["analyte", "unit"],
+        value="measured",
+        min_pairs=min_pairs,
     )
     return found.selectExpr(
         "water_body", "matrix", "a.analyte AS analyte_a", "a.unit AS unit_a", "b.analyte AS analyte_b",

@@ -19,7 +19,9 @@ def events_append_new(spark: SparkSession, tables: str, output: str | None = Non
     """The events on the saved pages that the store had not seen, as they were appended to it."""
     store = loaded_store(spark, tables, output_folder(spark, output, "events"), FACILITIES, FACILITY_EVENTS)
     appended = event_upkeep.append_new_events(read_table(spark, tables, FACILITY_PAGES), store)
-    return appended.select("page_id", "section_label", "row_pos", "facility_id", "case_ref", "case_status", "scraped_at")
+    return appended.select(
+        "page_id", "section_label", "row_pos", "facility_id", "case_ref", "case_status", "scraped_at"
+    )
 
 
 def event_orphan_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,6 +71,11 @@ def case_status_history(spark: SparkSession, tables: str) -> DataFrame:
     return cases.status_history(read_table(spark, tables, FACILITY_EVENTS))
 
 
+def vanished_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """The cases that have dropped off their facility's page, with the status in which they were last seen."""
+    return cases.vanished(read_table(spark, tables, FACILITY_EVENTS))
+
+
 def facility_compliance_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Each facility's numbers of cases and open cases, for the dashboard."""
     return cases.compliance_summary(read_table(spark, tables, FACILITIES), read_table(spark, tables, FACILITY_EVENTS))

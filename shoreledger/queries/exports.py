@@ -33,6 +33,11 @@ def export_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.set_aside(deliveries.parse_deliveries(read_table(spark, tables, EXPORT_FILES)))
 
 
+def export_resent_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The deliveries that only repeat an earlier file, and whose records would pass for replicates."""
+    return deliveries.resent_files(read_table(spark, tables, EXPORT_FILES))
+
+
 def readings_clean_from_exports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The clean dataset and its reports, made from the delivered files alone."""
     return clean_deliveries(read_table(spark, tables, EXPORT_FILES), output_folder(spark, output, "clean").path).clean

@@ -30,6 +30,11 @@ def target_facilities(spark: SparkSession, tables: str) -> DataFrame:
     return listings.target_facilities(listing_rows(spark, tables))
 
 
+def target_fetch_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each target facility has a detail page that the weekly sync can use, and if not, why."""
+    return register.fetch_status(staged(target_facilities(spark, tables)), read_table(spark, tables, FACILITY_PAGES))
+
+
 def facility_section_status(spark: SparkSession, tables: str) -> DataFrame:
     """Every detail page's heading and, for each section, its number of rows or the note shown instead."""
     sections = pages.sections(read_table(spark, tables, FACILITY_PAGES))

@@ -36,8 +36,7 @@ def publish_rows(spark: SparkSession, tables: str, scope: PublishScope = Publish
     # No published column draws on another water body, so the scope can be applied before any shuffle.
     rows = typed_readings(spark, tables).where(scope.holds_body())
     points = stations.sourced_points(stations.positions(stations.point_tally(rows)))
-    clean = replicates.with_station(replicates.collapsed(replicates.sample_totals(rows)), points)
-    return publishing.rows_to_publish(clean, scope)
+    return publishing.rows_to_publish(replicates.clean_samples(rows, points), scope)
 
 
 def publish_batches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

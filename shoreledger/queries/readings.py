@@ -47,6 +47,11 @@ def value_parse_failures(spark: SparkSession, tables: str, output: str | None =
     return write_csv(failures, output_folder(spark, output, "reports") / "value_parse_failures")
 
 
+def value_failure_causes(spark: SparkSession, tables: str) -> DataFrame:
+    """Why each laboratory's values of an analyte fail to parse: gaps, digit groups, detection limits or other text."""
+    return quality.failure_causes(typed_readings(spark, tables))
+
+
 def unkeyed_readings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The lab results that belong to no sample for lack of a key or date, written to a quarantine table."""
     unkeyed = readings.unkeyed(read_table(spark, tables, RAW_READINGS))
@@ -58,7 +63,8 @@ def unit_conflict_rows(spark: SparkSession, tables: str, output: str | None = No
     """Every lab result of a sample that mixes units, written as a report."""
     raw = read_table(spark, tables, RAW_READINGS)
     conflicts = replicates.unit_conflicts(raw, replicates.collapsed(replicates.sample_totals(readings.typed(raw))))
-    report = write_csv(conflicts, output_folder(spark, output, "reports") / "unit_conflicts")
+    counted = replicates.with_unit_counts(conflicts)
+    report = write_csv(counted, output_folder(spark, output, "reports") / "unit_conflicts")
     return report.select("row_no", *SAMPLE_KEY, "measured", "unit", "laboratory", "n_units", "n_source_rows")
 
 

@@ -28,6 +28,11 @@ def report_intake(spark: SparkSession, tables: str, output: str | None = None) -
     return reports_from_form(store)
 
 
+def report_double_submissions(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored reports that only repeat an earlier one under a new id, and so inflate every count."""
+    return reports.double_submissions(read_table(spark, tables, COMMUNITY_REPORTS))
+
+
 def reports_map_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Reports counted per map cell, month and type, for a heat map."""
     return reports.map_grid(read_table(spark, tables, COMMUNITY_REPORTS))

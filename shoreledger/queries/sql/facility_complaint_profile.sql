@@ -1,6 +1,7 @@
 -- uses: tidied_reports, facility_sanction_counts
 WITH placed AS (
-    SELECT * FROM facility_sanction_counts WHERE isfinite(lat + lon) AND lat BETWEEN -56 AND -17 AND lon BETWEEN -76 AND -66
+    SELECT * FROM facility_sanction_counts
+    WHERE isfinite(lat + lon) AND lat BETWEEN -56 AND -17 AND lon BETWEEN -76 AND -66
 ), nearest AS (
     SELECT report_id, report_kind, happened_at, facility_id,
            2 * 6371 * asin(sqrt(sin(radians(f.lat - r.lat) / 2) ** 2

@@ -7,5 +7,6 @@ SELECT facility_id, owner_name, commune,
        count(*) FILTER (is_open AND section_label = 'Procedimientos Sancionatorios') AS n_open_sanctions,
        max(last_seen) AS last_seen
 FROM facilities
-LEFT JOIN (SELECT *, lower(case_status) IS DISTINCT FROM 'cerrado' AS is_open FROM stream_case_status) USING (facility_id)
+LEFT JOIN (SELECT *, lower(case_status) IS DISTINCT FROM 'cerrado' AS is_open FROM stream_case_status)
+    USING (facility_id)
 GROUP BY ALL

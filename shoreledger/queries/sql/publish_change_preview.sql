@@ -18,6 +18,7 @@ SELECT water_body, station, analyte, sample_date,
        ] IF name IS NOT NULL AND s.matrix IS NOT NULL AND i.matrix IS NOT NULL] AS changed_columns,
        s.measured AS old_measured, i.measured AS new_measured
 FROM (
-    SELECT * FROM published_readings WHERE upper(water_body) IN ('BRUMALDE', 'MIRQUEN', 'MIRQUÉN', 'SALTRAVA', 'VELDORA')
+    SELECT * FROM published_readings
+    WHERE upper(water_body) IN ('BRUMALDE', 'MIRQUEN', 'MIRQUÉN', 'SALTRAVA', 'VELDORA')
 ) s FULL JOIN incoming_readings i USING (water_body, station, analyte, sample_date)
 WHERE outcome <> 'revised' OR len(changed_columns) > 0

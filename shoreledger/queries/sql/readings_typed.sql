@@ -8,7 +8,8 @@ SELECT row_no, water_body, matrix, station, place_name, analyte,
        semester, laboratory, criterion
 FROM (
     SELECT *, [
-        CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST(bare AS DOUBLE))
+        CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                  AND isfinite(TRY_CAST(bare AS DOUBLE))
              THEN TRY_CAST(bare AS DOUBLE) END
         FOR bare IN [
             regexp_replace(replace(written, ',', '.'), '^[\s\v]+|[\s\v]+$', '', 'g')

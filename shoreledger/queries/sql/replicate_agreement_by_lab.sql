@@ -1,5 +1,6 @@
 -- uses: keyed_readings
-SELECT laboratory, analyte, count(*) AS n_sets, sum(n)::BIGINT AS n_results, count(*) FILTER (n_distinct = 1) AS n_identical,
+SELECT laboratory, analyte, count(*) AS n_sets, sum(n)::BIGINT AS n_results,
+       count(*) FILTER (n_distinct = 1) AS n_identical,
        median(spread) AS median_spread, max(spread) AS max_spread
 FROM (
     SELECT laboratory, analyte, count(*) AS n, count(DISTINCT measured) AS n_distinct,

@@ -1,5 +1,6 @@
 SELECT run_id, sync_source, if(run_status = 'failed', 'down', 'recovered') AS alert,
-       count(*) FILTER (run_status = 'failed') OVER (PARTITION BY sync_source, successes_before ORDER BY run_id) AS n_failures,
+       count(*) FILTER (run_status = 'failed')
+           OVER (PARTITION BY sync_source, successes_before ORDER BY run_id) AS n_failures,
        finished_at, error_text
 FROM (
     SELECT *, count(*) FILTER (run_status = 'success') OVER (

@@ -1,6 +1,7 @@
 -- A streak's failures and the success that ends it have the same number of successes before them.
 SELECT first(run_id ORDER BY started_at, run_id) AS first_run_id, sync_source, min(started_at) AS began_at,
-       count(*) FILTER (run_status = 'failed') AS n_failures, first(error_text ORDER BY started_at, run_id) AS first_error,
+       count(*) FILTER (run_status = 'failed') AS n_failures,
+       first(error_text ORDER BY started_at, run_id) AS first_error,
        min(started_at) FILTER (run_status = 'success') AS recovered_at,
        (epoch_us(recovered_at) - epoch_us(began_at)) // 1000000 AS outage_seconds
 FROM (

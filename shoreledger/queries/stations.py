@@ -43,6 +43,11 @@ def coordinate_issues(spark: SparkSession, tables: str, output: str | None = Non
     return write_csv(issues, output_folder(spark, output, "reports") / "coordinate_issues")
 
 
+def coordinate_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """How many stations and readings of each water body had broken coordinates, and how many were repaired."""
+    return stations.coordinate_recovery(_positions(typed_readings(spark, tables)))
+
+
 def coordinate_outlier_rounds(spark: SparkSession, tables: str) -> DataFrame:
     """The outlier check repeated without the outliers already found, to reveal the stations that they masked."""
     return stations.peel_outliers(station_canonical_points(spark, tables))

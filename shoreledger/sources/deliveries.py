@@ -8,6 +8,7 @@ from shoreledger.functions import delimited
 from shoreledger.functions.parsing import unless_missing
 from shoreledger.functions.sql import literal, literals
 from shoreledger.operators.columns import with_column_once
+from shoreledger.operators.groups import with_group_figures
 from shoreledger.operators.ordering import with_position
 from shoreledger.sources.archives import IS_ARCHIVE, unpack_archives
 from shoreledger.sources.schemas import RAW_COLUMNS, SOURCE_HEADERS
@@ -45,6 +46,17 @@ def check_dialects(files: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The deliveries whose CSV repeats an earlier one to the byte, under any name, zipped or not.
+
+    Loading takes their records for replicates, which inflates the counts behind the clean readings.
+    """
+    contents = _csv_contents(files).where("length(csv_bytes) > 0")
+    digests = contents.selectExpr("file_id", "sha2(csv_bytes, 256) AS digest", "bigint(length(csv_bytes)) AS n_bytes")
+    compared = with_group_figures(digests, ["digest"], first_file_id="min(file_id)", n_deliveries="count(*)")
+    return compared.where("file_id > first_file_id").select("file_id", "first_file_id", "n_deliveries", "n_bytes")
+
+
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """The records of all deliveries, together with what had to be set aside, from one pass over the files.
 

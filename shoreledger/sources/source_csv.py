@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from shoreledger.functions.parsing import unless_missing
 from shoreledger.sources.schemas import RAW_COLUMNS, SOURCE_HEADERS, require_columns

@@ -41,7 +41,8 @@ def start_case_feed(detail_pages: DataFrame, store: Store, trigger: Trigger = UN
         feed.append(skew_join(unseen(earliest, feed.read(), CASE_FEED.key), owners, ["facility_id"]), {BATCHES: number})
 
     named = pages.event_rows(detail_pages).where("case_ref <> '' AND case_status <> ''")
-    return [for_each_batch(named.select(*CASE_FEED.key, "page_id", "scraped_at"), store, CASE_FEED.name, announce, trigger)]
+    seen = named.select(*CASE_FEED.key, "page_id", "scraped_at")
+    return [for_each_batch(seen, store, CASE_FEED.name, announce, trigger)]
 
 
 def start_case_status(events: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:

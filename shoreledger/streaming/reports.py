@@ -49,8 +49,11 @@ def start_episodes(reports: DataFrame, store: Store, trigger: Trigger = UNTIL_CA
         bursts = report_plans.bursts(batch)
         old = skew_join(table.read(), bursts.select(*MAP_CELL).distinct(), MAP_CELL, "left_semi")
         new = report_plans.episodes(old.unionByName(bursts))
-        compared = new.join(old.selectExpr(*table.spec.key, "n_reports AS n_before"), list(table.spec.key), "full_outer")
-        changes = compared.where("NOT n_reports <=> n_before").selectExpr(*table.spec.columns, f"n_reports IS NULL AS {REMOVED}")
+        key = list(REPORT_EPISODES.key)
+        compared = new.join(old.selectExpr(*key, "n_reports AS n_before"), key, "full_outer")
+        changes = compared.where("NOT n_reports <=> n_before").selectExpr(
+            *REPORT_EPISODES.columns, f"n_reports IS NULL AS {REMOVED}"
+        )
         table.patch(changes, {BATCHES: number})
 
     return [for_each_batch(reports, store, REPORT_EPISODES.name, merge, trigger)]

@@ -57,11 +57,17 @@ def keep_current(aggregate: DataFrame, store: Store, spec: TableSpec, trigger: T
 
 
 def backfill(
-    history: DataFrame, spec: TableSpec, arrival: Column, job: StreamingJob, store: Store, folder: str, n_batches: int = 3
+    history: DataFrame,
+    spec: TableSpec,
+    arrival: Column,
+    job: StreamingJob,
+    store: Store,
+    folder: str,
+    n_batches: int = 3,
 ) -> None:
     """Feed a table through a streaming job in batches of about equal size, by the number `arrival`, nulls last.
 
-    The batches are delivered one by one to `inbox` under the new `folder`. The job is started for each and stops when it
+    The batches are delivered in turn to `inbox` under the new `folder`. The job is started for each and stops when it
     has caught up, as it does under a scheduler. Started on that inbox again, it goes on with whatever arrives next.
     """
     root = Folder(store.spark, folder)

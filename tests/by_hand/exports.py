@@ -5,7 +5,7 @@ import zipfile
 
 from shoreledger.queries.statements import statement
 from shoreledger.sources.schemas import EXPORT_FILES, RAW_READINGS, SOURCE_HEADERS
-from tests.by_hand.common import grouped, only
+from tests.by_hand.common import grouped
 from tests.support.tables import arrow_table, load, run_sql
 
 REQUIRED = set(SOURCE_HEADERS.values())
@@ -56,6 +56,15 @@ def export_quarantine(tables: str) -> list[dict]:
     return rows
 
 
+def export_resent_files(tables: str) -> list[dict]:
+    files = [file | {"content": _content(file)} for file in load(tables, EXPORT_FILES) if _content(file)]
+    return [
+        dict(file_id=file["file_id"], first_file_id=first["file_id"], n_deliveries=len(later) + 1, n_bytes=len(content))
+        for (content,), (first, *later) in grouped(files, "content").items()
+        for file in later
+    ]
+
+
 def readings_clean_from_exports(tables: str) -> list[dict]:
     return _run_on(export_rows_load(tables), "readings_clean_national", tables)
 

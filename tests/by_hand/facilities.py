@@ -31,7 +31,8 @@ def listing_rows(tables: str) -> list[dict]:
             url = (cells[6].first("a") or dom.Element("a")).attributes.get("href")
             if url is not None and url[:4] != "http":
                 url = "https://registro.example" + url
-            rows.append(only(page, "page_id", "crawl_id", "fetched_at") | texts | dict(row_pos=position, detail_url=url))
+            fetch = only(page, "page_id", "crawl_id", "fetched_at")
+            rows.append(fetch | texts | dict(row_pos=position, detail_url=url))
     return rows
 
 
@@ -70,9 +71,23 @@ def target_facilities(tables: str) -> list[dict]:
     ]
 
 
+def target_fetch_status(tables: str) -> list[dict]:
+    rows, fetches, latest = [], grouped(load(tables, FACILITY_PAGES), "url"), _latest(tables)
+    for target in target_facilities(tables):
+        n_fetches, page = len(fetches[target["detail_url"],]), latest.get(target["detail_url"])
+        used = dict(status="no_html" if n_fetches else "never_fetched", fetched_at=None, page_id=None, n_sections=None)
+        if page:
+            found = [name for name in SECTION_IDS if page["notes"].get(name) != "section not found on this page"]
+            used = dict(status="ok" if found else "error_page", n_sections=len(found))
+            used |= only(page, "fetched_at", "page_id")
+        rows.append(only(target, "detail_url", "facility_name") | used | {"n_fetches": n_fetches})
+    return rows
+
+
 def facility_section_status(tables: str) -> list[dict]:
     return [
-        only(page, "page_id", "facility_name") | dict(section_id=name, n_rows=len(page[name]), note=page["notes"].get(name))
+        only(page, "page_id", "facility_name")
+        | dict(section_id=name, n_rows=len(page[name]), note=page["notes"].get(name))
         for page in _pages(tables)
         for name in SECTION_IDS
     ]
@@ -122,7 +137,8 @@ def section_header_drift(tables: str) -> list[dict]:
         ranked = sorted(grouped(in_section, "layout").values(), key=lambda pages: (-len(pages), pages[0]["layout"]))
         for pages in ranked:
             times = [page["fetched_at"] for page in pages]
-            figures = dict(n_pages=len(pages), n_urls=len(grouped(pages, "url")), first_seen=min(times), last_seen=max(times))
+            figures = dict(n_pages=len(pages), n_urls=len(grouped(pages, "url")))
+            figures |= dict(first_seen=min(times), last_seen=max(times))
             rows.append(only(pages[0], "section_id", "layout") | figures | {"is_usual": pages is ranked[0]})
     return rows
 
@@ -135,14 +151,20 @@ def facility_page_changes(tables: str) -> list[dict]:
                 old, new = (Counter(frozenset(cells.items()) for cells in page[name]) for page in (earlier, later))
                 counts = dict(n_added=(new - old).total(), n_removed=(old - new).total(), n_same=(old & new).total())
                 if old != new:
-                    rows.append(only(later, "page_id", "url") | counts | dict(section_id=name, prior_page_id=earlier["page_id"]))
+                    place = dict(section_id=name, prior_page_id=earlier["page_id"])
+                    rows.append(only(later, "page_id", "url") | place | counts)
     return rows
 
 
 def facility_holder_groups(tables: str) -> list[dict]:
-    holders = {url: {cells.get("Código") for cells in page["titular"]} - {None, ""} for url, page in _latest(tables).items()}
+    holders = {
+        url: {cells.get("Código") for cells in page["titular"]} - {None, ""} for url, page in _latest(tables).items()
+    }
     return [
-        dict(url=url, group_url=min(group), n_facilities=len(group), n_holders=len(set().union(*map(holders.get, group))))
+        dict(
+            url=url, group_url=min(group), n_facilities=len(group),
+            n_holders=len(set().union(*map(holders.get, group))),
+        )
         for group in flood(list(holders), lambda one, other: bool(holders[one] & holders[other]))
         for url in group
     ]
@@ -210,7 +232,10 @@ def facility_cascade_delete(tables: str) -> list[dict]:
     counts, cutoff = _event_counts(tables), utc(2026, 1, 1)
     gone = {url for url, row in _stored(tables).items() if (row["last_scraped_at"] or cutoff) < cutoff}
     return [
-        dict(facility_id=url, is_deleted=url in gone, n_events_before=counts[url], n_events_after=counts[url] * (url not in gone))
+        dict(
+            facility_id=url, is_deleted=url in gone, n_events_before=counts[url],
+            n_events_after=counts[url] * (url not in gone),
+        )
         for url in _stored(tables)
     ]
 

@@ -17,7 +17,8 @@ def report_submission_check(tables: str) -> list[dict]:
 
 
 def report_intake(tables: str) -> list[dict]:
-    return [only(row, "submission_id", "given_id", *JSON_TYPES) for row in _judged(tables) if row["verdict"] == "accepted"]
+    accepted = [row for row in _judged(tables) if row["verdict"] == "accepted"]
+    return [only(row, "submission_id", "given_id", *JSON_TYPES) for row in accepted]
 
 
 def stream_report_intake(tables: str) -> list[dict]:

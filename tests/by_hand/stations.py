@@ -31,7 +31,8 @@ def station_identity_groups(tables: str) -> list[dict]:
         )
 
     return [
-        only(member, "water_body", "station") | dict(site_station=min(row["station"] for row in site), n_codes=len(site))
+        only(member, "water_body", "station")
+        | dict(site_station=min(row["station"] for row in site), n_codes=len(site))
         for body in grouped(run_sql(with_dependencies(described), tables), "water_body").values()
         for site in flood(body, are_linked)
         for member in site

@@ -52,24 +52,36 @@ def lab_result(dice: Dice) -> dict:
     number = dice.randrange(14)
     lat = -33 - [0, 0, 0.01, 0.02, 0.25, 0.35, 0.45, 0.5, 2, 3, 4, 23, -16, 40][number]
     return dict(
-        water_body=dice.mostly(["BRUMALDE", "BRUMALDE", "Mirquén", "LAGO"], ["BRUMALDE ", "Bahía Dolcón", "NA", "veldora"]),
+        water_body=dice.mostly(
+            ["BRUMALDE", "BRUMALDE", "Mirquén", "LAGO"], ["BRUMALDE ", "Bahía Dolcón", "NA", "veldora"]
+        ),
         matrix=dice.mostly(["AGUA", "AGUA", "SEDIMENTO"], ["", "agua"], 0.05),
         station=dice.mostly([f"{number:03d}"], ["#N/A"], 0.05),
-        place_name=dice.mostly([f"Caleta {number // 2}"], ["CALETA  Ñ0 ", 'Muelle "A"; norte', "a\r\nb", "None", "x\\"], 0.4)
+        place_name=dice.mostly(
+            [f"Caleta {number // 2}"], ["CALETA  Ñ0 ", 'Muelle "A"; norte', "a\r\nb", "None", "x\\"], 0.4
+        )
         if number != 5
         else "NaN",
         analyte=dice.mostly(["Cobre", "Cobre", "Arsénico"], ["null", " "], 0.05),
         date_text=dice.mostly(
             ["01-02-2020", "1-2-2020", "29-02-2020", "5-11-2021"],
-            ["29-02-2021", "1-1-1677", "1-1-1678", "31-12-2261", "1-1-2262", "01/02/2020", " 1-2-2020", "1-2-2020\n", "1-2-20"],
+            [
+                "29-02-2021", "1-1-1677", "1-1-1678", "31-12-2261", "1-1-2262", "01/02/2020", " 1-2-2020",
+                "1-2-2020\n", "1-2-20",
+            ],
         ),
         value_text=dice.mostly(
             ["1,5", "2", "2,25", "1.75"],
-            [",5", "7,", " 5\t", "2.170", "0,001", "1e999", "-0,02", "0", "+3E1", "1.234,5", "5d", "inf", "0x1p3", "1_0", ".", "NA"],
+            [
+                ",5", "7,", " 5\t", "2.170", "0,001", "1e999", "-0,02", "0", "+3E1", "1.234,5", "5d", "inf", "0x1p3",
+                "1_0", ".", "NA",
+            ],
             0.3,
         ),
         unit=dice.mostly(["µg/L"], ["ug/L", "CONFLICT", "n/a"]),
-        lat_text=dice.mostly([f"{lat:.5f}".replace(".", ","), f"{lat - 0.00000037:.8f}"], ["-3.291.528", "33,1", "-33,9"])
+        lat_text=dice.mostly(
+            [f"{lat:.5f}".replace(".", ","), f"{lat - 0.00000037:.8f}"], ["-3.291.528", "33,1", "-33,9"]
+        )
         if number != 13
         else "-327.718",
         lon_text=dice.mostly(["-71,5", "-71,6"], ["-76", "-65,9999999"]),
@@ -84,7 +96,9 @@ def raw_readings(dice: Dice) -> list[dict]:
     return [dict(row_no=3 * number - 40, **lab_result(dice)) for number in range(1500)]
 
 
-def csv_bytes(results: list[dict], names=schemas.RAW_COLUMNS, separator=";", encoding="latin-1", line_end="\n") -> bytes:
+def csv_bytes(
+    results: list[dict], names=schemas.RAW_COLUMNS, separator=";", encoding="latin-1", line_end="\n"
+) -> bytes:
     text = io.StringIO()
     writer = csv.writer(text, delimiter=separator, lineterminator=line_end)
     writer.writerow([schemas.SOURCE_HEADERS.get(name, name) for name in names])
@@ -121,7 +135,10 @@ def export_files(dice: Dice) -> list[dict]:
         ("tabs.csv", csv_bytes(results(), separator="\t")),
         ("lacking.csv", csv_bytes(results(), schemas.RAW_COLUMNS[2:])),
         ("twice.csv", header + b";MATRIZ\n" + b"first;" * 14 + b"second\n"),
-        ("quoted.csv", b'"' + header.replace(b";", b'";"') + b'"\n \n""\n"a""b"c;5" tubo;"x;\ny"\n' + b";" * 14 + b'\n"open;\n'),
+        (
+            "quoted.csv",
+            b'"' + header.replace(b";", b'";"') + b'"\n \n""\n"a""b"c;5" tubo;"x;\ny"\n' + b";" * 14 + b'\n"open;\n',
+        ),
         ("header_only.csv", header),
         ("late_header.csv", b"\n" + usual),
         ("moved.csv", csv_bytes(results(**moved) * 8)),
@@ -154,7 +171,8 @@ def published_readings(dice: Dice) -> list[dict]:
                 values = [0.1] if analyte == "Zinc" else [1.0, 2.0, round(dice.uniform(1, 3), 2)]
                 rows.append(
                     dict(
-                        reading_id=len(rows) + 1, water_body=bodies[number % 6], station=f"{number % 4:03d}{'b' * (number // 12)}",
+                        reading_id=len(rows) + 1, water_body=bodies[number % 6],
+                        station=f"{number % 4:03d}{'b' * (number // 12)}",
                         matrix=dice.mostly(["SEDIMENTO"], [], 0.05) or "AGUA", analyte=analyte, sample_date=day,
                         measured=dice.mostly(values, [math.nan, math.inf, -math.inf, 0.0, -1.0, 5e6], 0.08),
                         unit=dice.mostly(["mg/kg"], ["CONFLICT", "", "µg/L"], 0.08), lat=lat, lon=lon,
@@ -180,7 +198,8 @@ def table(headers: list[str], rows: list[list[str]], attributes: str = "") -> st
     head = "".join(f'<th scope="col">{header}</th>' for header in headers)
     lines = ["<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>\n" for row in rows]
     bodies = f"<tbody>{''.join(lines[:3])}</tbody><TBODY>{''.join(lines[3:])}</TBODY>"
-    return f"<table{attributes}><thead><tr>{head}</tr></thead>{bodies}<tfoot><tr>{'<td>pie</td>' * 7}</tr></tfoot></table>"
+    foot = f"<tfoot><tr>{'<td>pie</td>' * 7}</tr></tfoot>"
+    return f"<table{attributes}><thead><tr>{head}</tr></thead>{bodies}{foot}</table>"
 
 
 def listing_pages(dice: Dice) -> list[dict]:
@@ -189,7 +208,9 @@ def listing_pages(dice: Dice) -> list[dict]:
         links = [f"<a class=b HREF='{SITE}/u/{number}'>x</a>", "<a>x</a><a href=/u/0>y</a>", '<a href="">x</a>',
                  '<abbr href="/no">x</abbr><a data-href="/no" title=" href=no" href="/u?a=1&amp;amp;b">x</a>']
         texts = [
-            dice.mostly(["Planta CUPRALVA", "Planta Termo", "Molenares"], ["A<br>B &#241;&#x1F637;&aacute; &amp;lt; & co"]),
+            dice.mostly(
+                ["Planta CUPRALVA", "Planta Termo", "Molenares"], ["A<br>B &#241;&#x1F637;&aacute; &amp;lt; & co"]
+            ),
             dice.mostly(["Zunda S.A.", "Olenar &amp; Hijos"], ["Ólenar"]),
             dice.mostly(["Región de Valmería"], ["Region de Valmeria"]),
             "Puertos",
@@ -203,7 +224,8 @@ def listing_pages(dice: Dice) -> list[dict]:
         links = "".join(f'<a class="{dice.choice(buttons)}">Siguiente</a>' for _ in range(2))
         identity = dice.mostly([' class="t" id="tResultado"'], [' id="tresultado"', ' data-id="tResultado"']) or ""
         results = table(["#"], [row() for _ in range(dice.randrange(8))], identity)
-        return dice.mostly([page(table([], [row()], ' id="tResultado2"') + results + links)], ["", page("<p>Error</p>")])
+        decoy = table([], [row()], ' id="tResultado2"')
+        return dice.mostly([page(decoy + results + links)], ["", page("<p>Error</p>")])
 
     return [
         dict(page_id=number, crawl_id=number // 4, page_no=dice.choice([0, 1, 1, 1, 2, 2, 3]),
@@ -219,7 +241,9 @@ CELL_TEXTS = {
     "Expediente": ["E-1", ""],
     "Estado": ["Abierto", "Cerrado", ""],
     "Fecha Inicio": ["1-2-2020"],
-    "SubComponente Ambiental": ["Agua<br>Ñu<BR />aire", "aire<br/>Agua<br>Agua<br>", "<br>", "Flora &amp; fauna", "Agua"],
+    "SubComponente Ambiental": [
+        "Agua<br>Ñu<BR />aire", "aire<br/>Agua<br>Agua<br>", "<br>", "Flora &amp; fauna", "Agua",
+    ],
     "": ["x", table(["Interior"], [["dentro"]])],
 }
 SECTION_HEADERS = {
@@ -235,10 +259,13 @@ SECTION_HEADERS = {
 
 
 def facility_pages(dice: Dice) -> list[dict]:
+    def cut_short(cells: list[str]) -> list[str]:
+        return cells[: dice.choice([0, 1, 9, 9, 9])]
+
     def content(usual: list[str]) -> str:
         headers = dice.mostly([usual], [usual[::-1], usual * 2, [*usual, ""], usual[1:]], 0.3) or []
         rows = [
-            [*(dressed(dice, dice.choice(CELL_TEXTS[header])) for header in headers), "más"][: dice.choice([0, 1, 9, 9, 9])]
+            cut_short([*(dressed(dice, dice.choice(CELL_TEXTS[header])) for header in headers), "más"])
             for _ in range(dice.randrange(7))
         ]
         grid = table([dressed(dice, header) for header in headers], rows)
@@ -250,7 +277,8 @@ def facility_pages(dice: Dice) -> list[dict]:
         for section_id, usual in SECTION_HEADERS.items():
             section = f'<div class="panel" id="{section_id}">{content(usual)}</div>'
             decoys = f'<p id="{section_id}">no</p><div id="{section_id}-tab" data-id="{section_id}">no</div>'
-            odd = [decoys + body, f'<div id="{section_id}">{body}</div>', f'{body}{section}<div id="{section_id}">2</div>']
+            twice = f'{body}{section}<div id="{section_id}">2</div>'
+            odd = [decoys + body, f'<div id="{section_id}">{body}</div>', twice]
             body = dice.mostly([body + decoys + section], odd) or body
         return dice.mostly([page(body)], ["", page("<p>Error</p>")])
 
@@ -263,7 +291,8 @@ def facility_pages(dice: Dice) -> list[dict]:
 
 def shore_point(dice: Dice) -> dict:
     usual = (round(-33 - dice.random() ** 2 * 0.3, 3), round(-71.5 + dice.random() ** 3 * 0.12, 3))
-    lat, lon = dice.mostly([usual], [(-56.0, -66.0), (-33.0625, -71.5), (-71.5, -33.0), (math.nan, -71.5), (-33.0, None)]) or (None, None)
+    odd = [(-56.0, -66.0), (-33.0625, -71.5), (-71.5, -33.0), (math.nan, -71.5), (-33.0, None)]
+    lat, lon = dice.mostly([usual], odd) or (None, None)
     return dict(lat=lat, lon=lon)
 
 
@@ -282,16 +311,19 @@ def facility_events(dice: Dice) -> list[dict]:
         dates = ["1-2-2020", "31-02-2020", "2020-02-01", "01/02/20", "", "sin fecha ñ", None, 2020]
         pairs = dice.choice([
             [("Expediente", "E-1"), ("Estado", dice.choice(["Abierto", "Cerrado"]))],
-            dice.sample([(name, dice.choice(dates)) for name in ["Fecha Inicio", "Fecha de Inicio", "Año", "fecha"]], 2),
+            dice.sample([(key, dice.choice(dates)) for key in ["Fecha Inicio", "Fecha de Inicio", "Año", "fecha"]], 2),
         ])
-        written = json.dumps(dict(dice.sample(pairs, 2)), ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
-        return dice.mostly([written], [written[:-1], written + " x", f"[{written}]", "null", "", "{}", "{ }", "{'Año': '1'}"])
+        shuffled = dict(dice.sample(pairs, 2))
+        written = json.dumps(shuffled, ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
+        odd = [written[:-1], written + " x", f"[{written}]", "null", "", "{}", "{ }", "{'Año': '1'}"]
+        return dice.mostly([written], odd)
 
     return [
         dict(event_id=2 * number, facility_id=dice.mostly([f"{SITE}/u/{10 + int(36 * dice.random() ** 3)}"], [], 0.04),
              section_label=dice.mostly(LABELS, ["Otra"]), case_ref=dice.mostly(["R-1", "R-2", "E-1"], [""]),
              event_date=dice.mostly([None], [date(2019, 1, 1), date(2018, 1, 1)]),
-             case_status=dice.mostly(["Abierto", "Abierto", "Cerrado"], ["CERRADO", "", "Cerrado "], 0.25), raw_json=raw_json(),
+             case_status=dice.mostly(["Abierto", "Abierto", "Cerrado"], ["CERRADO", "", "Cerrado "], 0.25),
+             raw_json=raw_json(),
              scraped_at=dice.mostly([utc(2026, 5, dice.randint(1, 12))], []))
         for number in range(900)
     ]
@@ -302,38 +334,61 @@ def report_id(number: int) -> str:
 
 
 def community_reports(dice: Dice) -> list[dict]:
-    notes = {"smell": "Olor a huevo podrido", "oil": "Mancha de petróleo", "health": "Dolor de cabeza", "other": "Redes abandonadas"}
+    notes = dict(
+        smell="Olor a huevo podrido", oil="Mancha de petróleo", health="Dolor de cabeza", other="Redes abandonadas"
+    )
     rows = []
     for number in range(500):
         kind = dice.choice(list(notes))
-        happened = utc(*dice.choice([(2021, 1, 29), (2025, 12, 27)])) + timedelta(hours=3 * dice.randrange(70), microseconds=dice.randrange(2))
+        start = utc(*dice.choice([(2021, 1, 29), (2025, 12, 27)]))
+        happened = start + timedelta(hours=3 * dice.randrange(70), microseconds=dice.randrange(2))
         note = notes[kind] + dice.choice(["", ", con viento sur"])
         rows.append(
-            dict(report_id=report_id(number), happened_at=dice.mostly([happened], [utc(2031, 1, 1), utc(1969, 12, 31, 23, 59, 59, 5)]),
+            dict(report_id=report_id(number),
+                 happened_at=dice.mostly([happened], [utc(2031, 1, 1), utc(1969, 12, 31, 23, 59, 59, 5)]),
                  report_type=dice.mostly([kind], [f" {kind.upper()} ", "olor", ""]),
-                 notes=dice.mostly([note], [note.upper(), " \n", "😷", "petróleo"]), told_authority=dice.mostly([True, False], []),
-                 created_at=dice.mostly([happened + timedelta(hours=dice.choice([1, 24, 25, 2000]))], []), **shore_point(dice))
+                 notes=dice.mostly([note], [note.upper(), " \n", "😷", "petro\N{COMBINING ACUTE ACCENT}leo"]),
+                 told_authority=dice.mostly([True, False], []),
+                 created_at=dice.mostly([happened + timedelta(hours=dice.choice([1, 24, 25, 2000]))], []),
+                 **shore_point(dice))
         )
-    return rows
+    refiled = [
+        dict(report_id=report_id(number), created_at=dice.mostly([utc(2025, 1, 1)], [], 0.4))
+        for number in range(600, 612)
+    ]
+    return rows + [dice.choice(rows[:8]) | changes for changes in refiled]
 
 
 def report_submissions(dice: Dice) -> list[dict]:
     times = (
         ["2026-06-01T10:00:00Z", "2026-06-01T10:00:00.250-04:00", "2024-02-29T23:59:59+05:30"],
-        ["2026-02-30T10:00:00Z", "2026-06-01T10:00Z", "2026-06-01T10:00:00", "2026-06-01 10:00:00Z", "2026-06-01", "", 17],
+        [
+            "2026-02-30T10:00:00Z", "2026-06-01T10:00Z", "2026-06-01T10:00:00", "2026-06-01 10:00:00Z", "2026-06-01",
+            "", 17,
+        ],
     )
 
     def payload() -> str | None:
         given = report_id(dice.randrange(480, 560))
         choices = dict(
-            report_id=([given, given.upper()], [given.replace("-", ""), given + "\n", 7]), happened_at=times, created_at=times,
-            report_type=(["smell", " Olor "], [1, ["oil"]]), notes=(['Huele "mal"\n😷', ""], [{"a": 1}, True]), reporter_name=(["N. N."], [0]),
-            lat=([-33.12345678901234, 400, 1e-7], ["-33", True]), lon=([-71], [[]]), told_authority=([True, False], ["true", 1]),
+            report_id=([given, given.upper()], [given.replace("-", ""), given + "\n", 7]),
+            happened_at=times,
+            created_at=times,
+            report_type=(["smell", " Olor "], [1, ["oil"]]),
+            notes=(['Huele "mal"\n😷', ""], [{"a": 1}, True]),
+            reporter_name=(["N. N."], [0]),
+            lat=([-33.12345678901234, 400, 1e-7], ["-33", True]),
+            lon=([-71], [[]]),
+            told_authority=([True, False], ["true", 1]),
             photo=([{"lat": "x"}], []), LAT=(["x"], []),
         )
         text = json.dumps({name: dice.mostly(*values) for name, values in choices.items() if dice.random() < 0.6})
-        broken = [text[:-1], text + "x", text + text, f"{text},{text}", f"{text}]", f"[{text}]", "null", "42", "", '{"lat": NaN}', "{'lat': 1}"]
-        return dice.mostly([text, text, f" {text}\n"], [*broken, '{"lat": "x", "lat": 1}', '{"lat": 1, "lat": "x"}'], 0.2)
+        broken = [
+            text[:-1], text + "x", text + text, f"{text},{text}", f"{text}]", f"[{text}]", "null", "42", "",
+            '{"lat": NaN}', "{'lat': 1}",
+        ]
+        repeated_keys = ['{"lat": "x", "lat": 1}', '{"lat": 1, "lat": "x"}']
+        return dice.mostly([text, text, f" {text}\n"], [*broken, *repeated_keys], 0.2)
 
     return [
         dict(submission_id=number, received_at=utc(2026, 6, 2, number % 24), payload=payload(),
@@ -345,12 +400,15 @@ def report_submissions(dice: Dice) -> list[dict]:
 def sync_runs(dice: Dice) -> list[dict]:
     rows = []
     for number in range(700):
-        source = dice.mostly(["readings:norte", "facilities:norte", "facilities:norte", f"facilities:{number % 30}"], ["", "readings"])
+        usual = ["readings:norte", "facilities:norte", "facilities:norte", f"facilities:{number % 30}"]
+        source = dice.mostly(usual, ["", "readings"])
         limit = utc(2026, 7, 1) - timedelta(days=32 if "readings" in (source or "") else 8)
         finished = limit - timedelta(days=dice.choice([0, dice.randrange(60)]), microseconds=dice.randrange(2))
         rows.append(
             dict(run_id=number, sync_source=source, started_at=dice.mostly([finished - timedelta(minutes=5)], []),
-                 finished_at=dice.mostly([finished], []), run_status=dice.mostly(["success", "success", "failed"], ["SUCCESS"]),
-                 rows_written=dice.mostly([100, 101, 2**31 - 1], [0, 50, 49, -1], 0.3), error_text=dice.mostly([f"error {number}"], []))
+                 finished_at=dice.mostly([finished], []),
+                 run_status=dice.mostly(["success", "success", "failed"], ["SUCCESS"]),
+                 rows_written=dice.mostly([100, 101, 2**31 - 1], [0, 50, 49, -1], 0.3),
+                 error_text=dice.mostly([f"error {number}"], []))
         )
     return rows
