@@ -134,7 +134,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on an inbox."""
     job, spec = STREAMS[options.name]
     trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
-    await_all(job(read_inbox(spark, options.inbox, spec), Store(spark, options.store), trigger))
+    await_all(job(read_inbox(spark, options.inbox, spec, options.max_files), Store(spark, options.store), trigger))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -187,6 +187,7 @@ def _parser() -> ArgumentParser:
 
     stream = add("stream", _stream, "inbox", "store")
     stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--max-files", type=int, help="take at most this many files into one batch")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
 
     query = add("query", _query, "tables")

@@ -23,9 +23,8 @@ COMPACTED_EVENTS = TableSpec(
 
 def append_events(rows: DataFrame, store: Store) -> DataFrame:
     """Append event rows under fresh ids, each with its whole page row as JSON. No rows mean no write."""
-    table = store.table(FACILITY_EVENTS)
-    complete = rows.withColumns({"event_id": table.fresh_ids(), "raw_json": F.to_json("cells")}).drop("cells")
-    return complete if rows.isEmpty() else table.append(complete)
+    complete = rows.selectExpr("*", "bigint(NULL) AS event_id", "to_json(cells) AS raw_json").drop("cells")
+    return complete if rows.isEmpty() else store.table(FACILITY_EVENTS).insert(complete)
 
 
 def append_new_events(detail_pages: DataFrame, store: Store) -> DataFrame:

@@ -12,7 +12,7 @@ from shoreledger.plans import publishing
 from shoreledger.settings import CleaningRules, PublishScope
 from shoreledger.sources.files import Folder
 from shoreledger.sources.schemas import PUBLISHED_READINGS
-from shoreledger.sources.store import Store
+from shoreledger.sources.store import Store, fresh_ids
 from shoreledger.sources.workspace import checkpointed
 
 
@@ -42,10 +42,12 @@ def sync_readings(
 
 def publish(rows: DataFrame, store: Store, scope: PublishScope, synced_at: datetime) -> DataFrame:
     """Upsert the rows of a scope. A reading that is stored already keeps its id and the time of its first insert."""
-    table = store.table(PUBLISHED_READINGS)
-    incoming = publishing.one_per_store_key(rows)
-    on_insert = {"reading_id": table.fresh_ids(), "synced_at": F.lit(synced_at)}
-    return table.rewrite(lambda stored: upsert(stored, incoming, table.spec.key, on_insert, scope.holds_body()))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        on_insert = {"reading_id": fresh_ids(stored, "reading_id"), "synced_at": F.lit(synced_at)}
+        return upsert(stored, publishing.one_per_store_key(rows), publishing.STORE_KEY, on_insert, scope.holds_body())
+
+    return store.table(PUBLISHED_READINGS).rewrite(merge)
 
 
 def write_request_bodies(rows: DataFrame, path: str, batch_rows: int = publishing.BATCH_ROWS) -> DataFrame:

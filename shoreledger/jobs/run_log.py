@@ -6,17 +6,21 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.plans.syncs import FAILED, SUCCESS
 from shoreledger.sources.schemas import SYNC_RUNS
-from shoreledger.sources.store import Store
+from shoreledger.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
 # The log's `rows_written` is a 32-bit column; a larger run is logged as this.
 _MAX_LOGGED_ROWS = 2**31 - 1
 
+# All syncs share the log, so one may be overtaken by another that ends at the same moment.
+_LOG_ATTEMPTS = 3
+
 
 def utc_now() -> datetime:
     """The current instant."""
@@ -59,8 +63,16 @@ def _record(store: Store, run: Run, status: str, error_text: str | None) -> None
         error_text=error_text,
     )
     try:
-        log = store.table(SYNC_RUNS)
-        columns = {"run_id": log.fresh_ids(), **{name: F.lit(value) for name, value in entry.items()}}
-        log.append(store.spark.range(0, 1, numPartitions=1).withColumns(columns).drop("id"))
+        columns = (F.lit(value).alias(name) for name, value in entry.items())
+        _insert(store.table(SYNC_RUNS), store.spark.range(0, 1, numPartitions=1).select(*columns))
     except Exception:
         logger.exception("The %s run of %s could not be logged", status, run.source)
+
+
+def _insert(log: Table, entry: DataFrame, attempts: int = _LOG_ATTEMPTS) -> None:
+    try:
+        log.insert(entry)
+    except FileExistsError:
+        if attempts == 1:
+            raise
+        _insert(log, entry, attempts - 1)

@@ -48,7 +48,8 @@ def suggest(model: NaiveBayesModel | None, reports: DataFrame) -> DataFrame:
 
 
 def _with_features(reports: DataFrame) -> DataFrame:
-    words = reports.withColumn("words", F.regexp_extract_all(folded("notes"), F.lit(r"[\p{L}\p{N}]+"), 0))
+    # Going through upper case also unites spellings such as 'ß' and 'SS'.
+    words = reports.withColumn("words", F.regexp_extract_all(folded(F.upper("notes")), F.lit(r"[\p{L}\p{N}]+"), 0))
     word_pairs = "array_compact(transform(words, (word, at) -> concat(word, ' ', get(words, at + 1))))"
     terms = words.selectExpr("*", f"array_distinct(concat(words, {word_pairs})) AS terms")
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES).transform(terms)

@@ -37,7 +37,8 @@ def note_themes(reports: DataFrame, min_share: float = 0.005, min_reports: int =
     """One row per theme that occurs in at least `min_share` of the notes, and in at least `min_reports`.
 
     `usual_type` is the type most often chosen with the theme and `usual_type_share` its share of the typed reports.
-    `is_uncovered` marks what the types miss: themes that cut across them, or that people file under 'other'.
+    `coverage` is 'covered' if that type accounts for the theme. A theme that is 'filed_as_other' is a problem for which
+    the form lacks a type, and one that runs 'across_types' is a circumstance, such as a place or the wind.
     """
     noted = with_notes(reports)
     n_notes = noted.count()
@@ -61,11 +62,11 @@ def note_themes(reports: DataFrame, min_share: float = 0.005, min_reports: int =
     )
     frequent = checkpointed(phrases.where(F.col("n_reports") >= max(min_reports, math.ceil(min_share * n_notes))))
     themes = _without_fragments(frequent).selectExpr("*", "-usual.rarity / n_typed AS usual_type_share")
-    is_covered = f"usual_type_share >= {COVERED_SHARE} AND usual.known_type <> '{FALLBACK_TYPE}'"
+    coverage = f"""CASE WHEN usual_type_share < {COVERED_SHARE} THEN 'across_types'
+                        WHEN usual.known_type <> '{FALLBACK_TYPE}' THEN 'covered' ELSE 'filed_as_other' END"""
     return themes.selectExpr(
         "theme", "n_reports", f"n_reports / {max(n_notes, 1)} AS share_of_notes", "usual.known_type AS usual_type",
-        "usual_type_share", f"NOT coalesce({is_covered}, false) AS is_uncovered", "first_seen", "last_seen",
-        "example_report_id",
+        "usual_type_share", f"{coverage} AS coverage", "first_seen", "last_seen", "example_report_id",
     )
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize
+from shoreledger.session import shuffle_partitions
 from shoreledger.sources.workspace import checkpointed
 
-CHUNK_ROWS = 250_000
+# Chunks are cut so that every task gets several, and never longer than this.
+MAX_CHUNK_ROWS = 250_000
+_CHUNKS_PER_TASK = 8
 
 # `monotonically_increasing_id` keeps a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -21,15 +24,7 @@ _PLACE_MASK = (1 << 33) - 1
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 by `order`. Only one count per partition is collected."""
-    ranges = checkpointed(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_PLACE_MASK} AS _place")
-    )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    position = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range] + _place")
-    return ranges.withColumn(name, position).drop("_range", "_place")
+    return _numbered(rows, order, name)[0]
 
 
 def with_preceding(
@@ -39,14 +34,14 @@ def with_preceding(
     value: Column,
     name: str,
     depth: int = 1,
-    chunk_rows: int = CHUNK_ROWS,
+    max_chunk_rows: int = MAX_CHUNK_ROWS,
 ) -> DataFrame:
     """Add an array of the non-null `value` of up to `depth` rows just before each row in its group, oldest first."""
-    return _look_back(rows, keys, order, value, name, depth, chunk_rows).drop("_position", "_chunk")
+    return _look_back(rows, keys, order, value, name, depth, max_chunk_rows).drop("_position", "_chunk")
 
 
 def stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, chunk_rows: int = CHUNK_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, max_chunk_rows: int = MAX_CHUNK_ROWS
 ) -> DataFrame:
     """One row per stretch of consecutive rows of a group that agree in the column `state`, null being a state.
 
@@ -55,7 +50,7 @@ def stretches(
     """
     payload = ", ".join(name for name in rows.columns if name not in keys)
     chunk = [*keys, "_chunk"]
-    marked = _look_back(rows, keys, order, F.struct(state), "_before", 1, chunk_rows)
+    marked = _look_back(rows, keys, order, F.struct(state), "_before", 1, max_chunk_rows)
     opens = F.expr(f"int(NOT get(_before, 0) <=> struct({state}))")
     # Rows that only continue the last stretch of the chunk before have seen no opening yet, so they keep its number.
     counted = marked.withColumn("_opened", F.sum(opens).over(Window.partitionBy(*chunk).orderBy("_position")))
@@ -83,12 +78,27 @@ def stretches(
     )
 
 
+def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """The rows with their positions, and how many they are."""
+    ranges = checkpointed(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_PLACE_MASK} AS _place")
+    )
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    position = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range] + _place")
+    return ranges.withColumn(name, position).drop("_range", "_place"), sum(sizes.values())
+
+
 def _look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, depth: int, chunk_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, depth: int, max_rows: int
 ) -> DataFrame:
+    numbered, n_rows = _numbered(rows, [*keys, *order], "_position")
+    chunk_rows = min(max_rows, depth + n_rows // (_CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)))
     own_chunk = f"_position DIV {chunk_rows}"
     # The last `depth` rows of a chunk are lent to the next one, and dropped there once they have been seen.
-    lent = with_position(rows, [*keys, *order], "_position").selectExpr(
+    lent = numbered.selectExpr(
         "*", f"explode(sequence({own_chunk}, (_position + {depth}) DIV {chunk_rows})) AS _chunk"
     )
     before = Window.partitionBy(*keys, "_chunk").orderBy("_position").rowsBetween(-depth, -1)

@@ -70,11 +70,6 @@ class Table:
             raise ValueError(f"{self.spec.name} was rewritten after version {earlier}")
         return self._scan(parts[len(known) :], self.spec.ddl)
 
-    def fresh_ids(self) -> Column:
-        """A column of distinct ids above all that the table holds. They need no shuffle, but leave gaps."""
-        highest = self.read().agg(F.max(self.spec.id_column)).first()[0]
-        return F.monotonically_increasing_id() + ((highest or 0) + 1)
-
     def create(self, rows: DataFrame | None = None) -> None:
         """Make the table, holding `rows` if given. A table that exists is left alone."""
         if self.version() == 0:
@@ -87,6 +82,13 @@ class Table:
         self._commit(base, marks, parts=[*base.parts, part])
         return written
 
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Add rows that have no id yet, under `fresh_ids`."""
+        base, id_column = self._current(), self.spec.id_column
+        part, written = self._write(rows.withColumn(id_column, fresh_ids(self._rows(base), id_column)))
+        self._commit(base, parts=[*base.parts, part])
+        return written
+
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace all rows by what `change` makes of them."""
         base = self._current()
@@ -160,5 +162,11 @@ class Store:
         return posixpath.join(self.root, "streams", name)
 
 
+def fresh_ids(stored: DataFrame, id_column: str) -> Column:
+    """A column of distinct ids above all stored ones. They need no shuffle, but leave gaps."""
+    highest = stored.agg(F.max(id_column)).first()[0]
+    return F.monotonically_increasing_id() + ((highest or 0) + 1)
+
+
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:010d}.json"

@@ -23,9 +23,13 @@ StreamingJob = Callable[[DataFrame, Store], Sequence[StreamingQuery]]
 BATCHES = "batches"
 
 
-def read_inbox(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(spec.ddl).option("recursiveFileLookup", "true").parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, as a stream with the table's declared schema.
+
+    With `max_files`, a backlog is worked off in batches of that many files, the oldest first.
+    """
+    pace = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(spec.ddl).options(recursiveFileLookup=True, **pace).parquet(folder)
 
 
 def for_each_batch(

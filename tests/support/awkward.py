@@ -21,7 +21,7 @@ LABELS = ["Procedimientos Sancionatorios", "Fiscalizaciones", "Medidas Provision
 
 
 def write_all(folder: Path, seed: int = 1) -> str:
-    """Write all ten tables, their rows shuffled."""
+    """Write all ten tables, their rows shuffled over several files so that partial results have to be merged."""
     builders = [
         (schemas.RAW_READINGS, raw_readings),
         (schemas.EXPORT_FILES, export_files),
@@ -38,7 +38,7 @@ def write_all(folder: Path, seed: int = 1) -> str:
         dice = Dice(f"{seed} {spec.name}")
         rows = build(dice)
         dice.shuffle(rows)
-        write_table(folder, spec, rows)
+        write_table(folder, spec, rows, n_files=3)
     return str(folder)
 
 

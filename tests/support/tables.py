@@ -29,9 +29,12 @@ def frame(spark: SparkSession, spec: TableSpec, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(spec, rows))
 
 
-def write_table(folder: Path, spec: TableSpec, rows: list[dict]) -> str:
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
+def write_table(folder: Path, spec: TableSpec, rows: list[dict], n_files: int = 1) -> str:
+    """Write an input table into the folder, dealing its rows out to the files, and return the folder."""
+    path = folder / f"{spec.name}.parquet"
+    path.mkdir(parents=True)
+    for number in range(n_files):
+        pq.write_table(arrow_table(spec, rows[number::n_files]), path / f"part-{number}.parquet")
     return str(folder)
 
 
@@ -45,7 +48,7 @@ def run_sql(sql: str, folder: str, **replaced: pa.Table) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             if path.stem not in replaced:
-                connection.read_parquet(str(path)).create_view(path.stem)
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         for name, table in replaced.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table().to_pylist()

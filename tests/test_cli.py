@@ -7,11 +7,13 @@ import pytest
 from shoreledger import cli
 from shoreledger.jobs.event_upkeep import COMPACTED_EVENTS
 from shoreledger.jobs.refresh import read_clean_dataset
+from shoreledger.queries.statements import statement
 from shoreledger.sources import schemas
 from shoreledger.sources.tables import table_path
 from shoreledger.streaming.facilities import CASE_STATUS
 from tests.support.awkward import csv_bytes, zipped
-from tests.support.tables import load, write_table
+from tests.support.compare import assert_same_rows
+from tests.support.tables import run_sql
 
 
 @pytest.fixture
@@ -77,7 +79,8 @@ def test_the_store_keeps_its_keys_through_a_week_of_commands(spark, run, store,
     assert store.table(COMPACTED_EVENTS).read().selectExpr("sum(n_copies)").first()[0] == n_events
 
 
-def test_a_stream_works_off_its_inbox_and_stops(run, store, awkward_tables, tmp_path):
-    inbox = write_table(tmp_path / "inbox", schemas.FACILITY_EVENTS, load(awkward_tables, schemas.FACILITY_EVENTS))
-    run("stream", "case-status", inbox=inbox, store=store.root)
-    assert not store.table(CASE_STATUS).read().isEmpty()
+def test_a_stream_works_off_its_inbox_in_batches_and_stops(run, store, awkward_tables):
+    inbox = table_path(awkward_tables, schemas.FACILITY_EVENTS)
+    run("stream", "case-status", inbox=inbox, store=store.root, max_files=2)
+    assert store.table(CASE_STATUS).version() == 2
+    assert_same_rows(store.table(CASE_STATUS).read(), run_sql(statement("stream_case_status"), awkward_tables))

@@ -133,24 +133,25 @@ def test_a_facility_is_scored_without_its_own_label(spark, data_dir):
     assert after == pytest.approx(before, rel=1e-9)
 
 
-def test_a_theme_that_cuts_across_the_types_is_marked_uncovered(spark):
+def test_themes_are_whole_phrases_judged_by_the_types_chosen_with_them(spark):
     # The notes are made up for the test.
-    notes = dict(smell="Olor a huevo", oil="Mancha aceitosa", smoke="Humo negro")
+    notes = dict(smell="Olor a huevo", oil="Mancha aceitosa", smoke="Humo negro", other="Redes abandonadas")
     rows = [
         dict(report_id=f"{kind}{number}", report_type=kind, notes=note + ending)
         for kind, note in notes.items()
         for number, ending in enumerate(["", f". Visto{kind}", ", CAMIÓN sin patente", " y camion sin patente"])
     ]
     found = rows_of(themes.note_themes(frame(spark, COMMUNITY_REPORTS, [*rows, dict(report_id="blank")])))
-    assert {row["theme"]: (row["n_reports"], row["is_uncovered"]) for row in found} == {
-        "olor a huevo": (4, False),
-        "mancha aceitosa": (4, False),
-        "humo negro": (4, False),
-        "camion sin patente": (6, True),
+    assert {row["theme"]: (row["n_reports"], row["coverage"]) for row in found} == {
+        "olor a huevo": (4, "covered"),
+        "mancha aceitosa": (4, "covered"),
+        "humo negro": (4, "covered"),
+        "redes abandonadas": (4, "filed_as_other"),
+        "camion sin patente": (8, "across_types"),
     }
 
 
-def test_themes_of_both_kinds_are_found(spark, tables):
+def test_themes_of_every_kind_are_found(spark, tables):
     found = rows_of(models.report_note_topics(spark, tables))
-    assert {row["is_uncovered"] for row in found} == {True, False}
+    assert {row["coverage"] for row in found} == {"covered", "filed_as_other", "across_types"}
     assert len({row["theme"] for row in found}) == len(found)

@@ -24,6 +24,7 @@ from shoreledger.sources.schemas import (
     MissingColumnsError,
 )
 from shoreledger.sources.source_csv import read_source_csv
+from shoreledger.sources.store import Table
 from shoreledger.sources.tables import read_table, table_path
 from tests.by_hand.exports import clean_with_deliveries
 from tests.support.awkward import csv_bytes
@@ -127,6 +128,23 @@ def test_a_failing_log_hides_neither_success_nor_failure(store):
     assert run_log(store) == []
 
 
+def test_runs_that_end_together_are_both_logged(store, monkeypatch):
+    commit = Table._commit
+
+    def overtaken(table, *arguments, **folders):
+        monkeypatch.setattr(Table, "_commit", commit)
+        with logged_run(store, "facilities:quick"):
+            pass
+        commit(table, *arguments, **folders)
+
+    monkeypatch.setattr(Table, "_commit", overtaken)
+    with logged_run(store, "readings:slow"):
+        pass
+    assert {entry["run_id"]: entry["sync_source"] for entry in run_log(store)} == {
+        1: "facilities:quick", 2: "readings:slow",
+    }
+
+
 def test_request_bodies_hold_every_row_once_in_key_order(spark, awkward_tables, tmp_path):
     write_request_bodies(publish_rows(spark, awkward_tables), str(tmp_path / "requests"), batch_rows=40)
     parts = sorted((tmp_path / "requests").glob("part-*"))

@@ -81,7 +81,7 @@ def test_patches_set_and_remove_keys_also_across_a_fold(table, notes, monkeypatc
 
 
 def test_fresh_ids_are_distinct_and_unused(spark, table):
-    table.append(spark.range(50, numPartitions=4).selectExpr("'new' AS text").withColumn("note_id", table.fresh_ids()))
+    table.insert(spark.range(50, numPartitions=4).selectExpr("'new' AS text"))
     assert len(dict(content(table))) == 52
 
 
