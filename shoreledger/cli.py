@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from shoreledger.jobs import event_upkeep, facilities_sync, refresh
 from shoreledger.jobs.cleaning import Export, clean_export
 from shoreledger.jobs.intake import take_in_reports
-from shoreledger.jobs.readings_sync import sync_readings
+from shoreledger.jobs.readings_sync import publish_cleaned, sync_readings
 from shoreledger.jobs.store_setup import set_up_store
 from shoreledger.plans import listings
 from shoreledger.queries.catalog import all_queries
@@ -38,6 +38,7 @@ _PATH_HELP = {
     "store": "folder of the store",
     "output": "folder for the run's files",
     "export": "the raw lab results",
+    "cleaned": "folder of one cleaning run",
     "deliveries": "folder of delivered CSV and ZIP files",
     "listing-pages": "Parquet table of saved result pages",
     "facility-pages": "Parquet table of saved detail pages",
@@ -63,13 +64,17 @@ def _setup(spark: SparkSession, options: Namespace) -> None:
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Clean an export into a table and its reports."""
-    clean_export(spark, Export(options.export, options.form), options.output, _rules(options))
+    clean_export(spark, _export(options), options.output, _rules(options))
 
 
 def _sync_readings(spark: SparkSession, options: Namespace) -> None:
     """Clean an export and upsert the published water bodies (monthly)."""
-    export, scope = Export(options.export, options.form), PublishScope(tuple(options.bay), tuple(options.comparison))
-    sync_readings(export, options.output, Store(spark, options.store), scope, _rules(options))
+    sync_readings(_export(options), options.output, Store(spark, options.store), _scope(options), _rules(options))
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Upsert the published water bodies from the clean table of an earlier run."""
+    publish_cleaned(options.cleaned, Store(spark, options.store), _scope(options))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -161,10 +166,8 @@ def _parser() -> ArgumentParser:
     setup.add_argument("--load-from", metavar="PATH", help="folder of input tables to fill new tables from")
 
     _add_rules(_add_form(add("clean", _clean, "export", "output")))
-
-    monthly = _add_rules(_add_form(add("sync-readings", _sync_readings, "export", "output", "store")))
-    monthly.add_argument("--bay", nargs="*", default=PublishScope.bay, help="the bay's water bodies")
-    monthly.add_argument("--comparison", nargs="*", default=PublishScope.comparison, help="its comparison sites")
+    _add_scope(_add_rules(_add_form(add("sync-readings", _sync_readings, "export", "output", "store"))))
+    _add_scope(add("publish", _publish, "cleaned", "store"))
 
     incremental = _add_rules(add("refresh", _refresh, "deliveries", "store"))
     incremental.add_argument("--first-export", metavar="PATH", help="Parquet table to start the dataset from")
@@ -198,6 +201,13 @@ def _parser() -> ArgumentParser:
 
 def _add_form(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--form", choices=["parquet", "csv", "deliveries"], default=Export.form, help="of the export")
+    command.add_argument("--one-line-records", action="store_true", help="no CSV field holds a line break: split files")
+    return command
+
+
+def _add_scope(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--bay", nargs="*", default=PublishScope.bay, help="the bay's water bodies")
+    command.add_argument("--comparison", nargs="*", default=PublishScope.comparison, help="its comparison sites")
     return command
 
 
@@ -211,6 +221,14 @@ def _add_rules(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _export(options: Namespace) -> Export:
+    return Export(options.export, options.form, quoted_line_breaks=not options.one_line_records)
+
+
+def _scope(options: Namespace) -> PublishScope:
+    return PublishScope(tuple(options.bay), tuple(options.comparison))
+
+
 def _rules(options: Namespace) -> CleaningRules:
     return CleaningRules(
         keywords=tuple(options.keywords) if options.keywords else None,

@@ -10,7 +10,7 @@ An output folder receives:
     unit_conflicts/        all results of samples that mix units
     unkeyed_readings/      results that belong to no sample, because a part of the key is missing
     water_bodies/          the water bodies that the run covered
-    quality_counters.json  one set of data-quality counts
+    quality_counters.json  one set of data-quality counts, written last
 
 Reports are written even when empty, so that an absent one never has to be interpreted.
 """
@@ -37,13 +37,19 @@ from shoreledger.sources.workspace import checkpointed, staged
 
 logger = logging.getLogger(__name__)
 
+_COUNTERS_FILE = "quality_counters.json"
+
 
 @dataclass(frozen=True)
 class Export:
-    """Where raw lab results lie: as a Parquet table, as CSV files with one header, or as mixed deliveries."""
+    """Where raw lab results lie: as a Parquet table, as CSV files with one header, or as mixed deliveries.
+
+    CSV files without `quoted_line_breaks` can each be read by many tasks.
+    """
 
     path: str
     form: Literal["parquet", "csv", "deliveries"] = "parquet"
+    quoted_line_breaks: bool = True
 
 
 @dataclass(frozen=True)
@@ -61,8 +67,8 @@ def clean_export(
     if export.form == "deliveries":
         return clean_deliveries(deliveries.read_delivery_folder(spark, export.path), output, rules)
     if export.form == "csv":
-        records = write_parquet(read_source_csv(spark, export.path), Folder(spark, output) / "records")
-        return clean_readings(records, output, rules, CSV_ORDER)
+        records = read_source_csv(spark, export.path, export.quoted_line_breaks)
+        return clean_readings(write_parquet(records, Folder(spark, output) / "records"), output, rules, CSV_ORDER)
     return clean_readings(read_parquet(spark, export.path, RAW_READINGS), output, rules)
 
 
@@ -105,11 +111,19 @@ def clean_readings(
         lambda: write_csv(clean.orderBy(*readings.SAMPLE_KEY), folder / "clean_csv"),
         lambda: write_csv(replicates.unit_conflicts(raw, samples), folder / "unit_conflicts"),
     )
-    folder.create_text("quality_counters.json", json.dumps(counters, indent=2))
+    folder.create_text(_COUNTERS_FILE, json.dumps(counters, indent=2))
     logger.info("Cleaned readings into %s: %s", output, counters)
     return CleaningResult(clean, counters)
 
 
+def read_clean_table(spark: SparkSession, output: str) -> DataFrame:
+    """The clean table in the output folder of an earlier run, which must have finished its cleaning."""
+    folder = Folder(spark, output)
+    if not folder.holds(_COUNTERS_FILE):
+        raise FileNotFoundError(f"{output} holds no finished cleaning run")
+    return spark.read.parquet(folder / "clean").select(*replicates.CLEAN_COLUMNS)
+
+
 def load_deliveries(files: DataFrame, output: str) -> DataFrame:
     """Parse delivered files into the table `records` under `output` and return its usable records.
 

@@ -1,12 +1,10 @@
 """The monthly sync: clean a full export, then bring the published water bodies in the store up to date."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoreledger.jobs.cleaning import Export, clean_export
-from shoreledger.jobs.run_log import logged_run
+from shoreledger.jobs.cleaning import Export, clean_export, read_clean_table
+from shoreledger.jobs.run_log import Run, logged_run
 from shoreledger.operators.upsert import upsert
 from shoreledger.plans import publishing
 from shoreledger.settings import CleaningRules, PublishScope
@@ -15,6 +13,9 @@ from shoreledger.sources.schemas import PUBLISHED_READINGS
 from shoreledger.sources.store import Store, fresh_ids
 from shoreledger.sources.workspace import checkpointed
 
+# The name under which runs are logged unless another is given.
+SOURCE = "readings:national"
+
 
 def sync_readings(
     export: Export,
@@ -22,7 +23,7 @@ def sync_readings(
     store: Store,
     scope: PublishScope = PublishScope(),
     rules: CleaningRules = CleaningRules(),
-    source: str = "readings:national",
+    source: str = SOURCE,
 ) -> DataFrame:
     """Run one sync and return the whole stored table, each row with its `outcome`.
 
@@ -31,23 +32,15 @@ def sync_readings(
     """
     with logged_run(store, source) as run:
         cleaned = clean_export(store.spark, export, Folder(store.spark, output) / run.folder_name, rules)
-        rows = publishing.rows_to_publish(cleaned.clean, scope)
-        n_rows = rows.count()
-        if n_rows == 0:
-            return store.table(PUBLISHED_READINGS).read().withColumn("outcome", F.lit("kept"))
-        stored = publish(rows, store, scope, run.started_at)
-        run.rows_written += n_rows
-        return stored
+        return _publish(cleaned.clean, store, scope, run)
 
 
-def publish(rows: DataFrame, store: Store, scope: PublishScope, synced_at: datetime) -> DataFrame:
-    """Upsert the rows of a scope. A reading that is stored already keeps its id and the time of its first insert."""
-
-    def merge(stored: DataFrame) -> DataFrame:
-        on_insert = {"reading_id": fresh_ids(stored, "reading_id"), "synced_at": F.lit(synced_at)}
-        return upsert(stored, publishing.one_per_store_key(rows), publishing.STORE_KEY, on_insert, scope.holds_body())
-
-    return store.table(PUBLISHED_READINGS).rewrite(merge)
+def publish_cleaned(
+    run_folder: str, store: Store, scope: PublishScope = PublishScope(), source: str = SOURCE
+) -> DataFrame:
+    """Publish an earlier run's clean table and log it. After a failed store write this saves cleaning again."""
+    with logged_run(store, source) as run:
+        return _publish(read_clean_table(store.spark, run_folder), store, scope, run)
 
 
 def write_request_bodies(rows: DataFrame, path: str, batch_rows: int = publishing.BATCH_ROWS) -> DataFrame:
@@ -55,3 +48,19 @@ def write_request_bodies(rows: DataFrame, path: str, batch_rows: int = publishin
     batches = checkpointed(publishing.request_batches(rows, batch_rows))
     batches.select("body").write.text(path)
     return batches.drop("body")
+
+
+def _publish(clean: DataFrame, store: Store, scope: PublishScope, run: Run) -> DataFrame:
+    """Upsert the readings in scope. One that is stored already keeps its id and the time of its first insert."""
+    table, rows = store.table(PUBLISHED_READINGS), publishing.rows_to_publish(clean, scope)
+    n_rows = rows.count()
+    if n_rows == 0:
+        return table.read().withColumn("outcome", F.lit("kept"))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        on_insert = {"reading_id": fresh_ids(stored, "reading_id"), "synced_at": F.lit(run.started_at)}
+        return upsert(stored, publishing.one_per_store_key(rows), publishing.STORE_KEY, on_insert, scope.holds_body())
+
+    merged = table.rewrite(merge)
+    run.rows_written += n_rows
+    return merged

@@ -20,9 +20,10 @@ from shoreledger.sources.workspace import staged
 
 _PLACE = "file_id: bigint, record_no: bigint"
 
+# All that was parsed from the deliveries, including the files and records that had to be set aside.
 DELIVERED_RECORDS = TableSpec(
     "delivered_records",
-    {**dict.fromkeys(DELIVERY_ORDER, "bigint"), **dict.fromkeys(RAW_COLUMNS, "string")},
+    {**dict.fromkeys(DELIVERY_ORDER, "bigint"), **dict.fromkeys([*RAW_COLUMNS, "reason", "detail"], "string")},
     key=DELIVERY_ORDER,
 )
 NAME_TALLIES = TableSpec(
@@ -76,11 +77,12 @@ def refresh_clean_dataset(files: DataFrame, store: Store, rules: CleaningRules =
     """
     landed, clean = store.table(DELIVERED_RECORDS), store.table(CLEAN_READINGS)
     new_files = files.join(landed.read().select("file_id").distinct(), "file_id", "left_anti")
-    landed.append(deliveries.usable_records(deliveries.parse_deliveries(new_files)))
+    landed.append(deliveries.parse_deliveries(new_files))
     progress = {_FOLDED: landed.version()}
 
     def pending_for(spec: TableSpec) -> DataFrame:
-        return _typed(landed.appended_between(store.table(spec).mark(_FOLDED), progress[_FOLDED]), rules)
+        pending = landed.appended_between(store.table(spec).mark(_FOLDED), progress[_FOLDED])
+        return _typed(deliveries.usable_records(pending), rules)
 
     names, points, rows = store.table(NAME_TALLIES), store.table(POINT_TALLIES), pending_for(CLEAN_READINGS)
     touched, *_ = run_together(
@@ -111,6 +113,11 @@ def read_clean_dataset(store: Store) -> DataFrame:
     return store.table(CLEAN_READINGS).read().select(*replicates.CLEAN_COLUMNS)
 
 
+def read_quarantine(store: Store) -> DataFrame:
+    """The files and records that all refreshes so far could not use, each with the reason."""
+    return deliveries.set_aside(store.table(DELIVERED_RECORDS).read())
+
+
 def _typed(records: DataFrame, rules: CleaningRules) -> DataFrame:
     return readings.in_region(readings.typed(records), rules.keywords)
 

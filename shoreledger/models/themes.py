@@ -81,8 +81,10 @@ def _phrases(reports: DataFrame) -> DataFrame:
 
 
 def _phrases_in(words: str) -> str:
-    runs = f"""flatten(transform({words}, (word, at) ->
-        transform(sequence(1, least({MAX_PHRASE_WORDS}, size({words}) - at)), n -> slice({words}, at + 1, n))))"""
+    # `slice` would copy the whole clause for every phrase.
+    runs = f"""flatten(transform({words}, (word, at) -> transform(
+        sequence(at, least(at + {MAX_PHRASE_WORDS}, size({words})) - 1),
+        stop -> transform(sequence(at, stop), place -> {words}[place]))))"""
     minor = literals(FUNCTION_WORDS)
     whole = f"filter({runs}, run -> run[0] NOT IN ({minor}) AND element_at(run, -1) NOT IN ({minor}))"
     return f"transform({whole}, run -> array_join(run, ' '))"

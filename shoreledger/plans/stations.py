@@ -24,6 +24,7 @@ from shoreledger.sources.workspace import staged
 # A name belongs to a station code in any water body, but a position to the code within one body.
 STATION_KEY = ("water_body", "station")
 
+# The values of `coord_source`, and those of `issue_type`.
 CONFIRMED, UNVERIFIED, UNRESOLVED = "station_canonical", "row_reported_unverified", "unresolved"
 OUTLIER, NO_COORDINATE = "outlier_vs_water_body_median", "no_valid_coordinate_anywhere"
 

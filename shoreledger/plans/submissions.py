@@ -7,7 +7,7 @@ from shoreledger.functions import json_objects
 from shoreledger.functions.parsing import iso_instant
 from shoreledger.operators.columns import with_column_once
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import skew_join, unseen
+from shoreledger.operators.joins import unseen
 from shoreledger.sources.schemas import COMMUNITY_REPORTS
 from shoreledger.sources.workspace import checkpointed
 
@@ -28,11 +28,11 @@ def judged(submissions: DataFrame, stored_reports: DataFrame) -> DataFrame:
     """
     checked = checkpointed(_checked(submissions))
     # However often a request is retried, its id is reduced to one claim before it meets the stored ones.
-    claims = summarize(checked.dropna(subset="given_id"), ["given_id"], holder="min(submission_id)")
+    claims = summarize(checked.dropna(subset="given_id"), ["given_id"], submission_id="min(submission_id)")
     granted = unseen(claims, stored_reports.selectExpr("lower(report_id) AS given_id"), ["given_id"])
-    return skew_join(checked, granted, ["given_id"]).selectExpr(
+    return checked.join(granted.selectExpr("submission_id", "true AS is_granted"), "submission_id", "left").selectExpr(
         *submissions.columns,
-        "coalesce(fault, IF(given_id IS NULL OR holder = submission_id, 'accepted', 'duplicate')) AS verdict",
+        "coalesce(fault, IF(given_id IS NULL OR is_granted, 'accepted', 'duplicate')) AS verdict",
         "given_id",
         *REPORT_FIELDS,
     )

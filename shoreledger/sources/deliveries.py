@@ -9,7 +9,6 @@ from shoreledger.functions.parsing import unless_missing
 from shoreledger.functions.sql import literal, literals
 from shoreledger.operators.columns import with_column_once
 from shoreledger.operators.groups import with_group_figures
-from shoreledger.operators.ordering import with_position
 from shoreledger.sources.archives import IS_ARCHIVE, unpack_archives
 from shoreledger.sources.schemas import RAW_COLUMNS, SOURCE_HEADERS
 from shoreledger.sources.source_csv import COMMA_UTF8, SEMICOLON_LATIN1, Dialect
@@ -18,6 +17,8 @@ from shoreledger.sources.workspace import staged
 # The columns that give the order of delivered records.
 DELIVERY_ORDER = ("file_id", "record_no")
 
+_IDS_PER_MILLISECOND = 1_000_000
+
 _REQUIRED = f"array({literals(SOURCE_HEADERS.values())})"
 _FIRST_LINE = literal(r"^(?:[^\r\n]++|\r(?!\n))*+")
 _THROUGH_FIRST_LINE = literal(r"^[^\n]*+\n?")
@@ -27,11 +28,13 @@ _BYTE_ORDER_MARK = literal(r"^\x{FEFF}")
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files under a folder as a table of deliveries.
 
-    `file_id` numbers them by modification time, so a file keeps its id for as long as the folder only gains newer ones.
+    `file_id` is made of a file's modification time and its place among the files of that same millisecond. So ids
+    follow the order of arrival, and a file keeps its id when others are added or cleared away.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    numbered = with_position(files.select("modificationTime", "path"), ["modificationTime", "path"], "file_id")
-    return files.join(staged(numbered.select("path", "file_id")), "path").selectExpr(
+    place = "row_number() OVER (PARTITION BY modificationTime ORDER BY path)"
+    ids = files.selectExpr("path", f"unix_millis(modificationTime) * {_IDS_PER_MILLISECOND} + {place} AS file_id")
+    return files.join(staged(ids), "path").selectExpr(
         "file_id", "path AS file_name", "modificationTime AS received_at", "content AS file_bytes"
     )
 

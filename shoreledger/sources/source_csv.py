@@ -9,7 +9,7 @@ from shoreledger.sources.schemas import RAW_COLUMNS, SOURCE_HEADERS, require_col
 from shoreledger.sources.sinks import LOSSLESS_CSV
 
 # The columns that give the order of the records which `read_source_csv` returns.
-CSV_ORDER = ("source_file", "row_no")
+CSV_ORDER = ("source_file", "split_start", "row_no")
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,14 @@ COMMA_UTF8 = Dialect("comma_utf8", ",", "UTF-8")
 
 
 def read_source_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """Read export files as raw readings: `source_file`, `row_no` and the text columns, missing markers made null.
+    """Read export files as raw readings: the `CSV_ORDER` columns and the text columns, missing markers made null.
 
     The header decides between the two dialects, because a wrong one raises no error: it just finds one column. Every
     file must repeat that header. All fields are declared as text, so leading zeros and odd numbers survive. `row_no`
-    is the export's own column if it has one, and otherwise rises through each file.
+    is the export's own column if it has one, and otherwise rises through each split of a file.
 
     A file whose fields may hold line breaks must be read by one task. For very large files known to have none, pass
-    `quoted_line_breaks=False`, and have the export number its rows if their order matters.
+    `quoted_line_breaks=False`: Spark then splits each among many tasks, and the order of the records is still known.
     """
     required = set(SOURCE_HEADERS.values())
     reader = _reader(spark, SEMICOLON_LATIN1, quoted_line_breaks)
@@ -47,6 +47,7 @@ def read_source_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = T
     records = reader.schema(schema).option("enforceSchema", "false").csv(path)
     renamed = records.selectExpr(
         "_metadata.file_path AS source_file",
+        "_metadata.file_block_start AS split_start",
         f"{row_no} AS row_no",
         *(f"`{header}` AS {name}" for name, header in SOURCE_HEADERS.items()),
     )

@@ -1,6 +1,7 @@
 """The commands, run as a scheduler would run them. The delivered files are made up for the tests."""
 
 import os
+from itertools import count
 
 import pytest
 
@@ -32,10 +33,11 @@ def deliver(tmp_path):
     """Adds a file with one result of the same sample to a folder of deliveries, and returns the folder."""
     folder = tmp_path / "deliveries"
     folder.mkdir()
+    arrivals = count(1)
 
     def add(name: str, value_text: str):
         content = csv_bytes([dict(water_body="LAGO", date_text="1-2-2020", value_text=value_text)])
-        arrival = len(list(folder.iterdir())) + 1
+        arrival = next(arrivals)
         (folder / name).write_bytes(zipped(("a.csv", content)) if name.endswith(".zip") else content)
         os.utime(folder / name, (arrival, arrival))
         return folder
@@ -51,10 +53,18 @@ def test_a_sync_of_deliveries_takes_its_scope_and_rules_from_the_options(run, de
     assert store.table(schemas.PUBLISHED_READINGS).read().select("measured", "n_source_rows").collect() == [(3.0, 2)]
 
 
-def test_refreshing_from_a_growing_folder_counts_each_file_once(run, deliver, store):
-    run("refresh", deliveries=deliver("z.csv", "1,0"), store=store.root)
-    run("refresh", deliveries=deliver("a.zip", "3,0"), store=store.root)
-    assert read_clean_dataset(store).select("measured", "n_source_rows").collect() == [(2.0, 2)]
+def test_a_clean_table_can_be_published_later(run, deliver, store, tmp_path):
+    run("clean", "--one-line-records", export=deliver("a.csv", "1,5"), form="csv", output=tmp_path / "run")
+    run("publish", cleaned=tmp_path / "run", store=store.root, comparison="lago")
+    assert store.table(schemas.PUBLISHED_READINGS).read().select("water_body", "measured").collect() == [("LAGO", 1.5)]
+
+
+def test_refreshing_counts_each_file_once_while_files_come_and_go(run, deliver, store):
+    folder = deliver("old.csv", "1,0")
+    run("refresh", deliveries=deliver("z.csv", "2,0"), store=store.root)
+    (folder / "old.csv").unlink()
+    run("refresh", deliveries=deliver("a.zip", "9,0"), store=store.root)
+    assert read_clean_dataset(store).select("measured", "n_source_rows").collect() == [(4.0, 3)]
 
 
 def test_the_store_keeps_its_keys_through_a_week_of_commands(spark, run, store, awkward_tables, tmp_path):

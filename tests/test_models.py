@@ -151,6 +151,15 @@ def test_themes_are_whole_phrases_judged_by_the_types_chosen_with_them(spark):
     }
 
 
+def test_a_very_long_note_is_read_to_its_end(spark):
+    rows = [
+        dict(report_id=letter, notes=" ".join(f"{letter}{number}" for number in range(40_000)) + " tubo roto")
+        for letter in "xyz"
+    ]
+    found = themes.note_themes(frame(spark, COMMUNITY_REPORTS, rows))
+    assert found.select("theme", "n_reports").collect() == [("tubo roto", 3)]
+
+
 def test_themes_of_every_kind_are_found(spark, tables):
     found = rows_of(models.report_note_topics(spark, tables))
     assert {row["coverage"] for row in found} == {"covered", "filed_as_other", "across_types"}

@@ -8,7 +8,7 @@ import pytest
 
 from shoreledger.jobs import refresh
 from shoreledger.jobs.cleaning import Export, clean_export
-from shoreledger.jobs.readings_sync import sync_readings, write_request_bodies
+from shoreledger.jobs.readings_sync import publish_cleaned, sync_readings, write_request_bodies
 from shoreledger.jobs.run_log import logged_run
 from shoreledger.jobs.store_setup import create_tables
 from shoreledger.plans.readings import SAMPLE_KEY
@@ -23,10 +23,10 @@ from shoreledger.sources.schemas import (
     SYNC_RUNS,
     MissingColumnsError,
 )
-from shoreledger.sources.source_csv import read_source_csv
+from shoreledger.sources.source_csv import CSV_ORDER, read_source_csv
 from shoreledger.sources.store import Table
 from shoreledger.sources.tables import read_table, table_path
-from tests.by_hand.exports import clean_with_deliveries
+from tests.by_hand.exports import clean_with_deliveries, export_quarantine
 from tests.support.awkward import csv_bytes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import STOP_MESSAGE, failing_commits, stopped_at
@@ -82,6 +82,15 @@ def test_the_header_decides_the_dialect(spark, tmp_path, separator, encoding, qu
     assert rows_of(loaded.select(*result)) == [result | {"unit": None}]
 
 
+def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    codes = [f"ñ{number}" for number in range(500)]
+    (tmp_path / "export.csv").write_bytes(csv_bytes([{"station": code} for code in codes], line_end="\r\n"))
+    loaded = read_source_csv(spark, str(tmp_path), quoted_line_breaks=False).orderBy(*CSV_ORDER).collect()
+    assert len({row.split_start for row in loaded}) > 5
+    assert [row.station for row in loaded] == codes
+
+
 def test_a_sync_of_an_export_that_lacks_a_column_fails_and_is_logged(store, tmp_path):
     (tmp_path / "export.csv").write_bytes(csv_bytes([{}], RAW_COLUMNS[:-1]))
     with pytest.raises(MissingColumnsError, match="CRITERIO"):
@@ -113,6 +122,13 @@ def test_a_stopped_sync_keeps_its_files_and_can_be_run_again_and_again(store, ex
     ]
 
 
+def test_an_unfinished_cleaning_is_not_published(store, tmp_path):
+    (tmp_path / "clean").mkdir()
+    with pytest.raises(FileNotFoundError):
+        publish_cleaned(str(tmp_path), store)
+    assert [entry["run_status"] for entry in run_log(store)] == ["failed"]
+
+
 def test_an_empty_scope_writes_nothing_but_the_log(store, export, tmp_path):
     sync_readings(export, str(tmp_path / "runs"), store, PublishScope(("NOWHERE",), ()))
     assert store.table(PUBLISHED_READINGS).version() == 0
@@ -169,3 +185,4 @@ def test_refreshes_add_up_to_one_cleaning_despite_stops_and_repeats(spark, store
     assert not refresh.refresh_clean_dataset(files, store).isEmpty()
     assert refresh.refresh_clean_dataset(files, store).isEmpty()
     assert_same_rows(refresh.read_clean_dataset(store), clean_with_deliveries(awkward_tables))
+    assert_same_rows(refresh.read_quarantine(store).drop("detail"), export_quarantine(awkward_tables))
