@@ -35,11 +35,11 @@ def one_per_store_key(rows: DataFrame) -> DataFrame:
 def key_collisions(readings: DataFrame, scope: PublishScope = PublishScope()) -> DataFrame:
     """The store keys that typed readings share between matrices, and the matrix that an upsert would keep."""
     keys = summarize(
-        summarize(readings.where(IS_KEYED), SAMPLE_KEY, n_rows="count(*)"),
+        readings.where(IS_KEYED),
         STORE_KEY,
-        matrices="sort_array(collect_list(matrix))",
+        matrices="sort_array(collect_set(matrix))",
         winner="max(matrix)",
-        n_source_rows="sum(n_rows)",
+        n_source_rows="count(*)",
     )
     return keys.where("size(matrices) > 1").withColumn("is_published", scope.holds_body())
 

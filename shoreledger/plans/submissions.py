@@ -26,7 +26,7 @@ def judged(submissions: DataFrame, stored_reports: DataFrame) -> DataFrame:
     of the wrong form), 'duplicate' (the id is stored, or was accepted earlier), 'accepted'. Odd but well-formed
     content, such as an unknown report type, is no fault.
     """
-    checked = checkpointed(_checked(submissions))
+    checked = checkpointed(validated(submissions))
     # However often a request is retried, its id is reduced to one claim before it meets the stored ones.
     claims = summarize(checked.dropna(subset="given_id"), ["given_id"], submission_id="min(submission_id)")
     granted = unseen(claims, stored_reports.selectExpr("lower(report_id) AS given_id"), ["given_id"])
@@ -38,17 +38,15 @@ def judged(submissions: DataFrame, stored_reports: DataFrame) -> DataFrame:
     )
 
 
-def _checked(submissions: DataFrame) -> DataFrame:
+def validated(submissions: DataFrame) -> DataFrame:
     """What can be said of each submission on its own: its values, its `fault` if any, and else its `given_id`."""
     parsed = with_column_once(submissions, "pairs", json_objects.members("payload"))
     values = {name: _value(name, data_type) for name, data_type in COMMUNITY_REPORTS.columns.items()}
     values["report_id"] = F.lower(F.regexp_substr(values["report_id"], F.lit(_UUID)))
     # A value is wrong if it was read as null although the payload holds something else. A null id is wrong too.
-    is_wrong = ["report_id IS NULL AND pairs['report_id'] IS NOT NULL"] + [
-        f"{name} IS NULL AND pairs['{name}'] IS NOT NULL AND NOT is_variant_null(pairs['{name}'])"
-        for name in REPORT_FIELDS
-    ]
-    faulted = parsed.withColumns(values).selectExpr(
+    stated = F.expr("map_keys(map_filter(pairs, (name, value) -> name = 'report_id' OR NOT is_variant_null(value)))")
+    is_wrong = [f"{name} IS NULL AND array_contains(stated, '{name}')" for name in values]
+    faulted = parsed.withColumns({**values, "stated": stated}).selectExpr(
         "*",
         f"""CASE WHEN NOT http_method <=> 'POST' THEN 'forbidden' WHEN pairs IS NULL THEN 'malformed'
                  WHEN {" OR ".join(is_wrong)} THEN 'invalid' END AS fault""",

@@ -13,9 +13,11 @@ from shoreledger.sources.tables import read_table
 
 
 def export_archive_unpack(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """What each delivered ZIP archive holds. The chosen CSVs are written to a table, ready for loading."""
+    """What each delivered ZIP archive holds. The chosen CSVs are written as a table of deliveries, ready to load."""
     unpacked = unpack_archives(read_table(spark, tables, EXPORT_FILES))
-    return write_parquet(unpacked, output_folder(spark, output, "archives") / "unpacked").drop("csv_bytes")
+    as_files = unpacked.withColumnsRenamed({"member_name": "file_name", "csv_bytes": "file_bytes"})
+    written = write_parquet(as_files, output_folder(spark, output, "archives") / "unpacked")
+    return written.drop("file_bytes").withColumnRenamed("file_name", "member_name")
 
 
 def export_dialect_check(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from shoreledger.plans import replicates, stations
+from shoreledger.plans import readings, replicates, stations, submissions
 from shoreledger.queries.catalog import all_queries
 from shoreledger.queries.inputs import typed_readings
+from shoreledger.sources.schemas import RAW_READINGS, REPORT_SUBMISSIONS
+from shoreledger.sources.tables import read_table
 from tests.support.plans import count_shuffles, physical_plan
 
 QUERIES = all_queries()
@@ -50,3 +52,13 @@ def test_only_the_needed_columns_are_read(spark, awkward_tables):
 def test_filters_reach_the_scan(spark, awkward_tables):
     plan = physical_plan(QUERIES["station_rolling_means"](spark, awkward_tables), "formatted")
     assert re.search(r"PushedFilters: .*Not\(EqualTo\(unit,CONFLICT\)\)", plan)
+
+
+@pytest.mark.parametrize(
+    ("step", "spec"), [(readings.typed, RAW_READINGS), (submissions.validated, REPORT_SUBMISSIONS)]
+)
+def test_wide_parsing_steps_are_small_enough_for_the_jvm_to_compile(spark, configure, awkward_tables, step, spec):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plan = physical_plan(step(read_table(spark, awkward_tables, spec)), "codegen")
+    # HotSpot only interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8_000

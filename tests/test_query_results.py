@@ -1,5 +1,7 @@
 """Every query with an exact result equals its SQL statement, or else a version worked out in plain Python."""
 
+from pathlib import Path
+
 import pytest
 
 from shoreledger.queries.catalog import all_queries
@@ -27,6 +29,11 @@ def test_no_query_goes_unchecked():
     assert {name for name in QUERIES if not has_statement(name)} == set(BY_HAND) | INEXACT
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 @pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
 def test_query_equals_its_sql(spark, tables, name):
     expected = run_sql(statement(name), tables)

@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from shoreledger.jobs import refresh
-from shoreledger.jobs.cleaning import Export, clean_export
+from shoreledger.jobs.cleaning import Export, clean_export, load_deliveries
 from shoreledger.jobs.readings_sync import publish_cleaned, sync_readings, write_request_bodies
 from shoreledger.jobs.run_log import logged_run
 from shoreledger.jobs.store_setup import create_tables
 from shoreledger.plans.readings import SAMPLE_KEY
+from shoreledger.queries.exports import export_archive_unpack
 from shoreledger.queries.publishing import publish_rows
 from shoreledger.queries.statements import statement
 from shoreledger.settings import PublishScope
@@ -26,7 +27,7 @@ from shoreledger.sources.schemas import (
 from shoreledger.sources.source_csv import CSV_ORDER, read_source_csv
 from shoreledger.sources.store import Table
 from shoreledger.sources.tables import read_table, table_path
-from tests.by_hand.exports import clean_with_deliveries, export_quarantine
+from tests.by_hand.exports import clean_with_deliveries, export_quarantine, export_rows_load
 from tests.support.awkward import csv_bytes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import STOP_MESSAGE, failing_commits, stopped_at
@@ -91,6 +92,18 @@ def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, configure, tmp_
     assert [row.station for row in loaded] == codes
 
 
+def test_unpacked_archives_load_as_the_archives_do(spark, awkward_tables, tmp_path):
+    archives = {row.file_id for row in export_archive_unpack(spark, awkward_tables, str(tmp_path)).collect()}
+    records = load_deliveries(spark.read.parquet(str(tmp_path / "unpacked")), str(tmp_path))
+    assert_same_rows(records, [row for row in export_rows_load(awkward_tables) if row["file_id"] in archives])
+
+
+def test_loading_reports_what_it_set_aside(spark, awkward_tables, tmp_path):
+    load_deliveries(read_table(spark, awkward_tables, EXPORT_FILES), str(tmp_path))
+    reported = sorted((int(row["file_id"]), row["reason"]) for row in csv_rows(tmp_path / "quarantine"))
+    assert reported == sorted((row["file_id"], row["reason"]) for row in export_quarantine(awkward_tables))
+
+
 def test_a_sync_of_an_export_that_lacks_a_column_fails_and_is_logged(store, tmp_path):
     (tmp_path / "export.csv").write_bytes(csv_bytes([{}], RAW_COLUMNS[:-1]))
     with pytest.raises(MissingColumnsError, match="CRITERIO"):
