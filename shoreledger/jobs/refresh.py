@@ -76,8 +76,7 @@ def refresh_clean_dataset(files: DataFrame, store: Store, rules: CleaningRules =
     another name or point. `rules` must be those that the dataset was stored with.
     """
     landed, clean = store.table(DELIVERED_RECORDS), store.table(CLEAN_READINGS)
-    new_files = files.join(landed.read().select("file_id").distinct(), "file_id", "left_anti")
-    landed.append(deliveries.parse_deliveries(new_files))
+    landed.append(deliveries.parse_deliveries(deliveries.unloaded_files(files, landed.read())))
     progress = {_FOLDED: landed.version()}
 
     def pending_for(spec: TableSpec) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoreledger.functions import delimited
 from shoreledger.functions.parsing import unless_missing
@@ -39,6 +40,16 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def unloaded_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The deliveries that none of the `records` came from. All deliveries must have a `received_at`.
+
+    The earliest arrival among them becomes a filter of the scan, so the content of older files is not even read.
+    """
+    new = files.join(records.select("file_id").distinct(), "file_id", "left_anti")
+    earliest = new.agg(F.min(F.unix_micros("received_at"))).first()[0]
+    return new.where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+
+
 def check_dialects(files: DataFrame) -> DataFrame:
     """Judge each delivery by its first line: 'ok', 'missing_columns' or, without any CSV content, 'no_data'.
 

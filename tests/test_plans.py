@@ -1,5 +1,6 @@
 """The main steps keep the physical plans that let them scale."""
 
+import os
 import re
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from shoreledger.plans import readings, replicates, stations, submissions
 from shoreledger.queries.catalog import all_queries
 from shoreledger.queries.inputs import typed_readings
+from shoreledger.sources.deliveries import read_delivery_folder, unloaded_files
 from shoreledger.sources.schemas import RAW_READINGS, REPORT_SUBMISSIONS
 from shoreledger.sources.tables import read_table
 from tests.support.plans import count_shuffles, physical_plan
@@ -54,6 +56,16 @@ def test_filters_reach_the_scan(spark, awkward_tables):
     assert re.search(r"PushedFilters: .*Not\(EqualTo\(unit,CONFLICT\)\)", plan)
 
 
+def test_files_that_were_loaded_before_are_skipped_by_the_scan(spark, tmp_path):
+    for arrival, name in enumerate(["old.csv", "new.csv"], start=1):
+        (tmp_path / name).write_text(name)
+        os.utime(tmp_path / name, (arrival, arrival))
+    files = read_delivery_folder(spark, str(tmp_path))
+    pending = unloaded_files(files, files.where("endswith(file_name, 'old.csv')"))
+    assert [row.file_bytes for row in pending.collect()] == [b"new.csv"]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(modificationTime", physical_plan(pending, "formatted"))
+
+
 @pytest.mark.parametrize(
     ("step", "spec"), [(readings.typed, RAW_READINGS), (submissions.validated, REPORT_SUBMISSIONS)]
 )
