@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoreledger.functions.parsing import day_month_year
 from shoreledger.operators.groups import summarize, with_group_figures
 from shoreledger.operators.joins import aggregate_and_join, join_back, skew_join
 from shoreledger.plans.readings import EXPORT_ORDER, IS_KEYED, SAMPLE_KEY, typed
@@ -97,10 +98,10 @@ def with_station(samples: DataFrame, station_directory: DataFrame) -> DataFrame:
 
 def unit_conflicts(raw: DataFrame, samples: DataFrame) -> DataFrame:
     """All results, typed, of the `collapsed` samples that mix units."""
-    # Only the key is parsed before the join, which few rows pass.
-    keyed = typed(raw.withColumn("_raw", F.struct("*"))).select(*SAMPLE_KEY, "_raw")
+    # Only the date is parsed before the join, which few rows pass. A label that is a missing marker matches no sample.
+    dated = raw.withColumn("sample_date", day_month_year(F.col("date_text")))
     mixed = staged(samples.where("has_mixed_units").select(*SAMPLE_KEY))
-    return typed(skew_join(keyed, mixed, SAMPLE_KEY, "left_semi").select("_raw.*"))
+    return typed(skew_join(dated, mixed, SAMPLE_KEY, "left_semi").select(*raw.columns))
 
 
 def with_unit_counts(readings: DataFrame) -> DataFrame:
