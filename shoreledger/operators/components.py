@@ -7,6 +7,7 @@ nodes vanishes every time: passes grow with the logarithm of the graph's size, n
 over tasks like any other rows.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
@@ -16,40 +17,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import skew_join
-from shoreledger.sources.workspace import checkpointed, staged
+from shoreledger.operators.joins import lookup_join, skew_join
+from shoreledger.sources.workspace import staged
 
 # How many Arrow batches of edges a task joins up at a time.
 _BATCHES_AT_ONCE = 100
 
+# How many edges a task gets. The fewer tasks a component is torn over, the fewer passes it takes.
+EDGES_PER_TASK = 200_000
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add `component`, which is the same for rows whose text column `node` is connected by a chain of edges.
 
-    `edges` has the non-null text columns `one` and `other`. It converges fastest if neighbours have similar `one`.
+def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Add `component`, which is the same for rows whose column `node` is connected by a chain of edges.
+
+    `edges` has the non-null columns `one` and `other`, of the type of `node`: text, binary or integer. It converges
+    fastest if neighbours have similar `one`.
     """
-    leaders = _leaders(edges).selectExpr(f"node AS {node}", "leader AS component")
-    return skew_join(rows, leaders, [node]).withColumn("component", F.coalesce("component", node))
+    leaders = component_leaders(edges, edges_per_task).selectExpr(f"node AS {node}", "leader AS component")
+    return lookup_join(rows, leaders, [node]).withColumn("component", F.coalesce("component", node))
 
 
-def _leaders(edges: DataFrame) -> DataFrame:
+def component_leaders(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """One row per `node` on an edge, with the `leader` that stands for its component."""
+    node_type = dict(edges.dtypes)["one"]
     merges = []
     for seed in count():
+        edges = staged(edges.select("one", "other"))
+        n_tasks = math.ceil(edges.count() / edges_per_task)
         # Sorted ranges keep most components within one task, and cut the edges of a hub into many.
-        ranked = (
-            checkpointed(edges.select("one", "other"))
-            .repartitionByRange("one", "other")
-            .selectExpr("*", f"xxhash64(one, {seed}) AS one_rank", f"xxhash64(other, {seed}) AS other_rank")
-        )
-        stars = staged(ranked.mapInPandas(_stars, "node string, centre string"))
+        ranges = edges.repartitionByRange(n_tasks, "one", "other") if n_tasks > 1 else edges.coalesce(1)
+        ranked = ranges.selectExpr("*", f"xxhash64(one, {seed}) AS one_rank", f"xxhash64(other, {seed}) AS other_rank")
+        stars = staged(ranked.mapInPandas(_stars, f"node {node_type}, centre {node_type}"))
         choices = summarize(
             stars,
             ["node"],
             leader=f"min_by(centre, struct(xxhash64(centre, {seed}), centre))",
             is_torn="min(centre) <> max(centre)",
         )
-        merges.append(checkpointed(choices))
+        merges.append(staged(choices))
         if merges[-1].where("is_torn").isEmpty():
             break
         edges = _contracted(stars, merges[-1])
@@ -58,7 +63,7 @@ def _leaders(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         onward = leaders.selectExpr("node AS leader", "leader AS onward")
         leaders = staged(skew_join(earlier, onward, ["leader"]).selectExpr("node", "nvl(onward, leader) AS leader"))
-    return leaders
+    return leaders.select("node", "leader")
 
 
 def _contracted(stars: DataFrame, choices: DataFrame) -> DataFrame:
@@ -79,12 +84,12 @@ def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             }
         )
         nodes = pd.Index(ends.drop_duplicates("node").sort_values(["rank", "node"])["node"])
-        lowest = _lowest_connected(nodes.get_indexer(edges["one"]), nodes.get_indexer(edges["other"]), len(nodes))
+        lowest = joined_up(np.arange(len(nodes)), nodes.get_indexer(edges["one"]), nodes.get_indexer(edges["other"]))
         yield pd.DataFrame({"node": nodes, "centre": nodes[lowest]})
 
 
-def _lowest_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
-    lowest = np.arange(n_nodes)
+def joined_up(lowest: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Update `lowest`, the lowest node number that each node is connected with, for further edges."""
     while not np.array_equal(lowest[one], lowest[other]):
         np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
         while not np.array_equal(lowest, lowest[lowest]):

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shoreledger.sources.workspace import checkpointed, staged
 
@@ -13,6 +14,13 @@ HOT_ROWS = 50_000
 # The most groups whose figures are broadcast. Any other group holds less than one part in this many of the rows.
 MAX_HOT_GROUPS = 10_000
 
+# The session setting that bounds the measured size of a lookup table that is broadcast, and its default.
+LOOKUP_BYTES_SETTING = "spark.shoreledger.maxLookupBytes"
+_LOOKUP_BYTES = 32 << 20
+
+# What a row takes in a hash table beside its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def join_back(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], size: str, how: str = "left", hot_rows: int = HOT_ROWS
@@ -63,6 +71,19 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows that are costly to move with a table that has few rows per key, and is cheap to read twice.
+
+    The table is measured first. Within the bound it is broadcast and the rows stay where they are, whereas adaptive
+    execution decides only once it has shuffled them. Beyond the bound this is a `skew_join`.
+    """
+    bound = int(rows.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_LOOKUP_BYTES)))
+    row_bytes = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), _ROW_OVERHEAD_BYTES)
+    if (table.select(F.sum(row_bytes)).first()[0] or 0) <= bound:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return skew_join(rows, table, keys, how)
+
+
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key no stored row has.
 
@@ -73,6 +94,18 @@ def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return skew_join(incoming, known, keys, "left_anti")
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """How much memory a value takes in a row."""
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(16).cast("long"))
+    if isinstance(data_type, ArrayType):
+        items = F.aggregate(value, F.lit(16).cast("long"), lambda n, item: n + _bytes_of(item, data_type.elementType))
+        return F.coalesce(items, F.lit(0)) + 8
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+    return F.lit(8).cast("long")
+
+
 def _hot_groups(figures: DataFrame, keys: Sequence[str], size: str, hot_rows: int) -> DataFrame | None:
     """The figures of the largest groups, few enough to broadcast; None if no group is oversized."""
     oversized = figures.where(F.col(size) > hot_rows).dropna(subset=list(keys))

@@ -10,13 +10,16 @@ from shoreledger.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset, and gets its own."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session without separate executors may leave it unset. It gets a folder that goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shoreledger-")
+        folder = Folder(spark, tempfile.gettempdir()).make_temporary_folder("shoreledger")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -27,6 +30,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder in the shared one that lasts until the application ends."""
+    return Folder(spark, Folder(spark, shared_folder(spark)).make_temporary_folder(label))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once for all later uses, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -39,7 +47,10 @@ def staged(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells Spark its true size. That lets a small one be broadcast, and keeps the size
     estimates of a loop from multiplying with every pass.
     """
-    spark = rows.sparkSession
-    path = posixpath.join(Folder(spark, shared_folder(spark)).make_temporary_folder("staged"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return written(rows, scratch_folder(rows.sparkSession, "staged") / "rows")
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a new Parquet table, and return that table."""
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
