@@ -117,7 +117,7 @@ class _Windows:
         width = np.minimum(words.n_words, window_words)[item]
         opens_window = (width > 0) & (spaces + width < words.first_space[item + 1])
         item, width, first = item[opens_window], width[opens_window], spaces[opens_window]
-        starts, ends = words.spaces[first], words.spaces[first + width]
+        starts, ends = words.spaces[first], words.spaces[first + width] + 1
 
         windows = pa.array((words.joined[start:end] for start, end in zip(starts, ends)), pa.large_binary(), size=len(starts))
         pattern = windows.dictionary_encode().indices.to_numpy()
