@@ -1,8 +1,8 @@
 """Finding and dropping the documents that quote a benchmark.
 
 Texts are reduced to their words, lower-cased in A-Z and parted by single spaces. A word is a run of bytes that are
-ASCII letters or digits or not ASCII at all. Each window of consecutive words of a benchmark item, with a space at either
-end, is one pattern of a `wu_manber` search, which every task runs over its own documents. Texts are not shuffled.
+ASCII letters or digits or not ASCII at all. Each window of consecutive words of a benchmark item, with a space at
+either end, is one pattern of a `wu_manber` search, which every task runs over its own documents without a shuffle.
 
 A benchmark that is too large to broadcast is searched part by part, at the price of one scan for each part.
 """
@@ -55,9 +55,12 @@ def find_overlaps(
 
     found = search(0)
     if n_parts > 1:
-        further = reduce(DataFrame.union, [staged(search(part).where("size(hit_words) > 0")) for part in range(1, n_parts)])
+        further = [staged(search(part).where("size(hit_words) > 0")) for part in range(1, n_parts)]
         gathered = summarize(
-            further, ["document"], more_words="flatten(collect_set(hit_words))", more_ids="flatten(collect_set(item_ids))"
+            reduce(DataFrame.union, further),
+            ["document"],
+            more_words="flatten(collect_set(hit_words))",
+            more_ids="flatten(collect_set(item_ids))",
         )
         found = skew_join(found, gathered, ["document"]).withColumns(
             {
@@ -86,7 +89,7 @@ def _search(docs: DataFrame, items: list[tuple[str | None, bytes]], window_words
 
 
 class _Words:
-    """The words of some texts as one byte string, in which each text has a space before, between and after its words."""
+    """The words of some texts as one byte string, in which each text has a space before and after every word."""
 
     def __init__(self, texts: list[bytes]):
         data = np.frombuffer(b"".join(b" %b " % text for text in texts).translate(_FOLDED), np.uint8)
@@ -119,15 +122,16 @@ class _Windows:
         item, width, first = item[opens_window], width[opens_window], spaces[opens_window]
         starts, ends = words.spaces[first], words.spaces[first + width] + 1
 
-        windows = pa.array((words.joined[start:end] for start, end in zip(starts, ends)), pa.large_binary(), size=len(starts))
-        pattern = windows.dictionary_encode().indices.to_numpy()
+        windows = (words.joined[start:end] for start, end in zip(starts, ends))
+        pattern = pa.array(windows, pa.large_binary(), size=len(starts)).dictionary_encode().indices.to_numpy()
         example = np.unique(pattern, return_index=True)[1]
         self._patterns, self._widths = PatternSet(words.joined, starts[example], ends[example]), width[example]
 
         names = sorted({name for name, _ in items if name is not None})
         rank_of = {name: rank for rank, name in enumerate(names)}
         rank = np.array([rank_of.get(name, -1) for name, _ in items], np.int64)[item]
-        self._names, self._ranks = pa.array(names, pa.string()), _lists(pattern[rank >= 0], rank[rank >= 0], len(example))
+        self._names = pa.array(names, pa.string())
+        self._ranks = _lists(pattern[rank >= 0], rank[rank >= 0], len(example))
 
     def find(self, texts: list[bytes]) -> dict[str, pa.Array]:
         """The columns `n_words`, `hit_words` and `item_ids` for these texts."""

@@ -149,7 +149,8 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> tuple[DataFrame, li
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select(F.col("lang").cast("string"), "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot"))
     # Nearly all texts are ruled out where they lie: only a few more than are needed travel to be ranked.
-    chances = staged(summarize(usable, ["lang"], chance=f"{1.25 * texts_per_language + 30} / approx_count_distinct(lot)"))
+    n_drawn = 1.25 * texts_per_language + 30
+    chances = staged(summarize(usable, ["lang"], chance=f"{n_drawn} / approx_count_distinct(lot)"))
     languages = sorted(row.lang for row in chances.take(MAX_LANDMARKS + 1))
     if len(languages) > MAX_LANDMARKS:
         raise ValueError(f"lang has more than {MAX_LANDMARKS} different values")

@@ -29,9 +29,9 @@ _RAW_TEXT_END = {
 # The elements of HTML that have no content, and those that begin a new block of text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th
+    thead tr ul""".split()
 )
 
 # The open blocks that a start tag ends without an end tag. Any other block's start ends only a paragraph.
@@ -55,7 +55,7 @@ _CHROME_WORDS = frozenset(
 
 
 class Subtree(NamedTuple):
-    """An element that holds the blocks from `first` up to `end`. `key` hashes its tags and texts, not its attributes."""
+    """An element that holds the blocks from `first` up to `end`. `key` hashes its tags and texts, not attributes."""
 
     key: int
     first: int
@@ -155,7 +155,8 @@ class _Reader:
         for element in self._closed:
             # A wrapper of the whole page may be a form, or be named after the sidebar that it also holds.
             n_chars = self._n_chars_before[element.end] - self._n_chars_before[element.first]
-            element.is_chrome &= not (element.has_content or element.has_headline and 2 * n_chars > self._n_chars_before[-1])
+            is_most_of_page = element.has_headline and 2 * n_chars > self._n_chars_before[-1]
+            element.is_chrome &= not (element.has_content or is_most_of_page)
         return self._blocks, self._closed
 
     def _text(self, text: str) -> None:

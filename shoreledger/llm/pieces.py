@@ -114,7 +114,8 @@ class PieceEncoder:
         text = piece.decode(errors="replace")
         if plain := _PLAIN_WORD.fullmatch(text):
             word = plain[1].lower()
-            ids = self._encode_word(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SPELLING))
+            spelt = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SPELLING)
+            ids = self._encode_word(spelt)
         else:
             ids = self._encode_text(text)
         packed = self._known[piece] = _packed(ids)

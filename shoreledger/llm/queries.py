@@ -45,7 +45,8 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule. A page that no rule fits is allowed."""
-    judged = url_filter.judge_urls(read_table(spark, tables, "pages").select("page_id", "url"), spark.sql(_URL_RULES_SQL))
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, spark.sql(_URL_RULES_SQL))
     return judged.select("page.page_id", "host", "path", "rule", "verdict")
 
 
@@ -127,7 +128,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
@@ -139,7 +141,8 @@ WITH texts AS (
     FROM windows AS found JOIN windows AS item USING (words)
     WHERE item.is_item AND NOT found.is_item
 )
-SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (id)
 WHERE NOT is_item
@@ -150,7 +153,8 @@ GROUP BY id
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     documents = read_table(spark, tables, "documents")
-    return with_token_digests(bpe.encode_documents(documents, read_tokenizer(TOKENIZER_FILE), with_decoded=True)).drop("ids")
+    encoded = bpe.encode_documents(documents, read_tokenizer(TOKENIZER_FILE), with_decoded=True)
+    return with_token_digests(encoded).drop("ids")
 
 
 def with_token_digests(encoded: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write `slot`, `doc_id` and `text` as `assign_shards` placed them: a folder `shard=N` each, in slot order."""
     texts = docs.select(document_key(), "text").dropDuplicates(["document"])
     rows = assignment.join(texts, "document").select("shard", "slot", "doc_id", "text")
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
 def pack_to_capacity(groups: DataFrame, capacity: int, min_lane_groups: int = MIN_LANE_GROUPS) -> DataFrame:
@@ -154,7 +155,7 @@ def _lane_loads(light: DataFrame) -> tuple[dict[int, int], int]:
 
 
 def _levelled(rooms: Mapping[int, int], load: int) -> dict[int, int]:
-    """The rooms, all lowered by as much as still leaves `load` in total, so that no shard ends up with all the slack."""
+    """The rooms, all lowered by as much as still leaves `load` in total, so that no shard gets all the slack."""
     falling = sorted(rooms.values(), reverse=True)
     slack = max((total - load) // n_rooms for n_rooms, total in enumerate(accumulate(falling), 1))
     return {shard: room - slack for shard, room in rooms.items() if room > slack}
@@ -176,7 +177,7 @@ def _stretches(rooms: Mapping[int, int], loads: Mapping[int, int]) -> dict[int,
 
 
 def _pack_lanes(light: DataFrame, stretches: Mapping[int, Mapping[int, int]], may_overfill: bool) -> DataFrame:
-    """`group`, `size` and `shard`, which is null where a group fits nowhere. A lane's groups stream through its task."""
+    """`group`, `size` and `shard`, which is null where a group fits nowhere. Each lane streams through one task."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = None

@@ -8,7 +8,6 @@ table the two collide. No pair is missed (Pagh, "Locality-sensitive hashing with
 Texts are never shuffled, and copies enter the tables as one fingerprint, however many they are.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import count, islice, repeat
 

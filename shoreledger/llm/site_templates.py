@@ -56,9 +56,9 @@ class TemplateRules:
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """One row per input row: `page_id`, `url`, the main `text` of its `html`, and how many characters were removed.
 
-    `n_template_chars` went because they recur, and `n_markup_chars` more because of the markup. Blocks are joined by one
-    space. Null html gives the empty text, a page without a host has no template, repeated rows each get their text, and
-    no pages give no rows.
+    `n_template_chars` went because they recur, and `n_markup_chars` more because of the markup. Blocks are joined by
+    one space. Null html gives the empty text, a page without a host has no template, repeated rows each get their text,
+    and no pages give no rows.
     """
     outlines = staged(page_outlines(pages))
     templates = staged(host_templates(outlines, rules))
@@ -84,7 +84,9 @@ def page_outlines(pages: DataFrame) -> DataFrame:
             outlines = pa.array([outline(page) for page in strings(batch["html"])], _OUTLINE)
             yield batch.drop_columns("html").append_column("outline", outlines)
 
-    located = pages.select(F.col("page_id").cast("long"), "url", url_host(F.col("url")).alias("host"), text_or_empty("html"))
+    located = pages.select(
+        F.col("page_id").cast("long"), "url", url_host(F.col("url")).alias("host"), text_or_empty("html")
+    )
     columns = pa.schema({"page_id": pa.int64(), "url": pa.string(), "host": pa.string(), "outline": _OUTLINE})
     return located.mapInArrow(parse, from_arrow_schema(columns))
 

@@ -31,7 +31,7 @@ def once_per_worker(spark: SparkSession, build: Callable[[Any], Built], source:
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null texts end to end, without a copy, and the offsets at which each begins and the last ends."""
+    """The bytes of non-null texts end to end, uncopied, and the offsets at which each begins and the last ends."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

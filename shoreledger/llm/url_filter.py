@@ -74,7 +74,10 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
     literals = F.regexp_extract_all(F.expr("concat(host, nvl(nullif(path, ''), '/'))"), F.lit(_LITERAL_TOKEN), 0)
     options = parts.select(
-        "rule", "verdict", _pattern(F.col("host"), F.col("path")).alias("pattern"), F.explode_outer(literals).alias("token")
+        "rule",
+        "verdict",
+        _pattern(F.col("host"), F.col("path")).alias("pattern"),
+        F.explode_outer(literals).alias("token"),
     )
     options = staged(options.fillna(_ANY_TOKEN, ["token"]))
     relevant = lookup_join(url_tokens.select("token"), options.select("token").distinct(), ["token"], "left_semi")

@@ -28,7 +28,9 @@ class PatternSet:
     def __init__(self, source: bytes, starts: Sequence[int], ends: Sequence[int]):
         self._source, self._starts, self._ends = source, np.asarray(starts, np.int64), np.asarray(ends, np.int64)
         lengths, loads = self._ends - self._starts, _eight_byte_loads(source)
-        classes = (np.flatnonzero((low <= lengths) & (lengths < high)) for low, high in pairwise([*_LENGTH_CLASSES, np.inf]))
+        classes = (
+            np.flatnonzero((low <= lengths) & (lengths < high)) for low, high in pairwise([*_LENGTH_CLASSES, np.inf])
+        )
         self._tables = [
             _Tables(loads, numbers, self._starts[numbers], min(_MAX_FRAME, int(lengths[numbers].min())))
             for numbers in classes

@@ -18,7 +18,8 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Fragments at which cutting, case, normalisation or special tokens could go wrong.
 FRAGMENTS = [
-    *"aAsStT'.,!<|>19 \n\t\x00\x1c\x85\xa0ÉéßÿµªºİıΣς×²½Ⅷ中😷", "\u0301", "\u030c", "J", "=", "\u0338", "\u2003", "\u1100", "\u1161",
+    *"aAsStT'.,!<|>19 \n\t\x00\x1c\x85\xa0ÉéßÿµªºİıΣς×²½Ⅷ中😷", "\u0301", "\u030c", "J", "=", "\u0338", "\u2003",
+    "\u1100", "\u1161",
     "'ll", "'re", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>",
 ]
 
@@ -49,7 +50,9 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
 
 @pytest.mark.parametrize("file", [WORDS, BYTES])
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=5))
+@given(
+    texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=5)
+)
 def test_any_text_is_encoded_and_decoded_as_the_library_does(file, texts):
     assert_agrees(file, texts)
 

@@ -39,18 +39,24 @@ def test_every_occurrence_of_every_pattern_is_found(lengths, n_bytes):
     spans = [(start, start + dice.randint(*lengths)) for start in dice.sample(range(400), 25)]
     text = b"".join(source[at : at + 120] for at in dice.choices(range(400), k=30))[:n_bytes]
     found = [pair for portion in PatternSet(source, *zip(*spans)).occurrences(text) for pair in zip(*portion)]
-    expected = [(at, n) for at in range(n_bytes) for n, (start, end) in enumerate(spans) if text.startswith(source[start:end], at)]
+    expected = [
+        (at, n)
+        for at in range(n_bytes) for n, (start, end) in enumerate(spans) if text.startswith(source[start:end], at)
+    ]
     assert sorted(found) == expected
 
 
 @pytest.mark.parametrize("part_bytes", [PART_BYTES, 300], ids=["one part", "several parts"])
 def test_overlaps_are_those_of_all_windows(spark, part_bytes):
     one, other = prose(1, 30, "bb").split(), prose(2, 25, "cc").split()
-    items = [(2, " ".join(one)), (10, " ".join(one[5:20])), (3, ", ".join(other)), (3, ", ".join(other)), (4, "Zoë x_y")]
+    items = [
+        (2, " ".join(one)), (10, " ".join(one[5:20])), (3, ", ".join(other)), (3, ", ".join(other)), (4, "Zoë x_y")
+    ]
     items += [(5, None), (6, "?!"), (None, "no name"), (7, "la " * 15), (8, "q")]
     texts = [
         " ".join(one[:9]), " ".join(one[:10]), "x" + " ".join(one[:10]), " ".join(one[:10]) + "x", " ".join(one[:5]),
-        " ".join(one[5:10]), "\n--".join(one[4:18] + ["gap"] + other[-10:]).replace("a", "A"), "ZOë X-Y", "ZOË x y", "no name",
+        " ".join(one[5:10]), "\n--".join(one[4:18] + ["gap"] + other[-10:]).replace("a", "A"), "ZOë X-Y", "ZOË x y",
+        "no name",
         "la " * 9, "la " * 500, "Q", None, "", " .", prose(3, 60_000) + " " + " ".join(other),
     ]
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[6])]

@@ -13,7 +13,8 @@ from tests.support.plans import physical_plan
 
 LONG = prose(0, 200_000, "bb")
 TEXTS = [
-    *(prose(n % 150, 12) for n in range(200)), *["Hot Text", "hot text"] * 100, None, "", " ", "Émile", "émile", "ÉMILE",
+    *(prose(n % 150, 12) for n in range(200)), *["Hot Text", "hot text"] * 100, None, "", " ", "Émile", "émile",
+    "ÉMILE",
     "\N{KELVIN SIGN}", "k", LONG, LONG.replace("a", "A"), LONG + ".",
 ]
 
@@ -66,5 +67,7 @@ def test_no_python_runs_in_any_task(spark, monkeypatch):
 
     for name in ("staged", "written"):
         monkeypatch.setattr(exact_dedup, name, watched(getattr(exact_dedup, name)))
-    plans.append(physical_plan(exact_duplicate_groups(spark.range(9).selectExpr("id AS doc_id", "string(id % 3) AS text"))))
+    plans.append(
+        physical_plan(exact_duplicate_groups(spark.range(9).selectExpr("id AS doc_id", "string(id % 3) AS text")))
+    )
     assert len(plans) > 4 and not re.search("Python|Pandas|Arrow|ExistingRDD", "".join(plans))

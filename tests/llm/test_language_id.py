@@ -32,7 +32,9 @@ def test_with_all_texts_as_landmarks_it_is_exact_kernel_ridge_regression(spark):
     targets = np.array([[lang == known for known in SYLLABLES] for lang in langs], float)
     outputs = (kernel(mixed, texts) @ np.linalg.solve(kernel(texts, texts) + 0.1 * np.eye(len(texts)), targets)).clip(0)
 
-    found = bag(identify_languages(documents(spark, enumerate(mixed)), train(labelled(spark, LABELLED[::10]), ridge=0.1)))
+    found = bag(
+        identify_languages(documents(spark, enumerate(mixed)), train(labelled(spark, LABELLED[::10]), ridge=0.1))
+    )
     assert [lang for _, lang, _ in found] == [list(SYLLABLES)[best] for best in outputs.argmax(axis=1)]
     assert [score for *_, score in found] == pytest.approx(outputs.max(axis=1) / outputs.sum(axis=1), abs=0.005)
 
@@ -48,7 +50,9 @@ def test_unseen_texts_of_any_length_get_their_language(spark, model):
 def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
     rows = [(1, None), (2, ""), (3, "12 ²Ⅷ_ 😷"), (None, "the thing"), (4, "einkeit"), (4, "einkeit")]
     docs = documents(spark, rows)
-    assert bag(identify_languages(docs, model).where("score = 0 OR lang_pred = 'und'")) == [(n, "und", 0) for n in (1, 2, 3)]
+    assert bag(identify_languages(docs, model).where("score = 0 OR lang_pred = 'und'")) == [
+        (n, "und", 0) for n in (1, 2, 3)
+    ]
     kept = drop_unidentified(docs, model)
     assert (kept.columns, bag(kept, "doc_id", "text")) == (docs.columns, bag(rows[3:]))
 

@@ -25,14 +25,18 @@ def test_classes_are_those_that_all_pairs_give(spark, without_broadcasts, max_ed
     dice = Random(max_edits)
     # Most lines come as lone pairs, in which no third line can make up for a missed match.
     seeds = ["".join(dice.choices("abcdé😷", k=dice.randint(9, 17))) for _ in range(130)]
-    lines = seeds + [edited(seed, max_edits + 1, dice) for seed in seeds] + [f"same start {n * 7919:06}" for n in range(30)]
+    lines = seeds + [edited(seed, max_edits + 1, dice) for seed in seeds] + [
+        f"same start {n * 7919:06}" for n in range(30)
+    ]
 
     def match(one: int, other: int) -> bool:
         shorter, longer = sorted([lines[one], lines[other]], key=len)
         is_comparable = len(shorter) >= max(10, len(longer) - max_edits)
         return shorter == longer or (is_comparable and levenshtein(shorter, longer) <= max_edits)
 
-    found = line_classes(documents(spark, enumerate(lines)), max_edits, 10, slice_bytes).select("document.doc_id", "component")
+    found = line_classes(documents(spark, enumerate(lines)), max_edits, 10, slice_bytes).select(
+        "document.doc_id", "component"
+    )
     classes = found.groupBy("component").agg({"doc_id": "collect_list"}).collect()
     assert sorted(sorted(row[1]) for row in classes) == sorted(map(sorted, flood(range(len(lines)), match)))
 

@@ -63,13 +63,17 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
 
 
 def test_token_digests_are_those_of_the_library(spark, sample):
-    doc_ids, ids, decoded = zip(*((row["doc_id"], *by_library(WORDS, row["text"])) for row in rows_in(sample, "documents")))
+    doc_ids, ids, decoded = zip(
+        *((row["doc_id"], *by_library(WORDS, row["text"])) for row in rows_in(sample, "documents"))
+    )
     digests = [sha256(" ".join(map(str, own))) for own in ids]
     assert bag(queries.bpe_round_trip(spark, sample)) == bag(zip(doc_ids, map(len, ids), digests, map(sha256, decoded)))
 
     ended = [np.array([*own, 2], "<u4") for own in ids]
     starts = accumulate(map(len, ended), initial=0)
-    assert bag(queries.archived_tokens(spark, sample)) == bag(zip(doc_ids, starts, map(len, ended), map(zlib.crc32, ended)))
+    assert bag(queries.archived_tokens(spark, sample)) == bag(
+        zip(doc_ids, starts, map(len, ended), map(zlib.crc32, ended))
+    )
 
 
 def test_main_texts_are_the_articles(spark, sample):

@@ -65,7 +65,9 @@ def test_a_giant_gets_its_own_shard_and_lanes_level_the_rest(spark, without_broa
     assert shared[-1] - shared[0] <= 0.002 * shared[0]
 
 
-@pytest.mark.parametrize(("n_groups", "expected"), [(3, [10] * 3), (25, [10] * 23 + [20]), (1000, [410] * 8 + [420] * 16)])
+@pytest.mark.parametrize(
+    ("n_groups", "expected"), [(3, [10] * 3), (25, [10] * 23 + [20]), (1000, [410] * 8 + [420] * 16)]
+)
 def test_tied_groups_are_dealt_out_evenly(spark, n_groups, expected):
     assert loads_of(spark, pack_evenly, [10] * n_groups, 24) == expected
 

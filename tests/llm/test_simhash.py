@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 import xxhash
 
-from shoreledger.llm.simhash import covering_masks, drop_near_duplicates, fingerprint, hamming_links, near_duplicate_groups
+from shoreledger.llm.simhash import (
+    covering_masks,
+    drop_near_duplicates,
+    fingerprint,
+    hamming_links,
+    near_duplicate_groups,
+)
 from shoreledger.operators.components import with_component
 from tests.by_hand.common import flood
 from tests.llm.support import bag, documents, prose, table
@@ -48,18 +54,24 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, without_broadcasts,
     prints = {dice.getrandbits(64) for _ in range(30)} | {0, 2**64 - 1}
     prints |= {0xABCD << 40 | dice.getrandbits(9) for _ in range(150)}
     for _ in range(250):
-        prints.add(dice.choice(sorted(prints)) ^ sum(1 << bit for bit in dice.sample(range(64), dice.choice([4, 4, 5]))))
+        prints.add(
+            dice.choice(sorted(prints)) ^ sum(1 << bit for bit in dice.sample(range(64), dice.choice([4, 4, 5])))
+        )
     signed = [value - 2**64 * (value >> 63) for value in prints]
     rows = table(spark, zip(signed), fingerprint="int64")
     found = with_component(rows, "fingerprint", hamming_links(rows, 4, slice_rows))
     groups = found.groupBy("component").agg({"fingerprint": "collect_list"}).collect()
-    assert sorted(sorted(row[1]) for row in groups) == sorted(map(sorted, flood(signed, lambda a, b: distance(a, b) <= 4)))
+    assert sorted(sorted(row[1]) for row in groups) == sorted(
+        map(sorted, flood(signed, lambda a, b: distance(a, b) <= 4))
+    )
 
 
 def test_documents_get_the_smallest_id_of_their_group(spark):
     long = prose(0, 3000)
     rows = [(n, prose(n, 60)) for n in range(10, 30)] + [(n, "the same hot text") for n in range(100, 160)]
-    rows += [(7, long), (-3, long + " more"), (9, long.upper()), (1, None), (2, ""), (3, " \n"), (3, " \n"), (None, long)]
+    rows += [
+        (7, long), (-3, long + " more"), (9, long.upper()), (1, None), (2, ""), (3, " \n"), (3, " \n"), (None, long)
+    ]
     prints = {text: by_definition(text) for _, text in rows}
     groups = flood(rows, lambda one, other: distance(prints[one[1]], prints[other[1]]) <= 4)
     expected = [(n, min(m for m, _ in group if m is not None)) for group in groups for n, _ in group]

@@ -9,7 +9,8 @@ from shoreledger.llm.site_templates import TemplateRules, extract_main_text
 from tests.llm.support import bag, prose, table, with_clashing_columns
 
 FULL_PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>t="</p><p>no";</script></head>
-<body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li>Home<li>About</ul></nav><div id="cookieNotice">No</div>
+<body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li>Home<li>About</ul></nav>
+<div id="cookieNotice">No</div>
 <div class="with-sidebar"><main><article class="post tag-social"><header><h1>Title</h1></header><p>One.</p>
 <div class="ad-slot">Buy</div><p>Two <span class="share">Share <b>it</b></span>three.</p><form>Mail <input></form>
 <footer>Tags</footer><section id="comments"><article><p>First!</p></article></section></article>
@@ -19,7 +20,9 @@ FULL_PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><sc
 def main_texts(spark, pages: list[tuple], rules: TemplateRules = TemplateRules()) -> list[str]:
     """The text of each pair of url and html."""
     numbered = table(spark, [(n, *page) for n, page in enumerate(pages)], page_id="int64", url="string", html="string")
-    return [text for _, text in sorted(bag(extract_main_text(with_clashing_columns(numbered), rules), "page_id", "text"))]
+    return [
+        text for _, text in sorted(bag(extract_main_text(with_clashing_columns(numbered), rules), "page_id", "text"))
+    ]
 
 
 def unlabelled(*paragraphs: str, number: int = 0) -> str:

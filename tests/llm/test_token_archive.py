@@ -55,5 +55,7 @@ def test_an_archive_gives_back_every_document_at_its_place(spark, without_broadc
         expected.append((doc_id, start, len(ids), ids.tobytes()))
         start += len(ids)
     assert bag(read_archive(spark, str(tmp_path))) == bag(expected)
-    assert bag(read_archive(spark, str(tmp_path), between=(3, 91))) == bag(row for row in expected[1:] if 3 <= row[0] <= 91)
+    assert bag(read_archive(spark, str(tmp_path), between=(3, 91))) == bag(
+        row for row in expected[1:] if 3 <= row[0] <= 91
+    )
     assert spark.read.parquet(str(tmp_path / "blocks")).where("part > 0 AND offset > 0").count() > 5

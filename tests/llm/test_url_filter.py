@@ -33,7 +33,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None, "allow"),
     }
     judged = judge_urls(pages_of(spark, [*expected] * 2), rules_of(spark, rules))
-    assert bag(judged, "page.url", "host", "path", "rule", "verdict") == bag([(url, *r) for url, r in expected.items()] * 2)
+    assert bag(judged, "page.url", "host", "path", "rule", "verdict") == bag(
+        [(url, *r) for url, r in expected.items()] * 2
+    )
 
 
 def test_the_index_finds_what_trying_every_rule_finds(spark, without_broadcasts):
@@ -53,10 +55,16 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, without_broadcasts)
         return bool(re.fullmatch(rf"(.*\.)?{rule_host}", url_host) and re.match(f"/{rule_path}", url_path))
 
     winners = [
-        max((rule for rule in rules if fits(rule, *address)), key=lambda rule: (len(rule), rules[rule], rule), default=None)
+        max(
+            (rule for rule in rules if fits(rule, *address)),
+            key=lambda rule: (len(rule), rules[rule], rule),
+            default=None,
+        )
         for address in addresses
     ]
-    judged = judge_urls(pages_of(spark, [f"http://{h}{p}" for h, p in addresses]), rules_of(spark, rules.items()), "block")
+    judged = judge_urls(
+        pages_of(spark, [f"http://{h}{p}" for h, p in addresses]), rules_of(spark, rules.items()), "block"
+    )
     assert len(set(winners)) > 30
     assert bag(judged, "page.page_id", "rule", "verdict") == bag(
         (number, rule, rules.get(rule, "block")) for number, rule in enumerate(winners)
@@ -66,7 +74,9 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, without_broadcasts)
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = table(spark, [("com",)] * 5 + [("news",)] * 2 + [("shop",)] * 3, token="string")
     rules = rules_of(spark, [("shop.com/news/unseen", "block"), ("un*.com/", "block"), ("*/x", "block")])
-    assert dict(bag(rule_index(rules, tokens), "rule", "token")) == {"shop.com/news/unseen": "news", "un*.com/": "com", "*/x": ""}
+    assert dict(bag(rule_index(rules, tokens), "rule", "token")) == {
+        "shop.com/news/unseen": "news", "un*.com/": "com", "*/x": ""
+    }
 
 
 def test_allowed_pages_keep_all_their_columns(spark):
