@@ -1,19 +1,20 @@
 """Recurring themes in citizens' notes, and whether the form's report types already cover them.
 
-A theme is a phrase that many notes share and that is not just a part of a longer one. Unlike the word lists of a topic
-model, such phrases can be read as they are, and they come out the same on every run.
-"""
+A theme is a phrase, of any length, that several notes share and that is not just a part of a longer one. Unlike the
+word lists of a topic model, such phrases can be read as they are, and they come out the same on every run.
 
-import math
+Short phrases are all counted. A longer one is found as an unbroken run of overlapping short windows that all recur.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoreledger.functions.sql import literal, literals
+from shoreledger.functions.sql import literal
 from shoreledger.functions.text import folded
 from shoreledger.models.report_types import FALLBACK_TYPE, with_notes
-from shoreledger.operators.groups import summarize
-from shoreledger.sources.workspace import checkpointed
+from shoreledger.operators.groups import summarize, with_group_figures
+from shoreledger.operators.joins import skew_join
+from shoreledger.sources.workspace import staged
 
 # Spanish articles, prepositions and pronouns. A phrase neither begins nor ends with one.
 FUNCTION_WORDS = (
@@ -21,7 +22,7 @@ FUNCTION_WORDS = (
     "un", "una",
 )
 
-MAX_PHRASE_WORDS = 6
+WINDOW_WORDS = 6
 
 # A phrase is only a fragment if one longer phrase accounts for this share of its notes.
 FRAGMENT_SHARE = 0.8
@@ -32,9 +33,16 @@ COVERED_SHARE = 0.5
 # Punctuation, line breaks and the word for 'and' end a clause.
 _CLAUSE_END = r"[^\p{L}\p{N} \t]+|\by\b"
 
+_MINOR = f"(?:{'|'.join(FUNCTION_WORDS)})"
+_MINOR_ENDS = literal(rf"^(?:{_MINOR}(?: |\z))++|(?<! {_MINOR})(?: {_MINOR}(?= |\z))++\z")
+
+_REPORT = ["report_id", "known_type", "time"]
+
+
+def note_themes(reports: DataFrame, min_reports: int = 3) -> DataFrame:
+    """One row per theme that occurs in at least `min_reports` notes, however many other notes there are.
 
-def note_themes(reports: DataFrame, min_share: float = 0.005, min_reports: int = 3) -> DataFrame:
-    """One row per theme that occurs in at least `min_share` of the notes, and in at least `min_reports`.
+    A single word says too little to be a theme, and counts only in the notes where it is a clause of its own.
 
     `usual_type` is the type most often chosen with the theme and `usual_type_share` its share of the typed reports.
     `coverage` is 'covered' if that type accounts for the theme. A theme that is 'filed_as_other' is a problem for which
@@ -42,8 +50,9 @@ def note_themes(reports: DataFrame, min_share: float = 0.005, min_reports: int =
     """
     noted = with_notes(reports)
     n_notes = noted.count()
+    clauses = staged(_clauses(noted))
     by_type = summarize(
-        _phrases(noted).withColumn("time", F.coalesce("happened_at", "created_at")),
+        _short_phrases(clauses).union(_long_phrases(clauses, min_reports)).distinct(),
         ["theme", "known_type"],
         n_reports="count(*)",
         first_seen="min(time)",
@@ -60,7 +69,7 @@ def note_themes(reports: DataFrame, min_share: float = 0.005, min_reports: int =
         last_seen="max(last_seen)",
         example_report_id="min(example_report_id)",
     )
-    frequent = checkpointed(phrases.where(F.col("n_reports") >= max(min_reports, math.ceil(min_share * n_notes))))
+    frequent = staged(phrases.where(F.col("n_reports") >= min_reports))
     themes = _without_fragments(frequent).selectExpr("*", "-usual.rarity / n_typed AS usual_type_share")
     coverage = f"""CASE WHEN usual_type_share < {COVERED_SHARE} THEN 'across_types'
                         WHEN usual.known_type <> '{FALLBACK_TYPE}' THEN 'covered' ELSE 'filed_as_other' END"""
@@ -70,29 +79,75 @@ def note_themes(reports: DataFrame, min_share: float = 0.005, min_reports: int =
     )
 
 
-def _phrases(reports: DataFrame) -> DataFrame:
-    """One row per report and distinct phrase, `theme`, within a clause of its notes."""
-    clauses = reports.withColumn("clauses", F.split(folded("notes"), _CLAUSE_END))
-    word = literal(r"\S+")
-    worded = f"transform(clauses, clause -> regexp_extract_all(clause, {word}, 0))"
-    return clauses.selectExpr(
-        "*", f"explode(array_distinct(flatten(transform({worded}, words -> {_phrases_in('words')})))) AS theme"
+def _clauses(reports: DataFrame) -> DataFrame:
+    """One row per clause of a report's notes, with its `clause_no` and its `words`."""
+    clauses = reports.withColumn("time", F.coalesce("happened_at", "created_at")).select(
+        *_REPORT, F.posexplode(F.array_distinct(F.split(folded("notes"), _CLAUSE_END))).alias("clause_no", "clause")
     )
+    return clauses.select(*_REPORT, "clause_no", F.regexp_extract_all("clause", F.lit(r"\S+"), 0).alias("words"))
 
 
-def _phrases_in(words: str) -> str:
-    # `slice` would copy the whole clause for every phrase.
-    runs = f"""flatten(transform({words}, (word, at) -> transform(
-        sequence(at, least(at + {MAX_PHRASE_WORDS}, size({words})) - 1),
-        stop -> transform(sequence(at, stop), place -> {words}[place]))))"""
-    minor = literals(FUNCTION_WORDS)
-    whole = f"filter({runs}, run -> run[0] NOT IN ({minor}) AND element_at(run, -1) NOT IN ({minor}))"
-    return f"transform({whole}, run -> array_join(run, ' '))"
+def _short_phrases(clauses: DataFrame) -> DataFrame:
+    """Each report with each phrase of up to a window's length in it, as `theme`."""
+    whole = _trimmed("array_join(words, ' ')")
+    phrases = clauses.selectExpr(*_REPORT, "words", f"NOT contains({whole}, ' ') AS is_one_word").selectExpr(
+        *_REPORT, "is_one_word", f"explode({_runs_in('words')}) AS theme"
+    )
+    proper = phrases.where(f"theme = {_trimmed('theme')} AND (is_one_word OR contains(theme, ' '))")
+    return proper.select(*_REPORT, "theme")
+
+
+def _long_phrases(clauses: DataFrame, min_reports: int) -> DataFrame:
+    """Each report with the longest runs of recurring windows in it, as `theme`.
+
+    Runs are taken at every frequency that occurs in a clause, so a common phrase is also found inside a rarer one.
+    """
+    window = _run("words", "at", f"at + {WINDOW_WORDS - 1}")
+    windows = f"transform(sequence(0, size(words) - {WINDOW_WORDS}), at -> {window})"
+    placed = clauses.where(f"size(words) > {WINDOW_WORDS}").selectExpr(
+        *_REPORT, "clause_no", f"posexplode({windows}) AS (at, phrase)"
+    )
+    recurring = with_group_figures(placed, ["phrase"], n="count(DISTINCT report_id)").where(F.col("n") >= min_reports)
+    clause = [*_REPORT, "clause_no"]
+    levelled = recurring.withColumn("levels", F.collect_set("n").over(Window.partitionBy(*clause))).selectExpr(
+        *clause, "at", "phrase", "explode(filter(levels, level -> level <= n)) AS level"
+    )
+    in_turn = Window.partitionBy(*clause, "level").orderBy("at")
+    runs = summarize(
+        levelled.withColumn("run", F.col("at") - F.row_number().over(in_turn)),
+        [*clause, "level", "run"],
+        lead=f"substring_index(min_by(phrase, at), ' ', {WINDOW_WORDS - 1})",
+        last_words="sort_array(collect_list(struct(at, substring_index(phrase, ' ', -1) AS word))).word",
+    )
+    theme = _trimmed("concat_ws(' ', lead, last_words)")
+    return runs.selectExpr(*_REPORT, f"{theme} AS theme").where("contains(theme, ' ')")
 
 
 def _without_fragments(phrases: DataFrame) -> DataFrame:
-    parts = phrases.selectExpr("*", "split(theme, ' ') AS words").selectExpr(
-        "theme AS whole", "n_reports", f"explode({_phrases_in('words')}) AS theme"
+    """A phrase counts as part of a longer one that holds both its first and its last window."""
+    worded = phrases.selectExpr("*", "split(theme, ' ') AS words", "sha2(theme, 256) AS id")
+    parts = worded.selectExpr(
+        "struct(id, n_reports, size(words) AS n_words) AS whole",
+        f"explode(array_distinct({_runs_in('words')})) AS part",
     )
-    longer = summarize(parts.where("theme <> whole"), ["theme"], n_in_longer="max(n_reports)")
-    return phrases.join(longer, "theme", "left").where(f"coalesce(n_in_longer, 0) < {FRAGMENT_SHARE} * n_reports")
+    ends = f"array(substring_index(theme, ' ', {WINDOW_WORDS}), substring_index(theme, ' ', -{WINDOW_WORDS}))"
+    anchors = worded.selectExpr("id", "size(words) AS n_words", f"explode({ends}) AS part")
+    meetings = skew_join(parts, anchors, ["part"], "inner").where("whole.n_words > n_words")
+    holders = summarize(meetings, ["id", "whole"], n_ends="count(*)").where("n_ends = 2")
+    longer = summarize(holders, ["id"], n_in_longer="max(whole.n_reports)")
+    return worded.join(longer, "id", "left").where(f"coalesce(n_in_longer, 0) < {FRAGMENT_SHARE} * n_reports")
+
+
+def _runs_in(words: str) -> str:
+    """All runs of up to a window's length in an array of words."""
+    stops = f"sequence(at, least(at + {WINDOW_WORDS}, size({words})) - 1)"
+    return f"flatten(transform({words}, (word, at) -> transform({stops}, stop -> {_run(words, 'at', 'stop')})))"
+
+
+def _run(words: str, first: str, last: str) -> str:
+    # `slice` would copy the whole clause for every run.
+    return f"array_join(transform(sequence({first}, {last}), place -> {words}[place]), ' ')"
+
+
+def _trimmed(phrase: str) -> str:
+    return f"regexp_replace({phrase}, {_MINOR_ENDS}, '')"

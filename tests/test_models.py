@@ -151,6 +151,22 @@ def test_themes_are_whole_phrases_judged_by_the_types_chosen_with_them(spark):
     }
 
 
+def test_a_long_phrase_is_one_theme_even_inside_a_longer_one(spark):
+    phrase = "tubo roto vierte agua negra junto al muelle viejo"
+    notes = [f"aviso{n} de {phrase} en sector{n}" for n in range(5)] + [f"{phrase} cada noche sin falta"] * 3
+    rows = [dict(report_id=str(number), notes=note) for number, note in enumerate(notes)]
+    found = themes.note_themes(frame(spark, COMMUNITY_REPORTS, rows)).select("theme", "n_reports")
+    assert dict(found.collect()) == {phrase: 8, f"{phrase} cada noche sin falta": 3}
+
+
+def test_a_local_theme_survives_any_number_of_other_notes(spark):
+    reports = spark.range(100_050).selectExpr(
+        "string(id) AS report_id", "IF(id < 50, 'tubo roto', concat('agua n', id)) AS notes", "'other' AS report_type",
+        "timestamp(NULL) AS happened_at", "timestamp(NULL) AS created_at",
+    )
+    assert themes.note_themes(reports).select("theme", "n_reports").collect() == [("tubo roto", 50)]
+
+
 def test_a_very_long_note_is_read_to_its_end(spark):
     rows = [
         dict(report_id=letter, notes=" ".join(f"{letter}{number}" for number in range(40_000)) + " tubo roto")
