@@ -1,27 +1,60 @@
 """SQL expressions that read HTML as a browser saves it: well nested, with every element closed and `tbody` explicit.
 
-An element is handed on as its markup, beginning with its opening tag.
+A page must first be made `unambiguous`. An element is then handed on as its markup, beginning with its opening tag.
 """
 
 from collections.abc import Sequence
-from html.entities import name2codepoint
+from html.entities import html5, name2codepoint
 
 from shoreledger.functions.sql import let, literal, literals, zip_to_map
 
-# The inside of a tag, where quoted attribute values may hold '>'.
+# The inside of a tag, where quoted attribute values may hold '<' and '>', and of one that has neither.
 _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_IN_PLAIN_TAG = r"""(?:[^<>"']++|"[^<>"]*+"|'[^<>']*+')*+"""
 _TAG = literal(rf"<[A-Za-z/!?]{_IN_TAG}>")
-_LINE_BREAK = literal(rf"(?i)<br(?=[\s/>]){_IN_TAG}>")
-_HIDDEN = literal(r"(?is)<(?:!--.*?-->|(script|style)[\s>].*?</\1\s*>)")
+_ANY_LINE_BREAK = literal(rf"(?i)<br(?=[\s/>]){_IN_TAG}>")
+_BARE_LINE_BREAK = literal(r"(?i)<br\s*+/?\s*+>")
+
+# A page is a sequence of comments, scripts or styles, long harmless stretches, other tags, and stray brackets.
+_CODE = rf"<(script|style)(?=[\s>]){_IN_TAG}>(.*?)(?:</\1\s*>|\z)"
+_PLAIN_TAG = rf"<(?!!--|(?:script|style)[\s>])[a-z/!?]{_IN_PLAIN_TAG}>"
+_TOKEN = literal(rf"(?is)<!--.*?(?:-->|\z)|{_CODE}|(?:[^<]++|{_PLAIN_TAG})++|<[a-z/!?]{_IN_TAG}>?|<")
+
+# A code point that is no character stands for a '<' of a script or style until the tags around it are gone.
+_INERT_BRACKET = literal("\ufdd0")
+
 _WHITE_SPACE = literal(r"(?U)\s+")
 _HEADING = literal(r"(?is)<(h[123])[\s>].*?</\1\s*>")
 _ENTITY = literal(r"^&(#\d{1,7}|#[xX]\p{XDigit}{1,6}|\w+);")
-_NAMED_ENTITIES = literal(",".join(f"{name}:{code}" for name, code in {"apos": ord("'"), **name2codepoint}.items()))
 
+# Each entity's name and UTF-8 in hexadecimal. Spark searches a map from the front, so the old, common ones lead.
+_ENTITY_NAMES = sorted((name[:-1] for name in html5 if name[-1] == ";"), key=lambda name: name not in name2codepoint)
+_NAMED_ENTITIES = literal(
+    ",".join(f"{name.encode().hex()}:{html5[name + ';'].encode().hex()}".upper() for name in _ENTITY_NAMES)
+)
+
+# Each of `_pieces` with the number of elements around it, which follows from how many of the tags before it open one.
+_PLACES = "transform(_pieces, (_piece, _at) -> _at)"
+_LEVELLED_TAGS = f"""concat(
+    transform(filter({_PLACES}, _at -> NOT startswith(_pieces[_at], '/')),
+        (_at, _n_opened) -> named_struct('level', 2 * _n_opened - _at, 'at', _at, 'opens', true)),
+    transform(filter({_PLACES}, _at -> startswith(_pieces[_at], '/')),
+        (_at, _n_closed) -> named_struct('level', _at - 2 * _n_closed - 1, 'at', _at, 'opens', false)))"""
 
-def without_hidden_parts(html: str) -> str:
-    """The page without comments, scripts and styles, whose content may look like elements."""
-    return f"regexp_replace({html}, {_HIDDEN}, '')"
+
+def unambiguous(html: str) -> str:
+    """The page with nothing left that looks like a tag and is none.
+
+    Comments go, the brackets in attribute values become entities, and scripts and styles keep their content as text.
+    """
+    code = f"replace(regexp_extract(_token, {literal('(?is)^' + _CODE)}, 2), '<', {_INERT_BRACKET})"
+    inside = "replace(replace(substr(_token, 2, length(_token) - 2), '<', '&lt;'), '>', '&gt;')"
+    token = f"""CASE WHEN NOT startswith(_token, '<') OR _token = '<' THEN _token
+                     WHEN startswith(_token, '<!--') THEN ''
+                     WHEN _token RLIKE {literal("(?i)^" + _PLAIN_TAG)} THEN _token
+                     WHEN _token RLIKE {literal("(?is)^" + _CODE)} THEN {code}
+                     ELSE concat('<', {inside}, '>') END"""
+    return f"array_join(transform(regexp_extract_all({html}, {_TOKEN}, 0), _token -> {token}), '')"
 
 
 def elements_by_id(html: str, tag: str, ids: Sequence[str]) -> str:
@@ -40,11 +73,14 @@ def first_element(html: str, tag: str) -> str:
 
 def all_elements(html: str, tag: str) -> str:
     """An array of all `tag` elements in document order, nested ones too."""
-    element = f"""CASE WHEN startswith(_piece, '/') THEN NULL
-                       WHEN startswith(get(_pieces, _at + 1), '/') THEN concat('<', _piece)
-                       ELSE {_element_from("_at + 1")} END"""
-    elements = f"filter(transform(_pieces, (_piece, _at) -> {element}), _element -> _element IS NOT NULL)"
-    return let("_pieces", _cut_at(html, tag), elements)
+    is_flat = "size(filter(_pieces, (_piece, _at) -> startswith(_piece, '/') = (_at % 2 = 0))) = 0"
+    flat = "transform(filter(_pieces, _piece -> NOT startswith(_piece, '/')), _piece -> concat('<', _piece))"
+    # Among the tags of one level, each opening tag is followed by its own closing tag.
+    end = "IF(get(_tags, _n + 1).level = _tag.level, _tags[_n + 1].at, size(_pieces))"
+    spans = f"transform(_tags, (_tag, _n) -> named_struct('at', _tag.at, 'opens', _tag.opens, 'end', {end}))"
+    in_order = let("_tags", f"sort_array({_LEVELLED_TAGS})", f"sort_array(filter({spans}, _span -> _span.opens))")
+    nested = f"transform({in_order}, _span -> {_joined('sequence(_span.at, _span.end - 1)')})"
+    return let("_pieces", _cut_at(html, tag), f"IF({is_flat}, {flat}, {nested})")
 
 
 def first_heading(html: str) -> str:
@@ -85,28 +121,30 @@ def keyed_rows(table: str) -> str:
 
 def cell_text(element: str) -> str:
     """A cell's text, with '; ' for each line break so that listed values stay apart. Entities stay as written."""
-    return _single_spaced(_without_tags(element, line_break="; "))
+    return _single_spaced(_without_tags(element, _BARE_LINE_BREAK, "; "))
 
 
 def visible_text(element: str) -> str:
     """The element's text as a reader sees it, on one line."""
-    return _single_spaced(decoded(_without_tags(element, line_break=" ")))
+    return _single_spaced(decoded(_without_tags(element, _ANY_LINE_BREAK, " ")))
 
 
 def decoded(text: str) -> str:
     """The text with its named and numeric entities replaced, each once. Unknown ones stay as written."""
     code_point = f"""CASE WHEN _name ILIKE '#x%' THEN int(conv(substr(_name, 3), 16, 10))
-                          WHEN startswith(_name, '#') THEN int(substr(_name, 2))
-                          WHEN _name <> '' THEN int(try_element_at(str_to_map({_NAMED_ENTITIES}), _name)) END"""
+                          ELSE int(substr(_name, 2)) END"""
     is_character = f"_code BETWEEN 1 AND {0x10FFFF} AND _code NOT BETWEEN {0xD800} AND {0xDFFF}"
-    character = "decode(unhex(lpad(hex(_code), 8, '0')), 'UTF-32')"
-    replaced = let("_code", code_point, f"IF({is_character}, {character} || substr(_part, length(_name) + 3), _part)")
+    numbered = let("_code", code_point, f"IF({is_character}, decode(unhex(lpad(hex(_code), 8, '0')), 'UTF-32'), NULL)")
+    named = f"string(unhex(try_element_at(str_to_map({_NAMED_ENTITIES}), hex(_name))))"
+    character = f"CASE WHEN startswith(_name, '#') THEN {numbered} WHEN _name <> '' THEN {named} END"
+    replaced = f"coalesce({character} || substr(_part, length(_name) + 3), _part)"
     part = let("_name", f"regexp_extract(_part, {_ENTITY}, 1)", replaced)
     return f"array_join(transform(split({text}, '(?=&)'), _part -> IF(startswith(_part, '&'), {part}, _part)), '')"
 
 
-def _without_tags(html: str, line_break: str) -> str:
-    return f"regexp_replace(regexp_replace({html}, {_LINE_BREAK}, {literal(line_break)}), {_TAG}, '')"
+def _without_tags(html: str, line_break: str, replacement: str) -> str:
+    text = f"regexp_replace(regexp_replace({html}, {line_break}, {literal(replacement)}), {_TAG}, '')"
+    return f"replace({text}, {_INERT_BRACKET}, '<')"
 
 
 def _single_spaced(text: str) -> str:
@@ -132,10 +170,10 @@ def _element_from(start: str) -> str:
 
 def _content_of(html: str, tag: str) -> str:
     """All markup that lies inside some `tag` element, each part once however deep the nesting."""
-    depth = "_walk.depth + IF(startswith(_next, '/'), -1, 1)"
-    return f"""aggregate(
-        {_cut_at(html, tag)},
-        named_struct('depth', 0, 'kept', ''),
-        (_walk, _next) -> named_struct(
-            'depth', {depth}, 'kept', IF({depth} > 0, concat(_walk.kept, '<', _next), _walk.kept)),
-        _walk -> _walk.kept)"""
+    inside = f"sort_array(filter({_LEVELLED_TAGS}, _tag -> _tag.opens OR _tag.level > 0).at)"
+    return let("_pieces", _cut_at(html, tag), _joined(inside))
+
+
+def _joined(places: str) -> str:
+    """The markup of those of `_pieces`. Unlike `slice`, this takes no time for the others."""
+    return f"concat('<', array_join(transform({places}, _at -> _pieces[_at]), '<'))"

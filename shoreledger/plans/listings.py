@@ -15,7 +15,7 @@ RESULT_TABLE_ID = "tResultado"
 TEXT_CELLS = ("facility_name", "owner_name", "region_name", "category", "commune")
 _LINK_CELL = 1 + len(TEXT_CELLS)
 
-_PAGE = markup.without_hidden_parts("html")
+_PAGE = markup.unambiguous("html")
 _RESULT_TABLE = markup.elements_by_id(_PAGE, "table", [RESULT_TABLE_ID]) + "[0]"
 
 

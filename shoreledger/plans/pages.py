@@ -41,7 +41,7 @@ COMPONENTS_OF_REPORT = """array_distinct(array_remove(
 
 _PERMITS_NAMED = 3
 
-_PAGE = markup.without_hidden_parts("coalesce(html, '')")
+_PAGE = markup.unambiguous("coalesce(html, '')")
 _HEADING = markup.visible_text(markup.first_heading(_PAGE))
 
 # How many of the sections the page in `html` has.

@@ -1,5 +1,6 @@
 """The row-level rules, case by case. All broken texts and pages here are made up for the tests."""
 
+import time
 from datetime import date
 
 import pytest
@@ -87,6 +88,34 @@ def test_only_one_whole_json_object_has_members(check):
     check(f"map_keys({json_objects.members('text')})", objects | dict.fromkeys(refused))
 
 
+def test_only_a_bare_line_break_parts_values_and_only_tags_are_dropped(check):
+    cells = {
+        '<td>A<br class="x">B': "AB",
+        "<td>A<script>x</script>B": "AxB",
+        "<td>A<STYLE>b<c</style><!-- <br> -->D": "Ab<cD",
+    }
+    check(markup.cell_text(markup.unambiguous("text")), cells)
+
+
+def test_every_named_entity_is_known(check):
+    check(
+        markup.visible_text("text"), {"<p>&lpar;&apos;&NotEqualTilde;&Afr;&amp;&#0;": "('\u2242\u0338\U0001d504&&#0;"}
+    )
+
+
+def test_nested_rows_take_linear_time(spark):
+    def seconds(n_rows: int) -> float:
+        row = "<tr><td><table><tbody><tr><td>x</td></tr></tbody></table></td></tr>"
+        table = spark.range(1).selectExpr(
+            f"concat('<table><tbody>', repeat('{row}', int(id + {n_rows})), '</tbody>') AS text"
+        )
+        start = time.perf_counter()
+        assert table.selectExpr(f"size({markup.body_rows('text')})").first()[0] == 2 * n_rows
+        return time.perf_counter() - start
+
+    assert 16 * seconds(4_000) > seconds(32_000)
+
+
 def test_a_very_long_table_is_read_to_its_end(check):
     table = f"<table><tr><th>n</th></tr><tbody>{'<tr><td>x</td></tr>' * 30_000}<tr><td>last</td></tr></tbody></table>"
     check(f"slice({markup.keyed_rows('text')}, 30000, 5)", {table: [{"n": "x"}, {"n": "last"}]})
