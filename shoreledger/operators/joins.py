@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from shoreledger.session import apply_defaults
 from shoreledger.sources.workspace import checkpointed, staged
 
 # A group with more rows than this is too large to be sent to one task.
@@ -18,6 +19,10 @@ MAX_HOT_GROUPS = 10_000
 LOOKUP_BYTES_SETTING = "spark.shoreledger.maxLookupBytes"
 _LOOKUP_BYTES = 32 << 20
 
+# The most values that a filter lists one by one. By default Parquet would skip only by the range of more than ten.
+MAX_LISTED_VALUES = 200
+_LIST_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_VALUES)}
+
 # What a row takes in a hash table beside its values.
 _ROW_OVERHEAD_BYTES = 48
 
@@ -46,17 +51,16 @@ def aggregate_and_join(
     size: str,
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Join `aggregate(rows)`, which groups by `keys` and further columns, with `figures` in one shuffle and not two.
+    """Join `aggregate(rows)`, which groups by `keys` and further columns, with `figures`, scanning the rows once.
 
-    `figures` and `size` are as in `join_back`, and the join is an inner one. A group of ordinary size is shuffled by
-    `keys`, which serves both steps. A hot one is combined within each task, spread by the aggregate's finer grouping,
-    and gets its figures by broadcast.
+    `figures` and `size` are as in `join_back`, and the join is an inner one. While all groups are of ordinary size, one
+    shuffle by `keys` serves both steps. With a hot group, rows are combined within each task and spread by the
+    aggregate's finer grouping, and the figures are then looked up.
     """
     keys, figures = list(keys), staged(figures)
-    hot = _hot_groups(figures, keys, size, hot_rows)
-    ordinary = rows if hot is None else rows.join(hot, keys, "left_anti")
-    joined = aggregate(ordinary.dropna(subset=keys).repartition(*keys)).join(figures, keys)
-    return joined if hot is None else joined.unionByName(aggregate(rows.join(hot, keys, "left_semi")).join(hot, keys))
+    if figures.where(F.col(size) > hot_rows).dropna(subset=keys).isEmpty():
+        return aggregate(rows.dropna(subset=keys).repartition(*keys)).join(figures, keys)
+    return lookup_join(aggregate(rows), figures, keys, "inner")
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -94,6 +98,19 @@ def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return skew_join(incoming, known, keys, "left_anti")
 
 
+def narrowed(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """At least those stored rows whose `column` has an incoming value, by a filter that lets the scan skip the others.
+
+    A few values are listed, and many are given by their range.
+    """
+    values = incoming.select(column).dropna()
+    listed = [row[0] for row in values.take(MAX_LISTED_VALUES + 1)]
+    if len(listed) <= MAX_LISTED_VALUES:
+        apply_defaults(stored.sparkSession, _LIST_SETTINGS)
+        return stored.where(F.col(column).isin(listed))
+    return stored.where(F.col(column).between(*values.select(F.min(column), F.max(column)).first()))
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """How much memory a value takes in a row."""
     if isinstance(data_type, StructType):

@@ -25,11 +25,6 @@ class Folder:
         """The base names of the entries that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._file_system.globStatus(self._locate(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, or None."""
-        matches = self._file_system.globStatus(self._locate(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._locate(name))

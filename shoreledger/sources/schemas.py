@@ -36,11 +36,15 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their Spark types, and the columns that identify a row."""
+    """A table's name, its columns with their Spark types, and the columns that identify a row.
+
+    The store keeps a table `sorted_by` a column in which a few values are often looked up, so that scans can skip.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...]
+    sorted_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -114,6 +118,7 @@ COMMUNITY_REPORTS = TableSpec(
         lat="double", lon="double", told_authority="boolean", created_at="timestamp",
     ),
     key=("report_id",),
+    sorted_by="report_id",
 )
 
 SYNC_RUNS = TableSpec(
@@ -125,6 +130,16 @@ SYNC_RUNS = TableSpec(
     key=("run_id",),
 )
 
+# An edition of a legal upper limit. One without a water body holds nationwide, and a null date leaves that end open.
+QUALITY_LIMITS = TableSpec(
+    "quality_limits",
+    dict(
+        limit_id="bigint", water_body="string", matrix="string", analyte="string", unit="string",
+        limit_value="double", valid_from="date", valid_to="date",
+    ),
+    key=("limit_id",),
+)
+
 # The run log is for operators; everything else in the store is open to the public.
 PUBLIC_TABLES = (PUBLISHED_READINGS, FACILITIES, FACILITY_EVENTS, COMMUNITY_REPORTS)
 STORE_TABLES = (*PUBLIC_TABLES, SYNC_RUNS)

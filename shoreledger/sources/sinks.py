@@ -10,10 +10,13 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Parquet checks the size of a row group only every hundred rows unless told otherwise, too seldom for huge cells.
+LARGE_CELLS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "8"}
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows as a Parquet table and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,8 +9,10 @@ fails with FileExistsError.
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,11 @@ from shoreledger.sources.sinks import write_parquet
 # A boolean column by which a patch removes a key.
 REMOVED = "_removed"
 
-# Reading slows down with every patch, so after this many they are folded into the table.
-MAX_PATCHES = 32
+# This many folders of one tier are folded into one of the next, so n small writes leave about log n folders to read.
+FOLD_AT = 16
+
+# Small pages let a lookup in a sorted table skip nearly all of it.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 Marks = Mapping[str, int]
 
@@ -34,6 +39,7 @@ class _Manifest:
     version: int = 0
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
+    appended: Sequence[str] | None = None
     marks: Marks = field(default_factory=dict)
 
 
@@ -52,42 +58,44 @@ class Table:
 
     def version(self) -> int:
         """The number of changes committed so far; 0 if the table does not exist."""
-        newest = self._folder.last_name("manifests/*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        return bisect_left(range(1, self._beyond_last()), True, key=lambda version: not self._has(version))
 
     def mark(self, name: str) -> int:
         """The last committed value of a mark; 0 if there is none."""
         return self._current().marks.get(name, 0)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the returned frame."""
-        return self._rows(self._current())
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as they are now. Later changes do not affect the returned frame.
+
+        `where` is applied by the scans, before any patch. So a patch must meet it if the row that it replaces does.
+        """
+        return self._rows(self._current(), where)
 
     def appended_between(self, earlier: int, later: int) -> DataFrame:
         """The rows that were appended after version `earlier`, up to version `later`."""
-        known, parts = list(self._manifest(earlier).parts), list(self._manifest(later).parts)
-        if parts[: len(known)] != known:
-            raise ValueError(f"{self.spec.name} was rewritten after version {earlier}")
-        return self._scan(parts[len(known) :], self.spec.ddl)
+        additions = [self._manifest(version).appended for version in range(earlier + 1, later + 1)]
+        if None in additions:
+            raise ValueError(f"stored rows of {self.spec.name} were changed after version {earlier}")
+        return self._scan([part for parts in additions for part in parts], self.spec.ddl)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Make the table, holding `rows` if given. A table that exists is left alone."""
         if self.version() == 0:
-            self._commit(_Manifest(), parts=[] if rows is None else [self._write(rows)[0]])
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add rows, touching none that are stored."""
-        base = self._current()
-        part, written = self._write(rows)
-        self._commit(base, marks, parts=[*base.parts, part])
+            parts = [] if rows is None else [self._write(rows)[0]]
+            self._commit(_Manifest(), parts=parts, appended=parts)
+
+    def append(self, rows: DataFrame, marks: Marks | None = None, based_on: int | None = None) -> DataFrame:
+        """Add rows, touching none that are stored. It fails if the table is past the version they are `based_on`."""
+        base = self._current() if based_on is None else self._manifest(based_on)
+        part, written = self._write(rows, tier=0)
+        parts = self._folded([*base.parts, part], lambda small: self._scan(small, self.spec.ddl))
+        self._commit(base, marks, parts=parts, appended=[part])
         return written
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Add rows that have no id yet, under `fresh_ids`."""
-        base, id_column = self._current(), self.spec.id_column
-        part, written = self._write(rows.withColumn(id_column, fresh_ids(self._rows(base), id_column)))
-        self._commit(base, parts=[*base.parts, part])
-        return written
+        version, id_column = self.version(), self.spec.id_column
+        return self.append(rows.withColumn(id_column, fresh_ids(self.read(), id_column)), based_on=version)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace all rows by what `change` makes of them."""
@@ -96,15 +104,13 @@ class Table:
         self._commit(base, parts=[part], patches=[])
         return written
 
-    def patch(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+    def patch(self, rows: DataFrame, marks: Marks | None = None, based_on: int | None = None) -> DataFrame:
         """Set the given rows, one per key, at a cost that depends on them alone. A row with `REMOVED` deletes."""
-        base = self._current()
-        if len(base.patches) >= MAX_PATCHES:
-            self.rewrite(lambda stored: stored)
-            base = self._current()
+        base = self._current() if based_on is None else self._manifest(based_on)
         is_removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        part, written = self._write(rows.withColumns({REMOVED: is_removed, "_version": F.lit(base.version + 1)}))
-        self._commit(base, marks, patches=[*base.patches, part])
+        stamped = rows.withColumns({REMOVED: is_removed, "_version": F.lit(base.version + 1)})
+        part, written = self._write(stamped, tier=0)
+        self._commit(base, marks, patches=self._folded([*base.patches, part], self._last_patches))
         return written.select(*rows.columns)
 
     def unused_folders(self) -> list[str]:
@@ -113,6 +119,12 @@ class Table:
         used = {*current.parts, *current.patches}
         return [self._folder / f"data/{name}" for name in self._folder.names("data/*") if name not in used]
 
+    def _has(self, version: int) -> bool:
+        return self._folder.holds(_manifest_name(version))
+
+    def _beyond_last(self) -> int:
+        return next(1 << power for power in count() if not self._has(1 << power))
+
     def _current(self) -> _Manifest:
         return self._manifest(self.version())
 
@@ -120,30 +132,44 @@ class Table:
         return _Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else _Manifest()
 
     def _commit(self, base: _Manifest, marks: Marks | None = None, **folders: Sequence[str]) -> None:
-        manifest = replace(base, version=base.version + 1, marks={**base.marks, **(marks or {})}, **folders)
+        changes = {"marks": {**base.marks, **(marks or {})}, "appended": None, **folders}
+        manifest = replace(base, version=base.version + 1, **changes)
         self._folder.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
-    def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _write(self, rows: DataFrame, tier: int | str = "whole") -> tuple[str, DataFrame]:
         declared = self.spec.columns
         require_columns(rows.columns, declared, f"a write to {self.spec.name}")
         conformed = rows.selectExpr(
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in declared.items()),
             *(name for name in rows.columns if name not in declared),
         )
-        part = uuid.uuid4().hex
-        return part, write_parquet(conformed, self._folder / f"data/{part}")
-
-    def _rows(self, manifest: _Manifest) -> DataFrame:
-        rows = self._scan(manifest.parts, self.spec.ddl)
+        part = f"{tier}-{uuid.uuid4().hex}"
+        if self.spec.sorted_by is None:
+            return part, write_parquet(conformed, self._folder / f"data/{part}")
+        return part, write_parquet(conformed.sort(self.spec.sorted_by), self._folder / f"data/{part}", **_SMALL_PAGES)
+
+    def _folded(self, folders: list[str], rows_in: Callable[[Sequence[str]], DataFrame]) -> list[str]:
+        for tier in count():
+            small = [name for name in folders if name.startswith(f"{tier}-")]
+            if len(small) < FOLD_AT:
+                return folders
+            folders = [*(name for name in folders if name not in small), self._write(rows_in(small), tier + 1)[0]]
+
+    def _rows(self, manifest: _Manifest, where: Column | None = None) -> DataFrame:
+        rows = self._scan(manifest.parts, self.spec.ddl, where)
         if not manifest.patches:
             return rows
-        patches = self._scan(manifest.patches, f"{self.spec.ddl}, {REMOVED} boolean, _version int")
-        patched = last_by(patches, self.spec.key, ["_version"]).where(f"NOT {REMOVED}").drop(REMOVED, "_version")
-        return rows.join(patches, list(self.spec.key), "left_anti").unionByName(patched).select(*self.spec.columns)
+        patched = self._last_patches(manifest.patches, where).where(f"NOT {REMOVED}").drop(REMOVED, "_version")
+        untouched = rows.join(self._scan(manifest.patches, self.spec.ddl, where), list(self.spec.key), "left_anti")
+        return untouched.unionByName(patched).select(*self.spec.columns)
+
+    def _last_patches(self, patches: Sequence[str], where: Column | None = None) -> DataFrame:
+        rows = self._scan(patches, f"{self.spec.ddl}, {REMOVED} boolean, _version int", where)
+        return last_by(rows, self.spec.key, ["_version"]) if len(patches) > 1 else rows
 
-    def _scan(self, parts: Sequence[str], ddl: str) -> DataFrame:
+    def _scan(self, parts: Sequence[str], ddl: str, where: Column | None = None) -> DataFrame:
         rows = self.spark.read.schema(ddl).parquet(*(self._folder / f"data/{part}" for part in parts))
-        return rows if parts else rows.where("false")
+        return rows.where(F.lit(bool(parts)) if where is None or not parts else where)
 
 
 class Store:

@@ -72,7 +72,7 @@ def test_a_writer_that_was_overtaken_fails_and_loses_no_rows(table, notes):
 
 
 def test_patches_set_and_remove_keys_also_across_a_fold(table, notes, monkeypatch):
-    monkeypatch.setattr("shoreledger.sources.store.MAX_PATCHES", 2)
+    monkeypatch.setattr("shoreledger.sources.store.FOLD_AT", 2)
     table.patch(notes({1: None, 3: "three"}))
     table.patch(notes({2: "gone", 3: "gone"}).selectExpr("*", f"true AS {REMOVED}"))
     assert content(table) == [(1, None)]
@@ -80,6 +80,21 @@ def test_patches_set_and_remove_keys_also_across_a_fold(table, notes, monkeypatc
     assert content(table) == [(1, None), (2, "back")]
 
 
+def test_small_appends_are_folded_and_can_still_be_told_apart(table, notes, monkeypatch):
+    monkeypatch.setattr("shoreledger.sources.store.FOLD_AT", 2)
+    for number in range(3, 8):
+        table.append(notes({number: "more"}))
+    assert ([number for number, _ in content(table)], table.version()) == (list(range(1, 8)), 6)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert sorted(row.note_id for row in table.appended_between(2, 4).collect()) == [4, 5]
+
+
+def test_a_patch_of_an_outdated_version_is_refused(table, notes):
+    table.append(notes({3: "three"}))
+    with pytest.raises(FileExistsError):
+        table.patch(notes({3: "mine"}), based_on=1)
+
+
 def test_fresh_ids_are_distinct_and_unused(spark, table):
     table.insert(spark.range(50, numPartitions=4).selectExpr("'new' AS text"))
     assert len(dict(content(table))) == 52
@@ -126,7 +141,8 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
