@@ -1,5 +1,7 @@
 """SQL expressions for JSON objects whose keys are not known in advance."""
 
+from collections.abc import Iterable
+
 from shoreledger.functions.sql import let, zip_to_map
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -7,8 +9,10 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _VARIANT_TYPES = {"string": "^STRING", "double": "^(BIGINT|DECIMAL|DOUBLE)", "boolean": "^BOOLEAN"}
 
 
-def members(text: str) -> str:
-    """A map from key to variant if the text is one whole JSON object, else null. Of repeated keys the last wins.
+def members(text: str, value_type: str = "variant") -> str:
+    """A map from key to value if the text is one whole JSON object, else null. Of repeated keys the last wins.
+
+    A 'variant' keeps a value's kind, but cannot hold a nested object that repeats a key. A 'string' can hold any value.
 
     Spark's parsers ignore whatever follows the first value. So the text is parsed as the first item of an array
     whose second item, a seal that holds the text's own hash, can only be reached if nothing lies between the two.
@@ -17,11 +21,16 @@ def members(text: str) -> str:
     is_whole = f"size(_items) = 2 AND try_cast(try_element_at(get(_items, 1), 'seal') AS bigint) = xxhash64({text})"
     return let(
         "_items",
-        f"from_json({sealed}, 'array<map<string, variant>>', {_STRICT})",
+        f"from_json({sealed}, 'array<map<string, {value_type}>>', {_STRICT})",
         f"IF({is_whole}, {zip_to_map('map_keys(_items[0])', 'map_values(_items[0])')}, NULL)",
     )
 
 
+def known_members(text: str, names: Iterable[str]) -> str:
+    """A struct of the named members of a JSON object as variants. Other members are skipped, whatever they hold."""
+    return f"from_json({text}, '{', '.join(f'{name} variant' for name in names)}', {_STRICT})"
+
+
 def value_as(value: str, data_type: str) -> str:
     """A variant as a 'string', 'double' or 'boolean' if it holds that kind of JSON value; else null."""
     return f"IF(schema_of_variant({value}) RLIKE '{_VARIANT_TYPES[data_type]}', CAST({value} AS {data_type}), NULL)"

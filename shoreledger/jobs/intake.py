@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shoreledger.operators.joins import unseen
+from shoreledger.operators.joins import narrowed, unseen
 from shoreledger.plans.submissions import judged
 from shoreledger.sources.schemas import COMMUNITY_REPORTS, REPORT_SUBMISSIONS, TableSpec
 from shoreledger.sources.store import Store
@@ -25,7 +25,7 @@ def take_in_reports(submissions: DataFrame, store: Store) -> None:
     """
     ledger = store.table(SUBMISSION_LEDGER)
     _copy_accepted(store)
-    fresh = unseen(submissions, ledger.read(), SUBMISSION_LEDGER.key)
+    fresh = unseen(submissions, narrowed(ledger.read(), submissions, "submission_id"), SUBMISSION_LEDGER.key)
     verdicts = judged(fresh, store.table(COMMUNITY_REPORTS).read())
     ledger.append(verdicts.selectExpr("*", f"IF({_IS_ACCEPTED}, coalesce(given_id, uuid()), NULL) AS report_id"))
     _copy_accepted(store)

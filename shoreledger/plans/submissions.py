@@ -7,7 +7,7 @@ from shoreledger.functions import json_objects
 from shoreledger.functions.parsing import iso_instant
 from shoreledger.operators.columns import with_column_once
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import unseen
+from shoreledger.operators.joins import narrowed, unseen
 from shoreledger.sources.schemas import COMMUNITY_REPORTS
 from shoreledger.sources.workspace import checkpointed
 
@@ -24,12 +24,13 @@ def judged(submissions: DataFrame, stored_reports: DataFrame) -> DataFrame:
 
     The verdict is the first that applies: 'forbidden' (not a POST), 'malformed' (no JSON object), 'invalid' (a value
     of the wrong form), 'duplicate' (the id is stored, or was accepted earlier), 'accepted'. Odd but well-formed
-    content, such as an unknown report type, is no fault.
+    content, such as an unknown report type, is no fault. Stored ids are in lower case, as `given_id` is.
     """
     checked = checkpointed(validated(submissions))
     # However often a request is retried, its id is reduced to one claim before it meets the stored ones.
     claims = summarize(checked.dropna(subset="given_id"), ["given_id"], submission_id="min(submission_id)")
-    granted = unseen(claims, stored_reports.selectExpr("lower(report_id) AS given_id"), ["given_id"])
+    stored_ids = narrowed(stored_reports.selectExpr("report_id AS given_id"), checked, "given_id")
+    granted = unseen(claims, stored_ids, ["given_id"])
     return checked.join(granted.selectExpr("submission_id", "true AS is_granted"), "submission_id", "left").selectExpr(
         *submissions.columns,
         "coalesce(fault, IF(given_id IS NULL OR is_granted, 'accepted', 'duplicate')) AS verdict",
@@ -40,11 +41,12 @@ def judged(submissions: DataFrame, stored_reports: DataFrame) -> DataFrame:
 
 def validated(submissions: DataFrame) -> DataFrame:
     """What can be said of each submission on its own: its values, its `fault` if any, and else its `given_id`."""
-    parsed = with_column_once(submissions, "pairs", json_objects.members("payload"))
+    parsed = with_column_once(submissions, "pairs", json_objects.members("payload", "string"))
+    parsed = with_column_once(parsed, "known", json_objects.known_members("payload", COMMUNITY_REPORTS.columns))
     values = {name: _value(name, data_type) for name, data_type in COMMUNITY_REPORTS.columns.items()}
     values["report_id"] = F.lower(F.regexp_substr(values["report_id"], F.lit(_UUID)))
     # A value is wrong if it was read as null although the payload holds something else. A null id is wrong too.
-    stated = F.expr("map_keys(map_filter(pairs, (name, value) -> name = 'report_id' OR NOT is_variant_null(value)))")
+    stated = F.expr("map_keys(map_filter(pairs, (name, value) -> name = 'report_id' OR value IS NOT NULL))")
     is_wrong = [f"{name} IS NULL AND array_contains(stated, '{name}')" for name in values]
     faulted = parsed.withColumns({**values, "stated": stated}).selectExpr(
         "*",
@@ -56,7 +58,7 @@ def validated(submissions: DataFrame) -> DataFrame:
         "fault",
         "IF(fault IS NULL, report_id, NULL) AS given_id",
         *(
-            f"IF(pairs['{name}'] IS NULL, {DEFAULTS[name]}, {name}) AS {name}" if name in DEFAULTS else name
+            f"IF(map_contains_key(pairs, '{name}'), {name}, {DEFAULTS[name]}) AS {name}" if name in DEFAULTS else name
             for name in REPORT_FIELDS
         ),
     )
@@ -64,7 +66,7 @@ def validated(submissions: DataFrame) -> DataFrame:
 
 def _value(name: str, data_type: str) -> Column:
     """The payload's value for a column, or null if it is absent, null or of the wrong form."""
-    member = f"pairs['{name}']"
+    member = f"known.{name}"
     if data_type == "timestamp":
         return iso_instant(F.expr(json_objects.value_as(member, "string")))
     return F.expr(json_objects.value_as(member, data_type))

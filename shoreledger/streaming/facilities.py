@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoreledger.operators.groups import first_by
-from shoreledger.operators.joins import skew_join, unseen
+from shoreledger.operators.groups import summarize
+from shoreledger.operators.joins import narrowed, skew_join
 from shoreledger.plans import cases, pages
 from shoreledger.sources.schemas import FACILITIES, TableSpec
 from shoreledger.sources.store import Store
@@ -30,18 +30,28 @@ CASE_STATUS = TableSpec(
 
 
 def start_case_feed(detail_pages: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-    """Append to the feed each case in each status the first time that a page shows it, with the stored owner."""
+    """Append to the feed each case in each status the first time that a page shows it, with the stored owner.
+
+    What has been seen is kept in the stream's state, so a batch never reads the feed.
+    """
     feed = store.table(CASE_FEED)
 
     def announce(sightings: DataFrame, number: int) -> None:
-        if feed.mark(BATCHES) >= number:
-            return
-        earliest = checkpointed(first_by(sightings, CASE_FEED.key, ["page_id"]))
-        owners = store.table(FACILITIES).read().select("facility_id", "owner_name")
-        feed.append(skew_join(unseen(earliest, feed.read(), CASE_FEED.key), owners, ["facility_id"]), {BATCHES: number})
+        # A batch that is handed over again must still be computed, or the state would not take it in.
+        news = checkpointed(sightings.where("first_batch = last_batch").select(*CASE_FEED.key, "earliest.*"))
+        if feed.mark(BATCHES) < number:
+            owners = narrowed(store.table(FACILITIES).read().select("facility_id", "owner_name"), news, "facility_id")
+            feed.append(skew_join(news, owners, ["facility_id"]), {BATCHES: number})
 
     named = pages.event_rows(detail_pages).where("case_ref <> '' AND case_status <> ''")
-    seen = named.select(*CASE_FEED.key, "page_id", "scraped_at")
+    # In a stream the current time is that of the batch, and the same again if the batch is repeated.
+    seen = summarize(
+        named.selectExpr("*", "current_timestamp() AS batch"),
+        CASE_FEED.key,
+        earliest="min(struct(page_id, scraped_at))",
+        first_batch="min(batch)",
+        last_batch="max(batch)",
+    )
     return [for_each_batch(seen, store, CASE_FEED.name, announce, trigger)]
 
 

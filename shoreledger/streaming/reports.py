@@ -1,14 +1,22 @@
 """Citizen reports as they come in."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoreledger.functions.times import micros, period_number
 from shoreledger.jobs.intake import take_in_reports
+from shoreledger.operators.groups import summarize
 from shoreledger.operators.joins import skew_join
 from shoreledger.plans import reports as report_plans
-from shoreledger.plans.reports import MAP_CELL
+from shoreledger.plans.reports import EPISODE_GAP, MAP_CELL
 from shoreledger.sources.schemas import TableSpec
 from shoreledger.sources.store import REMOVED, Store
+from shoreledger.sources.workspace import checkpointed
 from shoreledger.streaming.runner import BATCHES, UNTIL_CAUGHT_UP, Trigger, for_each_batch, keep_current
 
 HOURLY_REPORTS = TableSpec(
@@ -17,13 +25,21 @@ HOURLY_REPORTS = TableSpec(
     key=("hour_start", "report_kind"),
 )
 
-# Episodes of every size are stored, because a late report may join two small ones into one that matters.
+# Episodes of every size are stored, because a late report may join two small ones into one that matters. Their times
+# are repeated as plain microseconds, by which Parquet can skip whatever type it stores timestamps in.
+_EPISODE = dict(
+    cell_y="int", cell_x="int", began_at="timestamp", ended_at="timestamp", n_reports="bigint", n_told="bigint"
+)
 REPORT_EPISODES = TableSpec(
     "report_episodes",
-    dict(cell_y="int", cell_x="int", began_at="timestamp", ended_at="timestamp", n_reports="bigint", n_told="bigint"),
+    {**_EPISODE, "began_micros": "bigint", "ended_micros": "bigint"},
     key=(*MAP_CELL, "began_at"),
+    sorted_by="began_micros",
 )
 
+# A batch asks the store for each week that it touches. One that touches more weeks than this asks for all of them.
+_MAX_WEEKS = 64
+
 
 def start_intake(submissions: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Take submissions into the store as they arrive. The intake's ledger makes a repeated batch harmless."""
@@ -38,21 +54,28 @@ def start_hourly_counts(reports: DataFrame, store: Store, trigger: Trigger = UNT
 def start_episodes(reports: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Keep the episodes of every map cell current.
 
-    Spark's session windows must drop late rows or emit all sessions on every batch. Here a batch is merged with the
-    stored episodes of its own cells, and one commit sets those that grew and removes those that were absorbed.
+    Spark's session windows must drop late rows or emit all sessions on every batch. Here a batch reads only the stored
+    episodes near it in time, and one commit sets those that grew and removes those that were absorbed.
     """
     table = store.table(REPORT_EPISODES)
 
     def merge(batch: DataFrame, number: int) -> None:
         if table.mark(BATCHES) >= number:
             return
-        bursts = report_plans.bursts(batch)
-        old = skew_join(table.read(), bursts.select(*MAP_CELL).distinct(), MAP_CELL, "left_semi")
+        bursts = checkpointed(report_plans.bursts(batch))
+        nearby = table.read(_within_reach(bursts)).select(*_EPISODE)
+        old = checkpointed(skew_join(nearby, bursts.select(*MAP_CELL).distinct(), MAP_CELL, "left_semi"))
         new = report_plans.episodes(old.unionByName(bursts))
         key = list(REPORT_EPISODES.key)
-        compared = new.join(old.selectExpr(*key, "n_reports AS n_before"), key, "full_outer")
+        compared = new.join(
+            old.selectExpr(*key, "n_reports AS n_before", "ended_at AS ended_before"), key, "full_outer"
+        )
+        # An episode only grows, and a removal keeps its times, so any scan that finds a row also finds its successor.
         changes = compared.where("NOT n_reports <=> n_before").selectExpr(
-            *REPORT_EPISODES.columns, f"n_reports IS NULL AS {REMOVED}"
+            *_EPISODE,
+            "unix_micros(began_at) AS began_micros",
+            "unix_micros(nvl(ended_at, ended_before)) AS ended_micros",
+            f"n_reports IS NULL AS {REMOVED}",
         )
         table.patch(changes, {BATCHES: number})
 
@@ -61,5 +84,16 @@ def start_episodes(reports: DataFrame, store: Store, trigger: Trigger = UNTIL_CA
 
 def current_episodes(store: Store, min_reports: int = 3) -> DataFrame:
     """The stored episodes, open ones too, that have enough reports to deserve attention."""
-    episodes = store.table(REPORT_EPISODES).read()
-    return episodes.where(episodes["n_reports"] >= min_reports)
+    return store.table(REPORT_EPISODES).read().where(F.col("n_reports") >= min_reports).select(*_EPISODE)
+
+
+def _within_reach(bursts: DataFrame) -> Column | None:
+    """A condition that every stored episode meets which one of the bursts could join; None for all episodes."""
+    weeks = summarize(
+        bursts.withColumn("week", period_number("began_at", timedelta(weeks=1))),
+        ["week"],
+        earliest=f"min(unix_micros(began_at)) - {micros(EPISODE_GAP)}",
+        latest=f"max(unix_micros(ended_at)) + {micros(EPISODE_GAP)}",
+    ).take(_MAX_WEEKS + 1)
+    overlaps = (F.expr(f"ended_micros >= {week.earliest} AND began_micros <= {week.latest}") for week in weeks)
+    return reduce(or_, overlaps, F.lit(False)) if len(weeks) <= _MAX_WEEKS else None
