@@ -3,20 +3,21 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreledger.plans.syncs import FAILED, SUCCESS
 from shoreledger.sources.schemas import SYNC_RUNS
 from shoreledger.sources.store import Store, Table
+from shoreledger.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# The log's `rows_written` is a 32-bit column; a larger run is logged as this.
-_MAX_LOGGED_ROWS = 2**31 - 1
+# The log's `rows_written` has 32 bits and is null for a larger run, so each entry also holds the count in full.
+_FULL_LOG = replace(SYNC_RUNS, columns={**SYNC_RUNS.columns, "all_rows_written": "bigint"})
 
 # All syncs share the log, so one may be overtaken by another that ends at the same moment.
 _LOG_ATTEMPTS = 3
@@ -53,18 +54,28 @@ def logged_run(store: Store, source: str) -> Iterator[Run]:
     _record(store, run, SUCCESS, None)
 
 
+def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log in a store or a folder of input tables, with `rows_written` as the full, 64-bit count."""
+    log = Store(spark, folder).table(_FULL_LOG)
+    if not log.version():
+        return read_table(spark, folder, SYNC_RUNS).withColumn("rows_written", F.col("rows_written").cast("bigint"))
+    counted = log.read().withColumn("rows_written", F.coalesce("all_rows_written", "rows_written"))
+    return counted.select(*SYNC_RUNS.columns)
+
+
 def _record(store: Store, run: Run, status: str, error_text: str | None) -> None:
     entry = dict(
         sync_source=run.source,
         started_at=run.started_at,
         finished_at=utc_now(),
         run_status=status,
-        rows_written=min(run.rows_written, _MAX_LOGGED_ROWS),
+        all_rows_written=run.rows_written,
         error_text=error_text,
     )
     try:
         columns = (F.lit(value).alias(name) for name, value in entry.items())
-        _insert(store.table(SYNC_RUNS), store.spark.range(0, 1, numPartitions=1).select(*columns))
+        row = store.spark.range(0, 1, numPartitions=1).select(*columns)
+        _insert(store.table(_FULL_LOG), row.withColumn("rows_written", F.col("all_rows_written").try_cast("int")))
     except Exception:
         logger.exception("The %s run of %s could not be logged", status, run.source)
 

@@ -4,9 +4,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoreledger.jobs.run_log import read_run_log
 from shoreledger.plans import syncs
-from shoreledger.sources.schemas import SYNC_RUNS
-from shoreledger.sources.tables import read_table
 
 # The close of the reporting period. A fixed instant makes the report repeatable; a live check passes the present.
 PERIOD_END = datetime(2026, 7, 1, tzinfo=timezone.utc)
@@ -14,14 +13,19 @@ PERIOD_END = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 def sync_freshness(spark: SparkSession, tables: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """When each source last synced well, how often it has failed since, and whether it is stale."""
-    return syncs.freshness(read_table(spark, tables, SYNC_RUNS), as_of)
+    return _as_logged(syncs.freshness(read_run_log(spark, tables), as_of), "last_rows_written")
 
 
 def sync_failure_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Each source's outages as unbroken streaks of failed runs, with the time to recovery."""
-    return syncs.failure_streaks(read_table(spark, tables, SYNC_RUNS))
+    return syncs.failure_streaks(read_run_log(spark, tables))
 
 
 def sync_silent_breaks(spark: SparkSession, tables: str) -> DataFrame:
     """The syncs that reported success but wrote far fewer rows than usual."""
-    return syncs.silent_breaks(read_table(spark, tables, SYNC_RUNS))
+    return _as_logged(syncs.silent_breaks(read_run_log(spark, tables)), "rows_written", "usual_rows")
+
+
+def _as_logged(report: DataFrame, *counts: str) -> DataFrame:
+    """Show counts, which were judged in full, as the log's own column does: in 32 bits, or null if they need more."""
+    return report.withColumns({name: report[name].try_cast("int") for name in counts})
