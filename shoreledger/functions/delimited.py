@@ -27,3 +27,11 @@ def unquoted(field: str) -> str:
     parts = literal(f'(?s)^"({_INSIDE_QUOTES})"?(.*)')
     inside, after = (f"regexp_extract({field}, {parts}, {group})" for group in (1, 2))
     return f"""IF(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
+
+
+def ends_in_quotes(line: str, separator: str, starts_in_quotes: bool) -> str:
+    """Whether a quoted field is still open at the end of a line, so that its record goes on in the next."""
+    closed_field = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+{separator}'
+    pattern = literal(rf'^(?:{closed_field})*+"{_INSIDE_QUOTES}\z')
+    whole = f"""concat('"', {line})""" if starts_in_quotes else line
+    return f"""IF(contains({line}, '"'), {whole} RLIKE {pattern}, {starts_in_quotes})"""

@@ -1,16 +1,29 @@
-"""Folders of export CSV files that all share one header."""
+"""Folders of export CSV files that all share one header. Many tasks read each large file, quoted line breaks or not."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shoreledger.functions import delimited
 from shoreledger.functions.parsing import unless_missing
+from shoreledger.operators.groups import summarize
+from shoreledger.operators.joins import lookup_join
 from shoreledger.sources.schemas import RAW_COLUMNS, SOURCE_HEADERS, require_columns
 from shoreledger.sources.sinks import LOSSLESS_CSV
+from shoreledger.sources.workspace import staged
 
 # The columns that give the order of the records which `read_source_csv` returns.
 CSV_ORDER = ("source_file", "split_start", "row_no")
 
+_SPLIT = ["source_file", "split_start"]
+_PLACE_IN_FILE = (
+    "_metadata.file_path AS source_file",
+    "_metadata.file_block_start AS split_start",
+    "monotonically_increasing_id() AS line_no",
+)
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -20,6 +33,12 @@ class Dialect:
     separator: str
     encoding: str
 
+    def decoded(self, content: str) -> str:
+        """SQL that turns bytes into text. Invalid UTF-8 becomes U+FFFD instead of failing the job."""
+        if self.encoding == "UTF-8":
+            return f"make_valid_utf8(string({content}))"
+        return f"decode({content}, '{self.encoding}')"
+
 
 SEMICOLON_LATIN1 = Dialect("semicolon_latin1", ";", "ISO-8859-1")
 COMMA_UTF8 = Dialect("comma_utf8", ",", "UTF-8")
@@ -32,29 +51,86 @@ def read_source_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = T
     file must repeat that header. All fields are declared as text, so leading zeros and odd numbers survive. `row_no`
     is the export's own column if it has one, and otherwise rises through each split of a file.
 
-    A file whose fields may hold line breaks must be read by one task. For very large files known to have none, pass
-    `quoted_line_breaks=False`: Spark then splits each among many tasks, and the order of the records is still known.
+    A first scan looks for line breaks inside quotes. `quoted_line_breaks=False` saves it for files known to have none.
     """
     required = set(SOURCE_HEADERS.values())
-    reader = _reader(spark, SEMICOLON_LATIN1, quoted_line_breaks)
-    schema = reader.csv(path).schema
-    if required.isdisjoint(schema.names):
-        reader = _reader(spark, COMMA_UTF8, quoted_line_breaks)
-        schema = reader.csv(path).schema
+    for dialect in (SEMICOLON_LATIN1, COMMA_UTF8):
+        schema = _reader(spark, dialect).csv(path).schema
+        if not required.isdisjoint(schema.names):
+            break
     require_columns(schema.names, required, f"the header of {path}")
 
-    row_no = "CAST(row_no AS bigint)" if "row_no" in schema.names else "monotonically_increasing_id()"
-    records = reader.schema(schema).option("enforceSchema", "false").csv(path)
+    lines = _lines(spark, path, dialect)
+    splits = staged(_splits(lines)) if quoted_line_breaks else None
+    if splits is None or splits.where("has_line_break").isEmpty():
+        parsed = _reader(spark, dialect).schema(schema).option("enforceSchema", "false").csv(path)
+        records = parsed.selectExpr(*_PLACE_IN_FILE, "struct(*) AS fields")
+    else:
+        records = _joined_lines(lines, splits, schema, dialect)
     renamed = records.selectExpr(
-        "_metadata.file_path AS source_file",
-        "_metadata.file_block_start AS split_start",
-        f"{row_no} AS row_no",
-        *(f"`{header}` AS {name}" for name, header in SOURCE_HEADERS.items()),
+        *_SPLIT,
+        "CAST(fields.row_no AS bigint) AS row_no" if "row_no" in schema.names else "line_no AS row_no",
+        *(f"fields.`{header}` AS {name}" for name, header in SOURCE_HEADERS.items()),
     )
     return renamed.withColumns({name: unless_missing(name) for name in RAW_COLUMNS})
 
 
-def _reader(spark: SparkSession, dialect: Dialect, quoted_line_breaks: bool) -> DataFrameReader:
-    return spark.read.options(
-        **LOSSLESS_CSV, sep=dialect.separator, encoding=dialect.encoding, multiLine=quoted_line_breaks
+def _reader(spark: SparkSession, dialect: Dialect) -> DataFrameReader:
+    return spark.read.options(**LOSSLESS_CSV, sep=dialect.separator, encoding=dialect.encoding)
+
+
+def _lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    """Each line with its effect on the state of being inside quotes (1) or not (0).
+
+    It ends in the state `fixed` whichever it began in, or else turns the state over `n_flips` times.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        *_PLACE_IN_FILE, f"{dialect.decoded('binary(value)')} AS line"
+    )
+    opens, stays_open = (delimited.ends_in_quotes("line", dialect.separator, inside) for inside in (False, True))
+    return lines.selectExpr("*", f"{opens} AS opens", f"{stays_open} AS stays_open").selectExpr(
+        "*", "IF(opens = stays_open, int(opens), NULL) AS fixed", "int(opens AND NOT stays_open) AS n_flips"
+    )
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split with its `stretch`: the last split up to it that does not begin inside quotes."""
+    effects = summarize(
+        lines,
+        _SPLIT,
+        has_line_break=r"bool_or(opens OR instr(line, '\r') BETWEEN 1 AND length(line) - 1)",
+        last_fixed="max(struct(line_no, fixed)) FILTER (WHERE fixed IS NOT NULL)",
+        flips="collect_list(line_no) FILTER (WHERE n_flips = 1)",
+    ).selectExpr("*", "last_fixed.fixed", "size(filter(flips, at -> at > nvl(last_fixed.line_no, -1))) AS n_flips")
+    in_file = "OVER (PARTITION BY source_file ORDER BY split_start)"
+    stretch = f"max(IF(begins_record, split_start, NULL)) {in_file} AS stretch"
+    return _with_record_starts(effects, in_file).selectExpr(*_SPLIT, "has_line_break", stretch)
+
+
+def _with_record_starts(effects: DataFrame, over: str) -> DataFrame:
+    """Add `begins_record` to lines or splits that follow each other in the window `over`, the first outside quotes."""
+    flipped = effects.selectExpr("*", f"sum(n_flips) {over} AS all_flips")
+    state = f"(nvl(last(fixed + n_flips - all_flips, true) {over}, 0) + all_flips) % 2"
+    return flipped.selectExpr("*", f"{state} AS state").selectExpr("*", f"lag(state, 1, 0) {over} = 0 AS begins_record")
+
+
+def _joined_lines(lines: DataFrame, splits: DataFrame, schema: StructType, dialect: Dialect) -> DataFrame:
+    """The `fields` of the records, put together from their lines with one shuffle, by stretch."""
+    in_stretch = "OVER (PARTITION BY source_file, stretch ORDER BY split_start, line_no)"
+    marked = _with_record_starts(lookup_join(lines, splits, _SPLIT), in_stretch)
+    text = r"array_join(sort_array(collect_list(struct(split_start, line_no, line))).line, '\n')"
+    records = summarize(
+        marked.selectExpr("*", f"count_if(begins_record) {in_stretch} AS record_no"),
+        ["source_file", "stretch", "record_no"],
+        record=rf"regexp_replace({text}, '\r\\z', '')",
+    )
+    fields = F.from_csv("record", F.lit(schema.toDDL()), {**LOSSLESS_CSV, "sep": dialect.separator})
+    names = F.array(*(fields[header] for header in SOURCE_HEADERS.values()))
+    complaint = F.concat(F.lit("the header differs from that of the other files in "), "source_file")
+    is_data = (
+        F.when(F.expr("stretch > 0 OR record_no > 1"), F.expr("trim(record) <> ''"))
+        .when(names.eqNullSafe(F.lit(list(SOURCE_HEADERS.values()))), False)
+        .otherwise(F.raise_error(complaint))
     )
+    place = ("source_file", F.col("stretch").alias("split_start"), F.col("record_no").alias("line_no"))
+    return records.where(is_data).select(*place, fields.alias("fields"))
