@@ -15,7 +15,7 @@ from shoreledger.jobs.store_setup import set_up_store
 from shoreledger.plans import listings
 from shoreledger.queries.catalog import all_queries
 from shoreledger.session import build_session
-from shoreledger.settings import CleaningRules, FacilityScope, PublishScope
+from shoreledger.settings import REGISTER_LABEL, CleaningRules, FacilityScope, PublishScope
 from shoreledger.sources import schemas
 from shoreledger.sources.deliveries import read_delivery_folder
 from shoreledger.sources.store import Store
@@ -82,19 +82,15 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     store, rules = Store(spark, options.store), _rules(options)
     if options.first_export:
         refresh.store_clean_dataset(read_parquet(spark, options.first_export, schemas.RAW_READINGS), store, rules)
-    changes = refresh.refresh_clean_dataset(read_delivery_folder(spark, options.deliveries), store, rules)
+    changes = refresh.refresh_clean_dataset(read_delivery_folder(spark, options.deliveries, store), store, rules)
     changes.groupBy("outcome").count().show()
 
 
 def _sync_facilities(spark: SparkSession, options: Namespace) -> None:
     """Snapshot the watched facilities and store them with their events (weekly)."""
-    facilities_sync.sync_facilities(
-        read_parquet(spark, options.listing_pages, schemas.LISTING_PAGES),
-        read_parquet(spark, options.facility_pages, schemas.FACILITY_PAGES),
-        options.output,
-        Store(spark, options.store),
-        FacilityScope(options.region, tuple(options.communes), tuple(options.targets)),
-    )
+    scope = FacilityScope(options.region, tuple(options.communes), tuple(options.targets), options.excludes)
+    paths = options.listing_pages, options.facility_pages, options.output
+    facilities_sync.sync_facilities(*paths, Store(spark, options.store), scope, source_label=options.source_label)
 
 
 def _replay_snapshot(spark: SparkSession, options: Namespace) -> None:
@@ -176,6 +172,8 @@ def _parser() -> ArgumentParser:
     weekly.add_argument("--region", default=FacilityScope.region)
     weekly.add_argument("--communes", nargs="+", default=FacilityScope.communes)
     weekly.add_argument("--targets", nargs="+", default=FacilityScope.targets, help="fragments of company names")
+    weekly.add_argument("--excludes", default=FacilityScope.excludes, help="a note on what the targets leave out")
+    weekly.add_argument("--source-label", default=REGISTER_LABEL, help="the register's name in the snapshot")
 
     add("replay-snapshot", _replay_snapshot, "snapshot", "store")
     add("upsert-facilities", _upsert_facilities, "listing-pages", "store")

@@ -10,6 +10,7 @@ An output folder receives:
     unit_conflicts/        all results of samples that mix units
     unkeyed_readings/      results that belong to no sample, because a part of the key is missing
     water_bodies/          the water bodies that the run covered
+    notices/               nameless stations, watched sites that appear or are missing, and skipped CSVs of archives
     quality_counters.json  one set of data-quality counts, written last
 
 Reports are written even when empty, so that an absent one never has to be interpreted.
@@ -37,14 +38,14 @@ from shoreledger.sources.workspace import checkpointed, staged
 
 logger = logging.getLogger(__name__)
 
-_COUNTERS_FILE = "quality_counters.json"
+_COUNTERS_FILE, _NOTICES = "quality_counters.json", "notices"
 
 
 @dataclass(frozen=True)
 class Export:
     """Where raw lab results lie: as a Parquet table, as CSV files with one header, or as mixed deliveries.
 
-    CSV files without `quoted_line_breaks` can each be read by many tasks.
+    Knowing that CSV files have no `quoted_line_breaks` saves one scan of them.
     """
 
     path: str
@@ -73,17 +74,25 @@ def clean_export(
 
 
 def clean_readings(
-    raw: DataFrame, output: str, rules: CleaningRules = CleaningRules(), order: Sequence[str] = readings.EXPORT_ORDER
+    raw: DataFrame,
+    output: str,
+    rules: CleaningRules = CleaningRules(),
+    order: Sequence[str] = readings.EXPORT_ORDER,
+    set_aside: DataFrame | None = None,
 ) -> CleaningResult:
-    """Clean raw lab results into the new folder `output`. `order` names the columns that give their file order."""
+    """Clean raw lab results into the new folder `output`, in four scans of them.
+
+    `order` names the columns that give their file order, and `set_aside` is what loading them left out.
+    """
     require_columns(raw.columns, [*order, *RAW_COLUMNS], "the raw readings")
     spark, folder = raw.sparkSession, Folder(raw.sparkSession, output)
     rows = readings.in_region(readings.typed(raw), rules.keywords)
 
+    tally = staged(stations.joint_tally(rows, order))
     name_tally, positions = run_together(
         spark,
-        lambda: staged(stations.name_tally(rows, order)),
-        lambda: staged(stations.positions(stations.point_tally(rows, rules.bounds))),
+        lambda: staged(stations.merged_name_tally(tally)),
+        lambda: staged(stations.positions(stations.parsed_points(tally, rules.bounds))),
     )
     names = stations.canonical_names(name_tally)
 
@@ -91,25 +100,29 @@ def clean_readings(
         described = replicates.clean_samples(rows, stations.directory(names, positions, rules), order, rules)
         return write_parquet(described.select(*replicates.CLEAN_COLUMNS, "has_mixed_units"), folder / "clean")
 
-    def report_faulty_results() -> DataFrame:
+    def report_faulty() -> DataFrame:
         found = checkpointed(readings.faulty(rows))
         write_csv(readings.parse_failures(found, order), folder / "value_parse_failures")
         write_csv(found.where(f"NOT ({readings.IS_KEYED})").select(raw.columns), folder / "unkeyed_readings")
         return found
 
-    def report_stations() -> DataFrame:
+    def report_bodies() -> None:
         bodies = summarize(positions.dropna(subset="water_body"), ["water_body"], n_rows="sum(n_readings)")
         write_csv(bodies, folder / "water_bodies")
+        quality.notices(names, bodies, set_aside).write.json(folder / _NOTICES)
+
+    def report_stations() -> DataFrame:
         write_csv(stations.name_variants(name_tally), folder / "name_variants")
         return write_csv(stations.coordinate_issues(positions, rules), folder / "coordinate_issues")
 
-    samples, faulty, issues = run_together(spark, write_samples, report_faulty_results, report_stations)
+    samples, faulty, issues, _ = run_together(spark, write_samples, report_faulty, report_stations, report_bodies)
     clean = samples.select(*replicates.CLEAN_COLUMNS)
+    mixed = samples.where("has_mixed_units").select(*readings.SAMPLE_KEY)
     counters, *_ = run_together(
         spark,
         lambda: quality.counters(faulty, names, positions, issues, samples).first().asDict(),
         lambda: write_csv(clean.orderBy(*readings.SAMPLE_KEY), folder / "clean_csv"),
-        lambda: write_csv(replicates.unit_conflicts(raw, samples), folder / "unit_conflicts"),
+        lambda: write_csv(replicates.results_of(raw, mixed), folder / "unit_conflicts"),
     )
     folder.create_text(_COUNTERS_FILE, json.dumps(counters, indent=2))
     logger.info("Cleaned readings into %s: %s", output, counters)
@@ -124,17 +137,28 @@ def read_clean_table(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(folder / "clean").select(*replicates.CLEAN_COLUMNS)
 
 
+def read_notices(spark: SparkSession, output: str) -> DataFrame:
+    """The notices in the output folder of a run."""
+    return spark.read.schema(quality.NOTICE_COLUMNS).json(Folder(spark, output) / _NOTICES)
+
+
 def load_deliveries(files: DataFrame, output: str) -> DataFrame:
     """Parse delivered files into the table `records` under `output` and return its usable records.
 
     What cannot be read stops nothing: it is listed in the report `quarantine` with a reason.
     """
-    folder = Folder(files.sparkSession, output)
-    parsed = write_parquet(deliveries.parse_deliveries(files), folder / "records")
-    write_csv(deliveries.set_aside(parsed), folder / "quarantine")
-    return deliveries.usable_records(parsed)
+    return deliveries.usable_records(_landed(files, output))
 
 
 def clean_deliveries(files: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> CleaningResult:
     """Load delivered CSV files and ZIP archives and clean their records as one export."""
-    return clean_readings(load_deliveries(files, output), output, rules, deliveries.DELIVERY_ORDER)
+    parsed = _landed(files, output)
+    records, left_out = deliveries.usable_records(parsed), deliveries.set_aside(parsed)
+    return clean_readings(records, output, rules, deliveries.DELIVERY_ORDER, left_out)
+
+
+def _landed(files: DataFrame, output: str) -> DataFrame:
+    folder = Folder(files.sparkSession, output)
+    parsed = write_parquet(deliveries.parse_deliveries(files), folder / "records")
+    write_csv(deliveries.set_aside(parsed), folder / "quarantine")
+    return parsed

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from shoreledger.jobs.event_upkeep import append_events
 from shoreledger.jobs.run_log import logged_run
-from shoreledger.operators.joins import skew_join
-from shoreledger.operators.upsert import upsert
+from shoreledger.operators.joins import lookup_join
+from shoreledger.operators.upsert import upserted, with_outcome
 from shoreledger.plans import listings, pages
-from shoreledger.settings import FacilityScope
+from shoreledger.settings import REGISTER_LABEL, FacilityScope
 from shoreledger.sources.files import Folder
-from shoreledger.sources.schemas import FACILITIES
+from shoreledger.sources.schemas import FACILITIES, FACILITY_PAGES, LISTING_PAGES
 from shoreledger.sources.snapshots import read_snapshot, write_snapshot
 from shoreledger.sources.store import Store
+from shoreledger.sources.tables import read_parquet
 from shoreledger.sources.workspace import staged
 
 
@@ -28,23 +29,28 @@ class FacilityWrites:
 
 
 def sync_facilities(
-    listing_pages: DataFrame,
-    detail_pages: DataFrame,
+    listing_pages: str,
+    detail_pages: str,
     output: str,
     store: Store,
     scope: FacilityScope = FacilityScope(),
     source: str = "facilities:targets",
+    source_label: str = REGISTER_LABEL,
 ) -> FacilityWrites:
     """Run one sync: snapshot the facilities in scope, upsert them, append all their events, and log the run.
 
-    The snapshot goes into a folder under `output` that is named for the run's start. The store is loaded from that
-    snapshot and not from the pages, so every sync proves that it could be replayed. Facilities are committed before
-    their events, and coordinates, which are entered by hand, are never touched.
+    The two tables of saved pages are given as paths, so that a failure to read them is logged like any other. The
+    snapshot goes into a folder under `output` that is named for the run's start. The store is loaded from that snapshot
+    and not from the pages, so every sync proves that it could be replayed. Facilities are committed before their
+    events, a table without incoming rows is not written, and coordinates, which are entered by hand, are never touched.
     """
+    spark = store.spark
     with logged_run(store, source) as run:
-        targets = staged(listings.target_facilities(listings.listing_rows(listing_pages), scope))
-        path = Folder(store.spark, output) / run.folder_name
-        snapshot = take_snapshot(targets, detail_pages, path, scope, run.started_at)
+        listed = listings.listing_rows(read_parquet(spark, listing_pages, LISTING_PAGES))
+        details = read_parquet(spark, detail_pages, FACILITY_PAGES)
+        targets = staged(listings.target_facilities(listed, scope))
+        path = Folder(spark, output) / run.folder_name
+        snapshot = take_snapshot(targets, details, path, scope, run.started_at, source_label)
 
         fetched = targets.join(snapshot.selectExpr("detail_url", "retrieved_at AS fetched_at"), "detail_url")
         facilities = upsert_facilities(fetched, store)
@@ -55,14 +61,19 @@ def sync_facilities(
 
 
 def take_snapshot(
-    targets: DataFrame, detail_pages: DataFrame, path: str, scope: FacilityScope, generated_at: datetime
+    targets: DataFrame,
+    detail_pages: DataFrame,
+    path: str,
+    scope: FacilityScope,
+    generated_at: datetime,
+    source_label: str = REGISTER_LABEL,
 ) -> DataFrame:
     """Write the latest page of each target facility as a snapshot, and return the documents as read from there."""
-    wanted = skew_join(detail_pages, targets.selectExpr("detail_url AS url"), ["url"], "left_semi")
+    wanted = staged(lookup_join(detail_pages, targets.selectExpr("detail_url AS url"), ["url"], "left_semi"))
     documents = pages.documents(pages.latest_pages(wanted)).selectExpr(
         "url AS detail_url", "facility_name", "fetched_at AS retrieved_at", "sections", "summary_lines"
     )
-    write_snapshot(documents, path, scope, generated_at)
+    write_snapshot(documents.withColumn("source_label", F.lit(source_label)), path, scope, generated_at)
     return read_snapshot(targets.sparkSession, path)
 
 
@@ -76,16 +87,26 @@ def replay_snapshot(path: str, store: Store) -> FacilityWrites:
     named = snapshot.selectExpr("detail_url AS facility_id", "detail_url", "retrieved_at AS last_scraped_at")
     unknown = {name: F.lit(None) for name in FACILITIES.columns if name not in named.columns}
     missing = named.join(table.read(), "facility_id", "left_anti")
-    inserted = table.append(missing.withColumns({**unknown, "outcome": F.lit("inserted")}))
+    inserted = staged(missing).withColumns({**unknown, "outcome": F.lit("inserted")})
+    if not inserted.isEmpty():
+        table.append(inserted)
     return FacilityWrites(inserted, append_events(_events_of(snapshot), store))
 
 
 def upsert_facilities(listed: DataFrame, store: Store) -> DataFrame:
-    """Upsert listing rows, one per `detail_url`, and return the whole table with each row's `outcome`."""
+    """Upsert listing rows, one per `detail_url`, and return the whole table with each row's `outcome`.
+
+    Only new and changed facilities are written. No listing rows mean no write at all.
+    """
     incoming = listed.selectExpr(
         "detail_url AS facility_id", "owner_name", "commune", "detail_url", "fetched_at AS last_scraped_at"
     )
-    return store.table(FACILITIES).rewrite(lambda stored: upsert(stored, incoming, FACILITIES.key))
+    table = store.table(FACILITIES)
+    version = table.version()
+    merged = staged(upserted(table.read(), incoming, FACILITIES.key))
+    if not merged.isEmpty():
+        table.patch(merged.where("is_news").select(*FACILITIES.columns), based_on=version)
+    return with_outcome(table.read(), merged, FACILITIES.key)
 
 
 def _events_of(snapshot: DataFrame) -> DataFrame:

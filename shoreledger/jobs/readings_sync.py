@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shoreledger.jobs.cleaning import Export, clean_export, read_clean_table
 from shoreledger.jobs.run_log import Run, logged_run
-from shoreledger.operators.upsert import upsert
+from shoreledger.operators.upsert import upserted, with_outcome
 from shoreledger.plans import publishing
 from shoreledger.settings import CleaningRules, PublishScope
 from shoreledger.sources.files import Folder
 from shoreledger.sources.schemas import PUBLISHED_READINGS
 from shoreledger.sources.store import Store, fresh_ids
-from shoreledger.sources.workspace import checkpointed
+from shoreledger.sources.workspace import checkpointed, staged
 
 # The name under which runs are logged unless another is given.
 SOURCE = "readings:national"
@@ -51,16 +51,18 @@ def write_request_bodies(rows: DataFrame, path: str, batch_rows: int = publishin
 
 
 def _publish(clean: DataFrame, store: Store, scope: PublishScope, run: Run) -> DataFrame:
-    """Upsert the readings in scope. One that is stored already keeps its id and the time of its first insert."""
+    """Upsert the readings in scope, writing only those that are new or differ.
+
+    One that is stored already keeps its id and the time of its first insert.
+    """
     table, rows = store.table(PUBLISHED_READINGS), publishing.rows_to_publish(clean, scope)
-    n_rows = rows.count()
+    version, stored, n_rows = table.version(), table.read(), rows.count()
     if n_rows == 0:
-        return table.read().withColumn("outcome", F.lit("kept"))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        on_insert = {"reading_id": fresh_ids(stored, "reading_id"), "synced_at": F.lit(run.started_at)}
-        return upsert(stored, publishing.one_per_store_key(rows), publishing.STORE_KEY, on_insert, scope.holds_body())
+        return stored.withColumn("outcome", F.lit("kept"))
 
-    merged = table.rewrite(merge)
+    on_insert = {"reading_id": fresh_ids(stored, "reading_id"), "synced_at": F.lit(run.started_at)}
+    incoming, key = publishing.one_per_store_key(rows), publishing.STORE_KEY
+    merged = staged(upserted(stored.where(scope.holds_body()), incoming, key, on_insert))
+    table.patch(merged.where("is_news").select(stored.columns), based_on=version)
     run.rows_written += n_rows
-    return merged
+    return with_outcome(table.read(), merged, key)

@@ -5,40 +5,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sum of doubles depends on the order of its terms by about this share, which is no reason to write a row again.
+_ROUNDING_NOISE = 1e-13
 
-def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: Sequence[str],
-    on_insert: Mapping[str, Column] | None = None,
-    within: Column | None = None,
+
+def upserted(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], on_insert: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The stored rows after merging `incoming`, each with its `outcome`: 'inserted', 'updated' or 'kept'.
+    """Each incoming row as it is to be stored, with its `outcome`, 'inserted' or 'updated', and whether it `is_news`.
 
     On a match every incoming column overwrites the stored one, even with null, and the other columns survive.
 
     Args:
         incoming: at most one row per key, with any of the stored columns.
         on_insert: values for the columns that inserted rows lack; the rest are null.
-        within: a condition on the key that all incoming rows meet. Stored rows that fail it skip the shuffle.
     """
-    if within is not None:
-        reachable = F.coalesce(within, F.lit(False))
-        untouched = stored.where(~reachable).withColumn("outcome", F.lit("kept"))
-        return upsert(stored.where(reachable), incoming, key, on_insert).unionByName(untouched)
-
-    given = [name for name in incoming.columns if name not in key]
-    paired = stored.selectExpr("*", "true AS _stored").join(
-        incoming.select(*key, F.struct(*given).alias("_incoming")), list(key), "full_outer"
-    )
+    types = {name: data_type for name, data_type in stored.dtypes if name not in key}
+    paired = incoming.join(stored.select(*key, F.struct(*types).alias("_stored")), list(key), "left")
+    is_same = " AND ".join(_is_unchanged(name, types[name]) for name in types if name in incoming.columns)
     merged = paired.selectExpr(
-        *(
-            f"IF(_incoming IS NULL, {name}, _incoming.{name}) AS {name}" if name in given else name
-            for name in stored.columns
-        ),
-        "CASE WHEN _incoming IS NULL THEN 'kept' WHEN _stored THEN 'updated' ELSE 'inserted' END AS outcome",
+        *(name if name in incoming.columns else f"_stored.{name}" for name in stored.columns),
+        "IF(_stored IS NULL, 'inserted', 'updated') AS outcome",
+        f"_stored IS NULL OR ({is_same}) IS NOT TRUE AS is_news",
     )
     is_inserted = F.col("outcome") == "inserted"
     return merged.withColumns(
         {name: F.when(is_inserted, value).otherwise(F.col(name)) for name, value in (on_insert or {}).items()}
     )
+
+
+def with_outcome(rows: DataFrame, merged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to stored rows the `outcome` that they have among the `upserted` ones, or else 'kept'."""
+    outcome = F.coalesce("outcome", F.lit("kept")).alias("outcome")
+    return rows.join(merged.select(*key, "outcome"), list(key), "left").select(*rows.columns, outcome)
+
+
+def _is_unchanged(name: str, data_type: str) -> str:
+    is_close = f"abs({name} - _stored.{name}) < {_ROUNDING_NOISE} * abs({name})" if data_type == "double" else "false"
+    return f"({name} <=> _stored.{name} OR {is_close})"

@@ -14,7 +14,8 @@ from shoreledger.operators.medians import summarize_with_medians
 from shoreledger.operators.ordering import with_position
 from shoreledger.plans.readings import IS_KEYED, SAMPLE_KEY
 from shoreledger.plans.stations import OUTLIER, STATION_KEY
-from shoreledger.settings import REGION_KEYWORDS, WATCHED_SITES, PublishScope
+from shoreledger.settings import EXPECTED_SITES, REGION_KEYWORDS, WATCHED_SITES, PublishScope
+from shoreledger.sources.deliveries import SKIPPED_CSV
 from shoreledger.sources.workspace import checkpointed
 
 COUNTERS = (
@@ -23,6 +24,8 @@ COUNTERS = (
     "unkeyed_rows",
 )
 
+NOTICE_COLUMNS = "notice string, file_id bigint, subject string, n_records bigint"
+
 # What an unparsed value may be: a number cut into digit groups, or a limit of the laboratory's method.
 FAILURE_PATTERNS = {
     "digit_groups": r"^-?\d{1,3}(?:\.\d{3})++(?:,\d+)?\z",
@@ -78,6 +81,42 @@ def counters(
     return stacked.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in COUNTERS))
 
 
+def notices(
+    names: DataFrame,
+    bodies: DataFrame,
+    set_aside: DataFrame | None = None,
+    watched: Sequence[str] = WATCHED_SITES,
+    expected: Sequence[str] = EXPECTED_SITES,
+) -> DataFrame:
+    """What an operator should know of a run and cannot see in its clean table, in the `NOTICE_COLUMNS`.
+
+    Args:
+        names: the canonical names, in which a station without any is a 'nameless_station'.
+        bodies: each `water_body` with its `n_rows`, for 'watched_site' and, if expected, 'watched_site_absent'.
+        set_aside: what loading the deliveries left out, for 'skipped_csv'.
+    """
+
+    def notice(kind: str, rows: DataFrame, subject: str, n_records: str, file_id: str = "NULL") -> DataFrame:
+        return rows.selectExpr(
+            f"'{kind}' AS notice",
+            f"bigint({file_id}) AS file_id",
+            f"{subject} AS subject",
+            f"bigint({n_records}) AS n_records",
+        )
+
+    unless_seen = (F.when(F.count_if(contains_any("water_body", [site])) == 0, site) for site in expected)
+    absent = bodies.agg(F.array(*unless_seen).alias("sites")).selectExpr("explode(array_compact(sites)) AS site")
+    found = [
+        notice("nameless_station", names.where("n_names = 0"), "station", "n_rows"),
+        notice("watched_site", bodies.where(contains_any("water_body", watched)), "water_body", "n_rows"),
+        notice("watched_site_absent", absent, "site", "0"),
+    ]
+    if set_aside is not None:
+        skipped = set_aside.where(F.col("reason") == SKIPPED_CSV)
+        found.append(notice(SKIPPED_CSV, skipped, "detail", "NULL", "file_id").distinct())
+    return reduce(DataFrame.union, found)
+
+
 def body_census(
     readings: DataFrame,
     keywords: Sequence[str] = REGION_KEYWORDS,
@@ -109,7 +148,7 @@ def body_census(
 
 
 def failure_causes(readings: DataFrame) -> DataFrame:
-    """Per laboratory (null being one) and analyte with unparsed values, how many of its results fail for each cause.
+    """Per laboratory and analyte with unparsed values, null ones too, how many of its results fail for each cause.
 
     Digit groups are damage that the source could mend. Limits are real results, and leaving them out biases the means.
     """
@@ -117,7 +156,7 @@ def failure_causes(readings: DataFrame) -> DataFrame:
     for name, pattern in FAILURE_PATTERNS.items():
         cause = cause.when(F.col("value_text").rlike(pattern), name)
     causes = summarize(
-        readings.dropna(subset="analyte").withColumn("cause", cause.otherwise("other")),
+        readings.withColumn("cause", cause.otherwise("other")),
         ["laboratory", "analyte", "cause"],
         n_rows="count(*)",
     )

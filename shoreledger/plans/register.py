@@ -1,9 +1,11 @@
 """What the detail pages show when taken together: coverage, changes over time and ties between facilities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoreledger.functions.parsing import day_month_year
 from shoreledger.functions.sql import literals
+from shoreledger.functions.times import utc_date
 from shoreledger.operators.components import with_component
 from shoreledger.operators.groups import summarize, with_group_figures
 from shoreledger.operators.joins import skew_join
@@ -21,6 +23,9 @@ from shoreledger.plans.pages import (
 )
 from shoreledger.sources.workspace import checkpointed, staged
 
+# The register's words for how often a monitoring report is due, with the months in each period.
+REPORTING_MONTHS = {"Mensual": 1, "Trimestral": 3, "Semestral": 6, "Anual": 12}
+
 
 def fetch_status(targets: DataFrame, pages: DataFrame) -> DataFrame:
     """Each target facility with the `status` of the page that a sync would use.
@@ -57,6 +62,38 @@ def monitored_components(pages: DataFrame) -> DataFrame:
     )
 
 
+def report_lapses(pages: DataFrame) -> DataFrame:
+    """Per facility, permit and frequency on the latest pages, the calendar periods that have no monitoring report.
+
+    Reports are due from the period of the first dated one up to the last period that had ended when the page was
+    fetched. Without a dated report nothing can be said to be due, and those figures are null.
+    """
+    reports = section_rows(latest_pages(pages), [MONITORING]).selectExpr(
+        "*", "nvl(cells['RCA Asociada'], '') AS permit", "cells['Frecuencia'] AS frequency"
+    )
+    months = F.create_map(*(F.lit(item) for pair in REPORTING_MONTHS.items() for item in pair))[F.col("frequency")]
+
+    def period_of(day: Column) -> Column:
+        return F.floor((F.year(day) * 12 + F.month(day) - 1) / months).cast("int")
+
+    dated = reports.where(months.isNotNull()).withColumn("day", day_month_year(F.col("cells")["Fecha Informe"]))
+    duties = summarize(
+        dated.withColumns({"period": period_of(F.col("day")), "open_period": period_of(utc_date("fetched_at"))}),
+        ["url", "permit", "frequency", "open_period"],
+        n_reports="count(*)",
+        n_undated="count_if(day IS NULL)",
+        last_report="max(day)",
+        filed="sort_array(collect_set(period) FILTER (WHERE period < open_period))",
+    )
+    lapses = "transform(filed, (period, at) -> nvl(get(filed, at + 1), open_period) - period - 1)"
+    return duties.selectExpr("*", f"IF(last_report IS NULL, NULL, {lapses}) AS lapses").selectExpr(
+        "url", "permit", "frequency", "n_reports", "n_undated", "last_report",
+        "aggregate(lapses, 0, (total, lapse) -> total + lapse + 1) AS n_due",
+        "aggregate(lapses, 0, (total, lapse) -> total + lapse) AS n_missed",
+        "array_max(array_append(lapses, 0)) AS longest_lapse",
+    )
+
+
 def header_layouts(pages: DataFrame) -> DataFrame:
     """Every sequence of headers that a section's table has shown, and when. A new one means the register changed."""
     layouts = summarize(

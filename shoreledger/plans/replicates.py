@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.functions.parsing import day_month_year
-from shoreledger.operators.groups import summarize, with_group_figures
-from shoreledger.operators.joins import aggregate_and_join, join_back, skew_join
+from shoreledger.operators.groups import summarize
+from shoreledger.operators.joins import aggregate_and_join, join_back, lookup_join
 from shoreledger.plans.readings import EXPORT_ORDER, IS_KEYED, SAMPLE_KEY, typed
 from shoreledger.plans.stations import STATION_KEY
 from shoreledger.settings import CleaningRules
@@ -96,15 +96,15 @@ def with_station(samples: DataFrame, station_directory: DataFrame) -> DataFrame:
     return join_back(samples, station_directory, STATION_KEY, "n_readings").drop("n_readings")
 
 
-def unit_conflicts(raw: DataFrame, samples: DataFrame) -> DataFrame:
-    """All results, typed, of the `collapsed` samples that mix units."""
-    # Only the date is parsed before the join, which few rows pass. A label that is a missing marker matches no sample.
-    dated = raw.withColumn("sample_date", day_month_year(F.col("date_text")))
-    mixed = staged(samples.where("has_mixed_units").select(*SAMPLE_KEY))
-    return typed(skew_join(dated, mixed, SAMPLE_KEY, "left_semi").select(*raw.columns))
+def mixed_unit_samples(readings: DataFrame) -> DataFrame:
+    """The samples among typed readings that mix units, with `n_units` and `n_source_rows`. Counting needs no sort."""
+    units = summarize(readings.where(IS_KEYED), [*SAMPLE_KEY, "unit"], n_rows="count(*)")
+    return summarize(units, SAMPLE_KEY, n_units="count(*)", n_source_rows="sum(n_rows)").where("n_units > 1")
 
 
-def with_unit_counts(readings: DataFrame) -> DataFrame:
-    """Add to each typed reading its sample's numbers of distinct units and of results."""
-    counts = dict(n_units="count(DISTINCT coalesce(unit, ''))", n_source_rows="count(*)")
-    return with_group_figures(readings, SAMPLE_KEY, **counts).select(*readings.columns, *counts)
+def results_of(raw: DataFrame, samples: DataFrame) -> DataFrame:
+    """All results, typed, of a few samples, each followed by the further columns of its sample."""
+    # Only the date is parsed before the join, which few rows pass. A label that is a missing marker matches no sample.
+    dated = raw.withColumn("sample_date", day_month_year(F.col("date_text")))
+    figures = [name for name in samples.columns if name not in SAMPLE_KEY]
+    return typed(lookup_join(dated, staged(samples), SAMPLE_KEY, "inner")).select(*typed(raw).columns, *figures)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shoreledger.functions.geo import map_cell
 from shoreledger.functions.times import micros, micros_between, period_number, utc_date, utc_hour
 from shoreledger.operators.asof import before_and_after
-from shoreledger.operators.groups import last_by, summarize, with_group_figures
+from shoreledger.operators.groups import summarize, with_group_figures
 from shoreledger.operators.joins import skew_join
 from shoreledger.operators.nearest import with_nearest_site
 from shoreledger.operators.proximity import with_proximity_group
 from shoreledger.plans.cases import with_sanction_cases
-from shoreledger.plans.series import SERIES_KEY, usable
+from shoreledger.plans.series import SERIES_KEY, last_positions, usable
 from shoreledger.plans.stations import STATION_KEY
 from shoreledger.settings import REPORT_TYPES, Bounds
 from shoreledger.sources.workspace import staged
@@ -30,17 +30,32 @@ def known_type() -> Column:
     return F.when(tidied.isin(*REPORT_TYPES), tidied)
 
 
-def double_submissions(reports: DataFrame) -> DataFrame:
+def double_submissions(reports: DataFrame, refiled_within: timedelta = timedelta(hours=1)) -> DataFrame:
     """The reports that repeat an earlier one under a new id: the same instant, type, notes, reporter and point.
 
+    A report that names no instant may describe a new occasion in the old words. It repeats another only if it was filed
+    `refiled_within` of that one or of a repeat, or if neither says when it was filed.
+
     The store is insert-only, so they stay in it. The original is the one filed first, then the one with the least id.
     """
     content = "to_json(struct(unix_micros(happened_at), report_type, notes, reporter_name, lat, lon))"
-    timed = reports.dropna(subset="happened_at").selectExpr(
-        "report_id", "created_at", f"sha2({content}, 256) AS digest"
+    undated = reports.selectExpr(
+        "*", "IF(happened_at IS NULL, created_at, NULL) AS filed", f"sha2({content}, 256) AS digest"
     )
+    slot = F.struct("digest", period_number("filed", refiled_within).alias("period")).alias("slot")
+    slotted = staged(undated.select("report_id", "created_at", "filed", slot))
+
+    # Those filed in one period always belong together, so the calendar bounds the window however many they are.
+    slots = summarize(slotted, ["slot"], first_filed="min(filed)", last_filed="max(filed)")
+    in_time = Window.partitionBy("slot.digest").orderBy("slot.period")
+    goes_on = micros_between(F.lag("last_filed").over(in_time), "first_filed") <= micros(refiled_within)
+    marked = slots.withColumn("is_anew", ~F.coalesce(goes_on, F.lit(False)))
+    sittings = marked.select("slot", "slot.digest", F.count_if("is_anew").over(in_time).alias("sitting"))
     compared = with_group_figures(
-        timed, ["digest"], original="min(struct(created_at IS NULL, created_at, report_id))", n_copies="count(*)"
+        skew_join(slotted, sittings, ["slot"]),
+        ["digest", "sitting"],
+        original="min(struct(created_at IS NULL, created_at, report_id))",
+        n_copies="count(*)",
     )
     return compared.where("report_id <> original.report_id").selectExpr(
         "report_id", "created_at", "original.report_id AS original_id", "original.created_at AS original_created_at",
@@ -128,10 +143,8 @@ def with_nearest_station(
     reports: DataFrame, published: DataFrame, radius_km: float = 10.0, bounds: Bounds = Bounds()
 ) -> DataFrame:
     """The reports with a believable point, each with the station that was last sampled nearest to it, if any."""
-    is_valid = bounds.holds_point()
-    order = ["sample_date", "reading_id"]
-    stations = last_by(published.where(is_valid).select(*STATION_KEY, *order, "lat", "lon"), STATION_KEY, order)
-    return with_nearest_site(reports.where(is_valid), stations, STATION_KEY, radius_km)
+    placed = reports.where(bounds.holds_point())
+    return with_nearest_site(placed, last_positions(published, bounds), STATION_KEY, radius_km)
 
 
 def readings_around(reports: DataFrame, published: DataFrame, max_days: int = 365) -> DataFrame:

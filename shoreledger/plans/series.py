@@ -4,14 +4,15 @@ The store's key allows a series one reading a day. However many rows a station o
 therefore bounds each series, and an ordinary window over one is safe.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreledger.functions.parsing import is_finite
-from shoreledger.operators.groups import summarize
+from shoreledger.operators.groups import last_by, summarize
 from shoreledger.operators.slopes import robust_trends
 from shoreledger.plans.replicates import UNIT_CONFLICT
 from shoreledger.plans.stations import STATION_KEY
+from shoreledger.settings import Bounds
 
 # Units are never converted, so each unit makes a series of its own.
 SERIES_KEY = ("water_body", "station", "matrix", "analyte", "unit")
@@ -20,9 +21,21 @@ SERIES_KEY = ("water_body", "station", "matrix", "analyte", "unit")
 _MAD_SCALE = 0.6745
 
 
+def is_usable() -> Column:
+    """Whether a published reading can be compared: it has a finite value in one known unit."""
+    return is_finite("measured") & (F.col("unit") != UNIT_CONFLICT)
+
+
 def usable(published: DataFrame) -> DataFrame:
-    """The published readings that can be compared: a finite value in one known unit."""
-    return published.where(is_finite("measured") & (F.col("unit") != UNIT_CONFLICT))
+    """The published readings that can be compared."""
+    return published.where(is_usable())
+
+
+def last_positions(published: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
+    """Each station with the last believable point that was published for it."""
+    order = ["sample_date", "reading_id"]
+    placed = published.where(bounds.holds_point()).select(*STATION_KEY, *order, "lat", "lon")
+    return last_by(placed, STATION_KEY, order).drop(*order)
 
 
 def latest_readings(published: DataFrame) -> DataFrame:

@@ -35,14 +35,14 @@ _HAS_STATION_KEY = "water_body IS NOT NULL AND station IS NOT NULL"
 _NAME_RANK = "struct(-n_rows AS rarity, first_seen, place_name)"
 
 
+def joint_tally(readings: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
+    """Names and coordinates tallied together in one scan. `merged_name_tally` and `parsed_points` take it apart."""
+    return _tally(readings, [*STATION_KEY, "place_name", "lat_text", "lon_text"], order)
+
+
 def name_tally(readings: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """How often each station bears each name, or none, and where in the input it first does."""
-    return summarize(
-        readings.where("station IS NOT NULL"),
-        ["station", "place_name"],
-        n_rows="count(*)",
-        first_seen=f"min(({', '.join(order)}))",
-    )
+    return _tally(readings.where("station IS NOT NULL"), ["station", "place_name"], order)
 
 
 def point_tally(readings: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
@@ -50,7 +50,11 @@ def point_tally(readings: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
 
     The tally is taken on the text, so each spelling of a coordinate is parsed once. A point may have several rows.
     """
-    spellings = summarize(readings, [*STATION_KEY, "lat_text", "lon_text"], n_rows="count(*)")
+    return parsed_points(summarize(readings, [*STATION_KEY, "lat_text", "lon_text"], n_rows="count(*)"), bounds)
+
+
+def parsed_points(spellings: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
+    """The `point_tally` that a tally of coordinate texts amounts to."""
     parsed = spellings.withColumns({axis: decimal_number(F.col(f"{axis}_text")) for axis in ("lat", "lon")})
     is_valid = bounds.holds_point()
     rounded = (F.when(is_valid, F.bround(axis, COORDINATE_DECIMALS)).alias(axis) for axis in ("lat", "lon"))
@@ -59,7 +63,8 @@ def point_tally(readings: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
 
 def merged_name_tally(tallies: DataFrame) -> DataFrame:
     """One name tally from the rows of several."""
-    return summarize(tallies, ["station", "place_name"], n_rows="sum(n_rows)", first_seen="min(first_seen)")
+    coded = tallies.where("station IS NOT NULL")
+    return summarize(coded, ["station", "place_name"], n_rows="sum(n_rows)", first_seen="min(first_seen)")
 
 
 def canonical_names(tally: DataFrame) -> DataFrame:
@@ -105,19 +110,19 @@ def name_triage(tally: DataFrame) -> DataFrame:
 def positions(tally: DataFrame) -> DataFrame:
     """One row per water body and station, null ones too, from a point tally.
 
-    `lat` and `lon` are the most frequent valid pair, the least of tied ones; without a body or station there is no
-    history to draw on, and so no point. `n_unresolved` counts the readings that are left with no position at all.
+    `lat` and `lon` are the valid pair with the most readings, `n_votes`, the least of tied ones. Without a body or
+    station there is no history to draw on, and so no point. `n_unresolved` counts the readings left with no position.
     """
     votes = summarize(tally, [*STATION_KEY, "lat", "lon"], n_rows="sum(n_rows)")
     counted = summarize(
         votes,
         STATION_KEY,
-        best=f"min(struct(-n_rows, lat, lon)) FILTER (WHERE lat IS NOT NULL AND {_HAS_STATION_KEY})",
+        best=f"min(struct(-n_rows AS rarity, lat, lon)) FILTER (WHERE lat IS NOT NULL AND {_HAS_STATION_KEY})",
         n_readings="sum(n_rows)",
         n_valid_readings="sum(IF(lat IS NULL, 0, n_rows))",
     )
     return counted.selectExpr(
-        *STATION_KEY, "best.lat", "best.lon", "n_readings", "n_valid_readings",
+        *STATION_KEY, "best.lat", "best.lon", "-best.rarity AS n_votes", "n_readings", "n_valid_readings",
         "IF(best IS NULL, n_readings - n_valid_readings, 0) AS n_unresolved",
     )
 
@@ -141,7 +146,7 @@ def sourced_points(station_positions: DataFrame, rules: CleaningRules = Cleaning
         "lat",
         "lon",
         f"""CASE WHEN lat IS NULL THEN '{UNRESOLVED}'
-                 WHEN n_valid_readings < {rules.min_point_readings} THEN '{UNVERIFIED}'
+                 WHEN n_votes < {rules.min_point_readings} THEN '{UNVERIFIED}'
                  ELSE '{CONFIRMED}' END AS coord_source""",
     )
 
@@ -236,6 +241,38 @@ def identity_groups(station_directory: DataFrame) -> DataFrame:
     return sites.select(*STATION_KEY, "site_station", "n_codes")
 
 
+def body_overlaps(station_positions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The pairs of water bodies that may be one: they share a station code, or their name once it is folded.
+
+    `verdict` compares the medians of their stations' points: 'same_place', 'apart', or 'unlocated' if either has none.
+    Only bodies that do share something are paired, and nothing is merged.
+    """
+    members = staged(station_positions.dropna(subset="water_body"))
+    centres = {"lat": "lat", "lon": "lon"}
+    bodies = staged(summarize_with_medians(members, ["water_body"], centres, {"n_stations": "count(station)"}))
+    names = bodies.select(
+        "water_body", F.lit(True).alias("is_name"), single_spaced(folded("water_body")).alias("trait")
+    )
+    traits = names.union(members.selectExpr("water_body", "false", "station").dropna())
+    a, b = (traits.withColumnRenamed("water_body", f"body_{side}") for side in "ab")
+    sharing = skew_join(a, b, ["is_name", "trait"], "inner").where("body_a < body_b")
+    pairs = summarize(sharing, ["body_a", "body_b"], same_name="bool_or(is_name)", shared="count_if(NOT is_name)")
+    for side in "ab":
+        described = bodies.selectExpr(f"water_body AS body_{side}", f"struct(*) AS {side}")
+        pairs = skew_join(pairs, described, [f"body_{side}"])
+    return pairs.selectExpr(
+        "body_a", "body_b", "same_name", "a.n_stations AS stations_a", "b.n_stations AS stations_b",
+        "shared AS shared_stations",
+        f"""CASE WHEN a.lat IS NULL OR b.lat IS NULL THEN 'unlocated'
+                 WHEN greatest(abs(a.lat - b.lat), abs(a.lon - b.lon)) > {rules.outlier_degrees}D THEN 'apart'
+                 ELSE 'same_place' END AS verdict""",
+    )
+
+
+def _tally(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return summarize(readings, keys, n_rows="count(*)", first_seen=f"min(({', '.join(order)}))")
+
+
 def _with_body_median(points: DataFrame, largest: int | None = None) -> DataFrame:
     medians = summarize_with_medians(
         points, ["water_body"], {"median_lat": "lat", "median_lon": "lon"}, largest=largest

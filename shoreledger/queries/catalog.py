@@ -10,6 +10,7 @@ from shoreledger.queries import (
     events,
     exports,
     facilities,
+    limits,
     models,
     publishing,
     readings,
@@ -19,7 +20,9 @@ from shoreledger.queries import (
     syncs,
 )
 
-_MODULES = (exports, readings, stations, publishing, dashboard, facilities, events, reports, syncs, streams, models)
+_MODULES = (
+    exports, readings, stations, publishing, dashboard, limits, facilities, events, reports, syncs, streams, models,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

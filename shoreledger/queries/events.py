@@ -73,7 +73,7 @@ def case_status_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def vanished_cases(spark: SparkSession, tables: str) -> DataFrame:
     """The cases that have dropped off their facility's page, with the status in which they were last seen."""
-    return cases.vanished(read_table(spark, tables, FACILITY_EVENTS))
+    return cases.vanished(read_table(spark, tables, FACILITY_EVENTS), read_table(spark, tables, FACILITIES))
 
 
 def facility_compliance_summary(spark: SparkSession, tables: str) -> DataFrame:

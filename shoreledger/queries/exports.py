@@ -2,22 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoreledger.jobs.cleaning import clean_deliveries, load_deliveries
+from shoreledger.jobs.cleaning import clean_deliveries, load_deliveries, read_notices
 from shoreledger.jobs.refresh import refresh_clean_dataset, store_clean_dataset
 from shoreledger.queries.inputs import loaded_store, output_folder
 from shoreledger.sources import deliveries
-from shoreledger.sources.archives import unpack_archives
+from shoreledger.sources.archives import IS_ARCHIVE, archive_summaries, csv_chunks
 from shoreledger.sources.schemas import EXPORT_FILES, RAW_READINGS
-from shoreledger.sources.sinks import write_parquet
+from shoreledger.sources.sinks import LARGE_CELLS, write_parquet
 from shoreledger.sources.tables import read_table
 
 
 def export_archive_unpack(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """What each delivered ZIP archive holds. The chosen CSVs are written as a table of deliveries, ready to load."""
-    unpacked = unpack_archives(read_table(spark, tables, EXPORT_FILES))
-    as_files = unpacked.withColumnsRenamed({"member_name": "file_name", "csv_bytes": "file_bytes"})
-    written = write_parquet(as_files, output_folder(spark, output, "archives") / "unpacked")
-    return written.drop("file_bytes").withColumnRenamed("file_name", "member_name")
+    """What each delivered ZIP archive holds. The chosen CSVs are written as a table of chunks, ready to parse."""
+    chunks = csv_chunks(read_table(spark, tables, EXPORT_FILES).where(IS_ARCHIVE))
+    path = output_folder(spark, output, "archives") / "unpacked"
+    return archive_summaries(write_parquet(chunks, path, **LARGE_CELLS))
 
 
 def export_dialect_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,7 +30,7 @@ def export_rows_load(spark: SparkSession, tables: str, output: str | None = None
 
 
 def export_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """The delivered files and records that cannot be loaded, each with the reason and the evidence."""
+    """The delivered files and records that are not loaded, each with the reason and the evidence."""
     return deliveries.set_aside(deliveries.parse_deliveries(read_table(spark, tables, EXPORT_FILES)))
 
 
@@ -45,6 +44,13 @@ def readings_clean_from_exports(spark: SparkSession, tables: str, output: str |
     return clean_deliveries(read_table(spark, tables, EXPORT_FILES), output_folder(spark, output, "clean").path).clean
 
 
+def cleaning_run_notices(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """What a cleaning of the delivered files tells its operator: skipped CSVs, nameless stations and watched sites."""
+    folder = output_folder(spark, output, "clean")
+    clean_deliveries(read_table(spark, tables, EXPORT_FILES), folder.path)
+    return read_notices(spark, folder.path)
+
+
 def readings_incremental_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The rows of the stored clean dataset that the delivered files add or change."""
     store = loaded_store(spark, tables, output_folder(spark, output, "refresh"))

@@ -11,7 +11,7 @@ from shoreledger.plans import listings, pages, register
 from shoreledger.queries.inputs import loaded_store, output_folder
 from shoreledger.settings import FacilityScope
 from shoreledger.sources.schemas import FACILITIES, FACILITY_EVENTS, FACILITY_PAGES, LISTING_PAGES, SYNC_RUNS
-from shoreledger.sources.tables import read_table
+from shoreledger.sources.tables import read_table, table_path
 from shoreledger.sources.workspace import checkpointed, staged
 
 
@@ -62,6 +62,11 @@ def monitoring_subcomponents(spark: SparkSession, tables: str) -> DataFrame:
     return register.monitored_components(read_table(spark, tables, FACILITY_PAGES))
 
 
+def monitoring_report_lapses(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether facilities file their monitoring reports as often as the register says they must, permit by permit."""
+    return register.report_lapses(read_table(spark, tables, FACILITY_PAGES))
+
+
 def section_header_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Each section's header layouts and when they were seen."""
     return register.header_layouts(read_table(spark, tables, FACILITY_PAGES))
@@ -106,7 +111,7 @@ def facilities_weekly_sync(spark: SparkSession, tables: str, output: str | None
     """The stored facilities after the weekly sync, each with its outcome and its appended and total events."""
     folder = output_folder(spark, output, "weekly-sync")
     store = loaded_store(spark, tables, folder, FACILITIES, FACILITY_EVENTS, SYNC_RUNS)
-    saved_pages = (read_table(spark, tables, spec) for spec in (LISTING_PAGES, FACILITY_PAGES))
+    saved_pages = (table_path(tables, spec) for spec in (LISTING_PAGES, FACILITY_PAGES))
     written = sync_facilities(*saved_pages, folder.path, store)
     appended = summarize(written.events, ["facility_id"], n_appended="count(*)")
     stored = summarize(store.table(FACILITY_EVENTS).read(), ["facility_id"], n_events="count(*)")

@@ -62,9 +62,8 @@ def unkeyed_readings(spark: SparkSession, tables: str, output: str | None = None
 def unit_conflict_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every lab result of a sample that mixes units, written as a report."""
     raw = read_table(spark, tables, RAW_READINGS)
-    conflicts = replicates.unit_conflicts(raw, replicates.collapsed(replicates.sample_totals(readings.typed(raw))))
-    counted = replicates.with_unit_counts(conflicts)
-    report = write_csv(counted, output_folder(spark, output, "reports") / "unit_conflicts")
+    conflicts = replicates.results_of(raw, replicates.mixed_unit_samples(readings.typed(raw)))
+    report = write_csv(conflicts, output_folder(spark, output, "reports") / "unit_conflicts")
     return report.select("row_no", *SAMPLE_KEY, "measured", "unit", "laboratory", "n_units", "n_source_rows")
 
 

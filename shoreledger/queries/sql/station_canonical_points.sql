@@ -1,9 +1,4 @@
--- uses: readings_typed
+-- uses: station_point_votes
 SELECT water_body, station, lat, lon, (sum(n) OVER (PARTITION BY water_body, station))::BIGINT AS n_valid_readings
-FROM (
-    SELECT water_body, station, round_even(lat, 6) AS lat, round_even(lon, 6) AS lon, count(*) AS n
-    FROM readings_typed t
-    WHERE water_body IS NOT NULL AND station IS NOT NULL AND t.lat BETWEEN -56 AND -17 AND t.lon BETWEEN -76 AND -66
-    GROUP BY ALL
-)
+FROM station_point_votes
 QUALIFY row_number() OVER (PARTITION BY water_body, station ORDER BY n DESC, lat, lon) = 1

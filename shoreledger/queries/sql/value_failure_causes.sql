@@ -9,7 +9,6 @@ FROM (
                 WHEN regexp_full_match(value_text, '-?\d{1,3}(\.\d{3})+(,\d+)?') THEN 'groups'
                 WHEN left(value_text, 1) IN ('<', '>') THEN left(value_text, 1) ELSE 'other' END AS cause
     FROM readings_typed t JOIN readings_without_markers USING (row_no)
-    WHERE t.analyte IS NOT NULL
 )
 GROUP BY laboratory, analyte
 HAVING count(cause) > 0

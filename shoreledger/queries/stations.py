@@ -58,6 +58,11 @@ def station_identity_groups(spark: SparkSession, tables: str) -> DataFrame:
     return stations.identity_groups(_directory(typed_readings(spark, tables)))
 
 
+def water_body_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The pairs of water bodies that may be one, by name, shared stations and position, for someone to decide."""
+    return stations.body_overlaps(_positions(typed_readings(spark, tables)))
+
+
 def _positions(readings: DataFrame) -> DataFrame:
     return stations.positions(stations.point_tally(readings))
 

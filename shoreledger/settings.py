@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # Lower-case fragments of the names of the region's water bodies, with and without accents.
 REGION_KEYWORDS = ("brumalde", "dolcon", "dolcón", "valmeria", "valmería", "playa urdel", "mirquen", "mirquén")
 
-# Lower-case fragments of the sites whose appearance in an export deserves attention.
+# Lower-case fragments of the sites whose appearance in an export deserves attention, and of those whose absence does.
 WATCHED_SITES = ("saltrava", "mirqu")
+EXPECTED_SITES = ("saltrava",)
 
 # The choices on the public report form.
 REPORT_TYPES = ("smell", "fishkill", "color", "oil", "smoke", "health", "other")
@@ -18,6 +19,9 @@ REPORT_TYPES = ("smell", "fishkill", "color", "oil", "smoke", "health", "other")
 # The site that relative links on the register's pages belong to.
 REGISTER_URL = "https://registro.example"
 
+# The name by which every document of a snapshot says where it came from.
+REGISTER_LABEL = "registro"
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -43,7 +47,7 @@ class CleaningRules:
         replicates: give a sample the mean of its results, or the one reported last.
         drop_unparsed: leave results whose value is no number out of their sample instead of counting them in it.
         blank_mixed_units: give no value to a sample whose results come in several units.
-        min_point_readings: valid coordinates that a station needs before its point counts as confirmed.
+        min_point_readings: readings that must agree on a station's point before it counts as confirmed.
         outlier_degrees: how far a station may lie from the median position of its water body.
         bounds: where coordinates are believable.
     """
@@ -79,11 +83,15 @@ class PublishScope:
 
 @dataclass(frozen=True)
 class FacilityScope:
-    """The facilities that the weekly sync follows: those of the target companies in some communes of one region."""
+    """The facilities that the weekly sync follows: those of the target companies in some communes of one region.
+
+    `excludes` tells a snapshot's readers what the targets deliberately leave out. It filters nothing.
+    """
 
     region: str = "Región de Valmería"
     communes: tuple[str, ...] = ("Mirquén", "Brumalde")
     targets: tuple[str, ...] = ("cupralva", "olenar", "termo zunda")
+    excludes: str = "water utilities"
 
 
 def _body_among(names: tuple[str, ...]) -> Column:

@@ -1,23 +1,38 @@
-"""Taking the CSV out of delivered ZIP archives. Spark has no ZIP reader, so the tasks open them with `zipfile`."""
+"""Opening delivered files, zipped or not, and cutting the CSV in each into chunks that many tasks can parse.
 
+Spark has no ZIP reader, so the tasks use `zipfile`. A member is only ever streamed, so it may be of any size.
+"""
+
+import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from shoreledger.sources.schemas import SOURCE_HEADERS
+from shoreledger.sources.source_csv import COMMA_UTF8, SEMICOLON_LATIN1
 
 IS_ARCHIVE = r"file_name RLIKE '(?i)\\.zip\\z'"
 
-_MEMBERS = pa.schema(
-    {"file_id": pa.int64(), "n_csv": pa.int32(), "member_name": pa.string(), "csv_bytes": pa.binary()}
-)
+CHUNK_BYTES = 4 << 20
 
-# Unpacked members are handed on whenever this many bytes have gathered, however many archives a task holds.
-_BATCH_BYTES = 32 << 20
+# A cell cannot hold a much longer record, which a quote that is never closed can make of the rest of a file.
+MAX_RECORD_BYTES = 256 << 20
+
+_CONTENTS = {
+    "file_id": pa.int64(), "archive_verdict": pa.string(), "csv_names": pa.list_(pa.string()), "n_bytes": pa.int64(),
+    "digest": pa.string(), "first_line": pa.binary(),
+}
+_CHUNKS = {**_CONTENTS, "chunk_no": pa.int32(), "n_records_before": pa.int64(), "chunk": pa.binary()}
 
 # What `zipfile` raises on an archive that is damaged, encrypted or packed by a method that it lacks.
 _DAMAGE = (
@@ -26,49 +41,101 @@ _DAMAGE = (
 )
 
 
-def unpack_archives(files: DataFrame) -> DataFrame:
-    """One row per ZIP archive among `files`, with the first CSV in the archive's own order as `csv_bytes`.
+def csv_contents(files: DataFrame) -> DataFrame:
+    """One row per file, with the `n_bytes`, SHA-256 `digest` and `first_line` of its CSV, or nulls if it has none.
 
-    `verdict` is 'ok', 'several_csv', 'no_csv' or 'unreadable'; a bad archive never stops the job. `n_bytes` and the
-    SHA-256 `digest` describe the unpacked member.
+    An archive's CSV is the first of its `csv_names`, which are in the archive's own order. Its `archive_verdict` is
+    'ok', 'several_csv', 'no_csv' or 'unreadable'; a bad archive never stops the job.
     """
-    members = (
-        files.where(IS_ARCHIVE)
-        .select("file_id", "file_bytes")
-        .mapInArrow(_first_members, "file_id bigint, n_csv int, member_name string, csv_bytes binary")
-    )
-    return members.selectExpr(
-        "file_id",
-        """CASE WHEN n_csv IS NULL THEN 'unreadable' WHEN n_csv = 0 THEN 'no_csv'
-                WHEN n_csv = 1 THEN 'ok' ELSE 'several_csv' END AS verdict""",
-        "n_csv",
-        "member_name",
-        "bigint(length(csv_bytes)) AS n_bytes",
-        "sha2(csv_bytes, 256) AS digest",
-        "csv_bytes",
+    return _map_files(files, lambda content, is_archive: [_opened(content, is_archive)[0]], _CONTENTS)
+
+
+def csv_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The `csv_contents`, repeated for each `chunk` of the bytes after the first line. Every file has a chunk 0.
+
+    Chunks hold whole records. From a record beyond `MAX_RECORD_BYTES` on they do not, and `n_records_before` is null.
+    """
+
+    def chunks(content: bytes, is_archive: bool) -> Iterator[dict]:
+        facts, body = _opened(content, is_archive)
+        for number, (n_before, chunk) in enumerate(_cut(body, _separator(facts.get("first_line", b"")), chunk_bytes)):
+            yield {**facts, "chunk_no": number, "n_records_before": n_before, "chunk": chunk}
+
+    return _map_files(files, chunks, _CHUNKS)
+
+
+def archive_summaries(chunks: DataFrame) -> DataFrame:
+    """From the `csv_chunks` of archives, each one's verdict, number of CSVs, and chosen member."""
+    return chunks.where("chunk_no = 0").selectExpr(
+        "file_id", "archive_verdict AS verdict", "array_size(csv_names) AS n_csv", "get(csv_names, 0) AS member_name",
+        "n_bytes", "digest",
     )
 
 
-def _first_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    members, n_bytes = [], 0
-    for batch in batches:
-        for file_id, packed in zip(batch["file_id"], batch["file_bytes"]):
-            member = _first_member(packed.as_py() or b"")
-            members.append({"file_id": file_id.as_py(), **member})
-            n_bytes += len(member.get("csv_bytes", b""))
-            if n_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(members, _MEMBERS)
-                members, n_bytes = [], 0
-    if members:
-        yield pa.RecordBatch.from_pylist(members, _MEMBERS)
+def _map_files(files: DataFrame, rows_of: Callable[[bytes, bool], Iterator[dict]], columns: dict) -> DataFrame:
+    schema = pa.schema(columns)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for batch in batches:
+            for file_id, content, is_archive in zip(*batch.columns):
+                for row in rows_of(content.as_py() or b"", is_archive.as_py()):
+                    rows.append({"file_id": file_id.as_py(), **row})
+                    n_bytes += len(row.get("first_line", b"")) + len(row.get("chunk", b"")) + 100
+                    if n_bytes >= CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return files.selectExpr("file_id", "file_bytes", f"{IS_ARCHIVE} AS is_archive").mapInArrow(
+        convert, from_arrow_schema(schema)
+    )
 
 
-def _first_member(packed: bytes) -> dict:
+def _opened(content: bytes, is_archive: bool) -> tuple[dict, BinaryIO]:
+    """What a file holds, and its CSV from the second line on. Damage shows while measuring, before any row is made."""
+    if not is_archive:
+        return _measured(partial(io.BytesIO, content))
     try:
-        with zipfile.ZipFile(io.BytesIO(packed)) as archive:
-            entries = [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
-            if not entries:
-                return {"n_csv": 0}
-            return {"n_csv": len(entries), "member_name": entries[0].filename, "csv_bytes": archive.read(entries[0])}
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = [member for member in archive.infolist() if member.filename.lower().endswith(".csv")]
+        facts, body = _measured(partial(archive.open, members[0])) if members else ({}, io.BytesIO())
     except _DAMAGE:
-        return {}
+        return {"archive_verdict": "unreadable"}, io.BytesIO()
+    verdict = {0: "no_csv", 1: "ok"}.get(len(members), "several_csv")
+    return {**facts, "archive_verdict": verdict, "csv_names": [member.filename for member in members]}, body
+
+
+def _measured(open_csv: Callable[[], BinaryIO]) -> tuple[dict, BinaryIO]:
+    digest, n_bytes = hashlib.sha256(), 0
+    for block in iter(partial(open_csv().read, CHUNK_BYTES), b""):
+        digest.update(block)
+        n_bytes += len(block)
+    body = open_csv()
+    return {"n_bytes": n_bytes, "digest": digest.hexdigest(), "first_line": body.readline(MAX_RECORD_BYTES)}, body
+
+
+def _separator(header: bytes) -> bytes:
+    """The separator of a usable file. Its accented headers can be spelt in only one of the two encodings."""
+    is_usual = all(name.encode(SEMICOLON_LATIN1.encoding) in header for name in SOURCE_HEADERS.values())
+    return (SEMICOLON_LATIN1 if is_usual else COMMA_UTF8).separator.encode()
+
+
+def _cut(body: BinaryIO, separator: bytes, chunk_bytes: int) -> Iterator[tuple[int | None, bytes]]:
+    """At least one chunk, each beside the number of records before it. Blank lines are no records."""
+    quoted_field = re.compile(rb'"(?<![^%b\n]")[^"]*(?:""[^"]*)*"?' % separator)
+    pending, n_before = body.read(chunk_bytes), 0
+    # Reading as much again as is pending keeps the search for the end of a very long record linear.
+    while block := body.read(max(chunk_bytes, len(pending) - chunk_bytes)):
+        if n_before is None:
+            yield None, pending
+            pending = b""
+        else:
+            *lines, unfinished = quoted_field.sub(lambda field: b"_" * len(field[0]), pending).split(b"\n")
+            end = len(pending) - len(unfinished)
+            if lines:
+                yield n_before, pending[:end]
+            n_before += len(lines) - lines.count(b"") - lines.count(b"\r")
+            pending, n_before = pending[end:], n_before if len(unfinished) <= MAX_RECORD_BYTES else None
+        pending += block
+    yield n_before, pending

@@ -10,34 +10,53 @@ from shoreledger.functions.parsing import unless_missing
 from shoreledger.functions.sql import literal, literals
 from shoreledger.operators.columns import with_column_once
 from shoreledger.operators.groups import with_group_figures
-from shoreledger.sources.archives import IS_ARCHIVE, unpack_archives
-from shoreledger.sources.schemas import RAW_COLUMNS, SOURCE_HEADERS
+from shoreledger.operators.joins import lookup_join
+from shoreledger.operators.ordering import with_position
+from shoreledger.sources.archives import csv_chunks, csv_contents
+from shoreledger.sources.schemas import EXPORT_FILES, RAW_COLUMNS, SOURCE_HEADERS, TableSpec
 from shoreledger.sources.source_csv import COMMA_UTF8, SEMICOLON_LATIN1, Dialect
+from shoreledger.sources.store import Store
 from shoreledger.sources.workspace import staged
 
 # The columns that give the order of delivered records.
 DELIVERY_ORDER = ("file_id", "record_no")
 
-_IDS_PER_MILLISECOND = 1_000_000
+# The reason under which a CSV is set aside because another precedes it in its archive.
+SKIPPED_CSV = "skipped_csv"
+
+# Every file that a store has ever seen in a folder of deliveries, with the id that it was given.
+DELIVERED_FILES = TableSpec(
+    "delivered_files",
+    dict(file_id="bigint", file_name="string", n_bytes="bigint", received_at="timestamp"),
+    key=("received_at", "file_name", "n_bytes"),
+)
 
 _REQUIRED = f"array({literals(SOURCE_HEADERS.values())})"
-_FIRST_LINE = literal(r"^(?:[^\r\n]++|\r(?!\n))*+")
-_THROUGH_FIRST_LINE = literal(r"^[^\n]*+\n?")
+_LINE_END = literal(r"\r?\n\z")
 _BYTE_ORDER_MARK = literal(r"^\x{FEFF}")
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder as a table of deliveries.
+def read_delivery_folder(spark: SparkSession, path: str, store: Store | None = None) -> DataFrame:
+    """The files under a folder as a table of deliveries, numbered by modification time and then by path.
 
-    `file_id` is made of a file's modification time and its place among the files of that same millisecond. So ids
-    follow the order of arrival, and a file keeps its id when others are added or cleared away.
+    A `store` remembers the numbers. A file that it knows by path, size and time then keeps its id whichever others
+    come and go, and new files are numbered after all that it has seen.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    place = "row_number() OVER (PARTITION BY modificationTime ORDER BY path)"
-    ids = files.selectExpr("path", f"unix_millis(modificationTime) * {_IDS_PER_MILLISECOND} + {place} AS file_id")
-    return files.join(staged(ids), "path").selectExpr(
-        "file_id", "path AS file_name", "modificationTime AS received_at", "content AS file_bytes"
+    identity = list(DELIVERED_FILES.key)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = found.selectExpr(
+        "path AS file_name", "length AS n_bytes", "modificationTime AS received_at", "content AS file_bytes"
     )
+    if store is None:
+        ids = staged(with_position(files.select(identity), identity, "file_id"))
+    else:
+        ledger = store.table(DELIVERED_FILES)
+        known = ledger.read()
+        new = with_position(files.select(identity).join(known, identity, "left_anti"), identity, "place")
+        if not new.isEmpty():
+            ledger.append(new.withColumn("file_id", F.col("place") + known.count()))
+        ids = ledger.read()
+    return lookup_join(files, ids, identity, "inner").select(*EXPORT_FILES.columns)
 
 
 def unloaded_files(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -55,7 +74,7 @@ def check_dialects(files: DataFrame) -> DataFrame:
 
     The dialect is the one under which more of the required headers turn up, the usual one winning a tie.
     """
-    return _inspected(files).selectExpr(
+    return _inspected(csv_contents(files)).selectExpr(
         "file_id", "verdict", "dialect", "array_size(header) AS n_columns", "missing_headers"
     )
 
@@ -65,39 +84,46 @@ def resent_files(files: DataFrame) -> DataFrame:
 
     Loading takes their records for replicates, which inflates the counts behind the clean readings.
     """
-    contents = _csv_contents(files).where("length(csv_bytes) > 0")
-    digests = contents.selectExpr("file_id", "sha2(csv_bytes, 256) AS digest", "bigint(length(csv_bytes)) AS n_bytes")
+    digests = csv_contents(files).where("n_bytes > 0").select("file_id", "digest", "n_bytes")
     compared = with_group_figures(digests, ["digest"], first_file_id="min(file_id)", n_deliveries="count(*)")
     return compared.where("file_id > first_file_id").select("file_id", "first_file_id", "n_deliveries", "n_bytes")
 
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
-    """The records of all deliveries, together with what had to be set aside, from one pass over the files.
+    """The records of all deliveries, together with what had to be set aside, as `parse_chunks` gives them."""
+    return parse_chunks(csv_chunks(files))
+
+
+def parse_chunks(chunks: DataFrame) -> DataFrame:
+    """Parse `csv_chunks`, dealing them out first so that many tasks share a large file.
 
     A row with a null `reason` is a record with the raw text columns, found by header name and filled up with nulls if
-    it is short. Any other row is an unusable file or a record with too many fields, and `detail` holds the evidence.
+    it is short. Any other row is an unusable file, a further CSV of an archive, a record with too many fields or a
+    chunk in which no record ends, and `detail` holds the evidence.
     """
-    body = _by_dialect(
-        lambda dialect: delimited.records(
-            f"regexp_replace({_decoded('csv_bytes', dialect)}, {_THROUGH_FIRST_LINE}, '')", dialect.separator
-        )
-    )
-    headers = _inspected(files).selectExpr(
+    headers = _inspected(chunks.repartition("file_id", "chunk_no")).selectExpr(
         "*",
         "array_size(header) AS n_columns",
         f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS places",
     )
-    # An unusable file gives one row without a record, and a usable one that has only its header gives none.
-    lines = headers.selectExpr("*", f"posexplode_outer(IF(verdict = 'ok', {body}, NULL)) AS (place, record)")
-    records = lines.where("record IS NOT NULL OR verdict <> 'ok'")
-    fields = with_column_once(records, "fields", _by_dialect(lambda d: delimited.fields("record", d.separator)))
+    records = _by_dialect(lambda dialect: delimited.records(dialect.decoded("chunk"), dialect.separator))
+    own = f"""CASE WHEN verdict <> 'ok' AND chunk_no > 0 THEN array()
+        WHEN verdict <> 'ok' THEN array({_entry("IF(n_bytes IS NULL, archive_verdict, verdict)", "missing_text")})
+        WHEN n_records_before IS NULL THEN array({_entry("'endless_record'", "concat('chunk ', chunk_no)")})
+        ELSE transform({records}, record -> {_entry("string(NULL)", "record")}) END"""
+    skipped = "filter(nvl(csv_names, array()), (name, at) -> at > 0 AND chunk_no = 0)"
+    entries = f"concat({own}, transform({skipped}, name -> {_entry(literal(SKIPPED_CSV), 'name')}))"
+    # Before an inner explode Spark would test the array for emptiness, and cut each chunk three times to do so.
+    listed = headers.selectExpr("*", "array_join(missing_headers, ', ') AS missing_text").selectExpr(
+        "*", f"posexplode_outer({entries}) AS (place, entry)"
+    )
+    cut = _by_dialect(lambda dialect: delimited.fields("entry.text", dialect.separator))
+    fields = with_column_once(listed.where("place IS NOT NULL"), "fields", f"IF(entry.fault IS NULL, {cut}, NULL)")
     picked = fields.selectExpr(
         "file_id",
-        "bigint(place + 1) AS record_no",
-        """CASE WHEN verdict <> 'ok' THEN coalesce(archive_fault, verdict)
-                WHEN size(fields) > n_columns THEN 'too_many_fields' END AS reason""",
-        """CASE WHEN verdict <> 'ok' THEN array_join(missing_headers, ', ')
-                WHEN size(fields) > n_columns THEN record END AS detail""",
+        "IF(entry.fault IS NULL, n_records_before + place + 1, NULL) AS record_no",
+        "IF(array_size(fields) > n_columns, 'too_many_fields', entry.fault) AS reason",
+        "IF(array_size(fields) <= n_columns, NULL, entry.text) AS detail",
         f"""IF(array_size(fields) <= n_columns,
                transform(places, _at -> {delimited.unquoted("get(fields, _at)")}), NULL) AS texts""",
     )
@@ -113,22 +139,18 @@ def usable_records(parsed: DataFrame) -> DataFrame:
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
-    """The unusable files and records among the rows of `parse_deliveries`."""
+    """The unusable and skipped files and records among the rows of `parse_deliveries`."""
     return parsed.where("reason IS NOT NULL").select(*DELIVERY_ORDER, "reason", "detail")
 
 
-def _csv_contents(files: DataFrame) -> DataFrame:
-    plain = files.where(f"NOT {IS_ARCHIVE}").selectExpr("file_id", "file_bytes AS csv_bytes")
-    unpacked = unpack_archives(files).selectExpr(
-        "file_id", "csv_bytes", "IF(csv_bytes IS NULL, verdict, NULL) AS archive_fault"
-    )
-    return plain.unionByName(unpacked, allowMissingColumns=True)
+def _entry(fault: str, text: str) -> str:
+    return f"named_struct('fault', {fault}, 'text', {text})"
 
 
-def _inspected(files: DataFrame) -> DataFrame:
-    """Each delivery's `csv_bytes` with its `dialect`, `header`, `missing_headers` and `verdict`."""
-    first_line = f"regexp_extract({_decoded('csv_bytes', SEMICOLON_LATIN1)}, {_FIRST_LINE}, 0)"
-    lines = with_column_once(_csv_contents(files), "line", f"IF(length(csv_bytes) > 0, {first_line}, NULL)")
+def _inspected(contents: DataFrame) -> DataFrame:
+    """Add to rows of `csv_contents` their `dialect`, `header`, `missing_headers` and `verdict`."""
+    first_line = f"regexp_replace({SEMICOLON_LATIN1.decoded('first_line')}, {_LINE_END}, '')"
+    lines = with_column_once(contents, "line", f"IF(n_bytes > 0, {first_line}, NULL)")
     # Latin-1 maps bytes to characters one to one, so encoding the line gives its bytes back.
     valid_utf8 = f"try_validate_utf8(string(encode(line, '{SEMICOLON_LATIN1.encoding}')))"
     as_utf8 = f"regexp_replace({valid_utf8}, {_BYTE_ORDER_MARK}, '')"
@@ -136,9 +158,7 @@ def _inspected(files: DataFrame) -> DataFrame:
         "*", f"{_header('line', SEMICOLON_LATIN1)} AS usual", f"{_header(as_utf8, COMMA_UTF8)} AS other"
     )
     chosen = readings.selectExpr(
-        "file_id",
-        "csv_bytes",
-        "archive_fault",
+        *contents.columns,
         f"""inline(array(CASE
             WHEN array_size(array_intersect({_REQUIRED}, other)) > array_size(array_intersect({_REQUIRED}, usual))
                 THEN named_struct('dialect', '{COMMA_UTF8.name}', 'header', other)
@@ -157,12 +177,5 @@ def _header(line: str, dialect: Dialect) -> str:
     return f"transform({delimited.fields(line, dialect.separator)}, _field -> {delimited.unquoted('_field')})"
 
 
-def _decoded(content: str, dialect: Dialect) -> str:
-    """Bytes as text. Invalid UTF-8 below a valid header becomes U+FFFD instead of failing the job."""
-    if dialect.encoding == "UTF-8":
-        return f"make_valid_utf8(string({content}))"
-    return f"decode({content}, '{dialect.encoding}')"
-
-
 def _by_dialect(expression: Callable[[Dialect], str]) -> str:
     return f"IF(dialect = '{COMMA_UTF8.name}', {expression(COMMA_UTF8)}, {expression(SEMICOLON_LATIN1)})"

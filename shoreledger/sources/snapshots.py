@@ -14,7 +14,8 @@ DOCUMENT_SCHEMA = """
     facility_name string,
     retrieved_at timestamp,
     sections map<string, struct<rows: array<map<string, string>>, note: string>>,
-    summary_lines array<string>
+    summary_lines array<string>,
+    source_label string
 """
 
 # Nulls are written out and instants keep their microseconds, so that a document reads back as it was.

@@ -48,6 +48,7 @@ def export_quarantine(tables: str) -> list[dict]:
         if verdict != "ok":
             reason = _unpacked(file)[0] if _is_archive(file) and _content(file) is None else verdict
             rows.append(dict(file_id=file["file_id"], record_no=None, reason=reason))
+        rows += [dict(file_id=file["file_id"], record_no=None, reason="skipped_csv") for _ in _skipped(file)]
         rows += [
             dict(file_id=file["file_id"], record_no=number, reason="too_many_fields")
             for number, fields in enumerate(records, start=1)
@@ -69,6 +70,22 @@ def readings_clean_from_exports(tables: str) -> list[dict]:
     return _run_on(export_rows_load(tables), "readings_clean_national", tables)
 
 
+def cleaning_run_notices(tables: str) -> list[dict]:
+    records = export_rows_load(tables)
+    notices = {
+        ("skipped_csv", file["file_id"], name, None) for file in load(tables, EXPORT_FILES) for name in _skipped(file)
+    }
+    for (station,), own in grouped(records, "station").items():
+        if station is not None and all(record["place_name"] is None for record in own):
+            notices.add(("nameless_station", None, station, len(own)))
+    for (body,), own in grouped(records, "water_body").items():
+        if "saltrava" in (body or "").lower() or "mirqu" in (body or "").lower():
+            notices.add(("watched_site", None, body, len(own)))
+    if not any("saltrava" in (record["water_body"] or "").lower() for record in records):
+        notices.add(("watched_site_absent", None, "saltrava", 0))
+    return [dict(zip(("notice", "file_id", "subject", "n_records"), notice)) for notice in notices]
+
+
 def readings_incremental_refresh(tables: str) -> list[dict]:
     before = grouped(run_sql(statement("readings_clean_national"), tables), *SAMPLE)
     rows = []
@@ -106,6 +123,14 @@ def _unpacked(file: dict) -> tuple:
         return "unreadable", None, None, None
 
 
+def _skipped(file: dict) -> list[str]:
+    if not _is_archive(file) or _unpacked(file)[0] != "several_csv":
+        return []
+    return [
+        name for name in zipfile.ZipFile(io.BytesIO(file["file_bytes"])).namelist() if name[-4:].lower() == ".csv"
+    ][1:]
+
+
 def _content(file: dict) -> bytes | None:
     return _unpacked(file)[3] if _is_archive(file) else file["file_bytes"]
 

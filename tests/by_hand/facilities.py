@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from datetime import datetime
 from functools import cache
 from itertools import pairwise
 from operator import itemgetter
@@ -126,6 +127,33 @@ def monitoring_subcomponents(tables: str) -> list[dict]:
     ]
 
 
+def monitoring_report_lapses(tables: str) -> list[dict]:
+    per_year = {"Mensual": 12, "Trimestral": 4, "Semestral": 2, "Anual": 1}
+    reports = [
+        dict(
+            url=url,
+            permit=cells.get("RCA Asociada", ""),
+            frequency=cells["Frecuencia"],
+            text=cells.get("Fecha Informe"),
+        )
+        for url, page in _latest(tables).items()
+        for cells in page["seguimientos"]
+        if cells.get("Frecuencia") in per_year
+    ]
+    rows = []
+    for (url, permit, frequency), own in grouped(reports, "url", "permit", "frequency").items():
+        days = [day for report in own if (day := _day(report["text"]))]
+        *filed, now = ((12 * day.year + day.month - 1) * per_year[frequency] // 12
+                       for day in [*days, _latest(tables)[url]["fetched_at"]])
+        due = "".join("+" if period in filed else "-" for period in range(min(filed, default=now), now))
+        lapses = dict(n_due=len(due), n_missed=due.count("-"), longest_lapse=max(map(len, due.split("+"))))
+        rows.append(
+            dict(url=url, permit=permit, frequency=frequency, n_reports=len(own), n_undated=len(own) - len(days),
+                 last_report=max(days, default=None), **lapses if days else dict.fromkeys(lapses))
+        )
+    return rows
+
+
 def section_header_drift(tables: str) -> list[dict]:
     seen = [
         page | dict(section_id=name, layout="|".join(headers))
@@ -299,6 +327,13 @@ def _events(page: dict) -> list[dict]:
     ]
 
 
+def _day(text: str | None):
+    try:
+        return datetime.strptime(text or "", "%d-%m-%Y").date()
+    except ValueError:
+        return None
+
+
 def _components(cells: dict) -> set[str]:
     return set(map(str.strip, cells.get("SubComponente Ambiental", "").split(";"))) - {""}
 

@@ -21,7 +21,7 @@ LABELS = ["Procedimientos Sancionatorios", "Fiscalizaciones", "Medidas Provision
 
 
 def write_all(folder: Path, seed: int = 1) -> str:
-    """Write all ten tables, their rows shuffled over several files so that partial results have to be merged."""
+    """Write all the tables, their rows shuffled over several files so that partial results have to be merged."""
     builders = [
         (schemas.RAW_READINGS, raw_readings),
         (schemas.EXPORT_FILES, export_files),
@@ -33,6 +33,7 @@ def write_all(folder: Path, seed: int = 1) -> str:
         (schemas.COMMUNITY_REPORTS, community_reports),
         (schemas.REPORT_SUBMISSIONS, report_submissions),
         (schemas.SYNC_RUNS, sync_runs),
+        (schemas.QUALITY_LIMITS, quality_limits),
     ]
     for spec, build in builders:
         dice = Dice(f"{seed} {spec.name}")
@@ -184,6 +185,18 @@ def published_readings(dice: Dice) -> list[dict]:
     return rows
 
 
+def quality_limits(dice: Dice) -> list[dict]:
+    days = [date(2020, 2, 1), date(2020, 2, 2), date(2020, 2, 29), date(2022, 1, 1), date(2030, 1, 1)]
+    return [
+        dict(limit_id=number, water_body=dice.mostly([None], ["BRUMALDE", "veldora", "VELDORA"], 0.5),
+             matrix=dice.mostly(["SEDIMENTO"], ["AGUA"]), analyte=dice.mostly(["Cobre", "Plomo", "Zinc"], ["COBRE"]),
+             unit=dice.mostly(["mg/kg"], ["CONFLICT", "", "µg/L"], 0.4),
+             limit_value=dice.mostly([1.0, 2.0, 2.5], [0.0, -1.0, math.nan, math.inf], 0.3),
+             valid_from=dice.mostly(days, [], 0.3), valid_to=dice.mostly(days, [], 0.3))
+        for number in range(120)
+    ]
+
+
 def page(body: str) -> str:
     decoy = '<!-- <div id="titular"><table id="tResultado"> --><script>let s = "<h1>no</h1>";</script>'
     return f"<!DOCTYPE html><html><head>{decoy}</head><body><header>Inicio</header>{body}</body></html>"
@@ -241,6 +254,11 @@ CELL_TEXTS = {
     "Expediente": ["E-1", ""],
     "Estado": ["Abierto", "Cerrado", ""],
     "Fecha Inicio": ["1-2-2020"],
+    "Fecha Informe": [
+        "31-12-2024", "1-1-2025", "30-06-2025", "31-03-2026", "1-4-2026", "1-6-2026", "1-1-2027", "2026-01-05"
+    ],
+    "RCA Asociada": ["RCA 1", "RCA 1", "RCA 1", ""],
+    "Frecuencia": ["Mensual", "Trimestral", "Trimestral", "Semestral", "Anual", "anual"],
     "SubComponente Ambiental": [
         "Agua<br>Ñu<BR />aire", "aire<br/>Agua<br>Agua<br>", "<br>", "Flora &amp; fauna", "Agua",
     ],
@@ -254,7 +272,7 @@ SECTION_HEADERS = {
     "fiscalizaciones": ["Expediente", "Estado"],
     "medidas-provisionales": ["Rol", "Expediente", "Estado"],
     "requerimiento-ingreso": ["Rol", "Estado"],
-    "seguimientos": ["SubComponente Ambiental"],
+    "seguimientos": ["SubComponente Ambiental", "Frecuencia", "Fecha Informe", "RCA Asociada"],
 }
 
 

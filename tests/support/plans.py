@@ -19,3 +19,13 @@ def count_shuffles(frame: DataFrame) -> int:
 def largest_partition_share(frame: DataFrame) -> float:
     sizes = [row["count"] for row in frame.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """How many rows the file scans hand on while the frame is computed. Adaptive execution must be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value() for scan in scans if scan.nodeName().startswith("Scan parquet")
+    )

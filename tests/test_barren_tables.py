@@ -22,6 +22,7 @@ REQUIRED = [
     (schemas.COMMUNITY_REPORTS, dict(report_id="1")),
     (schemas.REPORT_SUBMISSIONS, dict(received_at=NOON, http_method="POST")),
     (schemas.SYNC_RUNS, {}),
+    (schemas.QUALITY_LIMITS, {}),
 ]
 
 

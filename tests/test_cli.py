@@ -35,9 +35,9 @@ def deliver(tmp_path):
     folder.mkdir()
     arrivals = count(1)
 
-    def add(name: str, value_text: str):
+    def add(name: str, value_text: str, arrival: int | None = None):
         content = csv_bytes([dict(water_body="LAGO", date_text="1-2-2020", value_text=value_text)])
-        arrival = next(arrivals)
+        arrival = arrival or next(arrivals)
         (folder / name).write_bytes(zipped(("a.csv", content)) if name.endswith(".zip") else content)
         os.utime(folder / name, (arrival, arrival))
         return folder
@@ -67,6 +67,30 @@ def test_refreshing_counts_each_file_once_while_files_come_and_go(run, deliver,
     assert read_clean_dataset(store).select("measured", "n_source_rows").collect() == [(4.0, 3)]
 
 
+def test_files_with_one_modification_time_are_each_loaded_once(run, deliver, store):
+    folder = deliver("b.csv", "1,0", arrival=7)
+    run("refresh", deliveries=folder, store=store.root)
+    run("refresh", deliveries=deliver("a.csv", "2,0", arrival=7), store=store.root)
+    (folder / "a.csv").unlink()
+    run("refresh", deliveries=deliver("c.csv", "9,0", arrival=7), store=store.root)
+    assert read_clean_dataset(store).select("measured", "n_source_rows").collect() == [(4.0, 3)]
+
+
+def test_a_weekly_sync_that_cannot_read_its_pages_is_logged(spark, run, store, awkward_tables, tmp_path):
+    listings, pages = (table_path(awkward_tables, spec) for spec in (schemas.LISTING_PAGES, schemas.FACILITY_PAGES))
+    spark.read.parquet(pages).drop("html").write.parquet(str(tmp_path / "cut"))
+    for name, complaint in [("cut", "lacks the columns html"), ("absent", "does not exist")]:
+        with pytest.raises(Exception, match=complaint):
+            run(
+                "sync-facilities",
+                listing_pages=listings,
+                facility_pages=tmp_path / name,
+                output=tmp_path,
+                store=store.root,
+            )
+    assert [entry.run_status for entry in store.table(schemas.SYNC_RUNS).read().collect()] == ["failed", "failed"]
+
+
 def test_the_store_keeps_its_keys_through_a_week_of_commands(spark, run, store, awkward_tables, tmp_path):
     listings, pages, submissions = (
         table_path(awkward_tables, spec)

@@ -12,7 +12,7 @@ from shoreledger.plans import listings
 from shoreledger.settings import FacilityScope
 from shoreledger.sources.schemas import FACILITIES, FACILITY_EVENTS, FACILITY_PAGES, LISTING_PAGES, SYNC_RUNS
 from shoreledger.sources.snapshots import read_snapshot, read_snapshot_header
-from shoreledger.sources.tables import read_table
+from shoreledger.sources.tables import table_path
 from tests.by_hand import facilities as by_hand
 from tests.by_hand.common import only
 from tests.support.compare import assert_same_rows, rows_of
@@ -27,8 +27,8 @@ def store(store, awkward_tables):
 
 
 @pytest.fixture
-def saved_pages(spark, awkward_tables):
-    return [read_table(spark, awkward_tables, spec) for spec in (LISTING_PAGES, FACILITY_PAGES)]
+def saved_pages(awkward_tables) -> list[str]:
+    return [table_path(awkward_tables, spec) for spec in (LISTING_PAGES, FACILITY_PAGES)]
 
 
 def appended_events(store, tables: str) -> list[dict]:
@@ -64,6 +64,17 @@ def test_a_sync_stores_whole_page_rows_and_logs_what_it_wrote(spark, store, save
     header = read_snapshot_header(spark, only_snapshot(tmp_path / "runs"))
     assert header["scope"]["communes"] == list(FacilityScope.communes)
     assert header["generated_at"]
+    assert {
+        row.source_label for row in read_snapshot(spark, only_snapshot(tmp_path / "runs")).collect()
+    } == {"registro"}
+
+
+def test_a_sync_without_targets_writes_only_its_snapshot_and_its_log(spark, store, saved_pages, tmp_path):
+    sync_facilities(*saved_pages, str(tmp_path / "runs"), store, FacilityScope(targets=(), excludes="ports"))
+    replay_snapshot(only_snapshot(tmp_path / "runs"), store)
+    assert [store.table(spec).version() for spec in (FACILITIES, FACILITY_EVENTS)] == [1, 1]
+    assert store.table(SYNC_RUNS).read().select("run_status", "rows_written").collect() == [("success", 0)]
+    assert read_snapshot_header(spark, only_snapshot(tmp_path / "runs"))["scope"]["excludes"] == "ports"
 
 
 @pytest.mark.parametrize("failing_table", [FACILITIES.name, FACILITY_EVENTS.name])
@@ -89,15 +100,19 @@ def test_an_unfinished_snapshot_is_refused(spark, tmp_path):
 
 
 def test_a_second_national_upsert_changes_no_row(store, saved_pages):
-    listed = listings.latest_listings(listings.listing_rows(saved_pages[0]))
+    listed = listings.latest_listings(listings.listing_rows(store.spark.read.parquet(saved_pages[0])))
     first, second = (upsert_facilities(listed, store).drop("outcome") for _ in range(2))
     assert_same_rows(second, first)
+    assert store.spark.read.parquet(
+        *set(store.table(FACILITIES).read().inputFiles()) - set(first.inputFiles())
+    ).isEmpty()
 
 
 def test_new_events_are_appended_only_once(store, saved_pages, awkward_tables):
-    n_new = event_upkeep.append_new_events(saved_pages[1], store).count()
+    pages = store.spark.read.parquet(saved_pages[1])
+    n_new = event_upkeep.append_new_events(pages, store).count()
     version = store.table(FACILITY_EVENTS).version()
-    assert event_upkeep.append_new_events(saved_pages[1], store).isEmpty()
+    assert event_upkeep.append_new_events(pages, store).isEmpty()
     assert store.table(FACILITY_EVENTS).version() == version
     assert len(appended_events(store, awkward_tables)) == n_new > 0
 

@@ -5,13 +5,16 @@ import re
 
 import pytest
 
+from shoreledger.jobs.cleaning import clean_readings
+from shoreledger.operators.joins import HOT_ROWS, narrowed
 from shoreledger.plans import readings, replicates, stations, submissions
 from shoreledger.queries.catalog import all_queries
 from shoreledger.queries.inputs import typed_readings
 from shoreledger.sources.deliveries import read_delivery_folder, unloaded_files
-from shoreledger.sources.schemas import RAW_READINGS, REPORT_SUBMISSIONS
+from shoreledger.sources.schemas import COMMUNITY_REPORTS, RAW_COLUMNS, RAW_READINGS, REPORT_SUBMISSIONS
 from shoreledger.sources.tables import read_table
-from tests.support.plans import count_shuffles, physical_plan
+from shoreledger.streaming import reports
+from tests.support.plans import count_shuffles, physical_plan, scanned_rows
 
 QUERIES = all_queries()
 
@@ -46,6 +49,51 @@ def test_lab_results_are_shuffled_once_to_be_collapsed_and_joined(spark, awkward
     assert count_shuffles(samples) == 2
 
 
+def test_cleaning_scans_its_input_four_times_even_with_a_hot_station(spark, tmp_path):
+    n_scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        n_scans.add(1)
+        yield from batches
+
+    rows = spark.range(HOT_ROWS + 1, numPartitions=1).selectExpr(
+        "id AS row_no", *(f"concat(id % 2 * {int(name == 'unit')} + 1, '-2-2020') AS {name}" for name in RAW_COLUMNS)
+    )
+    result = clean_readings(rows.mapInArrow(counted, rows.schema), str(tmp_path / "run"))
+    assert (n_scans.value, result.counters["conflict_rows"]) == (4, HOT_ROWS + 1)
+
+
+def test_unit_conflicts_need_no_sorted_aggregate_and_one_join(spark, awkward_tables):
+    samples = replicates.mixed_unit_samples(typed_readings(spark, awkward_tables))
+    assert "Sort" not in physical_plan(samples)
+    assert physical_plan(
+        replicates.results_of(read_table(spark, awkward_tables, RAW_READINGS), samples)
+    ).count("Join") == 1
+
+
+def test_looking_up_a_few_reports_skips_nearly_all_that_are_stored(spark, store, configure):
+    columns = (f"NULL AS {name}" for name in submissions.REPORT_FIELDS)
+    store.table(COMMUNITY_REPORTS).create(spark.range(200_000).selectExpr("md5(string(id)) AS report_id", *columns))
+    wanted = spark.range(12).selectExpr("md5(string(id)) AS report_id")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = narrowed(store.table(COMMUNITY_REPORTS).read(), wanted, "report_id")
+    assert found.count() == 12 and 0 < scanned_rows(found) <= 12_000
+
+
+def test_a_burst_reads_only_the_episodes_of_its_own_time(spark, store, configure):
+    day = "id * 86400000000"
+    episodes = spark.range(50_000).selectExpr(
+        "1 AS cell_y", "1 AS cell_x", "1 AS n_reports", "0 AS n_told", f"{day} AS began_micros",
+        f"{day} AS ended_micros",
+        f"timestamp_micros({day}) AS began_at", f"timestamp_micros({day}) AS ended_at",
+    )
+    table = store.table(reports.REPORT_EPISODES)
+    table.patch(episodes)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.read(reports._within_reach(episodes.where("began_micros / 86400000000 IN (500, 49500)")))
+    assert found.count() == 2 and 0 < scanned_rows(found) <= 4_000
+
+
 def test_only_the_needed_columns_are_read(spark, awkward_tables):
     plan = physical_plan(QUERIES["station_canonical_names"](spark, awkward_tables), "formatted")
     assert "ReadSchema: struct<row_no:bigint,station:string,place_name:string>" in plan

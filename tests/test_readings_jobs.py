@@ -9,13 +9,15 @@ import pytest
 from shoreledger.jobs import refresh
 from shoreledger.jobs.cleaning import Export, clean_export, load_deliveries
 from shoreledger.jobs.readings_sync import publish_cleaned, sync_readings, write_request_bodies
-from shoreledger.jobs.run_log import logged_run
+from shoreledger.jobs.run_log import logged_run, read_run_log
 from shoreledger.jobs.store_setup import create_tables
 from shoreledger.plans.readings import SAMPLE_KEY
 from shoreledger.queries.exports import export_archive_unpack
 from shoreledger.queries.publishing import publish_rows
 from shoreledger.queries.statements import statement
+from shoreledger.queries.syncs import sync_silent_breaks
 from shoreledger.settings import PublishScope
+from shoreledger.sources.deliveries import parse_chunks, usable_records
 from shoreledger.sources.schemas import (
     EXPORT_FILES,
     PUBLISHED_READINGS,
@@ -94,7 +96,7 @@ def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, configure, tmp_
 
 def test_unpacked_archives_load_as_the_archives_do(spark, awkward_tables, tmp_path):
     archives = {row.file_id for row in export_archive_unpack(spark, awkward_tables, str(tmp_path)).collect()}
-    records = load_deliveries(spark.read.parquet(str(tmp_path / "unpacked")), str(tmp_path))
+    records = usable_records(parse_chunks(spark.read.parquet(str(tmp_path / "unpacked"))))
     assert_same_rows(records, [row for row in export_rows_load(awkward_tables) if row["file_id"] in archives])
 
 
@@ -135,6 +137,30 @@ def test_a_stopped_sync_keeps_its_files_and_can_be_run_again_and_again(store, ex
     ]
 
 
+def test_a_sync_writes_only_the_rows_that_it_changes(spark, store, export, awkward_tables, tmp_path):
+    create_tables(store, [PUBLISHED_READINGS], awkward_tables)
+    data = Path(store.root) / PUBLISHED_READINGS.name / "data"
+
+    def bodies_written() -> set[str]:
+        before = set(data.iterdir())
+        sync_readings(export, str(tmp_path / "runs"), store)
+        return {row.water_body for row in spark.read.parquet(*map(str, set(data.iterdir()) - before)).collect()}
+
+    assert bodies_written() == {"BRUMALDE", "Mirquén", "veldora"}
+    assert bodies_written() == set()
+    assert store.table(PUBLISHED_READINGS).unused_folders() == []
+
+
+def test_a_run_of_billions_of_rows_is_logged_and_judged_exactly(spark, store):
+    counts = [20_000_000_000] * 5 + [5_000_000_000]
+    for n_rows in counts:
+        with logged_run(store, "readings:test") as run:
+            run.rows_written = n_rows
+    assert [entry.rows_written for entry in read_run_log(spark, store.root).sort("run_id").collect()] == counts
+    assert {entry["rows_written"] for entry in run_log(store)} == {None}
+    assert sync_silent_breaks(spark, store.root).select("run_id", "symptom").collect() == [(6, "shrunk")]
+
+
 def test_an_unfinished_cleaning_is_not_published(store, tmp_path):
     (tmp_path / "clean").mkdir()
     with pytest.raises(FileNotFoundError):
