@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoreledger.llm.documents import text_or_empty
-from shoreledger.llm.pieces import BYTE_SPELLING, PieceEncoder, has_literal_added_tokens
+from shoreledger.llm.pieces import BYTE_SPELLING, MAX_CACHED_LENGTH, PieceEncoder, has_literal_added_tokens
 from shoreledger.llm.tasks import once_per_worker, portions, strings
 
 # From a pair of ids to the rank of their merge and the id that it makes.
@@ -136,7 +136,7 @@ class BytePairCodec:
             elif part:
                 normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
                 for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                    ids += self._cached_word(word)
+                    ids += self._cached_word(word) if len(word) <= MAX_CACHED_LENGTH else self._encode_word(word)
         return ids
 
     def _encode_word(self, word: str) -> list[int]:

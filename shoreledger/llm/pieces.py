@@ -17,8 +17,9 @@ import pyarrow as pa
 
 from shoreledger.llm.tasks import binary_array, byte_strings, flat_bytes
 
-# A worker forgets its pieces when it has this many, which take about 130 MB.
+# A worker forgets its pieces when it has this many, which take about 130 MB. Long ones seldom recur and are not kept.
 MAX_CACHED_PIECES = 1_000_000
+MAX_CACHED_LENGTH = 48
 
 # The steps, as a tokenizer file states them, for which cutting a text into pieces is known to change no id.
 _WORDWISE_STEPS = {
@@ -118,7 +119,9 @@ class PieceEncoder:
             ids = self._encode_word(spelt)
         else:
             ids = self._encode_text(text)
-        packed = self._known[piece] = _packed(ids)
+        packed = _packed(ids)
+        if len(piece) <= MAX_CACHED_LENGTH:
+            self._known[piece] = packed
         return packed
 
 
