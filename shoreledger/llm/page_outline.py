@@ -66,15 +66,16 @@ class Subtree(NamedTuple):
 class Outline(NamedTuple):
     """A page's text blocks and subtrees.
 
-    The core is the article that the page declares, or else the element with the most prose. `core_key` hashes its text,
-    and `is_chrome` marks the blocks that the markup itself sets apart from the article.
+    The core is the article if the page `declares_article`, and else the element with the most prose. `is_chrome` marks
+    the blocks that the markup itself sets apart from the article, and `content_key` hashes the text of all others.
     """
 
     blocks: list[str]
     is_chrome: list[bool]
     is_core: list[bool]
     subtrees: list[Subtree]
-    core_key: int
+    declares_article: bool
+    content_key: int
 
 
 @dataclass
@@ -96,25 +97,38 @@ class _Element:
 
 def outline(page: str) -> Outline:
     """Blocks have their character references decoded and their white space reduced to single spaces."""
-    blocks, elements = _Reader().read(page)
-    is_chrome = covered(len(blocks), [(each.first, each.end) for each in elements if each.is_chrome])
+    blocks, is_link, elements = _Reader().read(page)
+
+    def within(some: list[_Element]) -> list[bool]:
+        return covered(len(blocks), [(each.first, each.end) for each in some])
+
+    is_chrome = within([each for each in elements if each.is_chrome])
     kept_before = list(accumulate((not chrome for chrome in is_chrome), initial=0))
     visible = [each for each in elements if kept_before[each.end] > kept_before[each.first]]
-
-    articles, mains = [each for each in visible if each.is_article], [each for each in visible if each.is_main]
-    declared = [each for each in articles if each.has_headline] or mains or articles
-    cores = declared or sorted(visible, key=lambda each: each.prose)[-1:]
-    in_cores = covered(len(blocks), [(each.first, each.end) for each in cores])
-    if declared:
-        headlines = [each for each in visible if each.name == "h1" and each.end <= min(c.first for c in declared[:1])]
-        lead = [] if any(each.has_headline for each in declared) else headlines[-1:]
-        is_inside = covered(len(blocks), [(each.first, each.end) for each in declared + lead])
-        is_chrome = [chrome or not inside for chrome, inside in zip(is_chrome, is_inside)]
-
-    is_core = [inside and not chrome for inside, chrome in zip(in_cores, is_chrome)]
+    declared = _declared_article(visible)
+    is_inside = within(declared or sorted(visible, key=lambda each: each.prose)[-1:])
+    # Outside an article that is only guessed, nothing but bare links is taken for chrome.
+    is_chrome = [
+        chrome or (not inside and (link or bool(declared)))
+        for chrome, inside, link in zip(is_chrome, is_inside, is_link)
+    ]
+
+    is_core = [inside and not chrome for inside, chrome in zip(is_inside, is_chrome)]
     core_before = list(accumulate(is_core, initial=0))
     subtrees = [Subtree(e.key, e.first, e.end, core_before[e.end] > core_before[e.first]) for e in elements]
-    return Outline(blocks, is_chrome, is_core, subtrees, _hashed([b for b, core in zip(blocks, is_core) if core]))
+    content = [block for block, chrome in zip(blocks, is_chrome) if not chrome]
+    return Outline(blocks, is_chrome, is_core, subtrees, bool(declared), _hashed(content))
+
+
+def _declared_article(visible: list[_Element]) -> list[_Element]:
+    """The elements that a page calls its article, with the headline before them if they have none of their own."""
+    articles = [each for each in visible if each.is_article]
+    declared = [each for each in articles if each.has_headline] or [
+        each for each in visible if each.is_main
+    ] or articles
+    if not declared or any(each.has_headline for each in declared):
+        return declared
+    return declared + [each for each in visible if each.name == "h1" and each.end <= declared[0].first][-1:]
 
 
 def covered(n_blocks: int, ranges: list[tuple[int, int]]) -> list[bool]:
@@ -135,11 +149,12 @@ class _Reader:
         self._run: list[str] = []
         self._n_linked = 0
         self._blocks: list[str] = []
+        self._is_link: list[bool] = []
         self._n_chars_before = [0]
         self._closed: list[_Element] = []
 
-    def read(self, page: str) -> tuple[list[str], list[_Element]]:
-        """The blocks, and the block elements that hold any, children before their parents."""
+    def read(self, page: str) -> tuple[list[str], list[bool], list[_Element]]:
+        """The blocks, whether each is nothing but links, and the block elements that hold any, children first."""
         place = 0
         while markup := _MARKUP.search(page, place):
             self._text(page[place : markup.start()])
@@ -157,12 +172,12 @@ class _Reader:
             n_chars = self._n_chars_before[element.end] - self._n_chars_before[element.first]
             is_most_of_page = element.has_headline and 2 * n_chars > self._n_chars_before[-1]
             element.is_chrome &= not (element.has_content or is_most_of_page)
-        return self._blocks, self._closed
+        return self._blocks, self._is_link, self._closed
 
     def _text(self, text: str) -> None:
         if text and not self._stack[-1].is_muted:
-            self._run.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
-            self._n_linked += len(text) if self._depths["a"] else 0
+            self._run.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            self._n_linked += sum(map(str.isalnum, self._run[-1])) if self._depths["a"] else 0
 
     def _start_tag(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
@@ -198,6 +213,7 @@ class _Reader:
             container = self._stack[self._stack[max(holder.block_depth - 1, 0)].block_depth]
             (holder if holder.name in ("div", "td") else container).prose += len(text) - self._n_linked
             self._blocks.append(text)
+            self._is_link.append(0 < self._n_linked == sum(map(str.isalnum, text)))
             self._n_chars_before.append(self._n_chars_before[-1] + len(text))
         self._run, self._n_linked = [], 0
 

@@ -32,7 +32,8 @@ _OUTLINE = pa.struct(
         "is_chrome": pa.list_(pa.bool_()),
         "is_core": pa.list_(pa.bool_()),
         "subtrees": pa.list_(_SUBTREE),
-        "core_key": pa.int64(),
+        "declares_article": pa.bool_(),
+        "content_key": pa.int64(),
     }
 )
 
@@ -42,14 +43,14 @@ class TemplateRules:
     """When a subtree belongs to the template of its host.
 
     It must occur on `min_pages` different pages and on `min_share` of them, which also bounds the size of a template.
-    Articles quote and repeat each other, so inside the article the stricter `core_` figures apply. With `trust_markup`
-    off, only recurrence deletes blocks.
+    Articles quote and repeat each other, so in the core of a page it must occur on `core_min_share` of them, and in a
+    declared article on `article_min_pages`. With `trust_markup` off, only recurrence deletes blocks.
     """
 
     min_pages: int = 3
     min_share: float = 0.01
-    core_min_pages: int = 5
     core_min_share: float = 0.8
+    article_min_pages: int = 5
     trust_markup: bool = True
 
 
@@ -96,12 +97,13 @@ def host_templates(outlines: DataFrame, rules: TemplateRules = TemplateRules())
 
     Keys are not negative. One that recurs enough to be deleted even inside an article is also listed as its complement.
     """
-    pages = outlines.where("host <> ''").select("host", "outline.core_key", F.col("outline.subtrees.key").alias("keys"))
-    sightings = pages.select("host", "core_key", F.explode("keys").alias("key"))
-    recurring = summarize(sightings, ["host", "key"], n="count(DISTINCT core_key)").where(F.col("n") >= rules.min_pages)
-    counted = skew_join(recurring, summarize(pages, ["host"], n_pages="count(DISTINCT core_key)"), ["host"])
+    pages, different_pages = outlines.where("host <> ''").select("host", "outline.*"), "count(DISTINCT content_key)"
+    sightings = pages.select("host", "content_key", "declares_article", F.explode("subtrees.key").alias("key"))
+    subtrees = summarize(sightings, ["host", "key"], n=different_pages, is_declared="bool_or(declares_article)")
     n, n_pages, key = F.col("n"), F.col("n_pages"), F.col("key")
-    is_everywhere = (n >= rules.core_min_pages) & (n >= rules.core_min_share * n_pages)
+    hosts = summarize(pages, ["host"], n_pages=different_pages)
+    counted = skew_join(subtrees.where(n >= rules.min_pages), hosts, ["host"])
+    is_everywhere = (n >= rules.core_min_share * n_pages) & ((n >= rules.article_min_pages) | ~F.col("is_declared"))
     entries = F.when(is_everywhere, F.array(key, F.bitwise_not(key))).otherwise(F.array(key))
     template = F.sort_array(F.flatten(F.collect_list(entries))).alias("template")
     return counted.where(n >= rules.min_share * n_pages).groupBy("host").agg(template)
@@ -115,9 +117,11 @@ def _main_text(page: dict, template: np.ndarray, rules: TemplateRules) -> tuple[
     is_listed = np.searchsorted(template, wanted, side="right") > np.searchsorted(template, wanted)
     ranges = [(each["first"], each["end"]) for each, listed in zip(subtrees, is_listed) if listed]
     recurs = np.array(covered(len(blocks), ranges), bool)
-    # If most of an article recurs, the host has many versions of that article, and none of it is template.
-    if 2 * lengths[recurs & is_core].sum() > lengths[is_core].sum():
+    is_chrome = np.array(page["is_chrome"], bool)
+    # If most of a declared article recurs, or all of a page, the host has many versions of it: no template.
+    is_version = page["declares_article"] and 2 * lengths[recurs & is_core].sum() > lengths[is_core].sum()
+    if is_version or (recurs | is_chrome).all():
         recurs &= ~is_core
-    set_apart = np.array(page["is_chrome"], bool) & ~recurs & rules.trust_markup
+    set_apart = is_chrome & ~recurs & rules.trust_markup
     text = " ".join(block for block, gone in zip(blocks, recurs | set_apart) if not gone)
     return text, int(lengths[recurs].sum()), int(lengths[set_apart].sum())

@@ -44,6 +44,10 @@ def unlabelled(*paragraphs: str, number: int = 0) -> str:
         ('<p hidden>no<p style="DISPLAY: none">no<p class="download shadow">yes<button>no</button><svg/>!', "yes!"),
         ("<p>a</p>b<a class=ad><div>no</div></a>c", "a|b|c"),
         (f"<P>&#{'9' * 5000};</DIV></P><a href='", "\N{REPLACEMENT CHARACTER}"),
+        (
+            "<div><a>Start</a> | <a>Shop</a></div><div><p>The story<p><a>Source</a></div><div>By <a>me</a>",
+            "The story|Source|By me",
+        ),
         ("plain text", "plain text"),
         ("", ""),
     ],
@@ -78,7 +82,15 @@ def test_what_recurs_on_a_host_goes_and_nothing_else(spark, without_broadcasts):
 def test_copies_and_versions_of_an_article_are_no_template(spark):
     story, long = prose(1, 50), [prose(n, 30) for n in range(4000)]
     pages = [("http://copies.example/", f"<article><p>{story}</p></article><div>Visitor {n}</div>") for n in range(9)]
-    pages += [(f"http://versions.example/{n}", unlabelled(story, f"Edit {n}")) for n in range(9)]
+    pages += [(f"http://versions.example/{n}", f"<main><p>{story}<p>Edit {n}</main>") for n in range(9)]
     pages += [("http://odd.example/", html) for html in (None, "", "<nav>x</nav>", "<p>".join(long))]
     expected = [story] * 9 + [f"{story} Edit {n}" for n in range(9)] + ["", "", "", " ".join(long)]
     assert main_texts(spark, pages) == expected
+
+
+def test_a_template_goes_even_if_it_is_longer_than_the_articles(spark):
+    pages = [
+        (f"http://a.example/{n}", f"<div><p>{prose(0, 200)}</p></div><div><p>Story {n}</p></div>") for n in range(6)
+    ]
+    pages += [(f"http://b.example/{n}", f"<p>{prose(0, 200)}</p><p>Story {n}</p>") for n in range(3)]
+    assert main_texts(spark, pages) == [f"Story {n}" for n in [*range(6), *range(3)]]
