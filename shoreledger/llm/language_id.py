@@ -31,14 +31,17 @@ MAX_GRAM_CHARS = 4
 
 # The model is fitted on at most this many distinct texts of each language.
 TEXTS_PER_LANGUAGE = 1000
-LANDMARKS_PER_LANGUAGE = 64
+LANDMARKS_PER_LANGUAGE = 192
+
+# Each of those texts is an example, and so are excerpts of these lengths from its middle, which teach short texts.
+EXCERPT_CHARS = (12, 60)
 
 # With many languages each gets fewer landmarks, so that there are no more than this in all.
 MAX_LANDMARKS = 2048
-RIDGE = 1e-3
+RIDGE = 0.1
 
-# A text whose best language has less than this share of the evidence is in no language that the model knows well.
-MIN_SCORE = 0.4
+# A text for which no language reaches this score is in none that the model knows.
+MIN_SCORE = 0.2
 
 _HASH_BITS = 22
 _CHARS_AT_ONCE = 1 << 18
@@ -69,7 +72,7 @@ def train(
     sample, languages = _sample(labelled, texts_per_language)
     if not languages:
         return LanguageModel([], np.empty(0, np.int32), np.empty((0, 0), np.float32))
-    chosen = sample.where(F.col("place") <= min(landmarks_per_language, MAX_LANDMARKS // len(languages))).toArrow()
+    chosen = sample.where(F.col("place") < min(landmarks_per_language, MAX_LANDMARKS // len(languages))).toArrow()
     landmarks = _gram_sets(chosen.sort_by([("lang", "ascending"), ("place", "ascending")])["grams"])
     grams = np.unique(np.concatenate(landmarks))
     rows_of_landmarks = [np.searchsorted(grams, landmark).astype(np.int32) for landmark in landmarks]
@@ -88,7 +91,7 @@ def train(
 
 
 def prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    """A struct of the `lang` of the column `text` and a `score`: that language's share of all positive outputs.
+    """A struct of the `lang` of the column `text` and its `score`: the highest output, held between 0 and 1.
 
     It is `und` with the score zero if the text is null or has no letter, or if the model knows no language.
     """
@@ -103,10 +106,8 @@ def prediction(spark: SparkSession, model: LanguageModel) -> Column:
             batch = enumerate(strings(texts.slice(start, _TEXTS_AT_ONCE)), start)
             if lettered := {row: gram_set(text) for row, text in batch if any(map(str.isalpha, text))}:
                 presence, used = index.presence(list(lettered.values()))
-                outputs = (presence @ weights[used]).astype(np.float64)
-                evidence = np.maximum(outputs, 0)
-                choices[list(lettered)] = outputs.argmax(axis=1)
-                scores[list(lettered)] = evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), 1e-12)
+                outputs = presence @ weights[used]
+                choices[list(lettered)], scores[list(lettered)] = outputs.argmax(axis=1), outputs.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([names.take(choices), pa.array(scores)], ["lang", "score"])
 
     return predict(text_or_empty())
@@ -145,7 +146,7 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> tuple[DataFrame, list[str]]:
-    """The sample as `lang`, `place` within that language and `grams`, and its languages in order."""
+    """The examples as `lang`, `place` within that language from zero and `grams`, and their languages in order."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select(F.col("lang").cast("string"), "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot"))
     # Nearly all texts are ruled out where they lie: only a few more than are needed travel to be ranked.
@@ -155,15 +156,18 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> tuple[DataFrame, li
     if len(languages) > MAX_LANDMARKS:
         raise ValueError(f"lang has more than {MAX_LANDMARKS} different values")
     drawn = lookup_join(usable, chances, ["lang"], "inner").where("lot < chance").distinct()
-    ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text")))
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text")))
+    chosen = ranked.where(F.col("rank") <= texts_per_language).repartition(_TRAINING_TASKS, "lot")
+    views = ["text", *(f"substr(text, greatest(length(text) - {n}, 0) DIV 2 + 1, {n})" for n in EXCERPT_CHARS)]
+    examples = chosen.selectExpr("lang", "rank", f"posexplode(array({', '.join(views)})) AS (view, text)")
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             grams = pa.array([gram_set(text) for text in strings(batch["text"])], pa.list_(pa.int32()))
             yield batch.drop_columns("text").append_column("grams", grams)
 
-    sample = ranked.where(F.col("place") <= texts_per_language).select("lang", "place", "text")
-    return staged(sample.mapInArrow(spell_out, "lang string, place int, grams array<int>")), languages
+    placed = examples.selectExpr("lang", f"(rank - 1) * {len(views)} + view AS place", "text")
+    return staged(placed.mapInArrow(spell_out, "lang string, place int, grams array<int>")), languages
 
 
 def _normal_equations(

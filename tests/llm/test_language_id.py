@@ -17,10 +17,12 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, "xx"), ("123", "yy"), ("unlabelled", None), *[LABELLED[0]] * 200]
-    return train(labelled(spark, LABELLED + odd), texts_per_language=30, landmarks_per_language=8)
+    return train(labelled(spark, LABELLED + odd), texts_per_language=30, landmarks_per_language=24)
 
 
-def test_with_all_texts_as_landmarks_it_is_exact_kernel_ridge_regression(spark):
+def test_with_all_texts_as_landmarks_it_is_exact_kernel_ridge_regression(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "EXCERPT_CHARS", ())
+
     def grams(text: str) -> set[str]:
         return {f" {text} "[at : at + n] for n in range(1, 5) for at in range(len(text) + 3 - n)}
 
@@ -36,7 +38,7 @@ def test_with_all_texts_as_landmarks_it_is_exact_kernel_ridge_regression(spark):
         identify_languages(documents(spark, enumerate(mixed)), train(labelled(spark, LABELLED[::10]), ridge=0.1))
     )
     assert [lang for _, lang, _ in found] == [list(SYLLABLES)[best] for best in outputs.argmax(axis=1)]
-    assert [score for *_, score in found] == pytest.approx(outputs.max(axis=1) / outputs.sum(axis=1), abs=0.005)
+    assert [score for *_, score in found] == pytest.approx(outputs.max(axis=1), abs=0.005)
 
 
 def test_unseen_texts_of_any_length_get_their_language(spark, model):
@@ -64,7 +66,7 @@ def test_a_text_in_an_unknown_script_goes(spark, model):
 
 
 def test_order_and_repetition_do_not_change_the_model(spark, model):
-    again = train(labelled(spark, LABELLED[::-1] * 2).repartition(5), texts_per_language=30, landmarks_per_language=8)
+    again = train(labelled(spark, LABELLED[::-1] * 2).repartition(5), texts_per_language=30, landmarks_per_language=24)
     assert np.array_equal(again.grams, model.grams) and np.allclose(again.weights, model.weights, atol=1e-5)
 
 
