@@ -2,13 +2,18 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given. No documents give no rows.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreledger.llm import bpe, decontamination, exact_dedup, language_id, simhash
 from shoreledger.llm.pieces import read_tokenizer
 from shoreledger.llm.queries import TOKENIZER_FILE, read_table, with_token_digests
+from shoreledger.session import build_session
 from shoreledger.sources.files import Folder
 from shoreledger.sources.workspace import scratch_folder, written
 
@@ -57,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables, options.output)
