@@ -22,6 +22,7 @@ from shoreledger.llm.tasks import strings
 from shoreledger.operators.components import with_component
 from shoreledger.operators.groups import summarize
 from shoreledger.operators.joins import lookup_join, skew_join
+from shoreledger.session import shuffle_partitions
 from shoreledger.sources.workspace import staged
 
 MAX_EDITS = 2
@@ -29,9 +30,10 @@ MAX_EDITS = 2
 # In a shorter line, that many edits change more than a tenth of it. Such lines match only their exact copies.
 MIN_FUZZY_CHARS = 20
 
-# The lines under one key are cut into slices of about this weight, at which a line counts with its bytes and overhead.
+# The lines under one key are cut into slices of at most this weight. A line weighs its bytes and an overhead.
 SLICE_BYTES = 4 << 20
 _LINE_OVERHEAD_BYTES = 2 << 10
+_MIN_SLICE_LINES = 64
 
 # An edit destroys at most two pairs of neighbouring characters and makes two new ones.
 _PAIRS_PER_EDIT = 4
@@ -52,9 +54,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: in
     firsts = summarize(lines, ["component"], first=f"min({place})", n_lines="count(*)").where("n_lines > 1")
     repeats = skew_join(lines, firsts, ["component"], "inner").where(f"{place} <> first")
     entry = "struct(line_no, first.document.doc_id AS kept_doc_id, first.line_no AS kept_line_no)"
-    losses = staged(summarize(repeats, ["document"], removed=f"sort_array(collect_set({entry}))"))
+    losses = summarize(repeats, ["document"], removed=f"sort_array(collect_set({entry}))")
 
-    marked = lookup_join(docs.select(document_key(), "text"), losses, ["document"]).selectExpr(
+    # Most documents lose some line, so the losses grow with the corpus and are not worth measuring for a broadcast.
+    marked = docs.select(document_key(), "text").join(losses, "document", "left").selectExpr(
         "document.doc_id", r"split(text, '\n') AS lines", "nvl(removed, array()) AS removed"
     )
     survivors = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), line_no -> lines[line_no])"
@@ -79,24 +82,29 @@ def line_classes(
 
     postings = lines.select("line_id", F.posexplode("keys").alias("key_no", "bucket")).dropna()
     postings = postings.select("bucket", "line_id", (F.col("key_no") <= max_edits).alias("is_segment"))
-    # Either half of a digest tells lines apart, and numbers keep the aggregate a hash aggregate.
-    halves = (f"xxhash64(substring(line_id, {start}, 8))" for start in (1, 9))
-    differ = " OR ".join(f"min({half}) <> max({half})" for half in halves)
-    shared = summarize(postings, ["bucket"], is_shared=f"bool_or(is_segment) AND ({differ})").where("is_shared")
+    differ = "min(xxhash64(line_id)) <> max(xxhash64(line_id))"
+    shared = summarize(postings, ["bucket"], is_shared=f"bool_or(is_segment) AND {differ}").where("is_shared")
     meeting = lookup_join(postings, staged(shared.select("bucket")), ["bucket"], "left_semi")
     meeting = staged(summarize(meeting, ["bucket", "line_id"], is_segment="bool_or(is_segment)"))
 
     wanted = staged(meeting.select("line_id").distinct())
     fetched = lookup_join(texts.select("line_id", "line"), wanted, ["line_id"], "left_semi").distinct()
     members = staged(meeting.join(fetched, "line_id"))
-    n_slices = f"ceil(sum(octet_length(line) + {_LINE_OVERHEAD_BYTES}) / {slice_bytes})"
-    crowded = summarize(members, ["bucket"], n_slices=n_slices).where("n_slices > 2")
+    crowded = _crowded_buckets(members, slice_bytes)
     links = links_within_buckets(members, "line_id", crowded, partial(_leaders, max_edits=max_edits))
     return with_component(lines.drop("keys"), "line_id", links).select("document", "line_no", "component")
 
 
+def _crowded_buckets(members: DataFrame, slice_bytes: int) -> DataFrame:
+    """The buckets that outweigh two slices, with `n_slices`. A slice is also no more than a task's fair share."""
+    weight = f"sum(octet_length(line) + {_LINE_OVERHEAD_BYTES})"
+    fair_share = (members.selectExpr(weight).first()[0] or 0) // shuffle_partitions(members.sparkSession)
+    per_slice = min(slice_bytes, max(fair_share, _MIN_SLICE_LINES * _LINE_OVERHEAD_BYTES))
+    return summarize(members, ["bucket"], n_slices=f"ceil({weight} / {per_slice})").where("n_slices > 2")
+
+
 def _keys(max_edits: int) -> Column:
-    """The keys of a `line` of `n_chars`: first those of its own segments, then its other probes, of which some are null.
+    """The keys of a `line` of `n_chars`: first those of its own segments, then its other probes, some of them null.
 
     Segments are equally wide, but for the middle one, whose odd characters are left out of its key. If the edits spare
     any segment, they spare one that has at most as many edits before it as segments, and likewise after it. That bounds
