@@ -6,6 +6,7 @@ substrings at those few places for lines that are as long or slightly shorter (L
 2011). Lines that meet under a key are verified by `edit_distance`.
 
 Only hashes are shuffled to find out which lines meet. The texts of those lines are fetched afterwards, once each.
+Lines made from one template all meet under the keys of its fixed parts, and are partitioned again without those.
 """
 
 from functools import partial
@@ -34,6 +35,7 @@ MIN_FUZZY_CHARS = 20
 SLICE_BYTES = 4 << 20
 _LINE_OVERHEAD_BYTES = 2 << 10
 _MIN_SLICE_LINES = 64
+_WEIGHT = f"sum(octet_length(line) + {_LINE_OVERHEAD_BYTES})"
 
 # An edit destroys at most two pairs of neighbouring characters and makes two new ones.
 _PAIRS_PER_EDIT = 4
@@ -80,8 +82,7 @@ def line_classes(
     keys = F.when(F.col("n_chars") >= min_fuzzy_chars, _keys(max_edits)).alias("keys")
     lines = staged(texts.withColumn("n_chars", F.length("line")).select("document", "line_no", "line_id", keys))
 
-    postings = lines.select("line_id", F.posexplode("keys").alias("key_no", "bucket")).dropna()
-    postings = postings.select("bucket", "line_id", (F.col("key_no") <= max_edits).alias("is_segment"))
+    postings = _postings(lines.select("line_id", "keys"), max_edits)
     differ = "min(xxhash64(line_id)) <> max(xxhash64(line_id))"
     shared = summarize(postings, ["bucket"], is_shared=f"bool_or(is_segment) AND {differ}").where("is_shared")
     meeting = lookup_join(postings, staged(shared.select("bucket")), ["bucket"], "left_semi")
@@ -89,18 +90,59 @@ def line_classes(
 
     wanted = staged(meeting.select("line_id").distinct())
     fetched = lookup_join(texts.select("line_id", "line"), wanted, ["line_id"], "left_semi").distinct()
-    members = staged(meeting.join(fetched, "line_id"))
+    members = _with_crowds_thinned(staged(meeting.join(fetched, "line_id")), max_edits, slice_bytes)
     crowded = _crowded_buckets(members, slice_bytes)
     links = links_within_buckets(members, "line_id", crowded, partial(_leaders, max_edits=max_edits))
     return with_component(lines.drop("keys"), "line_id", links).select("document", "line_no", "component")
 
 
+def _postings(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each line once for each of its `keys`, as `bucket`, and whether that `is_segment` of its own or only a probe."""
+    exploded = lines.select("*", F.posexplode("keys").alias("key_no", "bucket")).dropna(subset="bucket")
+    return exploded.withColumn("is_segment", F.col("key_no") <= max_edits).drop("keys", "key_no")
+
+
+def _with_crowds_thinned(members: DataFrame, max_edits: int, slice_bytes: int) -> DataFrame:
+    """Partition the lines of oversized buckets again, for as long as that at least halves the comparisons in them."""
+
+    def crowds_among(rows: DataFrame) -> tuple[DataFrame, float]:
+        found = summarize(rows, ["bucket"], weight=_WEIGHT).where(F.col("weight") > 2 * slice_bytes)
+        return found.select("bucket"), found.selectExpr("sum(pow(weight, 2))").first()[0] or 0
+
+    crowds, cost = crowds_among(members)
+    while cost:
+        cores = _without_shared_ends(skew_join(members, crowds, ["bucket"], "left_semi"))
+        keys = F.transform(_keys(max_edits), lambda key: F.when(key.isNotNull(), F.xxhash64("bucket", key)))
+        rekeyed = _postings(cores.select("line_id", "line", keys.alias("keys")), max_edits)
+        thinned = staged(skew_join(members, crowds, ["bucket"], "left_anti").unionByName(rekeyed))
+        crowds, thinned_cost = crowds_among(thinned)
+        if 2 * thinned_cost > cost:
+            break
+        members, cost = thinned, thinned_cost
+    return members
+
+
+def _without_shared_ends(members: DataFrame) -> DataFrame:
+    """Cut from each `line` the beginning and end that its whole bucket shares, which changes no distance within it."""
+
+    def n_shared(text: str) -> str:
+        agree = f"zip_with(split(min({text}), ''), split(max({text}), ''), (one, other) -> one <=> other)"
+        return f"int(greatest(array_position({agree}, false) - 1, 0))"
+
+    ends = summarize(
+        members, ["bucket"], head=n_shared("line"), tail=n_shared("reverse(line)"), shortest="min(length(line))"
+    )
+    measured = skew_join(members, ends, ["bucket"]).withColumn(
+        "n_chars", F.expr("length(line) - least(head + tail, shortest)")
+    )
+    return measured.withColumn("line", F.expr("substring(line, head + 1, n_chars)"))
+
+
 def _crowded_buckets(members: DataFrame, slice_bytes: int) -> DataFrame:
     """The buckets that outweigh two slices, with `n_slices`. A slice is also no more than a task's fair share."""
-    weight = f"sum(octet_length(line) + {_LINE_OVERHEAD_BYTES})"
-    fair_share = (members.selectExpr(weight).first()[0] or 0) // shuffle_partitions(members.sparkSession)
+    fair_share = (members.selectExpr(_WEIGHT).first()[0] or 0) // shuffle_partitions(members.sparkSession)
     per_slice = min(slice_bytes, max(fair_share, _MIN_SLICE_LINES * _LINE_OVERHEAD_BYTES))
-    return summarize(members, ["bucket"], n_slices=f"ceil({weight} / {per_slice})").where("n_slices > 2")
+    return summarize(members, ["bucket"], n_slices=f"ceil({_WEIGHT} / {per_slice})").where("n_slices > 2")
 
 
 def _keys(max_edits: int) -> Column:

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from shoreledger.llm import line_dedup
 from shoreledger.llm.edit_distance import code_points, within_edits
 from shoreledger.llm.line_dedup import SLICE_BYTES, dedup_lines, line_classes
 from tests.by_hand.common import flood
@@ -41,6 +42,25 @@ def test_classes_are_those_that_all_pairs_give(spark, without_broadcasts, max_ed
     assert sorted(sorted(row[1]) for row in classes) == sorted(map(sorted, flood(range(len(lines)), match)))
 
 
+def test_lines_of_one_template_are_partitioned_again_and_lose_no_match(spark, monkeypatch):
+    dice, buckets = Random(5), []
+    names = ["".join(dice.choices("abcdefghijé😷", k=dice.randint(9, 12))) for _ in range(110)]
+    names = sorted({*names, *(edited(name, 3, dice) for name in names), "", "a", "bb", "bbcd"})
+    link = line_dedup.links_within_buckets
+    monkeypatch.setattr(
+        line_dedup, "links_within_buckets", lambda rows, *rest: buckets.append(rows) or link(rows, *rest)
+    )
+
+    lines = [
+        f"This message was posted on the board by {name} and is shown to members of the board only." for name in names
+    ]
+    found = line_classes(documents(spark, enumerate(lines)), slice_bytes=50_000).select("document.doc_id", "component")
+    classes = found.groupBy("component").agg({"doc_id": "collect_list"}).collect()
+    expected = flood(range(len(names)), lambda one, other: levenshtein(names[one], names[other]) <= 2)
+    assert sorted(sorted(row[1]) for row in classes) == sorted(map(sorted, expected))
+    assert buckets[0].groupBy("bucket").count().where("count > 20").isEmpty()
+
+
 def test_only_the_first_line_of_each_class_stays(spark):
     notice, long = "All rights reserved by the authors.", prose(0, 20_000)
     near, nearer_still = notice.replace("rights", "right").replace("the", "tho"), "All right reserved by tho authors"
