@@ -9,7 +9,7 @@ The kernel is an inner product of presence vectors, so the landmarks' coefficien
 language. Scoring a batch of whole texts is then one matrix product, and needs no shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -43,6 +43,9 @@ RIDGE = 0.1
 # A text for which no language reaches this score is in none that the model knows.
 MIN_SCORE = 0.2
 
+# Multiples of this add up without rounding, so a text's score does not depend on the batch that it comes in.
+_WEIGHT_STEP = 2.0**-24
+
 _HASH_BITS = 22
 _CHARS_AT_ONCE = 1 << 18
 _TEXTS_AT_ONCE = 64
@@ -71,7 +74,7 @@ def train(
     """
     sample, languages = _sample(labelled, texts_per_language)
     if not languages:
-        return LanguageModel([], np.empty(0, np.int32), np.empty((0, 0), np.float32))
+        return LanguageModel([], np.empty(0, np.int32), np.empty((0, 0)))
     chosen = sample.where(F.col("place") < min(landmarks_per_language, MAX_LANDMARKS // len(languages))).toArrow()
     landmarks = _gram_sets(chosen.sort_by([("lang", "ascending"), ("place", "ascending")])["grams"])
     grams = np.unique(np.concatenate(landmarks))
@@ -87,7 +90,7 @@ def train(
     weights = np.zeros((len(grams), len(languages)))
     for rows, coefficient in zip(rows_of_landmarks, coefficients):
         weights[rows] += coefficient / np.sqrt(len(rows))
-    return LanguageModel(languages, grams, weights.astype(np.float32))
+    return LanguageModel(languages, grams, np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP)
 
 
 def prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -106,7 +109,7 @@ def prediction(spark: SparkSession, model: LanguageModel) -> Column:
             batch = enumerate(strings(texts.slice(start, _TEXTS_AT_ONCE)), start)
             if lettered := {row: gram_set(text) for row, text in batch if any(map(str.isalpha, text))}:
                 presence, used = index.presence(list(lettered.values()))
-                outputs = presence @ weights[used]
+                outputs = presence @ weights[used] / _lengths(lettered.values())[:, None]
                 choices[list(lettered)], scores[list(lettered)] = outputs.argmax(axis=1), outputs.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([names.take(choices), pa.array(scores)], ["lang", "score"])
 
@@ -194,6 +197,11 @@ def _gram_sets(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [grams.values.to_numpy() for grams in column]
 
 
+def _lengths(gram_sets: Iterable[np.ndarray]) -> np.ndarray:
+    """The length of each presence vector."""
+    return np.sqrt([len(grams) for grams in gram_sets])
+
+
 class _GramIndex:
     """The place of each hashed n-gram among those of the landmarks."""
 
@@ -203,16 +211,16 @@ class _GramIndex:
         self._place[grams] = np.arange(len(grams))
 
     def presence(self, gram_sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' unit presence vectors, cut down to the known n-grams that any has, and the places of those."""
+        """The texts' presence vectors, cut down to the known n-grams that any has, and the places of those."""
         sizes = np.array([len(grams) for grams in gram_sets])
         places = self._place.take(np.concatenate(gram_sets)).astype(np.intp)
         is_used = np.zeros(self._n_grams + 1, bool)
         is_used[places] = is_used[-1] = True
         columns = np.cumsum(is_used) - 1
-        # The last column collects the unknown n-grams, which count only towards the length of a vector.
+        # The last column collects the unknown n-grams.
         matrix = np.zeros((len(sizes), columns[-1] + 1), np.float32)
-        for row, own, size in zip(matrix, np.split(columns.take(places), np.cumsum(sizes)[:-1]), sizes):
-            row[own] = size**-0.5
+        for row, own in zip(matrix, np.split(columns.take(places), np.cumsum(sizes)[:-1])):
+            row[own] = 1
         return matrix[:, :-1], np.flatnonzero(is_used[:-1])
 
 
@@ -222,7 +230,7 @@ class _LandmarkKernel:
     def __init__(self, landmarks: tuple[np.ndarray, list[np.ndarray]]):
         grams, rows_of_landmarks = landmarks
         self._index = _GramIndex(grams)
-        self._lengths = np.sqrt([len(rows) for rows in rows_of_landmarks])
+        self._lengths = _lengths(rows_of_landmarks)
         self._bits = np.zeros((len(grams), (len(rows_of_landmarks) + 7) // 8), np.uint8)
         for number, rows in enumerate(rows_of_landmarks):
             self._bits[rows, number // 8] |= 0x80 >> number % 8
@@ -235,4 +243,4 @@ class _LandmarkKernel:
             # The landmarks are unpacked 128 at a time, which bounds the memory however many there are.
             groups = np.split(self._bits[used], range(16, self._bits.shape[1], 16), axis=1)
             blocks.append(np.hstack([presence @ np.unpackbits(bits, axis=1).astype(np.float32) for bits in groups]))
-        return np.vstack(blocks)[:, : len(self._lengths)] / self._lengths
+        return np.vstack(blocks)[:, : len(self._lengths)] / np.outer(_lengths(gram_sets), self._lengths)

@@ -59,6 +59,12 @@ def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
     assert (kept.columns, bag(kept, "doc_id", "text")) == (docs.columns, bag(rows[3:]))
 
 
+def test_a_score_does_not_depend_on_the_texts_around_it(spark, model):
+    mixed = f"{prose(1, 30)} {prose(1, 20, 'bb')}"
+    docs = documents(spark, [(n, mixed if n % 7 == 0 else prose(n, n, "cc")) for n in range(300)])
+    assert len({row.score for row in identify_languages(docs, model).collect() if row.doc_id % 7 == 0}) == 1
+
+
 def test_a_text_in_an_unknown_script_goes(spark, model):
     docs = documents(spark, [(1, "Съешь же ещё этих мягких французских булок, да выпей чаю"), (2, "これは日本語の文章です")])
     assert {lang for _, lang, _ in bag(identify_languages(docs, model))} <= set(SYLLABLES)
