@@ -45,24 +45,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     equally long ones `block` does. Where none fits, as for a null URL, `rule` is null and the verdict is `default`.
     Repeated pages are each judged, and no pages give no rows.
     """
-    url = F.col("url")
-    located = pages.select(F.struct("*").alias("page"), url_host(url).alias("host"), url_path(url).alias("path"))
-    addresses = staged(located.select("host", "path").distinct()).where("host <> ''")
-    address = F.concat("host", "path")
-    own_tokens = F.array_distinct(F.regexp_extract_all(address, F.lit(_TOKEN), 0))
-    tokens = addresses.select("host", "path", F.explode(F.array_append(own_tokens, _ANY_TOKEN)).alias("token"))
-
-    candidates = lookup_join(tokens, rule_index(rules, tokens), ["token"], "inner")
-    fitting = candidates.where(F.regexp_like(address, F.col("pattern")))
-    ranking = f"struct(length(rule), verdict = '{BLOCK}', rule, verdict)"
-    winners = summarize(fitting, ["host", "path"], best=f"max({ranking})")
-    judged = lookup_join(located, staged(winners.select("host", "path", "best.rule", "best.verdict")), ["host", "path"])
+    located = _located(pages)
+    judged = skew_join(located, _winning_rules(located, rules), ["host", "path"])
     return judged.select("page", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
 def allowed_pages(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """The pages that `judge_urls` allows."""
-    return judge_urls(pages, rules, default).where(F.col("verdict") == ALLOW).select("page.*")
+    """The pages that `judge_urls` allows. They are not shuffled while few addresses depart from the default."""
+    located = _located(pages)
+    exceptions = staged(_winning_rules(located, rules).where(F.col("verdict") != default).select("host", "path"))
+    how = "left_anti" if default == ALLOW else "left_semi"
+    return lookup_join(located, exceptions, ["host", "path"], how).select("page.*")
 
 
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
@@ -85,6 +78,25 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return staged(summarize(counted, ["rule", "verdict", "pattern"], token="min_by(token, (nvl(n_urls, 0), token))"))
 
 
+def _located(pages: DataFrame) -> DataFrame:
+    url = F.col("url")
+    return pages.select(F.struct("*").alias("page"), url_host(url).alias("host"), url_path(url).alias("path"))
+
+
+def _winning_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct `host` and `path` that any rule fits, with the winning `rule` and its `verdict`."""
+    addresses = staged(located.select("host", "path").distinct()).where("host <> ''")
+    address = F.concat("host", "path")
+    own_tokens = F.array_distinct(F.regexp_extract_all(address, F.lit(_TOKEN), 0))
+    tokens = addresses.select("host", "path", F.explode(F.array_append(own_tokens, _ANY_TOKEN)).alias("token"))
+
+    candidates = lookup_join(tokens, rule_index(rules, tokens), ["token"], "inner")
+    fitting = candidates.where(F.regexp_like(address, F.col("pattern")))
+    ranking = f"struct(length(rule), verdict = '{BLOCK}', rule, verdict)"
+    winners = summarize(fitting, ["host", "path"], best=f"max({ranking})")
+    return winners.select("host", "path", "best.rule", "best.verdict")
+
+
 def _pattern(host: Column, path: Column) -> Column:
     """The regular expression that finds a rule at the beginning of a URL's host and path."""
     any_subdomain = F.lit(r"(?s)^(?:[^/]*\.)?")

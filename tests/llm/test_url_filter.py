@@ -83,3 +83,6 @@ def test_allowed_pages_keep_all_their_columns(spark):
     pages = pages_of(spark, ["http://a.com/", "http://b.com/", None])
     allowed = allowed_pages(pages, rules_of(spark, [("b.com", "block")]))
     assert (allowed.columns, bag(allowed)) == (pages.columns, bag(pages.where("page_id <> 1")))
+    assert bag(
+        allowed_pages(pages, rules_of(spark, [("com", "allow"), ("b.com", "block")]), "block"), "page_id"
+    ) == [(0,)]
