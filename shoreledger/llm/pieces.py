@@ -17,8 +17,10 @@ import pyarrow as pa
 
 from shoreledger.llm.tasks import binary_array, byte_strings, flat_bytes
 
-# A worker forgets its pieces when it has this many, which take about 130 MB. Long ones seldom recur and are not kept.
-MAX_CACHED_PIECES = 1_000_000
+Encode = Callable[[str], list[int]]
+
+# By default a worker remembers this many pieces, which take 70 MB. Long ones seldom recur and are not kept.
+MAX_CACHED_PIECES = 500_000
 MAX_CACHED_LENGTH = 48
 
 # The steps, as a tokenizer file states them, for which cutting a text into pieces is known to change no id.
@@ -70,8 +72,8 @@ class PieceEncoder:
     `encode_text` tokenizes any text. `encode_word` takes one word that is already in the vocabulary's spelling.
     """
 
-    def __init__(self, spec: dict, encode_text: Callable[[str], list[int]], encode_word: Callable[[str], list[int]]):
-        self._encode_text, self._encode_word = encode_text, encode_word
+    def __init__(self, spec: dict, encode_text: Encode, encode_word: Encode, max_pieces: int = MAX_CACHED_PIECES):
+        self._encode_text, self._encode_word, self._max_pieces = encode_text, encode_word, max_pieces
         reserved = set("".join(token["content"] for token in spec["added_tokens"]))
         self._is_wordwise = (
             all(spec[step] == settings for step, settings in _WORDWISE_STEPS.items())
@@ -104,8 +106,10 @@ class PieceEncoder:
         piece_bounds = np.flatnonzero(begins)
 
         pieces = binary_array(data, piece_bounds).dictionary_encode()
-        if len(self._known) > MAX_CACHED_PIECES:
-            self._known.clear()
+        if len(self._known) > self._max_pieces:
+            # The later a piece first turned up, the rarer it tends to be, so the newest quarter makes room.
+            for _ in range(len(self._known) - self._max_pieces * 3 // 4):
+                self._known.popitem()
         known = self._known.get
         distinct = [known(piece) or self._learn(piece) for piece in byte_strings(pieces.dictionary)]
         packed, packed_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))

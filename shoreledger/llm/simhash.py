@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoreledger.llm.buckets import links_within_buckets
 from shoreledger.llm.documents import document_key, kept_once, text_or_empty
-from shoreledger.llm.tasks import byte_strings
+from shoreledger.llm.tasks import byte_strings, use_small_batches
 from shoreledger.operators.components import joined_up, with_component
 from shoreledger.operators.groups import summarize
 from shoreledger.operators.joins import skew_join
@@ -77,6 +77,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in byte_strings(texts)], pa.int64())
 
+    use_small_batches(docs.sparkSession)
     prints = staged(docs.select(document_key(), fingerprints(text_or_empty()).alias("fingerprint")))
     grouped = with_component(prints, "fingerprint", hamming_links(prints, radius))
     firsts = summarize(grouped, ["component"], first="min_by(document, (document.doc_id IS NULL, document))")

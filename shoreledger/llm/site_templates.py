@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoreledger.llm.documents import text_or_empty
 from shoreledger.llm.page_outline import covered, outline
-from shoreledger.llm.tasks import portions, strings
+from shoreledger.llm.tasks import portions, strings, use_small_batches
 from shoreledger.llm.url_filter import url_host
 from shoreledger.operators.groups import summarize
 from shoreledger.operators.joins import lookup_join, skew_join
@@ -61,6 +61,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     one space. Null html gives the empty text, a page without a host has no template, repeated rows each get their text,
     and no pages give no rows.
     """
+    use_small_batches(pages.sparkSession)
     outlines = staged(page_outlines(pages))
     templates = staged(host_templates(outlines, rules))
 

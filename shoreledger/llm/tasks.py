@@ -8,17 +8,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from shoreledger.session import apply_defaults
+
 Built = TypeVar("Built")
 
 # Texts are worked on in portions of about this many bytes, which bounds the memory of a task.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a portion at a time, unless the deployment has chosen a size.
+
+    An executor holds several copies of each batch outside its heap, and does not give that memory back.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES)})
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[Any], Built], source: Any) -> Callable[[], Built]:
     """Broadcast `source`, and return a function for tasks that gives `build(source)`.
 
     A Python worker keeps a broadcast value from task to task, and so it keeps what was built from it, caches included.
+    To leave room for those, the session is also made to `use_small_batches`.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast({"source": source})
 
     def built() -> Built:

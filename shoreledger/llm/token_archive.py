@@ -30,6 +30,9 @@ from shoreledger.sources.workspace import staged
 # A block ends with the first document that takes it to this many ids.
 BLOCK_IDS = 1 << 21
 
+# Tokenizing is most of this job's time and little else needs memory, so its workers remember more pieces than usual.
+_CACHED_PIECES = 1_000_000
+
 _MANIFEST = "manifest.json"
 _FORMAT = {"coder": "rans", "scale_bits": rans.SCALE_BITS, "lanes": rans.LANES, "steps": rans.STEPS}
 
@@ -141,6 +144,7 @@ def _library_encoder(tokenizer_json: str) -> PieceEncoder:
         json.loads(tokenizer_json),
         lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
         lambda word: [token.id for token in model.tokenize(word)],
+        _CACHED_PIECES,
     )
 
 

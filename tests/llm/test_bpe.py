@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shoreledger.llm import pieces
 from shoreledger.llm.bpe import BytePairCodec, decode_documents, encode_documents, merge_symbols
 from shoreledger.llm.pieces import read_tokenizer
 from tests.llm.support import bag, documents, prose
@@ -63,7 +62,7 @@ def test_every_latin_character_beside_letters_and_marks(file):
 
 
 def test_a_very_long_word_and_a_cache_that_keeps_filling(monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_CACHED_PIECES", 10)
+    monkeypatch.setattr(codec_and_library(WORDS)[0]._pieces, "_max_pieces", 10)
     assert_agrees(WORDS, [prose(1, 30_000).replace(" ", "")])
     for seed in range(3):
         assert_agrees(WORDS, [prose(seed, 200, "cc")])
