@@ -12,6 +12,7 @@ from shoreledger.operators.columns import with_column_once
 from shoreledger.operators.groups import with_group_figures
 from shoreledger.operators.joins import lookup_join
 from shoreledger.operators.ordering import with_position
+from shoreledger.session import shuffle_partitions
 from shoreledger.sources.archives import csv_chunks, csv_contents
 from shoreledger.sources.schemas import EXPORT_FILES, RAW_COLUMNS, SOURCE_HEADERS, TableSpec
 from shoreledger.sources.source_csv import COMMA_UTF8, SEMICOLON_LATIN1, Dialect
@@ -101,7 +102,9 @@ def parse_chunks(chunks: DataFrame) -> DataFrame:
     it is short. Any other row is an unusable file, a further CSV of an archive, a record with too many fields or a
     chunk in which no record ends, and `detail` holds the evidence.
     """
-    headers = _inspected(chunks.repartition("file_id", "chunk_no")).selectExpr(
+    # Chunks compress well and are costly to parse, so adaptive execution would give them too few tasks.
+    spread = chunks.repartition(shuffle_partitions(chunks.sparkSession), "file_id", "chunk_no")
+    headers = _inspected(spread).selectExpr(
         "*",
         "array_size(header) AS n_columns",
         f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS places",
