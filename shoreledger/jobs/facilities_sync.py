@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoreledger.jobs.event_upkeep import append_events
 from shoreledger.jobs.run_log import logged_run
-from shoreledger.operators.joins import lookup_join
+from shoreledger.operators.joins import sparse_join
 from shoreledger.operators.upsert import upserted, with_outcome
 from shoreledger.plans import listings, pages
 from shoreledger.settings import REGISTER_LABEL, FacilityScope
@@ -69,7 +69,7 @@ def take_snapshot(
     source_label: str = REGISTER_LABEL,
 ) -> DataFrame:
     """Write the latest page of each target facility as a snapshot, and return the documents as read from there."""
-    wanted = staged(lookup_join(detail_pages, targets.selectExpr("detail_url AS url"), ["url"], "left_semi"))
+    wanted = staged(sparse_join(detail_pages, targets.selectExpr("detail_url AS url"), ["url"], "left_semi"))
     documents = pages.documents(pages.latest_pages(wanted)).selectExpr(
         "url AS detail_url", "facility_name", "fetched_at AS retrieved_at", "sections", "summary_lines"
     )

@@ -1,11 +1,13 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from shoreledger.operators import bloom
 from shoreledger.session import apply_defaults
 from shoreledger.sources.workspace import checkpointed, staged
 
@@ -26,6 +28,9 @@ _LIST_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED
 # What a row takes in a hash table beside its values.
 _ROW_OVERHEAD_BYTES = 48
 
+# Lookup entries are ranked in tiers by the rows that they serve per byte, this many tiers to each doubling of that.
+_TIERS_PER_DOUBLING = 8
+
 
 def join_back(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], size: str, how: str = "left", hot_rows: int = HOT_ROWS
@@ -81,13 +86,57 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     The table is measured first. Within the bound it is broadcast and the rows stay where they are, whereas adaptive
     execution decides only once it has shuffled them. Beyond the bound this is a `skew_join`.
     """
-    bound = int(rows.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_LOOKUP_BYTES)))
-    row_bytes = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), _ROW_OVERHEAD_BYTES)
-    if (table.select(F.sum(row_bytes)).first()[0] or 0) <= bound:
+    if (table.select(F.sum(_row_bytes(table))).first()[0] or 0) <= _lookup_bound(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return skew_join(rows, table, keys, how)
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup_join` in which most rows find no partner. `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    A table beyond the bound is summed up in a Bloom filter within it. Only the rows that pass the filter are shuffled,
+    and the join then settles its false alarms. 'left' and 'left_anti' read the rows a second time for the others. For
+    a table with over four keys per byte of the bound a filter would be of little use, and all rows are shuffled.
+    """
+    n_keys, n_bytes = table.select(F.count("*"), F.sum(_row_bytes(table))).first()
+    if (n_bytes or 0) <= _lookup_bound(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    n_blocks = bloom.blocks_for(n_keys, _lookup_bound(table))
+    if not n_blocks:
+        return skew_join(rows, table, keys, how)
+
+    candidates, strangers = bloom.screened(rows, table, keys, n_keys, n_blocks)
+    # Spark would move a semi or anti join, and with it the shuffle, ahead of the filter.
+    if how == "left_semi":
+        return skew_join(candidates, table.select(*keys).distinct(), keys, "inner")
+    if how == "left_anti":
+        marked = skew_join(candidates, table.select(*keys, F.lit(True).alias("_is_listed")), keys)
+        return marked.where("_is_listed IS NULL").drop("_is_listed").unionByName(strangers)
+    joined = skew_join(candidates, table, keys, how)
+    return joined.unionByName(strangers, allowMissingColumns=True) if how == "left" else joined
+
+
+def tiered_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """A left `lookup_join` with a table of one row per key, whose column `size` tells how many rows have that key.
+
+    Of a table beyond the bound, the entries that serve the most rows for their bytes are still broadcast, as many as
+    the bound allows. The rows are then read twice, and only those with other keys are shuffled.
+    """
+    tier = F.floor(_TIERS_PER_DOUBLING * F.log2(F.greatest(size, F.lit(1)) / _row_bytes(table)))
+    tiers = sorted(table.groupBy(tier).agg(F.sum(_row_bytes(table))).collect(), reverse=True)
+    bound = _lookup_bound(table)
+    n_fitting = sum(total <= bound for total in accumulate(n_bytes for _, n_bytes in tiers))
+    if n_fitting == len(tiers):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    if not n_fitting:
+        return skew_join(rows, table, keys)
+
+    is_popular = tier > tiers[n_fitting][0]
+    popular = table.where(is_popular)
+    others = rows.join(F.broadcast(popular.select(*keys)), list(keys), "left_anti")
+    return rows.join(F.broadcast(popular), list(keys)).unionByName(skew_join(others, table.where(~is_popular), keys))
+
+
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key no stored row has.
 
@@ -111,6 +160,15 @@ def narrowed(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).between(*values.select(F.min(column), F.max(column)).first()))
 
 
+def _lookup_bound(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_LOOKUP_BYTES)))
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """How much memory a row of the table takes once it is broadcast."""
+    return sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), _ROW_OVERHEAD_BYTES)
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """How much memory a value takes in a row."""
     if isinstance(data_type, StructType):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoreledger.functions.parsing import day_month_year
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import aggregate_and_join, join_back, lookup_join
+from shoreledger.operators.joins import aggregate_and_join, join_back, sparse_join
 from shoreledger.plans.readings import EXPORT_ORDER, IS_KEYED, SAMPLE_KEY, typed
 from shoreledger.plans.stations import STATION_KEY
 from shoreledger.settings import CleaningRules
@@ -107,4 +107,4 @@ def results_of(raw: DataFrame, samples: DataFrame) -> DataFrame:
     # Only the date is parsed before the join, which few rows pass. A label that is a missing marker matches no sample.
     dated = raw.withColumn("sample_date", day_month_year(F.col("date_text")))
     figures = [name for name in samples.columns if name not in SAMPLE_KEY]
-    return typed(lookup_join(dated, staged(samples), SAMPLE_KEY, "inner")).select(*typed(raw).columns, *figures)
+    return typed(sparse_join(dated, staged(samples), SAMPLE_KEY, "inner")).select(*typed(raw).columns, *figures)

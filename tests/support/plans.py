@@ -29,3 +29,15 @@ def scanned_rows(frame: DataFrame) -> int:
     return sum(
         scan.metrics().apply("numOutputRows").value() for scan in scans if scan.nodeName().startswith("Scan parquet")
     )
+
+
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """How many rows with that column are shuffled while the frame is computed. Adaptive execution must be off."""
+    frame.collect()
+    waiting, n_rows = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        waiting += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Exchange" and column in list(step.schema().fieldNames()):
+            n_rows += step.metrics().apply("shuffleRecordsWritten").value()
+    return n_rows
