@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoreledger.llm.documents import ascii_lower, document_key, kept_once, text_or_empty
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import lookup_join, skew_join
+from shoreledger.operators.joins import lookup_join, skew_join, sparse_join
 from shoreledger.session import shuffle_partitions
 from shoreledger.sources.files import Folder
 from shoreledger.sources.workspace import scratch_folder, staged, written
@@ -81,7 +81,7 @@ def build_index(docs: DataFrame, folder: Folder, key_bits: int = KEY_BITS) -> Da
     directory = written(directory, folder / "directory")
 
     n_pages = f"ceil(least(weight / {page_bytes}, n_rows / {_MIN_PAGE_ROWS})) AS n_pages"
-    addressed = lookup_join(keyed, keys.where("n_rows > 1").selectExpr("key", n_pages), ["key"]).select(
+    addressed = sparse_join(keyed, keys.where("n_rows > 1").selectExpr("key", n_pages), ["key"]).select(
         _slot(depth, key_bits),
         "key",
         "document",
