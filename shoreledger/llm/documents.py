@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import lookup_join
+from shoreledger.operators.joins import sparse_join
 from shoreledger.sources.workspace import staged
 
 
@@ -39,7 +39,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `document` key is not in `unwanted`."""
     keys = staged(unwanted.select("document").distinct())
-    return lookup_join(keyed_rows(docs), keys, ["document"], "left_anti").select("row.*")
+    return sparse_join(keyed_rows(docs), keys, ["document"], "left_anti").select("row.*")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     outcomes = summarize(verdicts, ["document"], kept="bool_or(kept)", n_rows="count(*)")
     exceptions = staged(outcomes.where("NOT kept OR n_rows > 1"))
     rows = keyed_rows(docs)
-    survivors = lookup_join(rows, exceptions.select("document"), ["document"], "left_anti")
+    survivors = sparse_join(rows, exceptions.select("document"), ["document"], "left_anti")
     repeated = exceptions.where("kept").select("document")
     if not repeated.isEmpty():
-        repeats = lookup_join(rows, repeated, ["document"], "left_semi")
+        repeats = sparse_join(rows, repeated, ["document"], "left_semi")
         survivors = survivors.unionByName(summarize(repeats, ["document"], row="min_by(row, to_json(row))"))
     return survivors.select("row.*")
