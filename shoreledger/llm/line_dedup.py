@@ -22,7 +22,7 @@ from shoreledger.llm.edit_distance import code_points, within_edits
 from shoreledger.llm.tasks import strings
 from shoreledger.operators.components import with_component
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import lookup_join, skew_join
+from shoreledger.operators.joins import skew_join, sparse_join
 from shoreledger.session import shuffle_partitions
 from shoreledger.sources.workspace import staged
 
@@ -85,11 +85,11 @@ def line_classes(
     postings = _postings(lines.select("line_id", "keys"), max_edits)
     differ = "min(xxhash64(line_id)) <> max(xxhash64(line_id))"
     shared = summarize(postings, ["bucket"], is_shared=f"bool_or(is_segment) AND {differ}").where("is_shared")
-    meeting = lookup_join(postings, staged(shared.select("bucket")), ["bucket"], "left_semi")
+    meeting = sparse_join(postings, staged(shared.select("bucket")), ["bucket"], "left_semi")
     meeting = staged(summarize(meeting, ["bucket", "line_id"], is_segment="bool_or(is_segment)"))
 
     wanted = staged(meeting.select("line_id").distinct())
-    fetched = lookup_join(texts.select("line_id", "line"), wanted, ["line_id"], "left_semi").distinct()
+    fetched = sparse_join(texts.select("line_id", "line"), wanted, ["line_id"], "left_semi").distinct()
     members = _with_crowds_thinned(staged(meeting.join(fetched, "line_id")), max_edits, slice_bytes)
     crowded = _crowded_buckets(members, slice_bytes)
     links = links_within_buckets(members, "line_id", crowded, partial(_leaders, max_edits=max_edits))
