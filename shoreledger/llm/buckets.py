@@ -30,9 +30,8 @@ def links_within_buckets(
             followers = np.flatnonzero(leader != np.arange(len(leader)))
             yield pa.record_batch({"one": batch[node].take(leader[followers]), "other": batch[node].take(followers)})
 
-    grouped = _with_crowds_split(
-        members, node, staged(crowded)
-    ).repartition("bucket").sortWithinPartitions("bucket", node)
+    sliced = _with_crowds_split(members, node, staged(crowded))
+    grouped = sliced.repartition("bucket").sortWithinPartitions("bucket", node)
     return grouped.mapInArrow(link, f"one {node_type}, other {node_type}").distinct()
 
 

@@ -123,9 +123,8 @@ def outline(page: str) -> Outline:
 def _declared_article(visible: list[_Element]) -> list[_Element]:
     """The elements that a page calls its article, with the headline before them if they have none of their own."""
     articles = [each for each in visible if each.is_article]
-    declared = [each for each in articles if each.has_headline] or [
-        each for each in visible if each.is_main
-    ] or articles
+    headed = [each for each in articles if each.has_headline]
+    declared = headed or [each for each in visible if each.is_main] or articles
     if not declared or any(each.has_headline for each in declared):
         return declared
     return declared + [each for each in visible if each.name == "h1" and each.end <= declared[0].first][-1:]

@@ -22,7 +22,7 @@ from shoreledger.llm.page_outline import covered, outline
 from shoreledger.llm.tasks import portions, strings, use_small_batches
 from shoreledger.llm.url_filter import url_host
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import lookup_join, skew_join
+from shoreledger.operators.joins import skew_join, tiered_join
 from shoreledger.sources.workspace import staged
 
 _SUBTREE = pa.struct({"key": pa.int64(), "first": pa.int32(), "end": pa.int32(), "touches_core": pa.bool_()})
@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **results})
 
     columns = "page_id long, url string, text string, n_template_chars long, n_markup_chars long"
-    return lookup_join(outlines, templates, ["host"]).mapInArrow(strip, columns)
+    return tiered_join(outlines, templates, ["host"], "n_rows").mapInArrow(strip, columns)
 
 
 def page_outlines(pages: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def page_outlines(pages: DataFrame) -> DataFrame:
 
 
 def host_templates(outlines: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Each `host` with the sorted keys of its `template`.
+    """Each `host` with its number of rows, `n_rows`, and the sorted keys of its `template`.
 
     Keys are not negative. One that recurs enough to be deleted even inside an article is also listed as its complement.
     """
@@ -102,12 +102,12 @@ def host_templates(outlines: DataFrame, rules: TemplateRules = TemplateRules())
     sightings = pages.select("host", "content_key", "declares_article", F.explode("subtrees.key").alias("key"))
     subtrees = summarize(sightings, ["host", "key"], n=different_pages, is_declared="bool_or(declares_article)")
     n, n_pages, key = F.col("n"), F.col("n_pages"), F.col("key")
-    hosts = summarize(pages, ["host"], n_pages=different_pages)
+    hosts = summarize(pages, ["host"], n_pages=different_pages, n_rows="count(*)")
     counted = skew_join(subtrees.where(n >= rules.min_pages), hosts, ["host"])
     is_everywhere = (n >= rules.core_min_share * n_pages) & ((n >= rules.article_min_pages) | ~F.col("is_declared"))
     entries = F.when(is_everywhere, F.array(key, F.bitwise_not(key))).otherwise(F.array(key))
     template = F.sort_array(F.flatten(F.collect_list(entries))).alias("template")
-    return counted.where(n >= rules.min_share * n_pages).groupBy("host").agg(template)
+    return counted.where(n >= rules.min_share * n_pages).groupBy("host", "n_rows").agg(template)
 
 
 def _main_text(page: dict, template: np.ndarray, rules: TemplateRules) -> tuple[str, int, int]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoreledger.llm.documents import ascii_lower
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import lookup_join, skew_join
+from shoreledger.operators.joins import skew_join, sparse_join
 from shoreledger.sources.workspace import staged
 
 ALLOW, BLOCK = "allow", "block"
@@ -51,11 +51,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def allowed_pages(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """The pages that `judge_urls` allows. They are not shuffled while few addresses depart from the default."""
+    """The pages that `judge_urls` allows. Hardly any is shuffled whose verdict is the default."""
     located = _located(pages)
     exceptions = staged(_winning_rules(located, rules).where(F.col("verdict") != default).select("host", "path"))
     how = "left_anti" if default == ALLOW else "left_semi"
-    return lookup_join(located, exceptions, ["host", "path"], how).select("page.*")
+    return sparse_join(located, exceptions, ["host", "path"], how).select("page.*")
 
 
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
         F.explode_outer(literals).alias("token"),
     )
     options = staged(options.fillna(_ANY_TOKEN, ["token"]))
-    relevant = lookup_join(url_tokens.select("token"), options.select("token").distinct(), ["token"], "left_semi")
+    relevant = sparse_join(url_tokens.select("token"), options.select("token").distinct(), ["token"], "left_semi")
     counted = skew_join(options, summarize(relevant, ["token"], n_urls="count(*)"), ["token"])
     return staged(summarize(counted, ["rule", "verdict", "pattern"], token="min_by(token, (nvl(n_urls, 0), token))"))
 
@@ -90,7 +90,7 @@ def _winning_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     own_tokens = F.array_distinct(F.regexp_extract_all(address, F.lit(_TOKEN), 0))
     tokens = addresses.select("host", "path", F.explode(F.array_append(own_tokens, _ANY_TOKEN)).alias("token"))
 
-    candidates = lookup_join(tokens, rule_index(rules, tokens), ["token"], "inner")
+    candidates = sparse_join(tokens, rule_index(rules, tokens), ["token"], "inner")
     fitting = candidates.where(F.regexp_like(address, F.col("pattern")))
     ranking = f"struct(length(rule), verdict = '{BLOCK}', rule, verdict)"
     winners = summarize(fitting, ["host", "path"], best=f"max({ranking})")

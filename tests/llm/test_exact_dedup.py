@@ -14,8 +14,7 @@ from tests.support.plans import physical_plan
 LONG = prose(0, 200_000, "bb")
 TEXTS = [
     *(prose(n % 150, 12) for n in range(200)), *["Hot Text", "hot text"] * 100, None, "", " ", "Émile", "émile",
-    "ÉMILE",
-    "\N{KELVIN SIGN}", "k", LONG, LONG.replace("a", "A"), LONG + ".",
+    "ÉMILE", "\N{KELVIN SIGN}", "k", LONG, LONG.replace("a", "A"), LONG + ".",
 ]
 
 
