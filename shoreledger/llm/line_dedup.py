@@ -77,7 +77,9 @@ def line_classes(
     """One row per line that is not blank: `document`, `line_no`, and the `component` that all its class shares."""
     if min_fuzzy_chars <= max_edits:
         raise ValueError("min_fuzzy_chars must exceed max_edits, or any two short lines would match")
-    texts = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # As an ordinary column the key, which hashes the whole text, would be computed again for every line.
+    keyed = docs.select(F.explode(F.array(document_key())).alias("document"), "text")
+    texts = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     texts = texts.where(F.col("line").rlike(r"\S")).withColumn("line_id", digest(F.col("line")))
     keys = F.when(F.col("n_chars") >= min_fuzzy_chars, _keys(max_edits)).alias("keys")
     lines = staged(texts.withColumn("n_chars", F.length("line")).select("document", "line_no", "line_id", keys))

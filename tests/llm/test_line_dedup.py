@@ -1,5 +1,6 @@
 """The edit join against the full edit distance of all pairs."""
 
+import time
 from random import Random
 
 import pytest
@@ -84,3 +85,13 @@ def test_only_the_first_line_of_each_class_stays(spark):
             *((n, "", 1, [(0, 2, 0)]) for n, _ in hot),
         ]
     )
+
+
+def test_a_line_costs_no_more_in_a_very_long_text(spark):
+    def seconds(n_blanks: int) -> float:
+        docs, start = documents(spark, [(1, "Again\n" * 10_000 + " " * n_blanks)]), time.perf_counter()
+        assert line_classes(docs.repartition(1)).count() == 10_000
+        return time.perf_counter() - start
+
+    short = seconds(0)
+    assert seconds(20_000_000) < short + 10
