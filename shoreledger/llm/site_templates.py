@@ -22,9 +22,13 @@ from shoreledger.llm.page_outline import covered, outline
 from shoreledger.llm.tasks import portions, strings, use_small_batches
 from shoreledger.llm.url_filter import url_host
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import skew_join, tiered_join
+from shoreledger.operators.joins import skew_join, sparse_join, tiered_join
 from shoreledger.sources.workspace import staged
 
+# Template entries on this share of a host's pages are handed to all its pages as one list, which the share keeps short.
+# The others are joined to the pages that hold them. The result is the same either way.
+_HOST_WIDE_SHARE = 0.01
+
 _SUBTREE = pa.struct({"key": pa.int64(), "first": pa.int32(), "end": pa.int32(), "touches_core": pa.bool_()})
 _OUTLINE = pa.struct(
     {
@@ -42,13 +46,12 @@ _OUTLINE = pa.struct(
 class TemplateRules:
     """When a subtree belongs to the template of its host.
 
-    It must occur on `min_pages` different pages and on `min_share` of them, which also bounds the size of a template.
-    Articles quote and repeat each other, so in the core of a page it must occur on `core_min_share` of them, and in a
-    declared article on `article_min_pages`. With `trust_markup` off, only recurrence deletes blocks.
+    It must occur on `min_pages` different pages, however many the host has. Articles quote and repeat each other, so in
+    the core of a page it must also occur on `core_min_share` of the host's pages, and in a declared article on
+    `article_min_pages`. With `trust_markup` off, only recurrence deletes blocks.
     """
 
     min_pages: int = 3
-    min_share: float = 0.01
     core_min_share: float = 0.8
     article_min_pages: int = 5
     trust_markup: bool = True
@@ -63,7 +66,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     """
     use_small_batches(pages.sparkSession)
     outlines = staged(page_outlines(pages))
-    templates = staged(host_templates(outlines, rules))
+    entries = staged(template_entries(outlines, rules))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +78,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **results})
 
     columns = "page_id long, url string, text string, n_template_chars long, n_markup_chars long"
-    return tiered_join(outlines, templates, ["host"], "n_rows").mapInArrow(strip, columns)
+    return _with_templates(outlines, entries).mapInArrow(strip, columns)
 
 
 def page_outlines(pages: DataFrame) -> DataFrame:
@@ -93,10 +96,11 @@ def page_outlines(pages: DataFrame) -> DataFrame:
     return located.mapInArrow(parse, from_arrow_schema(columns))
 
 
-def host_templates(outlines: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Each `host` with its number of rows, `n_rows`, and the sorted keys of its `template`.
+def template_entries(outlines: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """One row per `entry` in the template of a `host`, with whether it `is_host_wide` and the host's `n_rows`.
 
-    Keys are not negative. One that recurs enough to be deleted even inside an article is also listed as its complement.
+    An entry is a subtree's key, which is not negative. One that recurs enough to be deleted even inside an article is
+    also listed as its complement.
     """
     pages, different_pages = outlines.where("host <> ''").select("host", "outline.*"), "count(DISTINCT content_key)"
     sightings = pages.select("host", "content_key", "declares_article", F.explode("subtrees.key").alias("key"))
@@ -106,8 +110,29 @@ def host_templates(outlines: DataFrame, rules: TemplateRules = TemplateRules())
     counted = skew_join(subtrees.where(n >= rules.min_pages), hosts, ["host"])
     is_everywhere = (n >= rules.core_min_share * n_pages) & ((n >= rules.article_min_pages) | ~F.col("is_declared"))
     entries = F.when(is_everywhere, F.array(key, F.bitwise_not(key))).otherwise(F.array(key))
-    template = F.sort_array(F.flatten(F.collect_list(entries))).alias("template")
-    return counted.where(n >= rules.min_share * n_pages).groupBy("host", "n_rows").agg(template)
+    is_host_wide = (n >= _HOST_WIDE_SHARE * n_pages).alias("is_host_wide")
+    return counted.select("host", "n_rows", is_host_wide, F.explode(entries).alias("entry"))
+
+
+def _with_templates(outlines: DataFrame, entries: DataFrame) -> DataFrame:
+    """`page_id`, `url` and `outline` with a sorted `template` that has at least the entries found in that page.
+
+    No row holds a host's whole template, which grows with the host. Ids may be null or repeated, so a page gets its own
+    entries by a hash of its subtrees. Pages that share a hash only get more entries of their host than they need.
+    """
+    # As an ordinary column the hash would be computed again for every subtree.
+    pages = outlines.withColumn("page_key", F.explode(F.array(F.xxhash64("outline.subtrees"))))
+    held = pages.select("host", "page_key", F.inline("outline.subtrees")).selectExpr(
+        "host", "page_key", "if(touches_core, ~key, key) AS entry"
+    )
+    local = entries.where("NOT is_host_wide").select("host", "entry")
+    found = sparse_join(held, local, ["host", "entry"], "inner")
+    by_page = staged(summarize(found, ["host", "page_key"], of_page="collect_set(entry)"))
+    by_host = staged(summarize(entries.where("is_host_wide"), ["host", "n_rows"], of_host="collect_list(entry)"))
+
+    listed = tiered_join(sparse_join(pages, by_page, ["host", "page_key"]), by_host, ["host"], "n_rows")
+    template = "sort_array(concat(nvl(of_host, array()), nvl(of_page, array()))) AS template"
+    return listed.selectExpr("page_id", "url", "outline", template)
 
 
 def _main_text(page: dict, template: np.ndarray, rules: TemplateRules) -> tuple[str, int, int]:

@@ -6,6 +6,7 @@ import pytest
 
 from shoreledger.llm.page_outline import outline
 from shoreledger.llm.site_templates import TemplateRules, extract_main_text
+from shoreledger.operators.joins import LOOKUP_BYTES_SETTING
 from tests.llm.support import bag, prose, table, with_clashing_columns
 
 FULL_PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>t="</p><p>no";</script></head>
@@ -79,6 +80,21 @@ def test_what_recurs_on_a_host_goes_and_nothing_else(spark, without_broadcasts):
     assert main_texts(spark, pages, TemplateRules(trust_markup=False)) == expected
 
 
+@pytest.mark.parametrize("lookup_bytes", ["1000000", "600", "-1"], ids=["broadcast", "filtered", "shuffled"])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, many_tasks, configure, lookup_bytes):
+    configure({LOOKUP_BYTES_SETTING: lookup_bytes})
+    quote, rows, expected = "A line that the whole section quotes.", [], []
+    asides = ["Tide tables"] * 50 + ["On three pages"] * 3 + ["On two pages"] * 2
+    for n, aside in enumerate(asides + [""] * (10_000 - len(asides))):
+        story, page_id = [prose(n, 12), *[quote] * (n < 50)], n // 2 or None
+        rows.append((page_id, f"http://hot.example/{n}", f"{unlabelled(*story)}<div>{aside}</div>"))
+        expected.append((page_id, " ".join(story + [aside] * (aside == "On two pages"))))
+    rows += [rows[7], (7, "http://other.example/", rows[7][2])]
+    expected += [expected[7], (7, f"Start Shop {expected[7][1]} Imprint Tide tables")]
+    pages = table(spark, rows, page_id="int64", url="string", html="string")
+    assert bag(extract_main_text(pages, TemplateRules(trust_markup=False)), "page_id", "text") == bag(expected)
+
+
 def test_copies_and_versions_of_an_article_are_no_template(spark):
     story, long = prose(1, 50), [prose(n, 30) for n in range(4000)]
     pages = [("http://copies.example/", f"<article><p>{story}</p></article><div>Visitor {n}</div>") for n in range(9)]
