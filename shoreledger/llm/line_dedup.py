@@ -3,13 +3,14 @@
 A line is cut into `max_edits + 1` segments. So few edits must leave one of them intact, at nearly the same place in the
 other line. Each line is therefore indexed under its segments, by their width and number, and probes with its own
 substrings at those few places for lines that are as long or slightly shorter (Li, Deng, Wang and Feng, "Pass-Join",
-2011). Lines that meet under a key are verified by `edit_distance`.
+2011). Lines that meet under a key are verified by `edit_distance`. Short lines are allowed fewer edits, and so are cut
+into fewer and wider segments.
 
 Only hashes are shuffled to find out which lines meet. The texts of those lines are fetched afterwards, once each.
 Lines made from one template all meet under the keys of its fixed parts, and are partitioned again without those.
 """
 
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from shoreledger.sources.workspace import staged
 
 MAX_EDITS = 2
 
-# In a shorter line, that many edits change more than a tenth of it. Such lines match only their exact copies.
-MIN_FUZZY_CHARS = 20
+# In a shorter line, that many edits change more than a tenth of it. Such lines are allowed fewer, in proportion.
+FULL_EDIT_CHARS = 20
 
 # The lines under one key are cut into slices of at most this weight. A line weighs its bytes and an overhead.
 SLICE_BYTES = 4 << 20
@@ -41,17 +42,20 @@ _WEIGHT = f"sum(octet_length(line) + {_LINE_OVERHEAD_BYTES})"
 _PAIRS_PER_EDIT = 4
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, full_edit_chars: int = FULL_EDIT_CHARS) -> DataFrame:
     """One row per input row: `doc_id`, its `text` without the repeated lines, `n_lines`, and what was `removed`.
 
     Lines end at line feeds. Those that a chain of matches connects form a class, of which only the first by `doc_id`
     and line number stays; a null id counts last. `removed` lists each lost `line_no`, from zero, with the `kept_doc_id`
     and `kept_line_no` that stand for its class.
 
+    Two lines match within `max_edits` if the longer has `full_edit_chars`, and else within its share of those edits,
+    rounded down: by default one edit from 10 characters and two from 20.
+
     Blank lines always stay. A null text stays null and has no lines. Rows that repeat both id and text are one document
     and get the same answer. No documents give no rows.
     """
-    lines = line_classes(docs, max_edits, min_fuzzy_chars)
+    lines = line_classes(docs, max_edits, full_edit_chars)
     place = "struct(document.doc_id IS NULL AS is_unnamed, document, line_no)"
     firsts = summarize(lines, ["component"], first=f"min({place})", n_lines="count(*)").where("n_lines > 1")
     repeats = skew_join(lines, firsts, ["component"], "inner").where(f"{place} <> first")
@@ -72,19 +76,30 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: in
 
 
 def line_classes(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, slice_bytes: int = SLICE_BYTES
+    docs: DataFrame, max_edits: int = MAX_EDITS, full_edit_chars: int = FULL_EDIT_CHARS, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """One row per line that is not blank: `document`, `line_no`, and the `component` that all its class shares."""
-    if min_fuzzy_chars <= max_edits:
-        raise ValueError("min_fuzzy_chars must exceed max_edits, or any two short lines would match")
+    if full_edit_chars <= max_edits:
+        raise ValueError("full_edit_chars must exceed max_edits, or any two short lines would match")
+
+    def allowed_edits(n_chars: Column) -> Column:
+        return F.least(F.floor(n_chars.cast("long") * max_edits / full_edit_chars), F.lit(max_edits))
+
     # As an ordinary column the key, which hashes the whole text, would be computed again for every line.
     keyed = docs.select(F.explode(F.array(document_key())).alias("document"), "text")
     texts = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     texts = texts.where(F.col("line").rlike(r"\S")).withColumn("line_id", digest(F.col("line")))
-    keys = F.when(F.col("n_chars") >= min_fuzzy_chars, _keys(max_edits)).alias("keys")
-    lines = staged(texts.withColumn("n_chars", F.length("line")).select("document", "line_no", "line_id", keys))
-
-    postings = _postings(lines.select("line_id", "keys"), max_edits)
+    # A line has keys for the edits that it is allowed itself, and for those of any longer line within reach.
+    n_chars, names = F.col("n_chars"), {n: f"keys_{n}" for n in range(min(max_edits, 1), max_edits + 1)}
+    keys = [
+        F.when(F.lit(n).between(allowed_edits(n_chars), allowed_edits(n_chars + n)), _keys(n)).alias(name)
+        for n, name in names.items()
+    ]
+    lines = staged(texts.withColumn("n_chars", F.length("line")).select("document", "line_no", "line_id", *keys))
+
+    postings = reduce(
+        DataFrame.union, [_postings(lines.selectExpr("line_id", f"{name} AS keys"), n) for n, name in names.items()]
+    )
     differ = "min(xxhash64(line_id)) <> max(xxhash64(line_id))"
     shared = summarize(postings, ["bucket"], is_shared=f"bool_or(is_segment) AND {differ}").where("is_shared")
     meeting = sparse_join(postings, staged(shared.select("bucket")), ["bucket"], "left_semi")
@@ -92,10 +107,11 @@ def line_classes(
 
     wanted = staged(meeting.select("line_id").distinct())
     fetched = sparse_join(texts.select("line_id", "line"), wanted, ["line_id"], "left_semi").distinct()
-    members = _with_crowds_thinned(staged(meeting.join(fetched, "line_id")), max_edits, slice_bytes)
+    members = staged(meeting.join(fetched, "line_id").withColumn("n_edits", allowed_edits(F.length("line"))))
+    members = _with_crowds_thinned(members, max_edits, slice_bytes)
     crowded = _crowded_buckets(members, slice_bytes)
-    links = links_within_buckets(members, "line_id", crowded, partial(_leaders, max_edits=max_edits))
-    return with_component(lines.drop("keys"), "line_id", links).select("document", "line_no", "component")
+    links = links_within_buckets(members, "line_id", crowded, _leaders)
+    return with_component(lines.drop(*names.values()), "line_id", links).select("document", "line_no", "component")
 
 
 def _postings(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -115,7 +131,7 @@ def _with_crowds_thinned(members: DataFrame, max_edits: int, slice_bytes: int) -
     while cost:
         cores = _without_shared_ends(skew_join(members, crowds, ["bucket"], "left_semi"))
         keys = F.transform(_keys(max_edits), lambda key: F.when(key.isNotNull(), F.xxhash64("bucket", key)))
-        rekeyed = _postings(cores.select("line_id", "line", keys.alias("keys")), max_edits)
+        rekeyed = _postings(cores.select("line_id", "line", "n_edits", keys.alias("keys")), max_edits)
         thinned = staged(skew_join(members, crowds, ["bucket"], "left_anti").unionByName(rekeyed))
         crowds, thinned_cost = crowds_among(thinned)
         if 2 * thinned_cost > cost:
@@ -169,19 +185,25 @@ def _keys(max_edits: int) -> Column:
     return F.expr(f"array({', '.join(own + for_shorter)})")
 
 
-def _leaders(batch: pa.RecordBatch, max_edits: int) -> np.ndarray:
-    """Verify each indexed line against those of its bucket that it is not yet connected with."""
+def _leaders(batch: pa.RecordBatch) -> np.ndarray:
+    """Verify each indexed line against those of its bucket that it is not yet connected with.
+
+    A pair may differ by the larger of its `n_edits`, which go by the whole lines even where their ends were cut off.
+    """
+    n_edits = batch["n_edits"].to_numpy()
     buckets, is_segment = batch["bucket"].to_numpy(), batch["is_segment"].to_numpy(zero_copy_only=False)
     starts, ends = np.searchsorted(buckets, buckets), np.searchsorted(buckets, buckets, side="right")
     lines = [code_points(line) for line in strings(batch["line"])]
     sketches = np.array([_pair_parities(line) for line in lines], np.uint64)
+    max_flips = _PAIRS_PER_EDIT * int(n_edits.max())
     leaders, is_open = np.arange(len(lines)), np.ones(len(lines), bool)
     for row in np.flatnonzero(is_segment).tolist():
         is_open[row] = False
         bucket = slice(starts[row], ends[row])
-        is_close = np.bitwise_count(sketches[bucket] ^ sketches[row]) <= _PAIRS_PER_EDIT * max_edits
+        is_close = np.bitwise_count(sketches[bucket] ^ sketches[row]) <= max_flips
         for other in starts[row] + np.flatnonzero(is_close & is_open[bucket] & (leaders[bucket] != leaders[row])):
-            if leaders[other] != leaders[row] and within_edits(lines[row], lines[other], max_edits):
+            allowed = int(max(n_edits[row], n_edits[other]))
+            if leaders[other] != leaders[row] and within_edits(lines[row], lines[other], allowed):
                 np.putmask(leaders[bucket], leaders[bucket] == leaders[other], leaders[row])
     return leaders
 

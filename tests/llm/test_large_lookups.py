@@ -41,8 +41,10 @@ def test_clean_documents_are_kept_without_being_shuffled(spark, configure):
 
 def test_nearly_repeated_lines_are_removed(spark):
     lines = [prose(n, 12) for n in range(60)]
-    repeats = [(100 + n, f"{line[:9]}#{line[9:]}\nown line {n}") for n, line in enumerate(lines[:20])]
-    expected = [*enumerate(lines), *((100 + n, f"own line {n}") for n in range(20))]
+    unique = [prose(100 + n, 12) for n in range(20)]
+    repeats = [(100 + n, f"{line[:9]}#{line[9:]}\nown line {n}\n{unique[n]}") for n, line in enumerate(lines[:20])]
+    # The numbered lines have ten characters or more and are linked by single edits, so only the first of them stays.
+    expected = [*enumerate(lines), (100, f"own line 0\n{unique[0]}"), *enumerate(unique[1:], start=101)]
     assert bag(dedup_lines(documents(spark, [*enumerate(lines), *repeats])), "doc_id", "text") == bag(expected)
 
 

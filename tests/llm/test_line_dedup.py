@@ -33,8 +33,8 @@ def test_classes_are_those_that_all_pairs_give(spark, without_broadcasts, max_ed
 
     def match(one: int, other: int) -> bool:
         shorter, longer = sorted([lines[one], lines[other]], key=len)
-        is_comparable = len(shorter) >= max(10, len(longer) - max_edits)
-        return shorter == longer or (is_comparable and levenshtein(shorter, longer) <= max_edits)
+        allowed = min(max_edits, len(longer) * max_edits // 10)
+        return len(longer) - len(shorter) <= allowed and levenshtein(shorter, longer) <= allowed
 
     found = line_classes(documents(spark, enumerate(lines)), max_edits, 10, slice_bytes).select(
         "document.doc_id", "component"
@@ -43,6 +43,24 @@ def test_classes_are_those_that_all_pairs_give(spark, without_broadcasts, max_ed
     assert sorted(sorted(row[1]) for row in classes) == sorted(map(sorted, flood(range(len(lines)), match)))
 
 
+@pytest.mark.parametrize("slice_bytes", [SLICE_BYTES, 20_000])
+def test_short_lines_match_within_a_tenth_of_the_longer_one(spark, slice_bytes):
+    dice = Random(7)
+    seeds = ["".join(dice.choices("abcdé😷", k=n_chars)) for n_chars in range(7, 23) for _ in range(8)]
+    lines = seeds + [edited(seed, 2, dice) for seed in seeds] + [f"same start {n * 7919:06}" for n in range(60)]
+    lines += ["same start 00000x", "same start 0079xx", "Are is anwh reenen.", "Are, is anwh reenen."]
+    for letter, lengths in zip("stuvwx", [(8, 9), (9, 10), (17, 19), (18, 20), (19, 21), (18, 21)]):
+        lines += [letter * n_chars for n_chars in lengths]
+
+    def match(one: int, other: int) -> bool:
+        shorter, longer = sorted([lines[one], lines[other]], key=len)
+        return len(longer) - len(shorter) <= 2 and levenshtein(shorter, longer) <= min(2, len(longer) // 10)
+
+    found = line_classes(documents(spark, enumerate(lines)), slice_bytes=slice_bytes)
+    classes = found.select("document.doc_id", "component").groupBy("component").agg({"doc_id": "collect_list"})
+    assert sorted(sorted(row[1]) for row in classes.collect()) == sorted(map(sorted, flood(range(len(lines)), match)))
+
+
 def test_lines_of_one_template_are_partitioned_again_and_lose_no_match(spark, monkeypatch):
     dice, buckets = Random(5), []
     names = ["".join(dice.choices("abcdefghijé😷", k=dice.randint(9, 12))) for _ in range(110)]
