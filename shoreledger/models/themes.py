@@ -124,7 +124,10 @@ def _long_phrases(clauses: DataFrame, min_reports: int) -> DataFrame:
 
 
 def _without_fragments(phrases: DataFrame) -> DataFrame:
-    """A phrase counts as part of a longer one that holds both its first and its last window."""
+    """A phrase counts as part of a longer one that holds it word for word.
+
+    Only the longer phrases that hold both its first and its last window are compared with it in full.
+    """
     worded = phrases.selectExpr("*", "split(theme, ' ') AS words", "sha2(theme, 256) AS id")
     parts = worded.selectExpr(
         "struct(id, n_reports, size(words) AS n_words) AS whole",
@@ -134,7 +137,10 @@ def _without_fragments(phrases: DataFrame) -> DataFrame:
     anchors = worded.selectExpr("id", "size(words) AS n_words", f"explode({ends}) AS part")
     meetings = skew_join(parts, anchors, ["part"], "inner").where("whole.n_words > n_words")
     holders = summarize(meetings, ["id", "whole"], n_ends="count(*)").where("n_ends = 2")
-    longer = summarize(holders, ["id"], n_in_longer="max(whole.n_reports)")
+    texts = worded.selectExpr("id", "concat(' ', theme, ' ') AS text")
+    pairs = skew_join(holders.selectExpr("*", "whole.id AS whole_id"), texts, ["id"], "inner")
+    pairs = skew_join(pairs, texts.toDF("whole_id", "whole_text"), ["whole_id"], "inner")
+    longer = summarize(pairs.where("contains(whole_text, text)"), ["id"], n_in_longer="max(whole.n_reports)")
     return worded.join(longer, "id", "left").where(f"coalesce(n_in_longer, 0) < {FRAGMENT_SHARE} * n_reports")
 
 

@@ -159,6 +159,16 @@ def test_a_long_phrase_is_one_theme_even_inside_a_longer_one(spark):
     assert dict(found.collect()) == {phrase: 8, f"{phrase} cada noche sin falta": 3}
 
 
+@pytest.mark.parametrize("longer", ["{0} espuma muy espesa {1}", "{0} aceite {1}s luego {1}"])
+def test_a_phrase_that_shares_only_its_ends_with_a_longer_one_is_a_theme(spark, longer):
+    # The notes are made up for the test.
+    ends = "vecinos del sector norte denunciamos hoy", "junto al muelle viejo cada noche"
+    notes = ["{0} aceite {1}".format(*ends), longer.format(*ends)]
+    rows = [dict(report_id=str(number), notes=note) for number, note in enumerate(notes * 3)]
+    found = dict(themes.note_themes(frame(spark, COMMUNITY_REPORTS, rows)).select("theme", "n_reports").collect())
+    assert {theme for theme, n_reports in found.items() if n_reports == 3} == set(notes)
+
+
 def test_a_local_theme_survives_any_number_of_other_notes(spark):
     reports = spark.range(100_050).selectExpr(
         "string(id) AS report_id", "IF(id < 50, 'tubo roto', concat('agua n', id)) AS notes", "'other' AS report_type",
