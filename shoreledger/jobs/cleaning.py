@@ -97,7 +97,8 @@ def clean_readings(
     names = stations.canonical_names(name_tally)
 
     def write_samples() -> DataFrame:
-        described = replicates.clean_samples(rows, stations.directory(names, positions, rules), order, rules)
+        directory = stations.directory(names, positions, rules)
+        described = replicates.clean_samples(rows, directory, order, rules, stations.largest_visit(tally))
         return write_parquet(described.select(*replicates.CLEAN_COLUMNS, "has_mixed_units"), folder / "clean")
 
     def report_faulty() -> DataFrame:

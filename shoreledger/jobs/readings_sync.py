@@ -10,7 +10,7 @@ from shoreledger.plans import publishing
 from shoreledger.settings import CleaningRules, PublishScope
 from shoreledger.sources.files import Folder
 from shoreledger.sources.schemas import PUBLISHED_READINGS
-from shoreledger.sources.store import Store, fresh_ids
+from shoreledger.sources.store import Store
 from shoreledger.sources.workspace import checkpointed, staged
 
 # The name under which runs are logged unless another is given.
@@ -60,7 +60,7 @@ def _publish(clean: DataFrame, store: Store, scope: PublishScope, run: Run) -> D
     if n_rows == 0:
         return stored.withColumn("outcome", F.lit("kept"))
 
-    on_insert = {"reading_id": fresh_ids(stored, "reading_id"), "synced_at": F.lit(run.started_at)}
+    on_insert = {"reading_id": table.fresh_ids(), "synced_at": F.lit(run.started_at)}
     incoming, key = publishing.one_per_store_key(rows), publishing.STORE_KEY
     merged = staged(upserted(stored.where(scope.holds_body()), incoming, key, on_insert))
     table.patch(merged.where("is_news").select(stored.columns), based_on=version)

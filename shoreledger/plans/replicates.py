@@ -6,12 +6,12 @@ incremental refresh and the stream, and a sample with millions of replicates cos
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoreledger.functions.parsing import day_month_year
 from shoreledger.operators.groups import summarize
-from shoreledger.operators.joins import aggregate_and_join, join_back, sparse_join
+from shoreledger.operators.joins import HOT_ROWS, LANE, aggregate_and_join, in_lanes, join_back, sparse_join
 from shoreledger.plans.readings import EXPORT_ORDER, IS_KEYED, SAMPLE_KEY, typed
 from shoreledger.plans.stations import STATION_KEY
 from shoreledger.settings import CleaningRules
@@ -36,13 +36,20 @@ TOTALS = tuple(_MERGED_BY)
 
 
 def sample_totals(
-    readings: DataFrame, order: Sequence[str] = EXPORT_ORDER, rules: CleaningRules = CleaningRules()
+    readings: DataFrame,
+    order: Sequence[str] = EXPORT_ORDER,
+    rules: CleaningRules = CleaningRules(),
+    key: Sequence[str] = SAMPLE_KEY,
 ) -> DataFrame:
-    """The totals of every sample among typed readings. Readings that lack a part of the key belong to none."""
-    counted = readings.where(IS_KEYED + (" AND measured IS NOT NULL" if rules.drop_unparsed else ""))
+    """The totals of every sample among typed readings. Readings that lack a part of the key belong to none.
+
+    `key` is the sample's key, with any further columns that follow from it.
+    """
+    dated = readings.withColumn("sample_date", _once(F.col("sample_date")))
+    counted = dated.where(IS_KEYED + (" AND measured IS NOT NULL" if rules.drop_unparsed else ""))
     return summarize(
         counted,
-        SAMPLE_KEY,
+        key,
         n_source_rows="count(*)",
         n_values="count(measured)",
         value_sum="sum(measured)",
@@ -82,13 +89,24 @@ def clean_samples(
     station_directory: DataFrame,
     order: Sequence[str] = EXPORT_ORDER,
     rules: CleaningRules = CleaningRules(),
+    largest_visit: int | None = None,
 ) -> DataFrame:
-    """Typed readings `collapsed` into samples, each with what the directory says about its station."""
+    """Typed readings `collapsed` into samples, each with what the directory says about its station.
+
+    `largest_visit` is the most readings of a station on one day. If that is known to be small, even a hot station
+    needs only one shuffle and one sort, as its days are dealt out to many tasks.
+    """
+    keys = list(STATION_KEY)
+    if largest_visit is not None and largest_visit <= HOT_ROWS:
+        dated = readings.withColumn("sample_date", _once(F.col("sample_date")))
+        readings, station_directory = in_lanes(dated, station_directory, keys, "n_readings", by="sample_date")
+        keys = [LANE, *keys]
+    sample_key = [*keys, *(name for name in SAMPLE_KEY if name not in keys)]
 
     def collapse(results: DataFrame) -> DataFrame:
-        return collapsed(sample_totals(results, order, rules), rules)
+        return collapsed(sample_totals(results, order, rules, sample_key), rules)
 
-    return aggregate_and_join(readings, collapse, station_directory, STATION_KEY, "n_readings").drop("n_readings")
+    return aggregate_and_join(readings, collapse, station_directory, keys, "n_readings").drop("n_readings", LANE)
 
 
 def with_station(samples: DataFrame, station_directory: DataFrame) -> DataFrame:
@@ -105,6 +123,11 @@ def mixed_unit_samples(readings: DataFrame) -> DataFrame:
 def results_of(raw: DataFrame, samples: DataFrame) -> DataFrame:
     """All results, typed, of a few samples, each followed by the further columns of its sample."""
     # Only the date is parsed before the join, which few rows pass. A label that is a missing marker matches no sample.
-    dated = raw.withColumn("sample_date", day_month_year(F.col("date_text")))
+    dated = raw.withColumn("sample_date", _once(day_month_year(F.col("date_text"))))
     figures = [name for name in samples.columns if name not in SAMPLE_KEY]
     return typed(sparse_join(dated, staged(samples), SAMPLE_KEY, "inner")).select(*typed(raw).columns, *figures)
+
+
+def _once(value: Column) -> Column:
+    """The value itself, in a form that Spark does not compute a second time for a filter on it."""
+    return F.explode(F.array(value))

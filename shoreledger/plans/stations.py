@@ -31,13 +31,24 @@ OUTLIER, NO_COORDINATE = "outlier_vs_water_body_median", "no_valid_coordinate_an
 COORDINATE_DECIMALS = 6
 MAX_SPELLING_EDITS = 3
 
+# One reading in this many is tallied under its date as well.
+_SPOT_CHECK_ONE_IN = 1024
+
 _HAS_STATION_KEY = "water_body IS NOT NULL AND station IS NOT NULL"
 _NAME_RANK = "struct(-n_rows AS rarity, first_seen, place_name)"
 
 
 def joint_tally(readings: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """Names and coordinates tallied together in one scan. `merged_name_tally` and `parsed_points` take it apart."""
-    return _tally(readings, [*STATION_KEY, "place_name", "lat_text", "lon_text"], order)
+    is_spot_check = F.xxhash64(*order) % _SPOT_CHECK_ONE_IN == 0
+    checked = readings.withColumn("checked_date", F.when(is_spot_check, F.col("sample_date")))
+    return _tally(checked, [*STATION_KEY, "place_name", "lat_text", "lon_text", "checked_date"], order)
+
+
+def largest_visit(tally: DataFrame) -> int:
+    """Roughly the most readings that a station has on one day, from a `joint_tally`. It serves only to plan work."""
+    visits = summarize(tally.dropna(subset="checked_date"), [*STATION_KEY, "checked_date"], n_rows="sum(n_rows)")
+    return (visits.where(_HAS_STATION_KEY).agg(F.max("n_rows")).first()[0] or 0) * _SPOT_CHECK_ONE_IN
 
 
 def name_tally(readings: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:

@@ -13,8 +13,10 @@ from shoreledger.queries.inputs import typed_readings
 from shoreledger.sources.deliveries import read_delivery_folder, unloaded_files
 from shoreledger.sources.schemas import COMMUNITY_REPORTS, RAW_COLUMNS, RAW_READINGS, REPORT_SUBMISSIONS
 from shoreledger.sources.tables import read_table
+from shoreledger.sources.workspace import staged
 from shoreledger.streaming import reports
-from tests.support.plans import count_shuffles, physical_plan, scanned_rows
+from tests.support.compare import assert_same_rows
+from tests.support.plans import count_shuffles, largest_partition_share, physical_plan, scanned_rows
 
 QUERIES = all_queries()
 
@@ -49,6 +51,13 @@ def test_lab_results_are_shuffled_once_to_be_collapsed_and_joined(spark, awkward
     assert count_shuffles(samples) == 2
 
 
+def test_collapsing_samples_and_finding_their_results_each_parse_a_date_once(spark, awkward_tables):
+    raw = read_table(spark, awkward_tables, RAW_READINGS)
+    totals = replicates.sample_totals(readings.typed(raw))
+    for step in (totals, replicates.results_of(raw, totals.select(*readings.SAMPLE_KEY)).select("row_no")):
+        assert physical_plan(step, "formatted").count("RLIKE(date_text") == 1
+
+
 def test_cleaning_scans_its_input_four_times_even_with_a_hot_station(spark, tmp_path):
     n_scans = spark.sparkContext.accumulator(0)
 
@@ -63,6 +72,31 @@ def test_cleaning_scans_its_input_four_times_even_with_a_hot_station(spark, tmp_
     assert (n_scans.value, result.counters["conflict_rows"]) == (4, HOT_ROWS + 1)
 
 
+def buoy_readings(spark, n_days: int):
+    """Typed readings of which nearly all come from one station, spread evenly over some days."""
+    texts = dict(
+        station="IF(id % 1000 = 0, string(id), 'buoy')",
+        date_text=f"date_format(date_add(DATE '2001-01-01', int(id % {n_days})), 'd-M-yyyy')",
+        value_text="string(id % 7)",
+    )
+    columns = (f"{texts.get(name, 'string(1)')} AS {name}" for name in RAW_COLUMNS)
+    return readings.typed(staged(spark.range(8 * HOT_ROWS).selectExpr("id AS row_no", *columns)))
+
+
+def test_a_hot_station_is_shuffled_once_and_still_shared_among_tasks(spark):
+    rows = buoy_readings(spark, n_days=2000)
+    points = stations.sourced_points(stations.positions(stations.point_tally(rows)))
+    samples = replicates.clean_samples(rows, points, largest_visit=stations.largest_visit(stations.joint_tally(rows)))
+    # The other shuffle and sort are those of the station directory.
+    assert (count_shuffles(samples), physical_plan(samples).count("- Sort ")) == (2, 2)
+    assert largest_partition_share(samples) < 0.5
+    assert_same_rows(samples, replicates.clean_samples(rows, points))
+
+
+def test_a_day_too_large_for_one_task_is_noticed(spark):
+    assert stations.largest_visit(stations.joint_tally(buoy_readings(spark, n_days=2))) > HOT_ROWS
+
+
 def test_unit_conflicts_need_no_sorted_aggregate_and_one_join(spark, awkward_tables):
     samples = replicates.mixed_unit_samples(typed_readings(spark, awkward_tables))
     assert "Sort" not in physical_plan(samples)

@@ -146,3 +146,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_fresh_ids_lie_above_those_that_a_patch_brought(spark, store, notes):
+    table = store.table(NOTES)
+    table.create(notes({1: "a"}))
+    table.patch(notes({7: "b"}))
+    assert spark.range(0, 1, numPartitions=1).select(table.fresh_ids()).first()[0] == 8
