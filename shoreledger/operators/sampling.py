@@ -6,29 +6,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreledger.operators.groups import summarize
-from shoreledger.session import shuffle_partitions
+from shoreledger.operators.joins import HOT_ROWS, lookup_join, tiered_join
+from shoreledger.sources.workspace import staged
 
+_N_TICKETS = 2**62
 
-def sample_each_group(rows: DataFrame, keys: Sequence[str], row_id: str, one_in: int, seed: int) -> DataFrame:
+# Where a group's tickets may be cut off, in multiples of the share that is drawn. Large groups need only the first.
+_MARGINS = (1.02, 1.1, 1.25, 1.5, 2, 4)
+
+
+def sample_each_group(
+    rows: DataFrame, keys: Sequence[str], row_id: str, one_in: int, seed: int, slice_rows: int = HOT_ROWS
+) -> DataFrame:
     """Draw one in `one_in` rows of every group, rounded up, and add `draw_no` (from 1) and the group's `n_in_group`.
 
     Every row holds a ticket made from its unique `row_id` and the seed, and the lowest tickets are drawn, so neither
-    order nor partitioning matters. Tickets are counted by slices of their range. Only the slices that hold drawn rows
-    are sorted, each on its own, and there are enough of them to share one large group among all tasks.
+    order nor partitioning matters. A count finds for each group a cut with enough tickets below it, and the rows above
+    it are dropped where they lie. The others are sorted in slices of about `slice_rows`, so tasks share a large group.
     """
-    n_slices = one_in * shuffle_partitions(rows.sparkSession)
-    ticketed = rows.selectExpr("*", f"shiftrightunsigned(xxhash64({row_id}, {seed}L), 2) AS _ticket").selectExpr(
-        "*", f"_ticket DIV {2**62 // n_slices + 1} AS _slice"
-    )
-    group = Window.partitionBy(*keys)
-    slices = summarize(ticketed, [*keys, "_slice"], _size="count(*)").withColumns(
-        {
-            "_before": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
-            "n_in_group": F.sum("_size").over(group),
-        }
-    )
-    n_draws = F.expr(f"(n_in_group + {one_in - 1}) DIV {one_in}")
-    candidates = ticketed.join(slices.where(F.col("_before") < n_draws), [*keys, "_slice"])
-    place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy("_ticket", row_id))
-    numbered = candidates.withColumn("draw_no", F.col("_before") + place)
-    return numbered.where(F.col("draw_no") <= n_draws).select(*rows.columns, "draw_no", "n_in_group")
+    ticketed = rows.selectExpr("*", f"shiftrightunsigned(xxhash64({row_id}, {seed}L), 2) AS _ticket")
+    groups = staged(_group_cuts(ticketed, keys, one_in))
+    below_cut = tiered_join(ticketed, groups, keys, "n_in_group").where("_ticket < _cut")
+    slice_width = f"{_N_TICKETS}L DIV (n_in_group DIV {slice_rows} + 1)"
+    candidates = below_cut.selectExpr("*", f"_ticket DIV ({slice_width}) AS _slice")
+
+    slice_key = [*keys, "_slice"]
+    before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
+    sizes = summarize(candidates.where(f"n_in_group >= {slice_rows}"), slice_key, _size="count(*)")
+    offsets = staged(sizes.select(*slice_key, before.alias("_before")))
+    place = F.row_number().over(Window.partitionBy(*slice_key).orderBy("_ticket", row_id))
+    numbered = lookup_join(candidates, offsets, slice_key).withColumn("draw_no", F.expr("nvl(_before, 0)") + place)
+    return numbered.where("draw_no <= _n_draws").select(*rows.columns, "draw_no", "n_in_group")
+
+
+def _group_cuts(ticketed: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
+    """Each group's size, its number of draws, and the lowest cut that leaves that many. The last cut leaves all."""
+    n_draws = f"(count(*) + {one_in - 1}) DIV {one_in}"
+    cuts = [*(int(_N_TICKETS * margin / one_in) for margin in _MARGINS if margin < one_in), _N_TICKETS]
+    choices = " ".join(f"WHEN count_if(_ticket < {cut}L) >= {n_draws} THEN {cut}L" for cut in cuts)
+    return summarize(ticketed, keys, n_in_group="count(*)", _n_draws=n_draws, _cut=f"CASE {choices} END")
