@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoreledger.session import STREAM_SETTINGS, apply_defaults
+from shoreledger.session import SCAN_SETTINGS, STREAM_SETTINGS, apply_defaults, shuffles_sized_for
 from shoreledger.sources.files import Folder
 from shoreledger.sources.schemas import TableSpec
 from shoreledger.sources.store import Store
@@ -39,7 +39,7 @@ def for_each_batch(
 
     After a crash Spark hands over the last batch again, under the same number.
     """
-    apply_defaults(store.spark, STREAM_SETTINGS)
+    apply_defaults(store.spark, SCAN_SETTINGS | STREAM_SETTINGS)
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
@@ -73,18 +73,22 @@ def backfill(
 
     The batches are delivered in turn to `inbox` under the new `folder`. The job is started for each and stops when it
     has caught up, as it does under a scheduler. Started on that inbox again, it goes on with whatever arrives next.
+    A stream's state keeps the partitions of its first batch for good, so their number is fitted to the batches here.
     """
     root = Folder(store.spark, folder)
     shares = [step / n_batches for step in range(1, n_batches + 1)]
-    cuts = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    batch = sum((F.coalesce(arrival > cut, F.lit(True)).cast("int") for cut in cuts[:-1]), F.lit(0))
-    history.withColumn("batch", batch).write.partitionBy("batch").parquet(root / "waiting")
+    cuts, n_rows = history.agg(F.percentile_approx(arrival, shares), F.count("*")).first()
+    batch = sum((F.coalesce(arrival > cut, F.lit(True)).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
 
     stream = read_inbox(store.spark, root.make_folder("inbox"), spec)
-    for name in (f"batch={number}" for number in range(n_batches)):
-        if root.holds(f"waiting/{name}"):
+    for number in range(n_batches):
+        # One write partitioned by batch would have every task sort all the rows that it reads.
+        name, delivery = f"batch={number}", history.where(batch == number)
+        if not delivery.isEmpty():
+            delivery.write.parquet(root / f"waiting/{name}")
             root.rename(f"waiting/{name}", f"inbox/{name}")
-            await_all(job(stream, store))
+            with shuffles_sized_for(store.spark, n_rows // n_batches):
+                await_all(job(stream, store))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

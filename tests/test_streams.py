@@ -9,9 +9,11 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame
 
+from shoreledger import session
 from shoreledger.jobs.intake import refused_submissions, reports_from_form, take_in_reports
 from shoreledger.jobs.store_setup import create_tables
 from shoreledger.queries.statements import statement
+from shoreledger.queries.streams import stream_replicate_collapse
 from shoreledger.sources import schemas
 from shoreledger.sources.schemas import TableSpec
 from shoreledger.sources.store import Store
@@ -129,3 +131,15 @@ def test_intake_accounts_for_every_submission_once_and_changes_no_stored_report(
     )
     expected = [(row["submission_id"], row["verdict"]) for row in report_submission_check(awkward_tables)]
     assert sorted(map(tuple, verdicts.collect())) == expected
+
+
+def test_a_large_history_is_spread_over_more_tasks(spark, configure, monkeypatch, awkward_tables, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    n_rows = read_table(spark, awkward_tables, schemas.RAW_READINGS).count()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", n_rows // 15)
+    collapsed = stream_replicate_collapse(spark, awkward_tables, str(tmp_path))
+    assert_same_rows(collapsed, run_sql(statement("stream_replicate_collapse"), awkward_tables))
+
+    assert len(list(tmp_path.glob("store/streams/collapsed_readings/state/0/[0-9]*"))) >= 5
+    assert collapsed.rdd.getNumPartitions() >= max(3, collapsed.count() / session.ROWS_PER_TASK)
+    assert session.shuffle_partitions(spark) == 2
