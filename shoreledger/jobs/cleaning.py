@@ -3,7 +3,7 @@
 An output folder receives:
 
     clean/                 the clean table as Parquet
-    clean_csv/             the same as UTF-8 CSV, ordered by its key
+    clean_csv/             the same as UTF-8 CSV, ordered by its key; gzipped if it has more than `gzip_above` rows
     name_variants/         stations that go by several names
     coordinate_issues/     stations that are far from their water body or have no valid coordinate
     value_parse_failures/  results whose value is no number
@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoreledger.operators.groups import summarize
 from shoreledger.plans import quality, readings, replicates, stations
-from shoreledger.session import run_together
+from shoreledger.session import run_together, shuffles_sized_for
 from shoreledger.settings import CleaningRules
 from shoreledger.sources import deliveries
 from shoreledger.sources.files import Folder
 from shoreledger.sources.schemas import RAW_COLUMNS, RAW_READINGS, require_columns
-from shoreledger.sources.sinks import write_csv, write_parquet
+from shoreledger.sources.sinks import GZIPPED, write_csv, write_parquet
 from shoreledger.sources.source_csv import CSV_ORDER, read_source_csv
 from shoreledger.sources.tables import read_parquet
 from shoreledger.sources.workspace import checkpointed, staged
@@ -62,15 +62,20 @@ class CleaningResult:
 
 
 def clean_export(
-    spark: SparkSession, export: Export, output: str, rules: CleaningRules = CleaningRules()
+    spark: SparkSession,
+    export: Export,
+    output: str,
+    rules: CleaningRules = CleaningRules(),
+    gzip_above: int | None = None,
 ) -> CleaningResult:
     """Clean an export into the new folder `output`. Text files are parsed once, into the table `records` there."""
     if export.form == "deliveries":
-        return clean_deliveries(deliveries.read_delivery_folder(spark, export.path), output, rules)
+        return clean_deliveries(deliveries.read_delivery_folder(spark, export.path), output, rules, gzip_above)
     if export.form == "csv":
         records = read_source_csv(spark, export.path, export.quoted_line_breaks)
-        return clean_readings(write_parquet(records, Folder(spark, output) / "records"), output, rules, CSV_ORDER)
-    return clean_readings(read_parquet(spark, export.path, RAW_READINGS), output, rules)
+        landed = write_parquet(records, Folder(spark, output) / "records")
+        return clean_readings(landed, output, rules, CSV_ORDER, gzip_above=gzip_above)
+    return clean_readings(read_parquet(spark, export.path, RAW_READINGS), output, rules, gzip_above=gzip_above)
 
 
 def clean_readings(
@@ -79,6 +84,7 @@ def clean_readings(
     rules: CleaningRules = CleaningRules(),
     order: Sequence[str] = readings.EXPORT_ORDER,
     set_aside: DataFrame | None = None,
+    gzip_above: int | None = None,
 ) -> CleaningResult:
     """Clean raw lab results into the new folder `output`, in four scans of them.
 
@@ -116,15 +122,17 @@ def clean_readings(
         write_csv(stations.name_variants(name_tally), folder / "name_variants")
         return write_csv(stations.coordinate_issues(positions, rules), folder / "coordinate_issues")
 
-    samples, faulty, issues, _ = run_together(spark, write_samples, report_faulty, report_stations, report_bodies)
-    clean = samples.select(*replicates.CLEAN_COLUMNS)
-    mixed = samples.where("has_mixed_units").select(*readings.SAMPLE_KEY)
-    counters, *_ = run_together(
-        spark,
-        lambda: quality.counters(faulty, names, positions, issues, samples).first().asDict(),
-        lambda: write_csv(clean.orderBy(*readings.SAMPLE_KEY), folder / "clean_csv"),
-        lambda: write_csv(replicates.results_of(raw, mixed), folder / "unit_conflicts"),
-    )
+    with shuffles_sized_for(spark, positions.selectExpr("sum(n_readings)").first()[0] or 0):
+        samples, faulty, issues, _ = run_together(spark, write_samples, report_faulty, report_stations, report_bodies)
+        clean = samples.select(*replicates.CLEAN_COLUMNS)
+        mixed = samples.where("has_mixed_units").select(*readings.SAMPLE_KEY)
+        packing = GZIPPED if gzip_above is not None and clean.count() > gzip_above else {}
+        counters, *_ = run_together(
+            spark,
+            lambda: quality.counters(faulty, names, positions, issues, samples).first().asDict(),
+            lambda: write_csv(clean.orderBy(*readings.SAMPLE_KEY), folder / "clean_csv", **packing),
+            lambda: write_csv(replicates.results_of(raw, mixed), folder / "unit_conflicts"),
+        )
     folder.create_text(_COUNTERS_FILE, json.dumps(counters, indent=2))
     logger.info("Cleaned readings into %s: %s", output, counters)
     return CleaningResult(clean, counters)
@@ -151,11 +159,13 @@ def load_deliveries(files: DataFrame, output: str) -> DataFrame:
     return deliveries.usable_records(_landed(files, output))
 
 
-def clean_deliveries(files: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> CleaningResult:
+def clean_deliveries(
+    files: DataFrame, output: str, rules: CleaningRules = CleaningRules(), gzip_above: int | None = None
+) -> CleaningResult:
     """Load delivered CSV files and ZIP archives and clean their records as one export."""
     parsed = _landed(files, output)
     records, left_out = deliveries.usable_records(parsed), deliveries.set_aside(parsed)
-    return clean_readings(records, output, rules, deliveries.DELIVERY_ORDER, left_out)
+    return clean_readings(records, output, rules, deliveries.DELIVERY_ORDER, left_out, gzip_above)
 
 
 def _landed(files: DataFrame, output: str) -> DataFrame:

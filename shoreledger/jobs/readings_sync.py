@@ -16,6 +16,9 @@ from shoreledger.sources.workspace import checkpointed, staged
 # The name under which runs are logged unless another is given.
 SOURCE = "readings:national"
 
+# Every run keeps a CSV copy of its clean table. One that is too long for a spreadsheet anyway is gzipped.
+MAX_PLAIN_CSV_ROWS = 1 << 20
+
 
 def sync_readings(
     export: Export,
@@ -31,7 +34,8 @@ def sync_readings(
     for the run's start. The run is logged under `source`. After a failure at any point, just make the same call again.
     """
     with logged_run(store, source) as run:
-        cleaned = clean_export(store.spark, export, Folder(store.spark, output) / run.folder_name, rules)
+        folder = Folder(store.spark, output) / run.folder_name
+        cleaned = clean_export(store.spark, export, folder, rules, gzip_above=MAX_PLAIN_CSV_ROWS)
         return _publish(cleaned.clean, store, scope, run)
 
 
@@ -65,4 +69,6 @@ def _publish(clean: DataFrame, store: Store, scope: PublishScope, run: Run) -> D
     merged = staged(upserted(stored.where(scope.holds_body()), incoming, key, on_insert))
     table.patch(merged.where("is_news").select(stored.columns), based_on=version)
     run.rows_written += n_rows
-    return with_outcome(table.read(), merged, key)
+    # The patch cannot touch other water bodies, so their rows need no join.
+    others = stored.where(~scope.holds_body().eqNullSafe(True)).withColumn("outcome", F.lit("kept"))
+    return with_outcome(table.read(scope.holds_body()), merged, key).unionByName(others)

@@ -1,12 +1,13 @@
 """What the jobs on lab results write, and how they fail and start again."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
 import pytest
 
-from shoreledger.jobs import refresh
+from shoreledger.jobs import readings_sync, refresh
 from shoreledger.jobs.cleaning import Export, clean_export, load_deliveries
 from shoreledger.jobs.readings_sync import publish_cleaned, sync_readings, write_request_bodies
 from shoreledger.jobs.run_log import logged_run, read_run_log
@@ -33,6 +34,7 @@ from tests.by_hand.exports import clean_with_deliveries, export_quarantine, expo
 from tests.support.awkward import csv_bytes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import STOP_MESSAGE, failing_commits, stopped_at
+from tests.support.plans import shuffled_rows
 from tests.support.tables import load, run_sql
 
 
@@ -137,6 +139,27 @@ def test_a_stopped_sync_keeps_its_files_and_can_be_run_again_and_again(store, ex
     ]
 
 
+def test_a_sync_gzips_a_long_clean_table_and_keeps_its_records_in_order(spark, store, export, monkeypatch, tmp_path):
+    clean_export(spark, export, str(tmp_path / "plain"))
+    monkeypatch.setattr(readings_sync, "MAX_PLAIN_CSV_ROWS", 10)
+    sync_readings(export, str(tmp_path / "runs"), store)
+    unpacked = []
+    for part in sorted(tmp_path.glob("runs/*/clean_csv/*.csv.gz")):
+        with gzip.open(part, "rt", encoding="utf-8", newline="") as lines:
+            unpacked += csv.DictReader(lines)
+    assert len(unpacked) > 10 and unpacked == csv_rows(tmp_path / "plain" / "clean_csv")
+
+
+def test_a_sync_does_not_shuffle_the_readings_of_other_water_bodies(spark, store, export, configure, tmp_path):
+    filled = dict(reading_id="id", station="string(id)", water_body="IF(id = 0, NULL, 'ELSEWHERE')")
+    columns = (f"{filled.get(name, 'NULL')} AS {name}" for name in PUBLISHED_READINGS.columns)
+    store.table(PUBLISHED_READINGS).create(spark.range(5_000).selectExpr(*columns))
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    synced = sync_readings(export, str(tmp_path / "runs"), store)
+    assert synced.where("outcome = 'kept'").count() == 5_000
+    assert shuffled_rows(synced, "reading_id") <= synced.where("outcome = 'inserted'").count()
+
+
 def test_a_sync_writes_only_the_rows_that_it_changes(spark, store, export, awkward_tables, tmp_path):
     create_tables(store, [PUBLISHED_READINGS], awkward_tables)
     data = Path(store.root) / PUBLISHED_READINGS.name / "data"
