@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoreledger.operators.joins import skew_join
+from shoreledger.operators.groups import summarize
+from shoreledger.operators.joins import skew_join, sparse_join
+from shoreledger.sources.workspace import staged
 
 # Probes meet readings in buckets of this many days, so a probe sees at most that many candidates of one series.
 _BUCKET_DAYS = 64
@@ -27,29 +29,38 @@ def before_and_after(
     `series` includes `keys`, and a series has one reading a day at most, so the calendar bounds its size.
 
     Each reading is turned into the spans of days for which it is the answer, which avoids pairing every probe with
-    the whole history of its keys.
+    the whole history of its keys. Readings and spans that no probe comes near are dropped before they are sorted or
+    paired, for which `probes` is read a second time.
     """
     others = [name for name in readings.columns if name not in series]
     in_time = Window.partitionBy(*series).orderBy("_day")
+    dated = probes.selectExpr("*", f"floor(unix_date({probe_date}) / {_BUCKET_DAYS}) AS _bucket")
+    probed = staged(summarize(dated, keys, _buckets="collect_set(_bucket)"))
     days = readings.select(*series, F.unix_date(reading_date).alias("_day"), F.struct(*others).alias("_this"))
-    linked = days.withColumns({"_prior_day": F.lag("_day").over(in_time), "_next": F.lead("_this").over(in_time)})
+    in_reach = F.expr(_probed_between(f"_day - {max_days}", f"_day + {max_days}"))
+    near = sparse_join(days, probed, keys, "inner").withColumn("_buckets", in_reach).where("size(_buckets) > 0")
+    linked = near.withColumns({"_prior_day": F.lag("_day").over(in_time), "_next": F.lead("_this").over(in_time)})
     # The first span follows the reading. The second leads up to it, from where the prior reading is out of reach.
     spans = linked.selectExpr(
         *series,
+        "_buckets",
         f"""inline(array(
             named_struct('_from', _day, '_to', least(_day + {max_days}, unix_date(_next.{reading_date}) - 1),
                          'before', _this, 'after', _next),
             named_struct('_from', greatest(_day - {max_days}, _prior_day + {max_days} + 1), '_to', _day - 1,
                          'before', NULL, 'after', _this)))""",
     )
-    bucketed = spans.where("_from <= _to").selectExpr(
-        "*", f"explode(sequence(floor(_from / {_BUCKET_DAYS}), floor(_to / {_BUCKET_DAYS}))) AS _bucket"
-    )
-    dated = probes.selectExpr("*", f"floor(unix_date({probe_date}) / {_BUCKET_DAYS}) AS _bucket")
-    matched = skew_join(dated, bucketed, [*keys, "_bucket"], "inner")
+    bucketed = spans.where("_from <= _to").selectExpr("*", f"explode({_probed_between('_from', '_to')}) AS _bucket")
+    matched = skew_join(dated, bucketed.drop("_buckets"), [*keys, "_bucket"], "inner")
     after_in_reach = F.expr(f"IF(datediff(after.{reading_date}, {probe_date}) <= {max_days}, after, NULL)")
     return (
         matched.where(f"unix_date({probe_date}) BETWEEN _from AND _to")
         .withColumn("after", after_in_reach)
         .drop("_bucket", "_from", "_to")
     )
+
+
+def _probed_between(first_day: str, last_day: str) -> str:
+    """Those of the `_buckets` that overlap a span of days."""
+    first, last = (f"floor(({day}) / {_BUCKET_DAYS})" for day in (first_day, last_day))
+    return f"filter(_buckets, _probed -> _probed >= {first} AND _probed <= {last})"

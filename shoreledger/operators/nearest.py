@@ -90,17 +90,19 @@ def _cubes_in_reach(probes: DataFrame, reach: float, side: float) -> DataFrame:
 def _promising_parts(visits: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
     """Replace each visit to a cube by visits to those of its parts that may hold the probe's nearest site."""
     corners = {f"{end}_{axis}": f"{end}(site.{axis})" for axis in "xyz" for end in ("min", "max")}
-    boxes = summarize(sites, ["cube", "part"], some_site="min(site)", **corners)
+    boxes = staged(summarize(sites, ["cube", "part"], some_site="min(site)", **corners))
     gaps = (f"pow(greatest(min_{axis} - probe.{axis}, probe.{axis} - max_{axis}, 0D), 2)" for axis in "xyz")
-    options = skew_join(visits, boxes, ["cube"], "inner").selectExpr(
-        "probe",
-        "part AS cube",
-        f"sqrt({' + '.join(gaps)}) AS at_least",
-        f"{_straight_km('probe', 'some_site')} + {_SLACK_KM}D AS at_most",
+    at_least = f"sqrt({' + '.join(gaps)})"
+    # A visit meets dozens of parts. Pairing them twice, to find the bound and to apply it, keeps pairs out of shuffles.
+    per_cube = summarize(
+        skew_join(visits, boxes, ["cube"], "inner").where(f"{at_least} <= {reach}D"),
+        ["probe", "cube"],
+        least=f"min({at_least})",
+        seen=f"min({_straight_km('probe', 'some_site')})",
     )
-    in_reach = options.where(F.col("at_least") <= reach)
-    bounded = in_reach.withColumn("at_most", F.min("at_most").over(Window.partitionBy("probe")))
-    return bounded.where("at_least <= at_most").select("probe", "cube")
+    bounded = per_cube.withColumn("bound", F.min("seen").over(Window.partitionBy("probe")) + _SLACK_KM)
+    options = skew_join(bounded.where("least <= bound"), boxes, ["cube"], "inner")
+    return options.where(f"{at_least} <= least(bound, {reach}D)").selectExpr("probe", "part AS cube")
 
 
 def _straight_km(one: str, other: str) -> str:

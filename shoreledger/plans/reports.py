@@ -151,12 +151,7 @@ def readings_around(reports: DataFrame, published: DataFrame, max_days: int = 36
     """For each report and each series of its nearest station, the last reading before it and the first after it."""
     timed = reports.dropna(subset="happened_at").withColumn("report_date", utc_date("happened_at"))
     linked = staged(with_nearest_station(timed, published).select("report_id", "report_date", *STATION_KEY).dropna())
-    readings = skew_join(
-        usable(published).select(*SERIES_KEY, "sample_date", "measured"),
-        linked.select(*STATION_KEY).distinct(),
-        STATION_KEY,
-        "left_semi",
-    )
+    readings = usable(published).select(*SERIES_KEY, "sample_date", "measured")
     matched = before_and_after(linked, readings, STATION_KEY, SERIES_KEY, "report_date", "sample_date", max_days)
     return matched.selectExpr(
         "report_id", "matrix", "analyte", "unit", "station", "report_date",
